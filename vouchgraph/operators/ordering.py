@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vouchgraph.sources.scratch import row_count
@@ -23,6 +23,7 @@ _SLICES_PER_CORE = 4
 # Slices grow rather than outnumber this, which bounds the two tables that are broadcast.
 _MOST_SLICES = 200_000
 _SAMPLES_PER_SLICE = 8
+_LARGEST_GROUP_LIMIT = 1_000
 
 
 class Running(NamedTuple):
@@ -33,6 +34,10 @@ class Running(NamedTuple):
     over_window: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def result(self, earlier_rows: WindowSpec, carried: Column) -> Column:
+        """The aggregate of a slice's earlier rows and of what earlier slices carried over."""
+        return self.combine(self.over_window(self.value).over(earlier_rows), carried)
+
 
 def total(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows, 0 if there are none."""
@@ -74,10 +79,8 @@ def running(
     """
     sliced = _cut_into_slices(rows, by, order)
     if sliced is None:
-        earlier = _earlier_rows(by, order)
-        return rows.withColumns(
-            {name: agg.over_window(agg.value).over(earlier) for name, agg in aggregates.items()}
-        )
+        earlier, nothing = _earlier_rows(by, order), F.lit(None)
+        return rows.withColumns({name: agg.result(earlier, nothing) for name, agg in aggregates.items()})
 
     slice_key = [*by, "slice_no"]
     summaries, carried, results = [], [], {}
@@ -85,8 +88,7 @@ def running(
         summaries.append(agg.of_slice(agg.value, F.struct(*order)).alias(name))
         before_slice = agg.over_window(F.col(name)).over(_earlier_rows(by, ["slice_no"]))
         carried.append(before_slice.alias(name))
-        within_slice = agg.over_window(agg.value).over(_earlier_rows(slice_key, order))
-        results[name] = agg.combine(within_slice, F.col("_carried")[name])
+        results[name] = agg.result(_earlier_rows(slice_key, order), F.col("_carried")[name])
 
     carry = (
         sliced.where("_is_cut")
@@ -104,7 +106,7 @@ def with_slice_no(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     return rows.withColumn("slice_no", F.lit(0)) if sliced is None else sliced.drop("_is_cut")
 
 
-def _earlier_rows(by: Sequence[str], order: Sequence[str]):
+def _earlier_rows(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -150,6 +152,17 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
+def first_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int | None
+) -> DataFrame:
+    """Like :func:`top_rows` for any limit, or none. Beyond Spark's own limit, keys are sliced."""
+    if limit is not None and limit <= _LARGEST_GROUP_LIMIT:
+        return top_rows(rows, by, order, limit)
+    placed = running(rows, by, order, rank_no=total(F.lit(1)))
+    ranked = placed.withColumn("rank_no", F.col("rank_no") + 1)
+    return ranked if limit is None else ranked.where(F.col("rank_no") <= limit)
+
+
 def nearest_event(
     probes: DataFrame, events: DataFrame, by: Sequence[str], name: str, forward: bool = False
 ) -> DataFrame:

@@ -25,13 +25,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, bytes_per_task: int = _STORED_BYTES_PER_TASK) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy. Large scans stay as is."""
     spark = rows.sparkSession
     size = estimated_bytes(rows)
     n_splits = 1 + size // spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _STORED_BYTES_PER_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 2 * n_splits else rows
 
 
 def lookup(
@@ -62,6 +62,13 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def only_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The rows whose ``user_id`` occurs in ``users``, or all of them without ``users``."""
+    if users is None:
+        return rows
+    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The ``rows`` whose key ``stored`` lacks. ``rows`` has few rows per key.
 

@@ -1,4 +1,4 @@
-"""The system of record: users, friendships and the ledger, in one folder."""
+"""The system of record, and the counters beside it."""
 
 from functools import partial
 
@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph import schemas
 from vouchgraph.session import concurrently
-from vouchgraph.sources.tables import Table
+from vouchgraph.sources.tables import CountTable, Table
 
 
 class Store:
-    """The stored tables under ``folder``. A folder that doesn't exist yet is an empty store."""
+    """Users, friendships and ledger under one folder. A missing folder is an empty store."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
         self.users = Table(spark, f"{folder}/users", schemas.USERS)
         self.friendships = Table(spark, f"{folder}/friendships", schemas.FRIENDSHIPS)
         self.ledger = Table(spark, f"{folder}/ledger", schemas.LEDGER)
+        self.rejected = quarantine_table(spark, f"{folder}/rejected")
 
     def import_tables(
         self,
@@ -34,3 +34,24 @@ class Store:
         ]
         concurrently(self.spark, *copies)
         return self
+
+    def graph_version(self) -> int:
+        """1 at first, and one more with each snapshot that has replaced the friendships."""
+        return 1 + sum(part.replaces for part in self.friendships.parts())
+
+
+def quarantine_table(spark: SparkSession, path: str) -> Table:
+    """Archive lines that a load can't use, in one folder per reason."""
+    return Table(spark, path, schemas.REJECTED_LINES, partition_by=["reason"])
+
+
+def second_count_table(spark: SparkSession, folder: str) -> CountTable:
+    """All and verified payments per second."""
+    keys = "second_start timestamp"
+    return CountTable(spark, f"{folder}/second_counts", keys, ["n_all", "n_verified"], by_date=True)
+
+
+def minute_count_table(spark: SparkSession, folder: str) -> CountTable:
+    """Unverified payments per minute, side and user."""
+    keys = "minute_start timestamp, side string, user_id bigint"
+    return CountTable(spark, f"{folder}/minute_counts", keys, ["n_unverified"], by_date=True)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vouchgraph.functions.times import utc_date
 from vouchgraph.sources.files import OwnFolder, list_names
 
 _PART_NAME = re.compile(r"part=(\d+)\.(append|replace)\.([\w-]+)\.(-?\d+|open)")
@@ -127,17 +128,29 @@ class Table:
 
 
 class CountTable(Table):
-    """Counts by key. A write holds only its own increments, and reading adds them up."""
+    """Counts by key. A write holds only its own increments, and reading adds them up.
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, counts: Sequence[str]):
-        super().__init__(spark, path, ", ".join([keys, *(f"{name} bigint" for name in counts)]))
-        self.counts = list(counts)
+    With ``by_date`` the first key is a timestamp, and its UTC ``date`` partitions the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str, counts: list[str], by_date: bool = False
+    ):
+        columns = [keys, *(f"{name} bigint" for name in counts), *["date date"] * by_date]
+        super().__init__(spark, path, ", ".join(columns), ["date"] if by_date else [])
+        self.counts = counts
         self.keys = [name for name in self.schema.names if name not in counts]
 
     def read(self, since: int | None = None) -> DataFrame:
+        """The total counts per key."""
         totals = [F.sum(name).alias(name) for name in self.counts]
         return super().read(since).groupBy(self.keys).agg(*totals)
 
+    def _write(self, rows: DataFrame, label: str, until: int | None, replaces: bool) -> int:
+        if self.partition_by:
+            rows = rows.withColumn("date", utc_date(self.keys[0]))
+        return super()._write(rows, label, until, replaces)
+
 
 class KeyedTable(Table):
     """Rows by key. Appending a key again is an upsert: reading gives its newest row."""
