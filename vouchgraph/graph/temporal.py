@@ -63,9 +63,9 @@ def _moment(at: Column, key: Column) -> Column:
 def _closing_moments(legs: DataFrame, graph: FriendGraph) -> DataFrame:
     """Per leg, since when its ends have been friends, and since when they have a mutual friend."""
     near_id, far_id = F.col("near.id"), F.col("far.id")
-    # The far end lists the direct link under the near end's id.
+    # The far end lists the direct link under the near end's id, so a self-loop must make way.
     candidates = F.transform(
-        "friends",
+        F.filter("friends", lambda link: link["id"] != near_id),
         lambda link: F.when(link["id"] == far_id, link.withField("id", near_id)).otherwise(link),
     )
     matches = (

@@ -24,14 +24,14 @@ def score_later_payments(
     from there, and their ``quality`` on the findings that training didn't see.
     """
     start = to_micros(cutoff)
-    later = ledger.where(F.col("ts") >= instant(start))
+    later = ledger.where(F.col("ts") >= instant(start)).select(fraud.FEATURE_SOURCES)
 
     def trained_model() -> fraud.FraudModel:
-        fraud.FraudModel.train(ledger, labels, start).save(f"{output}/model")
-        return fraud.FraudModel.load(f"{output}/model")
+        fraud.train(ledger, labels, f"{output}/model", start)
+        return fraud.FraudModel(f"{output}/model")
 
     def later_features() -> DataFrame:
-        return materialize(fraud.ledger_features(later, ledger).drop("from_username", "to_username"))
+        return materialize(fraud.ledger_features(later, ledger))
 
     model, features = concurrently(ledger.sparkSession, trained_model, later_features)
     scored = model.score(features).select("payment_id", "verified", "score")

@@ -26,6 +26,7 @@ COUNTED = {
     "receiver_received": ("to_id", "received"),
 }
 COUNTS = [f"{counted}_{span}" for counted in COUNTED for span in SPANS]
+FEATURE_SOURCES = ["payment_id", "ts", "from_id", "to_id", "verified", "message"]
 
 _HASHED_TERMS = 2**11
 
@@ -59,53 +60,44 @@ def ledger_features(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     return payment_features(payments.withColumns(timed), context)
 
 
+def train(ledger: DataFrame, labels: DataFrame, path: str, cutoff: int | None = None) -> None:
+    """Learn from the decided findings, and save the model at a path that doesn't exist yet.
+
+    With ``cutoff``, only what was known before then is used. Without findings of both kinds, the
+    model gives every payment the same score.
+    """
+    payments, findings = ledger.where(F.isnotnull("ts")), labels.where(F.isnotnull("is_fraud"))
+    if cutoff is not None:
+        payments = payments.where(F.col("ts") < instant(cutoff))
+        findings = findings.where(F.col("reviewed_at") < instant(cutoff))
+    labelled = materialize(
+        payments.join(findings, "payment_id").select(*FEATURE_SOURCES, "is_fraud"),
+        n_fraud=F.count_if("is_fraud"),
+    )
+
+    n_fraud, n_labelled = measured(labelled, "n_fraud"), row_count(labelled)
+    if n_fraud in (0, n_labelled):
+        prior = (n_fraud + 1) / (n_labelled + 2)
+        constant = SQLTransformer(statement=f"SELECT *, double({prior}) AS score FROM __THIS__")
+        PipelineModel([constant]).save(path)
+        return
+
+    inputs = _model_inputs(ledger_features(labelled, payments))
+    examples = materialize(inputs.withColumn("label", F.col("is_fraud").cast("double")))
+    numbers = [name for name in examples.columns if name.startswith("_x_")]
+    stages = [
+        HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=_HASHED_TERMS, binary=True),
+        VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features"),
+        LogisticRegression(regParam=2 / n_labelled, standardization=False, maxIter=60, tol=1e-5),
+    ]
+    Pipeline(stages=stages).fit(in_fixed_order(examples, "id")).save(path)
+
+
 class FraudModel:
-    """A fitted scorer of rows from :func:`payment_features`."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-
-    @classmethod
-    def train(cls, ledger: DataFrame, labels: DataFrame, cutoff: int | None = None) -> "FraudModel":
-        """Learn from the decided findings; with ``cutoff``, from what was known before then.
-
-        Without findings of both kinds, the model gives every payment the same score.
-        """
-        payments, findings = ledger.where(F.isnotnull("ts")), labels.where(F.isnotnull("is_fraud"))
-        if cutoff is not None:
-            payments = payments.where(F.col("ts") < instant(cutoff))
-            findings = findings.where(F.col("reviewed_at") < instant(cutoff))
-        labelled = materialize(
-            payments.join(findings, "payment_id").select(
-                "payment_id", "ts", "from_id", "to_id", "verified", "message", "is_fraud"
-            ),
-            n_fraud=F.count_if("is_fraud"),
-        )
-
-        n_fraud, n_labelled = measured(labelled, "n_fraud"), row_count(labelled)
-        if n_fraud in (0, n_labelled):
-            prior = (n_fraud + 1) / (n_labelled + 2)
-            constant = SQLTransformer(statement=f"SELECT *, double({prior}) AS score FROM __THIS__")
-            return cls(PipelineModel([constant]))
-
-        inputs = _model_inputs(ledger_features(labelled, payments))
-        examples = materialize(inputs.withColumn("label", F.col("is_fraud").cast("double")))
-        numbers = [name for name in examples.columns if name.startswith("_x_")]
-        stages = [
-            HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=_HASHED_TERMS, binary=True),
-            VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features"),
-            LogisticRegression(regParam=2 / n_labelled, standardization=False, maxIter=60, tol=1e-5),
-        ]
-        return cls(Pipeline(stages=stages).fit(in_fixed_order(examples, "id")))
-
-    @classmethod
-    def load(cls, path: str) -> "FraudModel":
-        """The model saved at ``path``."""
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Save the model at a path that doesn't exist yet."""
-        self._pipeline.save(path)
+    """The model saved at ``path``. It scores rows from :func:`payment_features`."""
+
+    def __init__(self, path: str):
+        self._pipeline = PipelineModel.load(path)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, which rises with the likelihood of fraud."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.times import instant, to_micros
 from vouchgraph.jobs import live, maintenance
-from vouchgraph.models.fraud import FraudModel
+from vouchgraph.models import fraud
 from vouchgraph.plans.loads import empty_store, stage_load
 from vouchgraph.session import concurrently
 from vouchgraph.sources import archive
@@ -194,6 +194,6 @@ def stream_forwarded_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A fraud score for each unverified delivery, from a model trained on the ledger."""
-    data = Dataset(spark, folder)
-    model = FraudModel.train(data.ledger, data.fraud_labels)
-    return _verify_feed_into(alerts.FraudScores, spark, folder, model).table.read()
+    data, path = Dataset(spark, folder), scratch_path(spark, "fraud-model")
+    fraud.train(data.ledger, data.fraud_labels, path)
+    return _verify_feed_into(alerts.FraudScores, spark, folder, fraud.FraudModel(path)).table.read()
