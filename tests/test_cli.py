@@ -71,7 +71,10 @@ def test_run_all(run, inputs):
 
 def test_ready_made_queries(spark, run, awkward_dataset, tmp_path):
     assert "volume_report" in run("queries")
-    run(f"query volume_report {awkward_dataset} --output @result")
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 21
+    run(f"query volume_report {awkward_dataset} --output @result --set as_of=1970-01-01T00:00:20")
+    milliseconds = rows_of(spark.read.parquet(f"{tmp_path}/result"), "epoch_ms")
+    assert sorted(milliseconds) == [(1_000 * second,) for second in range(21)]
+    with pytest.raises(SystemExit, match="as_of"):
+        run(f"query volume_report {awkward_dataset} --set limit=3")
     with pytest.raises(SystemExit, match="no query"):
         run(f"query nothing {awkward_dataset}")

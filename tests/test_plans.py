@@ -31,7 +31,8 @@ def data(spark, awkward_dataset):
     ],
 )
 def test_each_line_is_parsed_once(spark, awkward_dataset, query):
-    assert plan_of(query(spark, awkward_dataset)).count("parseJson(") == 1
+    plan = plan_of(query(spark, awkward_dataset))
+    assert plan.count("from_json(") <= 1 and plan.count("parseJson(") == 1
 
 
 def test_filters_on_other_columns_pass_the_parser(data):

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import START, payload, person, record, rows_of, without
 from vouchgraph.functions.payments import clean_message, placeholder_amount
@@ -42,6 +41,10 @@ CASES = {
     "impossible day": (payload(created_time="2015-02-29T00:00:00Z"), "bad_timestamp", None),
     "hour 24": (payload(created_time="2016-01-01T24:00:00Z"), "bad_timestamp", None),
     "time with an offset": (payload(created_time="2016-01-01T00:00:00+00"), "bad_timestamp", None),
+    "text as second target": (payload(transactions=[{"target": person(2)}, "x"]), None, None),
+    "single quotes": (payload().replace('"', "'"), "bad_json", "bad_json"),
+    "not a number": (payload(likes=float("nan")), "bad_json", "bad_json"),
+    "bad escape elsewhere": (payload(via="?").replace("?", r"\x"), "bad_json", "bad_json"),
     "cut": (payload()[:-1], "bad_json", "bad_json"),
     "run together": (payload() * 2, "bad_json", "bad_json"),
     "two records": (f"{payload()},{payload()}", "bad_json", "bad_json"),

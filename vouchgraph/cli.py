@@ -17,7 +17,7 @@ from vouchgraph.models.fraud import FraudModel
 from vouchgraph.operators import ingest
 from vouchgraph.operators.connections import FRIENDS_SHOWN
 from vouchgraph.operators.history import PAGE_LENGTH
-from vouchgraph.plans.catalog import find_queries
+from vouchgraph.plans.catalog import find_queries, parameters_of
 from vouchgraph.session import build_session
 from vouchgraph.sources.archive import DailyFiles, read_lines
 from vouchgraph.sources.database import Database
@@ -68,6 +68,7 @@ ARGUMENTS = {
     "--as-of": {"help": "UTC time at which the report ends; now by default"},
     "--lists": {"action": "store_true", "help": "read exported counter lists"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+    "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
 }
 
 _STREAM = ("source", "store", "output", "progress", "--until-caught-up", "--max-per-batch")
@@ -262,16 +263,24 @@ def _predict_links(spark: SparkSession, args: Namespace) -> None:
     scoring.predict_links(Store(spark, args.store).ledger.read(), args.cutoff, args.output)
 
 
-@_command("query", "name", "dataset", "--output")
+@_command("query", "name", "dataset", "--output", "--set")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query on a dataset."""
     query = find_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query {args.name!r}; the command 'queries' lists them")
-    result = query(spark, args.dataset)
+    defaults, given = parameters_of(query), _key_values(args.set)
+    if not given.keys() <= defaults.keys():
+        raise SystemExit(f"the parameters of {args.name} are: {', '.join(defaults) or 'none'}")
+    parameters = {name: type(defaults[name])(text) for name, text in given.items()}
+    result = query(spark, args.dataset, **parameters)
     return result.write.parquet(args.output) if args.output else result
 
 
+def _key_values(settings: list[str]) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return Topic(spark, args.source, args.max_per_batch, args.until_caught_up)
 
@@ -316,11 +325,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "queries":
         for name, query in find_queries().items():
-            print(f"{name:28} {query.__doc__.splitlines()[0]}")
+            defaults = [f"[{key}={value}]" for key, value in parameters_of(query).items()]
+            print(f"{name:28}", query.__doc__.splitlines()[0], *defaults)
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(args.master, _key_values(args.conf))
     result = args.run(spark, args)
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)

@@ -1,8 +1,12 @@
-"""Decoding and checking raw JSON payment records.
+"""Decoding raw JSON payment records.
 
-A record is parsed once and cast to a declared layout whose leaves stay ``variant``. That keeps
-apart what a typed schema would blur: a missing key (SQL null) from a key that holds JSON null,
-and the JSON value ``true`` from the text ``"true"``.
+A record is read with a declared layout whose leaves stay ``variant``. That keeps apart what a typed
+schema would blur: a missing key (SQL null) from a key that holds JSON null, and the JSON value
+``true`` from the text ``"true"``.
+
+Spark's parsers stop after the first JSON value and ignore whatever follows. A line is therefore
+parsed inside an envelope that ends with a mark, which exposes trailing text and records that have
+run together.
 """
 
 from collections.abc import Iterable
@@ -17,10 +21,14 @@ from vouchgraph.functions.times import parse_instant
 
 # The keys that the verifier needs of a person, and those that the ledger needs as well.
 ROUTING_PERSON_KEYS = ("id", "is_business")
-LEDGER_PERSON_KEYS = ("id", "is_business", "username", "picture")
+LEDGER_PERSON_KEYS = ("username", "picture")
 LEDGER_RECORD_KEYS = ("payment_id", "message", "created_time")
 
-_END_MARK = "vouchgraph:end-of-line"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def _layout(record_keys: Iterable[str], person_keys: Iterable[str]) -> str:
@@ -31,32 +39,38 @@ def _layout(record_keys: Iterable[str], person_keys: Iterable[str]) -> str:
 
 
 ROUTING_LAYOUT = _layout((), ROUTING_PERSON_KEYS)
-FULL_LAYOUT = _layout((*LEDGER_RECORD_KEYS, "type"), LEDGER_PERSON_KEYS)
+FULL_LAYOUT = _layout((*LEDGER_RECORD_KEYS, "type"), ROUTING_PERSON_KEYS + LEDGER_PERSON_KEYS)
+
+
+def _envelope(payload: Column | str) -> Column:
+    return F.concat(F.lit('{"line":['), payload, F.lit('],"end_of_line":true}'))
 
 
-def parse_line(payload: Column | str) -> Column:
-    """Parse a line for :func:`extract`.
+def parse_quickly(payload: Column | str, layout: str) -> Column:
+    """An envelope with only the layout's keys parsed.
 
-    Spark's parser stops after the first JSON value and ignores whatever follows. Parsing the line
-    as a list element, followed by a mark, exposes trailing text and records run together.
+    Its field ``misfit`` is set if the line is malformed or something in it has another shape than
+    the layout says. The record may then be incomplete, and needs :func:`parse_thoroughly`.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    schema = f"line array<{layout}>, end_of_line boolean, misfit string"
+    return F.from_json(_envelope(payload), schema, _STRICT_JSON)
 
 
-def extract(line: Column, layout: str, path: str = "") -> Column:
-    """The value at ``path`` in a parsed line; null if the line is malformed or doesn't fit."""
-    is_one_value = F.try_variant_get(line, "$[1]", "string") == _END_MARK
-    return F.when(is_one_value, F.try_variant_get(line, f"$[0]{path}", layout))
+def parse_thoroughly(payload: Column | str, layout: str) -> Column:
+    """An envelope in which exactly the values that don't fit are null. About three times slower."""
+    schema = f"struct<line: array<{layout}>, end_of_line: boolean>"
+    return F.try_variant_get(F.try_parse_json(_envelope(payload)), "$", schema)
 
 
-def actor(record: Column) -> Column:
-    """The person who made the record, taken as the sender."""
-    return record["actor"]
+def unwrap(envelope: Column) -> Column:
+    """The record in an envelope; null unless the line is one well-formed JSON value."""
+    is_one_value = envelope["end_of_line"] & (F.size(envelope["line"]) == 1)
+    return F.when(is_one_value, F.get(envelope["line"], 0))
 
 
-def target(record: Column) -> Column:
-    """The first target, taken as the receiver."""
-    return F.get(record["transactions"], 0)["target"]
+def lacks_any(keys: Iterable[str], *objects: Column) -> Column:
+    """Whether one of the objects is missing or lacks one of the keys."""
+    return reduce(or_, (value[key].isNull() for key in keys for value in objects))
 
 
 def as_text(value: Column) -> Column:
@@ -82,38 +96,8 @@ def is_business(person: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a value, told by the first character of its text."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
-
-
-def routing_reason(record: Column) -> Column:
-    """Why the verifier can't use a record; null if it can."""
-    return _first_fault(record, (), ROUTING_PERSON_KEYS)
-
-
-def ledger_reason(record: Column) -> Column:
-    """Why the ledger can't store a record; null if it can."""
-    return (
-        _first_fault(record, LEDGER_RECORD_KEYS, LEDGER_PERSON_KEYS)
-        .when(as_id(record["payment_id"]).isNull(), "bad_id")
-        .when(as_instant(record["created_time"]).isNull(), "bad_timestamp")
-    )
-
-
-def _first_fault(record: Column, record_keys: Iterable[str], person_keys: Iterable[str]) -> Column:
-    parties = (actor(record), target(record))
-    required = [record[key] for key in record_keys]
-    required += [party[key] for key in person_keys for party in parties]
-    return (
-        F.when(record.isNull(), "bad_json")
-        .when(reduce(or_, (value.isNull() for value in required)), "missing_field")
-        .when(reduce(or_, map(is_business, parties)), "business")
-        .when(reduce(or_, (as_id(party["id"]).isNull() for party in parties)), "bad_id")
+    types = F.expr(
+        """map('"', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array',
+               'n', 'null')"""
     )
+    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import unordered_pair
 from vouchgraph.operators.skew import fits_broadcast, lookup
+from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize
 
 SHARD_SIZE_SETTING = "spark.vouchgraph.shardSize"
@@ -116,6 +117,7 @@ class FriendGraph:
             for table, key in ((self.users, ["user_id"]), (self.shards, ["user_id", "shard"]))
         )
         try:
+            concurrently(users.sparkSession, users.count, shards.count)
             yield replace(self, users=users, shards=shards)
         finally:
             users.unpersist()

@@ -19,6 +19,7 @@ from vouchgraph.functions.times import floor_div
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators.ordering import running, top_rows, total
 from vouchgraph.operators.skew import lookup
+from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize
 
 # These three affect speed only.
@@ -26,28 +27,50 @@ HUB_DEGREE = 64
 _HUBS_SET_ASIDE = 4
 _MEMBERS_PER_PAGE = 16
 
-_SUGGESTION = ["user_id", "candidate_id"]
+_USER = ["user_id", "degree", "hubs"]
+_CANDIDATE = ["candidate_id", "candidate_degree", "candidate_hubs"]
 
 
 def suggest_friends(graph: FriendGraph, limit: int = 7, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Up to ``limit`` non-friends per user, by ``n_mutual`` descending and then by id."""
+    best = best_connected_strangers(graph, limit, hub_degree)
+    return best.select("user_id", "rank_no", "candidate_id", "n_mutual")
+
+
+def best_connected_strangers(
+    graph: FriendGraph, limit: int, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
+    """:func:`suggest_friends` with ``degree``, ``candidate_degree`` and ``intimacy`` as well.
+
+    ``intimacy`` adds up 1 / degree over the common friends, leaving out hubs that both set aside.
+    """
     users = materialize(_with_hubs_set_aside(graph, hub_degree))
-    found = _through_other_friends(users, graph).unionByName(_circle_leaders(users, graph, limit))
-    n_shared_hubs = F.size(F.array_intersect("hubs", "candidate_hubs"))
-    friendships = graph.edges().select("user_id", F.col("friend.id").alias("candidate_id"))
+    joined, leaders = concurrently(
+        users.sparkSession,
+        lambda: _through_other_friends(users, graph),
+        lambda: _circle_leaders(users, graph, limit),
+    )
+    pair = ["user_id", "candidate_id"]
     counted = (
-        found.where(F.col("user_id") != F.col("candidate_id"))
-        .groupBy(_SUGGESTION)
-        .agg((F.sum("n_joined") + F.max(n_shared_hubs)).alias("n_mutual"))
-        .join(friendships, _SUGGESTION, "left_anti")
+        joined.unionByName(leaders, allowMissingColumns=True)
+        .where(F.col("user_id") != F.col("candidate_id"))
+        .groupBy(pair)
+        .agg(
+            F.expr("count(via) + max(size(array_intersect(hubs, candidate_hubs))) AS n_mutual"),
+            # Whole numbers add up the same in any order.
+            F.expr("coalesce(sum(1000000 div via.degree), 0) / 1e6 AS intimacy"),
+            F.max("degree").alias("degree"),
+            F.max("candidate_degree").alias("candidate_degree"),
+        )
+        .join(graph.edges().select("user_id", "friend.id").toDF(*pair), pair, "left_anti")
     )
-    best = top_rows(counted, ["user_id"], [F.desc("n_mutual"), "candidate_id"], limit)
-    return best.select("user_id", "rank_no", "candidate_id", "n_mutual")
+    return top_rows(counted, ["user_id"], [F.desc("n_mutual"), "candidate_id"], limit)
 
 
 def _with_hubs_set_aside(graph: FriendGraph, hub_degree: int) -> DataFrame:
     to_hubs = graph.edges().where(F.col("friend.degree") > hub_degree)
-    largest = top_rows(to_hubs, ["user_id"], [F.desc("friend.degree"), "friend.id"], _HUBS_SET_ASIDE)
+    by_size = [F.desc("friend.degree"), "friend.id"]
+    largest = top_rows(to_hubs, ["user_id"], by_size, _HUBS_SET_ASIDE)
     lists = largest.groupBy("user_id").agg(F.sort_array(F.collect_list("friend.id")).alias("hubs"))
     hubs = F.coalesce("hubs", F.array().cast("array<bigint>")).alias("hubs")
     return graph.users.join(lists, "user_id", "left").select("user_id", "degree", hubs)
@@ -55,15 +78,15 @@ def _with_hubs_set_aside(graph: FriendGraph, hub_degree: int) -> DataFrame:
 
 def _through_other_friends(users: DataFrame, graph: FriendGraph) -> DataFrame:
     """One row per ordered pair and common friend that not both have set aside."""
-    listed = materialize(graph.send(users).select(F.col("friend.id").alias("via"), "user_id", "hubs"))
-    is_aside = F.array_contains("hubs", F.col("via"))
+    listed = materialize(graph.send(users).select(F.col("friend").alias("via"), *_USER))
+    is_aside = F.array_contains("hubs", F.col("via.id"))
     kept, aside = listed.where(~is_aside), listed.where(is_aside)
-    as_candidate = ("via", "candidate_id", "candidate_hubs")
-    return (
-        kept.join(listed.toDF(*as_candidate), "via")
-        .unionByName(aside.join(kept.toDF(*as_candidate), "via"))
-        .select(*_SUGGESTION, "hubs", "candidate_hubs", F.lit(1).alias("n_joined"))
-    )
+
+    def paired(own: DataFrame, others: DataFrame) -> DataFrame:
+        candidates = others.select("via.id", *_USER).toDF("via_id", *_CANDIDATE)
+        return own.join(candidates, F.col("via.id") == F.col("via_id")).drop("via_id")
+
+    return paired(kept, listed).unionByName(paired(aside, kept))
 
 
 def _circle_leaders(users: DataFrame, graph: FriendGraph, limit: int) -> DataFrame:
@@ -79,7 +102,7 @@ def _circle_leaders(users: DataFrame, graph: FriendGraph, limit: int) -> DataFra
         .withColumn("circle", F.explode(F.array(*circles)))
         .where(F.isnotnull("circle"))
     )
-    candidate = F.struct(F.col("user_id").alias("candidate_id"), F.col("hubs").alias("candidate_hubs"))
+    candidate = F.struct(*(F.col(own).alias(name) for own, name in zip(_USER, _CANDIDATE)))
     pages = (
         running(members, ["circle"], ["user_id"], place=total(F.lit(1)))
         .groupBy("circle", floor_div(F.col("place"), _MEMBERS_PER_PAGE).alias("page"))
@@ -95,6 +118,4 @@ def _circle_leaders(users: DataFrame, graph: FriendGraph, limit: int) -> DataFra
         .repartition("user_id", "shard")
         .withColumn("page", F.explode(F.sequence("shard", last_page, n_shards)))
     )
-    return lookup(wanted, pages, ["circle", "page"], "inner").select(
-        "user_id", "hubs", F.lit(0).alias("n_joined"), F.inline("candidates")
-    )
+    return lookup(wanted, pages, ["circle", "page"], "inner").select(*_USER, F.inline("candidates"))

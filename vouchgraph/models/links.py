@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.functions.times import DAY, instant
 from vouchgraph.graph.index import FriendGraph, payment_links
-from vouchgraph.graph.suggestions import suggest_friends
+from vouchgraph.graph.suggestions import best_connected_strangers
 from vouchgraph.models.training import in_fixed_order
 from vouchgraph.operators.ordering import top_rows
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize, measured, row_count
 
 HORIZON = 92 * DAY
-FEATURES = ["log_mutual", "closeness", "log_lesser_degree", "log_greater_degree"]
+FEATURES = {
+    "log_mutual": "ln(n_mutual)",
+    "root_intimacy": "sqrt(intimacy)",
+    "log_lesser_degree": "ln(least(degree, candidate_degree))",
+    "log_greater_degree": "ln(greatest(degree, candidate_degree))",
+}
 
 _CANDIDATES_PER_PLACE = 3
 # With fewer examples of either outcome than this, the number of common contacts alone decides.
@@ -65,20 +70,11 @@ def hit_counts(scored: DataFrame, ledger: DataFrame, cutoff: int, limit: int = 7
 
 def _candidates(ledger: DataFrame, before: int, n_candidates: int) -> DataFrame:
     graph = FriendGraph.of(payment_links(ledger.where(F.col("ts") < instant(before))))
-    suggested = suggest_friends(graph, n_candidates).withColumnRenamed("rank_no", "baseline_rank")
-    pairs = materialize(suggested).select("*", *unordered_pair("user_id", "candidate_id"))
-    # A common contact says less the more contacts they have. Decimals add up the same in any order.
-    evidence = (1 / F.col("contact.degree")).cast("decimal(8, 7)")
-    return (
-        graph.with_mutual_friends(graph.with_ends(pairs))
-        .withColumn("contact", F.explode("mutual"))
-        .groupBy("user_id", "candidate_id", "baseline_rank")
-        .agg(
-            F.log(F.count("*")).alias("log_mutual"),
-            F.sqrt(F.sum(evidence)).alias("closeness"),
-            F.log(F.max("near.degree")).alias("log_lesser_degree"),
-            F.log(F.max("far.degree")).alias("log_greater_degree"),
-        )
+    return best_connected_strangers(graph, n_candidates).selectExpr(
+        "user_id",
+        "candidate_id",
+        "rank_no AS baseline_rank",
+        *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
     )
 
 
@@ -98,7 +94,7 @@ def _learn_weights(ledger: DataFrame, start: int, end: int, n_candidates: int) -
         return {"log_mutual": 1.0}
 
     ordered = in_fixed_order(examples, "user_id", "candidate_id")
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(ordered)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
     model = LogisticRegression(regParam=1 / row_count(examples), tol=1e-8).fit(
         vectors.withColumn("label", F.col("paid").cast("double"))
     )

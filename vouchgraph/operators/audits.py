@@ -1,13 +1,23 @@
-"""Checks on the archive and the stored tables: what is repeated, lost, altered or dangling."""
+"""Checks on archive, feeds and stored tables: what is repeated, lost, altered or dangling."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchgraph.functions import records
-from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
+from vouchgraph.functions.payments import (
+    PAIR,
+    UNVERIFIED_TOPIC,
+    VERIFIED_TOPIC,
+    each_party,
+    unordered_pair,
+)
+from vouchgraph.functions.times import SECOND, period_no
 from vouchgraph.operators.ingest import VERSION, classify, with_clean_messages
+from vouchgraph.operators.ordering import latest, running
+from vouchgraph.operators.skew import spread
+from vouchgraph.sources.scratch import materialize
 
-_PROFILED_OBJECTS = {"record": "", "actor": ".actor", "target": ".transactions[0].target"}
+_PROFILED_OBJECTS = {"record": "$", "actor": "$.actor", "target": "$.transactions[0].target"}
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
@@ -71,18 +81,50 @@ def reconcile(archived: DataFrame, ledger: DataFrame) -> DataFrame:
     return versions.groupBy("payment_id").agg(F.sum("n").alias("n_lines"), status.alias("status"))
 
 
+def verdict_conflicts(routed: DataFrame) -> DataFrame:
+    """The payments that reached both verdict topics, and the verdict that the ledger takes.
+
+    ``same_parties`` tells a graph that changed in between from a record that did.
+    """
+    verdicts = routed.where(F.col("topic").isin(VERIFIED_TOPIC, UNVERIFIED_TOPIC))
+    verified, parties = F.col("topic") == VERIFIED_TOPIC, F.struct("from_id", "to_id")
+    payments = verdicts.groupBy("payment_id").agg(
+        F.count_if(verified).alias("n_verified"),
+        F.count_if(~verified).alias("n_unverified"),
+        F.min_by(verified, F.struct("arrived_at", "delivery_id")).alias("first_verdict"),
+        (F.min(parties) == F.max(parties)).alias("same_parties"),
+    )
+    return payments.where((F.col("n_verified") > 0) & (F.col("n_unverified") > 0))
+
+
+def feed_stalls(deliveries: DataFrame, min_seconds: int = 5) -> DataFrame:
+    """Runs of at least ``min_seconds`` in which nothing arrived, and the burst that ended each."""
+    seconds = materialize(
+        deliveries.groupBy(F.lit("all").alias("feed"), period_no("arrived_at", SECOND).alias("second"))
+        .agg(F.count("*").alias("n_in_next_second"))
+    )
+    gaps = running(seconds, ["feed"], ["second"], previous=latest(F.col("second"))).selectExpr(
+        "timestamp_seconds(previous + 1) AS stall_start",
+        "second - previous - 1 AS n_seconds",
+        "n_in_next_second",
+    )
+    return gaps.where(F.col("n_seconds") >= min_seconds)
+
+
 def key_profile(lines: DataFrame) -> DataFrame:
     """Per archive folder, how often each key of a record and its two people has each JSON type."""
     folder = F.substring_index("source_file", "/", 1).alias("folder")
     objects = [
         F.struct(
             F.lit(scope).alias("scope"),
-            records.extract(F.col("line"), "map<string, variant>", path).alias("members"),
+            F.try_variant_get("record", path, "map<string, variant>").alias("members"),
         )
         for scope, path in _PROFILED_OBJECTS.items()
     ]
     return (
-        lines.select(folder, records.parse_line("payload").alias("line"))
+        spread(lines)
+        .select(folder, records.parse_thoroughly("payload", "variant").alias("envelope"))
+        .select("folder", records.unwrap(F.col("envelope")).alias("record"))
         .select("folder", F.inline(F.array(*objects)))
         .select("folder", "scope", F.explode("members").alias("key_name", "value"))
         .groupBy("folder", "scope", "key_name", records.json_type(F.col("value")).alias("json_type"))

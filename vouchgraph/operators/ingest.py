@@ -4,46 +4,84 @@ A record is *routable* if the verifier can use it: two people with valid ids, ne
 It is *complete* if the ledger can store it as well.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions import records
 from vouchgraph.functions.payments import clean_message
+from vouchgraph.operators.skew import spread
 
 # What may differ between records of one payment id, in the order that picks the winner.
 VERSION = ["ts", "from_id", "from_username", "to_id", "to_username", "message"]
 PAYMENT = ["payment_id", "from_id", "from_username", "to_id", "to_username", "ts", "message"]
 
 
-def with_record(lines: DataFrame, layout: str = records.FULL_LAYOUT) -> DataFrame:
-    """Add the decoded ``record``, null for a line that isn't a JSON object.
+def classify(lines: DataFrame, **more_fields: Column) -> DataFrame:
+    """Every line, with the payment fields that could be read and why it can't be used.
 
-    The record leaves through a one-row generator. Spark pushes no filter below that, whereas each
-    filter pushed through a projection would parse the line again.
+    ``reason`` is null for a complete record and ``routing_reason`` for a routable one. Further
+    fields may be taken from the column ``record``.
     """
-    parsed = lines.withColumn("_line", records.parse_line("payload"))
-    record = F.explode(F.array(records.extract(F.col("_line"), layout)))
-    return parsed.select(*lines.columns, record.alias("record"))
+    decoded = _decode(
+        lines,
+        records.FULL_LAYOUT,
+        payment_id=records.as_id(F.col("record.payment_id")),
+        from_username=records.as_text(F.col("actor.username")),
+        to_username=records.as_text(F.col("target.username")),
+        ts=records.as_instant(F.col("record.created_time")),
+        message=records.as_text(F.col("record.message")),
+        lacks_ledger_key=records.lacks_any(records.LEDGER_RECORD_KEYS, F.col("record"))
+        | records.lacks_any(records.LEDGER_PERSON_KEYS, F.col("actor"), F.col("target")),
+        **more_fields,
+    )
+    reason = (
+        _first_fault(F.col("lacks_routing_key") | F.col("lacks_ledger_key"))
+        .when(F.isnull("payment_id"), "bad_id")
+        .when(F.isnull("ts"), "bad_timestamp")
+    )
+    return decoded.select(
+        *lines.columns,
+        *PAYMENT,
+        *more_fields,
+        reason.alias("reason"),
+        _first_fault(F.col("lacks_routing_key")).alias("routing_reason"),
+    )
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Every line, with the payment fields that could be read and why it can't be used.
+def _decode(lines: DataFrame, layout: str, **fields: Column) -> DataFrame:
+    """Add what the verifier needs, and ``fields`` of ``record``, ``actor`` and ``target``.
 
-    ``reason`` is null for a complete record and ``routing_reason`` for a routable one.
+    The fields leave through a one-row generator. Spark pushes no filter below that, whereas each
+    filter pushed through a projection would parse the line again.
     """
-    record = F.col("record")
-    sender, receiver = records.actor(record), records.target(record)
-    return with_record(lines).select(
-        *lines.columns,
-        records.as_id(record["payment_id"]).alias("payment_id"),
-        records.as_id(sender["id"]).alias("from_id"),
-        records.as_text(sender["username"]).alias("from_username"),
-        records.as_id(receiver["id"]).alias("to_id"),
-        records.as_text(receiver["username"]).alias("to_username"),
-        records.as_instant(record["created_time"]).alias("ts"),
-        records.as_text(record["message"]).alias("message"),
-        records.ledger_reason(record).alias("reason"),
-        records.routing_reason(record).alias("routing_reason"),
+    actor, target = F.col("actor"), F.col("target")
+    fields |= {
+        "is_object": F.isnotnull("record"),
+        "lacks_routing_key": records.lacks_any(records.ROUTING_PERSON_KEYS, actor, target),
+        "has_business": records.is_business(actor) | records.is_business(target),
+        "from_id": records.as_id(actor["id"]),
+        "to_id": records.as_id(target["id"]),
+    }
+    envelope = F.when(F.isnull("quick.misfit"), F.col("quick").dropFields("misfit")).otherwise(
+        records.parse_thoroughly("payload", layout)
+    )
+    decoded = F.struct(*(field.alias(name) for name, field in fields.items()))
+    return (
+        spread(lines)
+        .withColumn("quick", records.parse_quickly("payload", layout))
+        .withColumn("envelope", envelope)
+        .withColumn("record", records.unwrap(F.col("envelope")))
+        .selectExpr("*", "record.actor", "get(record.transactions, 0).target AS target")
+        .select(*lines.columns, F.inline(F.array(decoded)))
+    )
+
+
+def _first_fault(lacks_key: Column) -> Column:
+    return (
+        F.when(~F.col("is_object"), "bad_json")
+        .when(lacks_key, "missing_field")
+        .when(F.col("has_business"), "business")
+        .when(F.isnull("from_id") | F.isnull("to_id"), "bad_id")
     )
 
 
@@ -64,13 +102,9 @@ def parse_payments(lines: DataFrame) -> DataFrame:
 
 def parse_parties(lines: DataFrame) -> DataFrame:
     """``from_id`` and ``to_id`` of each routable line, decoding nothing else of it."""
-    record = F.col("record")
-    decoded = with_record(lines, records.ROUTING_LAYOUT)
-    return decoded.where(records.routing_reason(record).isNull()).select(
-        *(column for column in lines.columns if column != "payload"),
-        records.as_id(records.actor(record)["id"]).alias("from_id"),
-        records.as_id(records.target(record)["id"]).alias("to_id"),
-    )
+    decoded = _decode(lines, records.ROUTING_LAYOUT)
+    routable = decoded.where(_first_fault(F.col("lacks_routing_key")).isNull())
+    return routable.select(*lines.columns, "from_id", "to_id").drop("payload")
 
 
 def with_clean_messages(payments: DataFrame) -> DataFrame:
@@ -98,19 +132,14 @@ def payment_legs(lines: DataFrame) -> DataFrame:
     The ledger keeps only the first target and always takes the actor as the sender. Here every
     target that is a private person counts, and a charge runs from the target to the actor.
     """
-    record = F.col("record")
-    legs = (
-        with_record(lines.select("payload"))
-        .where(records.ledger_reason(record).isNull())
-        .select(
-            records.as_id(record["payment_id"]).alias("payment_id"),
-            records.as_id(records.actor(record)["id"]).alias("actor_id"),
-            records.as_text(record["type"]).eqNullSafe("charge").alias("is_charge"),
-            F.posexplode(record["transactions"]).alias("position", "leg"),
-        )
+    classified = classify(
+        lines.select("payload"),
+        is_charge=records.as_text(F.col("record.type")).eqNullSafe("charge"),
+        targets=F.col("record.transactions.target"),
     )
-    target = F.col("leg.target")
-    actor_id, target_id = F.col("actor_id"), records.as_id(target["id"])
+    legs = complete(classified).select("*", F.posexplode("targets").alias("position", "target"))
+    target = F.col("target")
+    actor_id, target_id = F.col("from_id"), records.as_id(target["id"])
     return (
         legs.where(target_id.isNotNull() & ~records.is_business(target))
         .select(

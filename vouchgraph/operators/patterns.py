@@ -147,6 +147,32 @@ def dormant_reactivations(ledger: DataFrame, silent_days: int = 90) -> DataFrame
     )
 
 
+def primed_pairs(ledger: DataFrame, span: int = DAY) -> DataFrame:
+    """Pairs whose first payment, unverified, is followed by verified ones within ``span``.
+
+    One confirmed payment makes two people friends, and all later ones pass unasked. Somebody who
+    has got hold of an account can use that to empty it.
+    """
+    payments = timed_payments(ledger, self_payments=False).select("*", *unordered_pair())
+    first = F.min(F.struct("at", "id", "from_id", "to_id", "verified")).alias("first")
+    openings = materialize(payments.groupBy(PAIR).agg(first).where(~F.col("first.verified")))
+    wait = F.col("at") - F.col("first.at")
+    return (
+        lookup(payments.where("verified"), openings, PAIR, "inner")
+        .where(wait <= span)
+        .groupBy(
+            F.col("first.id").alias("payment_id"),
+            F.col("first.from_id").alias("from_id"),
+            F.col("first.to_id").alias("to_id"),
+            F.timestamp_micros("first.at").alias("ts"),
+        )
+        .agg(
+            F.count("*").alias("n_verified_after"),
+            floor_div(F.min(wait), SECOND).alias("seconds_to_first"),
+        )
+    )
+
+
 def payment_cycles(ledger: DataFrame, span: int = DAY) -> DataFrame:
     """Three accounts that pay each other in a circle, one after another, within ``span``.
 

@@ -1,14 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. One that is missed costs time, never rows.
 _SAMPLE_SHARE = 0.01
 _LEAST_SIGHTINGS = 10
 _MOST_HOT_KEYS = 200
+_TOO_FEW_BYTES_TO_SKEW = 64 * 1024
+
+_MOST_KEY_RANGES = 32
 
 # Stored JSON is about ten times smaller than its text, so little of it is worth a task.
 _STORED_BYTES_PER_TASK = 128 * 1024
@@ -25,13 +30,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str, bytes_per_task: int = _STORED_BYTES_PER_TASK) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cores busy. Large scans stay as is."""
-    spark = rows.sparkSession
-    size = estimated_bytes(rows)
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal out a scan of JSON that has too few splits for the cores. Large scans stay as they are."""
+    if lines.isStreaming:
+        return lines
+    spark, size = lines.sparkSession, estimated_bytes(lines)
     n_splits = 1 + size // spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
-    return rows.repartition(n_tasks, *keys) if n_tasks > 2 * n_splits else rows
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _STORED_BYTES_PER_TASK)
+    if n_tasks > 2 * n_splits and n_tasks > 2 * len(lines.inputFiles()):
+        return lines.repartition(n_tasks)
+    return lines
 
 
 def lookup(
@@ -39,13 +47,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key (left, inner, semi or anti).
 
-    A table within the broadcast threshold is joined directly, and Spark broadcasts it. Beyond
-    that, the rows of the most frequent keys are salted over all partitions, and the table's rows
-    for those keys are copied to each. Finding those keys reads ``rows`` once more, so it should be
-    a scan or materialized.
+    A table within the broadcast threshold is broadcast. Beyond that, the rows of the most frequent
+    keys are salted over all partitions, and the table's rows for those keys are copied to each.
+    Finding those keys reads ``rows`` once more, so it should be a scan or materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot_keys = [] if fits_broadcast(table) else _hot_key_hashes(rows, keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    hot_keys = [] if estimated_bytes(rows) < _TOO_FEW_BYTES_TO_SKEW else _hot_key_hashes(rows, keys)
     if not hot_keys:
         return rows.join(table, keys, how)
 
@@ -70,15 +79,26 @@ def only_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key ``stored`` lacks. ``rows`` has few rows per key.
+    """The ``rows`` whose key, made of whole numbers, ``stored`` lacks. ``rows`` has few per key.
 
-    When a small batch meets a large table, the table is scanned against the batch's keys instead
-    of being shuffled.
+    When a small batch meets a large table, the table isn't shuffled. It is scanned against the
+    batch's keys, and only where its files overlap the ranges that those keys lie in.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    stored_keys = stored.select(keys)
+    new_keys, stored_keys = rows.select(keys), stored.select(keys)
     if not fits_broadcast(stored_keys):
-        if fits_broadcast(rows.select(keys)):
-            stored_keys = stored_keys.join(rows.select(keys), keys, "left_semi")
+        if fits_broadcast(new_keys):
+            nearby = stored_keys.where(_in_ranges_of(new_keys, keys[0]))
+            stored_keys = nearby.join(F.broadcast(new_keys), keys, "left_semi")
         stored_keys = stored_keys.distinct()
     return rows.join(stored_keys, keys, "left_anti")
+
+
+def _in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover every ``key`` in ``rows``. A stray old id gets one of its own."""
+    low, high = rows.select(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // _MOST_KEY_RANGES + 1
+    ranges = rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, SENDER, both_sides, unordered_pair
+from vouchgraph.functions.times import DAY
 from vouchgraph.graph.hops import (
     MAX_HOPS,
     close_steps,
@@ -82,6 +83,22 @@ def hub_dependence(payments: DataFrame, graph: FriendGraph, hub_friends: int = 2
     return judged.withColumn("needs_hub", F.isnull("hops_without_hubs"))
 
 
+def recently_used(friendships: DataFrame, ledger: DataFrame, days: int) -> DataFrame:
+    """The stored friendships with a payment in the last ``days`` days of the ledger."""
+    at = F.unix_micros("ts")
+    recent = ledger.where(at > ledger.select(F.max(at)).scalar() - days * DAY)
+    stored = friendships.select(unordered_pair("src", "dst")).distinct()
+    return stored.join(distinct_pairs(recent), PAIR, "left_semi").toDF("src", "dst")
+
+
+def staleness(payments: DataFrame, graph: FriendGraph, recent_graph: FriendGraph) -> DataFrame:
+    """The verified payments, and whether they would fail if unused friendships expired."""
+    hops = materialize(pair_hops(distinct_pairs(payments), graph))
+    recent = pair_hops(hops.select(PAIR), recent_graph).withColumnRenamed("hops", "recent_hops")
+    judged = with_pair_columns(payments, materialize(hops.join(recent, PAIR, "left")), "inner")
+    return judged.withColumn("is_stale", F.isnull("recent_hops"))
+
+
 def hop_limit_tradeoff(payments: DataFrame, graph: FriendGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     """For each hop limit, how many payments it verifies and how many people it leaves to check."""
     no_walk = max_hops + 1

@@ -49,14 +49,14 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return activity.degree_distribution(data.friendships, data.users, data.ledger)
 
 
-def takeover_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Senders with at least five unverified payments within six minutes."""
-    return patterns.takeover_bursts(Dataset(spark, folder).ledger)
+def takeover_bursts(spark: SparkSession, folder: str, *, min_payments: int = 5) -> DataFrame:
+    """Senders with many unverified payments within six minutes."""
+    return patterns.takeover_bursts(Dataset(spark, folder).ledger, min_payments)
 
 
-def fan_in_collectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts that got unverified payments from at least three strangers in a day."""
-    return patterns.fan_in_collectors(Dataset(spark, folder).ledger)
+def fan_in_collectors(spark: SparkSession, folder: str, *, min_senders: int = 3) -> DataFrame:
+    """Accounts that got unverified payments from several strangers in a day."""
+    return patterns.fan_in_collectors(Dataset(spark, folder).ledger, min_senders)
 
 
 def pass_through_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +69,9 @@ def payment_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.payment_cycles(Dataset(spark, folder).ledger)
 
 
-def dormant_reactivations(spark: SparkSession, folder: str) -> DataFrame:
-    """Unverified payments by accounts that had been silent for 90 days."""
-    return patterns.dormant_reactivations(Dataset(spark, folder).ledger)
+def dormant_reactivations(spark: SparkSession, folder: str, *, silent_days: int = 90) -> DataFrame:
+    """Unverified payments by accounts that had long been silent."""
+    return patterns.dormant_reactivations(Dataset(spark, folder).ledger, silent_days)
 
 
 def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +90,11 @@ def approx_top_unverified(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.frequent_unverified(Dataset(spark, folder).ledger)
 
 
-def review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable random sample of 50 payments per month and verdict."""
-    return estimates.review_sample(Dataset(spark, folder).ledger)
+def review_sample(spark: SparkSession, folder: str, *, size: int = 50, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of payments per month and verdict."""
+    return estimates.review_sample(Dataset(spark, folder).ledger, size, seed)
+
+
+def primed_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """First payments that opened the way for verified ones within a day."""
+    return patterns.primed_pairs(Dataset(spark, folder).ledger)

@@ -198,3 +198,14 @@ chains AS (
 )
 SELECT payment_id, from_id, to_id, depth, origin_id FROM chains JOIN dated USING (payment_id)
 QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY depth, origin_id) = 1"""
+
+PRIMED_PAIRS = f"""
+WITH {_DATED},
+paired AS (SELECT *, list_sort([from_id, to_id]) AS pair FROM between_two),
+firsts AS (
+    SELECT * FROM paired QUALIFY row_number() OVER (PARTITION BY pair ORDER BY ts, payment_id) = 1
+)
+SELECT f.payment_id, f.from_id, f.to_id, f.ts, count(*) AS n_verified_after,
+    min(p.micros - f.micros) // 1000000 AS seconds_to_first
+FROM firsts f JOIN paired p USING (pair)
+WHERE NOT f.verified AND p.verified AND p.micros - f.micros <= 86400000000 GROUP BY ALL"""

@@ -1,27 +1,32 @@
 """Queries that learn a model from the dataset and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vouchgraph.functions.times import to_micros
+from vouchgraph.graph.hops import verify_payments
 from vouchgraph.jobs import scoring
 from vouchgraph.models import behaviour, embeddings, forecast
+from vouchgraph.plans.verification import backlog
 from vouchgraph.sources.dataset import Dataset
-from vouchgraph.sources.scratch import scratch_path
+from vouchgraph.sources.scratch import materialize, scratch_path
 
 TRAINING_CUTOFF = "2015-10-01"
 FORECAST_CUTOFF = "2015-12-01"
 
 
-def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_scores(spark: SparkSession, folder: str, *, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """A fraud score for each payment after the training period."""
     data, output = Dataset(spark, folder), scratch_path(spark, "fraud-scores")
-    return scoring.score_later_payments(data.ledger, data.fraud_labels, TRAINING_CUTOFF, output)
+    return scoring.score_later_payments(data.ledger, data.fraud_labels, cutoff, output)
 
 
-def link_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def link_prediction(
+    spark: SparkSession, folder: str, *, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """The seven people whom each user is likeliest to deal with for the first time."""
     output = scratch_path(spark, "link-prediction")
-    return scoring.predict_links(Dataset(spark, folder).ledger, TRAINING_CUTOFF, output)
+    return scoring.predict_links(Dataset(spark, folder).ledger, cutoff, output)
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,17 +34,29 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.segment_users(Dataset(spark, folder).ledger)
 
 
-def account_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def account_anomalies(
+    spark: SparkSession, folder: str, *, outlier_score: float = behaviour.OUTLIER_SCORE
+) -> DataFrame:
     """How far each account departs from normal activity."""
-    return behaviour.score_anomalies(Dataset(spark, folder).ledger)
+    return behaviour.score_anomalies(Dataset(spark, folder).ledger, outlier_score)
 
 
-def review_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def review_load_forecast(
+    spark: SparkSession, folder: str, *, cutoff: str = FORECAST_CUTOFF
+) -> DataFrame:
     """The expected unverified payments in each hour of the next four weeks."""
-    return forecast.forecast_unverified(Dataset(spark, folder).ledger, to_micros(FORECAST_CUTOFF))
+    return forecast.forecast_unverified(Dataset(spark, folder).ledger, to_micros(cutoff))
 
 
 def user_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A unit vector per user; the dot product of two says how close their owners are."""
     data = Dataset(spark, folder)
     return embeddings.learn_embeddings(data.friendships, data.ledger)
+
+
+def unverified_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The live pairs beyond three hops, with how close their users' vectors say they are."""
+    data = Dataset(spark, folder)
+    unverified = verify_payments(*backlog(data.feed, data.friendships)).where("NOT verified")
+    pairs = unverified.groupBy("from_id", "to_id").agg(F.count("*").alias("n_deliveries"))
+    return embeddings.with_closeness(materialize(pairs), materialize(user_embeddings(spark, folder)))

@@ -1,4 +1,4 @@
-"""Queries that read the archive: loading it into the store, and checking what it holds."""
+"""Queries that load the archive into the store, and check archive, feeds and store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def empty_store(spark: SparkSession) -> Store:
 def export_year(data: Dataset) -> str:
     """Write the archive out as JSON-lines files. Returns the pattern of the year to load."""
     folder = scratch_path(data.spark, "archive")
-    archive.export_lines(data.archive, folder)
+    archive.export_lines(data.archive, folder, by_month=True)
     return archive.exported_pattern(folder, LOAD_YEAR)
 
 
@@ -134,3 +134,13 @@ def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where users, friendships and ledger contradict each other."""
     data = Dataset(spark, folder)
     return audits.integrity_findings(data.users, data.friendships, data.ledger)
+
+
+def verdict_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that were routed to both verdict topics."""
+    return audits.verdict_conflicts(ingest.parse_payments(Dataset(spark, folder).verdict_feed))
+
+
+def feed_stalls(spark: SparkSession, folder: str, *, min_seconds: int = 5) -> DataFrame:
+    """When the live feed stood still, for how long, and how much came at once afterwards."""
+    return audits.feed_stalls(Dataset(spark, folder).feed, min_seconds)

@@ -3,7 +3,7 @@
 The placeholder ``amount`` is not fixed by the data, so the statements leave it out.
 """
 
-from vouchgraph.plans.common_sql import ARCHIVE, FEED, cleaned, edges
+from vouchgraph.plans.common_sql import ARCHIVE, FEED, cleaned, edges, records
 
 _LEAST_VERSION = """
 ts, from_id, from_username NULLS FIRST, to_id, to_username NULLS FIRST, message NULLS FIRST"""
@@ -186,3 +186,21 @@ GROUP BY issue, user_id
 UNION ALL
 SELECT 'payment_without_friendship', least(from_id, to_id), greatest(from_id, to_id), count(*)
 FROM payment_ledger WHERE NOT {_ARE_STORED_FRIENDS} GROUP BY 2, 3"""
+
+VERDICT_CONFLICTS = f"""
+WITH {records("verdict_feed")}
+SELECT payment_id, count(*) FILTER (topic = 'True') AS n_verified,
+    count(*) FILTER (topic = 'False') AS n_unverified,
+    first(topic = 'True' ORDER BY arrived_at, delivery_id) AS first_verdict,
+    count(DISTINCT (from_id, to_id)) = 1 AS same_parties
+FROM complete WHERE topic IN ('True', 'False')
+GROUP BY payment_id HAVING count(DISTINCT topic) = 2"""
+
+FEED_STALLS = """
+WITH seconds AS (
+    SELECT date_trunc('second', arrived_at) AS moment, count(*) AS n,
+        lag(moment) OVER (ORDER BY moment) + INTERVAL 1 SECOND AS stall_start
+    FROM payment_feed GROUP BY moment
+)
+SELECT stall_start, date_diff('second', stall_start, moment) AS n_seconds, n AS n_in_next_second
+FROM seconds WHERE n_seconds >= 5"""

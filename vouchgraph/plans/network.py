@@ -25,9 +25,11 @@ def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
     return mutual.triangles(_graph(spark, folder))
 
 
-def similar_friend_circles(spark: SparkSession, folder: str) -> DataFrame:
+def similar_friend_circles(
+    spark: SparkSession, folder: str, *, min_friends: int = 4, threshold: float = 0.5
+) -> DataFrame:
     """Pairs of accounts with nearly the same friends."""
-    return mutual.similar_circles(_graph(spark, folder))
+    return mutual.similar_circles(_graph(spark, folder), min_friends, threshold)
 
 
 def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:

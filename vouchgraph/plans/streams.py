@@ -19,7 +19,6 @@ from vouchgraph.streaming import alerts, dashboards, routing
 from vouchgraph.streaming.runner import Sink, consume, verify_stream
 
 GRAPH_SWITCH_TIME = "2017-02-02 00:00:00"
-DAILY_MONTH, FIRST_DAY, LAST_DAY = "2017_01", 1, 27
 
 _S = TypeVar("_S", bound=Sink)
 
@@ -103,13 +102,19 @@ def archive_to_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return live.run_whole_system(pattern, feed, store, run.output, run.progress)
 
 
-def stream_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_files(
+    spark: SparkSession,
+    folder: str,
+    *,
+    month: str = "2017_01",
+    first_day: int = 1,
+    last_day: int = 27,
+) -> DataFrame:
     """The verdicts on each daily archive file of one month."""
     run = _Run(spark, folder)
-    month = run.data.archive.where(F.col("source_file").startswith(DAILY_MONTH))
-    archive.export_lines(month, run.topic)
+    archive.export_lines(run.data.archive.where(F.col("source_file").startswith(month)), run.topic)
     files_per_batch = 2 * spark.sparkContext.defaultParallelism
-    files = archive.DailyFiles(spark, run.topic, DAILY_MONTH, FIRST_DAY, LAST_DAY, files_per_batch)
+    files = archive.DailyFiles(spark, run.topic, month, first_day, last_day, files_per_batch)
     return live.verify_daily_files(files, run.data.friendships, run.output, run.progress)
 
 
@@ -177,9 +182,9 @@ def stream_event_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _verify_feed_into(dashboards.EventTimeCounts, spark, folder).counts.read()
 
 
-def stream_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_burst_alerts(spark: SparkSession, folder: str, *, threshold: int = 3) -> DataFrame:
     """An alert for each delivery that is its sender's third or later unverified in six minutes."""
-    return _verify_feed_into(alerts.BurstAlerts, spark, folder).table.read()
+    return _verify_feed_into(alerts.BurstAlerts, spark, folder, threshold).table.read()
 
 
 def stream_sender_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,16 +31,16 @@ def _backlog(spark: SparkSession, folder: str, **options) -> tuple[DataFrame, Fr
     return backlog(data.feed.drop("arrived_at"), data.friendships, **options)
 
 
-def verify_hops(spark: SparkSession, folder: str) -> DataFrame:
+def verify_hops(spark: SparkSession, folder: str, *, max_hops: int = hops.MAX_HOPS) -> DataFrame:
     """Each routable delivery with its distance, up to three hops, and its verdict."""
-    return hops.verify_payments(*_backlog(spark, folder))
+    return hops.verify_payments(*_backlog(spark, folder), max_hops)
 
 
-def verify_six_hops(spark: SparkSession, folder: str) -> DataFrame:
+def verify_six_hops(spark: SparkSession, folder: str, *, max_hops: int = 6) -> DataFrame:
     """Each sender and receiver of the live feed with their distance, up to six hops."""
     deliveries, graph = _backlog(spark, folder)
     pairs = deliveries.groupBy("from_id", "to_id").agg(F.count("*").alias("n_deliveries"))
-    return hops.verify_payments(pairs, graph, max_hops=6).drop("verified")
+    return hops.verify_payments(pairs, graph, max_hops).drop("verified")
 
 
 def unverified_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +58,16 @@ def hop_limit_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.hop_limit_tradeoff(*_backlog(spark, folder))
 
 
-def verify_without_hubs(spark: SparkSession, folder: str) -> DataFrame:
+def verify_without_hubs(spark: SparkSession, folder: str, *, hub_friends: int = 25) -> DataFrame:
     """Which verified deliveries pass only through a very popular account."""
-    return verdicts.hub_dependence(*_backlog(spark, folder)).drop("from_id", "to_id")
+    return verdicts.hub_dependence(*_backlog(spark, folder), hub_friends).drop("from_id", "to_id")
+
+
+def stale_trust(spark: SparkSession, folder: str, *, days: int = 90) -> DataFrame:
+    """Which verified deliveries rest on friendships that have not been used for a long time."""
+    data = Dataset(spark, folder)
+    recent = hops.verification_graph(verdicts.recently_used(data.friendships, data.ledger, days))
+    return verdicts.staleness(*_backlog(spark, folder), recent).drop("from_id", "to_id")
 
 
 def trust_brokers(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,15 @@ SELECT delivery_id, judged.hops, hubless.hops AS hops_without_hubs,
     hubless.hops IS NULL AS needs_hub
 FROM judged JOIN hubless USING (delivery_id) WHERE judged.verified"""
 
+STALE_TRUST = f"""
+WITH {JUDGED_FEED},
+used AS (
+    SELECT src, dst FROM edges JOIN payment_ledger ON src = from_id AND dst = to_id
+    WHERE epoch_us(ts) > (SELECT epoch_us(max(ts)) - 90 * 86400000000 FROM payment_ledger)
+), {edges("recent_edges", "used")}, {judged("recent", "recent_edges")}
+SELECT delivery_id, judged.hops, recent.hops AS recent_hops, recent.hops IS NULL AS is_stale
+FROM judged JOIN recent USING (delivery_id) WHERE judged.verified"""
+
 TRUST_BROKERS = f"""
 WITH {JUDGED_FEED},
 pairs AS (

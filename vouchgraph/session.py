@@ -39,7 +39,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    in_this_job = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the job group and the other local properties.
+    in_this_job = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        results = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
+        results = [pool.submit(copy_context().run, action) for action in in_this_job]
     return [result.result() for result in results]

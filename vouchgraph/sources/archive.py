@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph import schemas
-from vouchgraph.operators.skew import spread
 from vouchgraph.sources.files import matches_anything
 
 DAILY_FILE = "{month}/payments_{month}_{day:02d}.json"
@@ -37,14 +36,16 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.selectExpr(_SOURCE_FILE, "payload")
 
 
-def export_lines(lines: DataFrame, folder: str) -> None:
-    """Write an archive table as JSON-lines files into a new folder.
+def export_lines(lines: DataFrame, folder: str, by_month: bool = False) -> None:
+    """Write an archive table as JSON-lines files into a new folder, without a shuffle.
 
-    A line break inside a payload becomes a tab, which JSON treats exactly alike.
+    ``by_month`` keeps the days of a month together, in fewer and larger files. A line break inside
+    a payload becomes a tab, which JSON treats exactly alike.
     """
-    one_line = F.regexp_replace("payload", r"[\r\n]", "\t")
-    by_file = spread(lines, "source_file", bytes_per_task=1)
-    by_file.withColumn("payload", one_line).write.partitionBy("source_file").text(folder)
+    if by_month:
+        lines = lines.withColumn("source_file", F.substring_index("source_file", "/", 1))
+    one_line = F.replace(F.replace("payload", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    lines.withColumn("payload", one_line).write.partitionBy("source_file").text(folder)
 
 
 def exported_pattern(folder: str, prefix: str = "") -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph import schemas
-from vouchgraph.operators.skew import spread
 
 
 class Dataset:
@@ -16,17 +15,17 @@ class Dataset:
     @property
     def archive(self) -> DataFrame:
         """The lines of the daily archive files."""
-        return spread(self._read("payment_archive", schemas.ARCHIVE_LINES))
+        return self._read("payment_archive", schemas.ARCHIVE_LINES)
 
     @property
     def feed(self) -> DataFrame:
         """A recording of the topic of live payments."""
-        return spread(self._read("payment_feed", schemas.DELIVERIES))
+        return self._read("payment_feed", schemas.DELIVERIES)
 
     @property
     def verdict_feed(self) -> DataFrame:
         """A recording of the two verdict topics."""
-        return spread(self._read("verdict_feed", schemas.ROUTED_DELIVERIES))
+        return self._read("verdict_feed", schemas.ROUTED_DELIVERIES)
 
     @property
     def ledger(self) -> DataFrame:

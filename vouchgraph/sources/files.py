@@ -1,8 +1,13 @@
 """The few folder operations that jobs need, on whichever file system Spark itself uses."""
 
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined inside the JVM, because a call per entry is slow for a table with thousands of parts.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -37,6 +45,16 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
 
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: Column
+    ) -> dict[str, Any]:
+        """Fill the folder with Parquet files. Returns ``n_rows`` and the given aggregates."""
+        observation = Observation()
+        named = [metric.alias(name) for name, metric in {"n_rows": F.count("*"), **metrics}.items()]
+        writer = rows.observe(observation, *named).write.option(_WRITE_SUCCESS_FILE, False)
+        writer.parquet(self.path, partitionBy=list(partition_by) or None)
+        return observation.get
+
     def publish(self, destination: str, child: str = "") -> None:
         """Rename the folder, or one child of it, to a path that doesn't exist yet."""
         system, source = _locate(self._spark, f"{self.path}/{child}")

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph.sources.files import OwnFolder
@@ -67,11 +67,9 @@ def materialize(rows: DataFrame, **metrics: Column) -> DataFrame:
     folder = _new_folder(spark, "rows")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    observation = Observation()
-    observed = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("n_rows"), *observed).write.parquet(folder.path)
+    observed = folder.write(rows, **metrics)
     written = spark.read.schema(rows.schema).parquet(folder.path)
-    _written[written] = _Written(folder, observation.get)
+    _written[written] = _Written(folder, observed)
     return written
 
 

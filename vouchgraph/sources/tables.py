@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -106,6 +106,9 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).select(schema.names)
 
+    def _typed_columns(self) -> list[str]:
+        return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+
     def _write(self, rows: DataFrame, label: str, until: int | None, replaces: bool) -> int:
         parts = self.parts()
         if any(part.label == label for part in parts):
@@ -115,11 +118,7 @@ class Table:
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
 
         pending = OwnFolder(self.spark, self.path, "_pending")
-        observation = Observation()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        counted = typed.observe(observation, F.count("*").alias("n_rows"))
-        counted.write.parquet(pending.path, partitionBy=self.partition_by or None)
-        n_rows = observation.get["n_rows"]
+        n_rows = pending.write(rows.selectExpr(*self._typed_columns()), self.partition_by)["n_rows"]
         if n_rows or replaces:
             pending.publish(f"{self.path}/{part.name}")
         else:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph import schemas
-from vouchgraph.operators.skew import estimated_bytes
+from vouchgraph.operators.skew import estimated_bytes, spread
 from vouchgraph.sources.files import OwnFolder, list_names, make_folder
 from vouchgraph.sources.tables import new_label
 
@@ -79,8 +79,8 @@ class Replay:
         self._staging = OwnFolder(self.topic.spark, folder, "_staging")
         at = F.unix_micros("arrived_at")
         batch_no = sum(((at > cut).cast("int") for cut in _cuts(recording, n_batches)), F.lit(0))
-        numbered = recording.withColumn("batch", F.lpad(batch_no.cast("string"), 6, "0"))
-        numbered.write.partitionBy("batch").parquet(self._staging.path)
+        numbered = spread(recording).withColumn("batch", F.lpad(batch_no.cast("string"), 6, "0"))
+        self._staging.write(numbered, partition_by=["batch"])
         names = list_names(self.topic.spark, self._staging.path)
         self._waiting = deque(name for name in names if name.startswith("batch="))
         self._is_consumed = True
