@@ -9,25 +9,22 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tests.support import TABLES, person, record, without
+from tests.support import TABLES, arrow_table, person, record, without
 
 HOT, SECOND_HUB, LARGEST_ID = 7, 11, 2**63 - 1
 USERS = [*range(90), 5_000_000_001, LARGEST_ID]
 NAMES = ["ann", "Ann", " ann", "o'b, c", "é", "\U0001f355", "￮", "", None]
 MESSAGES = ["rent", "", None, "café \U0001f355", "a\nb", "é" * 10 + "a" * 300]
+ODD_IDS = [3, "003", 3.0, " 3", "3\n", 2**63, None]
+FINDINGS = [True, False, False, None]
 
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write a dataset; tables that ``rows`` lacks are empty."""
     for name, ddl in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        named = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -47,7 +44,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "counter_entries": _counter_entries(random),
         "fraud_labels": [
-            (number, random.choice([True, False, False, None]), _utc(2015, random.randint(6, 12), 1))
+            (number, random.choice(FINDINGS), _utc(2015, random.randint(6, 12), 1))
             for number in random.sample(range(len(ledger) + 9), 40)
         ],
         "watchlist": [(user, asked) for user in (HOT, HOT, 0, 3, 40, 88, 999, LARGEST_ID)],
@@ -110,7 +107,7 @@ def _line(random: Random, made: datetime) -> str:
         without(fields, random.choice(list(fields))),
         fields | {"actor": without(sender, random.choice(list(sender)))},
         fields | {"actor": sender | {"is_business": random.choice([True, "true", None, 1])}},
-        fields | {"actor": sender | {"id": random.choice([3, "003", 3.0, " 3", "3\n", 2**63, None])}},
+        fields | {"actor": sender | {"id": random.choice(ODD_IDS)}},
         fields | {"transactions": random.choice([[], None, {}, ["x"], [{"target": "x"}]])},
         fields | {"transactions": [*({"target": leg} for leg in legs), None]},
         fields | {"payment_id": random.choice(["0777", -5, "", True, [1], None])},
@@ -148,4 +145,6 @@ def _counter_entries(random: Random) -> list[tuple]:
     keys += ["2017-02-01T23:28", "2017-02-01 23:28 ", "2017-02-30 23:28", "2017-02-02 00:00", "x"]
     entries = ["True", "True", "False", "true", "", "None", "007", "-7", str(2**63)]
     entries += [str(user) for user in range(30)]
-    return [(random.randint(0, 3), random.choice(keys), random.choice(entries)) for _ in range(2000)]
+    return [
+        (random.randint(0, 3), random.choice(keys), random.choice(entries)) for _ in range(2_000)
+    ]

@@ -3,11 +3,15 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vouchgraph import schemas
 
@@ -59,6 +63,16 @@ def ledger_row(payment_id, sender, receiver, seconds, verified=False, message="l
     return payment_id, sender, f"u{sender}", receiver, f"u{receiver}", ts, message, 10, verified
 
 
+def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame_of(session: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """Rows as a DataFrame that Spark reads without starting Python workers."""
+    return session.createDataFrame(arrow_table(rows, ddl))
+
+
 def rows_of(frame, *columns) -> Counter:
     """The rows as a multiset of tuples, with timestamps in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import at, payload, rows_of
+from tests.support import at, frame_of, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.cli import main
 from vouchgraph.jobs import reports
@@ -14,7 +14,7 @@ from vouchgraph.sources.tables import UserTable
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Runs a command in which ``@name`` stands for a path in the test's folder; returns its output."""
+    """Runs a command and returns its output. ``@name`` stands for a path in the test's folder."""
 
     def run_command(command: str) -> str:
         main([word.replace("@", f"{tmp_path}/") for word in command.split()])
@@ -31,7 +31,7 @@ def inputs(spark, tmp_path):
     (month / "payments_2016_03_01.json").write_text(f"{payload(1, 1, 2)}\n\n{payload(2, 2, 3)}\n")
     texts = [payload(3, 1, 3), payload(4, 9, 3), payload(4, 9, 3), None]
     deliveries = [(number, at(number), text) for number, text in enumerate(texts)]
-    spark.createDataFrame(deliveries, schemas.DELIVERIES).write.parquet(f"{tmp_path}/feed")
+    frame_of(spark, deliveries, schemas.DELIVERIES).write.parquet(f"{tmp_path}/feed")
 
 
 def shown_rows(output: str) -> list[list[str]]:
@@ -58,7 +58,8 @@ def test_from_archive_to_reports(spark, run, inputs, tmp_path):
     run("refresh-graph @store")
     run("history @store @history --limit 2 --users 3")
     pages = UserTable(spark, f"{tmp_path}/history", reports.HISTORY_PAGES).read()
-    assert sorted(rows_of(pages, "display_name", "rank_no", "payment_id")) == [("u3", 1, 4), ("u3", 2, 3)]
+    shown = rows_of(pages, "display_name", "rank_no", "payment_id")
+    assert sorted(shown) == [("u3", 1, 4), ("u3", 2, 3)]
     run("connections @store @connections --limit 0 --users 9")
     pages = UserTable(spark, f"{tmp_path}/connections", reports.CONNECTION_PAGES).read()
     assert rows_of(pages) == {(9, 3, "u9", "u3", "u1, u2, u9"): 1}

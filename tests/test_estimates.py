@@ -37,7 +37,7 @@ def test_active_users(spark, folder):
     assert {row.pay_date: row.n_payments for row in days} == n_payments
     for row in days:
         for span in estimates.ACTIVE_SPANS:
-            recent = (users for day, users in active.items() if 0 <= (row.pay_date - day).days < span)
+            recent = (active[day] for day in active if 0 <= (row.pay_date - day).days < span)
             assert is_close(row[f"active_{span}"], len(set().union(*recent)), 0.05, 2)
 
 
@@ -95,7 +95,8 @@ def test_delay_quantiles(spark, folder):
             FROM lines GROUP BY 1""",
     )
     health = streams.stream_delay_quantiles(spark, folder)
-    rows = {row.minute: row for row in health.withColumn("minute", F.unix_seconds("minute_start")).collect()}
+    numbered = health.withColumn("minute", F.unix_seconds("minute_start"))
+    rows = {row.minute: row for row in numbered.collect()}
     assert len(rows) == len(minutes)
     for minute, n_rejected, delays in minutes:
         row, delays = rows[minute], delays or []

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests import brute_force
-from tests.support import ledger_row, rows_of
+from tests.support import frame_of, ledger_row, rows_of
 from vouchgraph import schemas
 from vouchgraph.graph.components import connected_components
 from vouchgraph.graph.cores import core_numbers
@@ -20,7 +20,7 @@ from vouchgraph.operators.tracing import trace_funds
 
 
 def frame(session, links):
-    return session.createDataFrame(list(links), schemas.FRIENDSHIPS)
+    return frame_of(session, list(links), schemas.FRIENDSHIPS)
 
 
 def hub_heavy_links(seed: int) -> list[tuple[int, int]]:
@@ -45,14 +45,14 @@ def test_core_numbers_equal_peeling(cramped):
 def test_core_numbers_of_long_tails_and_cycles(spark):
     clique, tail = combinations(range(5), 2), pairwise(range(4, 1_000))
     links = [*clique, *tail, *pairwise([0, *range(1_000, 1_500), 1])]
-    cores = core_numbers(FriendGraph.of(frame(spark, links)))
+    cores = core_numbers(FriendGraph.of(frame(spark, links)), passes_per_collapse=2)
     expected = [(user, 4 if user < 5 else 1 if user < 1_000 else 2) for user in range(1_500)]
     assert rows_of(cores, "user_id", "core_number") == Counter(expected)
 
 
 def test_nearest_source_along_a_long_chain(spark):
     graph = FriendGraph.of(frame(spark, [*pairwise(range(1_001)), (2_000, 2_001)]))
-    sources = spark.createDataFrame([(100,), (1_000,), (5_000,)], "user_id bigint")
+    sources = frame_of(spark, [(100,), (1_000,), (5_000,)], "user_id bigint")
     expected = [(user, *min((abs(user - s), s) for s in (100, 1_000))) for user in range(1_001)]
     expected += [(2_000, None, None), (2_001, None, None)]
     assert rows_of(nearest_source(graph, sources, plain_steps=1)) == Counter(expected)
@@ -63,7 +63,7 @@ def test_rings_that_feed_each_other_stay_apart(spark):
     links = [link for ring in rings for link in pairwise([*ring, ring[0]])]
     links += [(5, 400), (401, 500), (500, 403), (404, 409)]
     rows = [ledger_row(number, *link, seconds=0) for number, link in enumerate(links)]
-    found = unverified_rings(spark.createDataFrame(rows, schemas.LEDGER)).drop("pay_date")
+    found = unverified_rings(frame_of(spark, rows, schemas.LEDGER)).drop("pay_date")
     expected = [(user, ring[0], len(ring), len(ring)) for ring in rings[:3] for user in ring]
     assert rows_of(found) == Counter(expected)
 
@@ -72,8 +72,8 @@ def test_funds_are_traced_to_any_depth(spark):
     day, length = 86_400, 12
     rows = [ledger_row(number, number, number + 1, number * day) for number in range(length)]
     rows.append(ledger_row(99, length, 0, length * day + 1))
-    labels = spark.createDataFrame([(0, True), (3, False)], "payment_id bigint, is_fraud boolean")
-    traced = trace_funds(spark.createDataFrame(rows, schemas.LEDGER), labels)
+    labels = frame_of(spark, [(0, True), (3, False)], "payment_id bigint, is_fraud boolean")
+    traced = trace_funds(frame_of(spark, rows, schemas.LEDGER), labels)
     assert rows_of(traced, "payment_id", "depth") == {(n, n): 1 for n in range(length)}
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import frame_of, rows_of
 from vouchgraph import schemas
 from vouchgraph.graph.distances import long_distances
 from vouchgraph.graph.hops import (
@@ -24,7 +24,7 @@ N_USERS = 48
 
 
 def graph_of(session, links):
-    return verification_graph(session.createDataFrame(links, schemas.FRIENDSHIPS))
+    return verification_graph(frame_of(session, links, schemas.FRIENDSHIPS))
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def network(cramped):
     links = [(hub, user) for hub in (0, 1) for user in random.sample(range(30), 7)]
     links += [(random.randrange(36), random.randrange(36)) for _ in range(26)]
     links += [*pairwise(range(35, 45)), (5, 5), (46, 46)]
-    payments = cramped.createDataFrame(list(product(range(N_USERS), repeat=2)), PAYMENTS)
+    payments = frame_of(cramped, list(product(range(N_USERS), repeat=2)), PAYMENTS)
     return payments, graph_of(cramped, links), brute_force.friend_sets(links, self_loops=True)
 
 
@@ -42,7 +42,7 @@ def test_known_distances(spark):
     graph = graph_of(spark, [(1, 2), (2, 3), (3, 4), (4, 5), (6, 7), (8, 8), (0, 9), (9, 10)])
     expected = [(1, 2, 1), (2, 1, 1), (1, 3, 2), (1, 4, 3), (8, 8, 1), (1, 1, 2), (0, 10, 2)]
     expected += [(*pair, None) for pair in [(1, 5), (1, 6), (1, 99), (99, 1), (99, 99), (1, 10)]]
-    payments = spark.createDataFrame([row[:2] for row in expected], PAYMENTS)
+    payments = frame_of(spark, [row[:2] for row in expected], PAYMENTS)
     judged = rows_of(verify_payments(payments, graph))
     assert set(judged) == {(*row, row[2] is not None) for row in expected}
 
@@ -81,7 +81,7 @@ def test_work_stays_linear_between_two_huge_hubs(spark):
     n_users = 40_000
     users = spark.range(2, n_users)
     friendships = users.selectExpr("id AS src", "id % 2 AS dst").union(
-        spark.createDataFrame([(n_users, 0), (n_users, 1)], schemas.FRIENDSHIPS)
+        frame_of(spark, [(n_users, 0), (n_users, 1)], schemas.FRIENDSHIPS)
     )
     graph = verification_graph(friendships)
     payments = users.selectExpr("id AS from_id", "1 - id % 2 AS to_id")

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import at, ledger_row, payload, rows_of
+from tests.support import at, frame_of, ledger_row, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.jobs import maintenance
 from vouchgraph.jobs.load import load_lines
+from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.store import Store, minute_count_table, second_count_table
 from vouchgraph.sources.tables import Table
 
@@ -15,7 +16,8 @@ PAIRS = [(1, 2), (2, 1), (1, 2), (1, 3), (2, 3), (3, 2)]
 @pytest.fixture
 def lines(spark):
     texts = [payload(number, *pair, made=at(number)) for number, pair in enumerate(PAIRS, start=1)]
-    return spark.createDataFrame([("day", text) for text in [*texts, "", ""]], schemas.ARCHIVE_LINES)
+    rows = [("day", text) for text in [*texts, "", ""]]
+    return frame_of(spark, rows, schemas.ARCHIVE_LINES)
 
 
 @pytest.fixture
@@ -24,11 +26,12 @@ def store(spark, tmp_path):
 
 
 def flags(store) -> list[bool]:
-    return [flag for _, flag in sorted(rows_of(store.ledger.read(), "payment_id", "verified").elements())]
+    return [row.verified for row in store.ledger.read().orderBy("payment_id").collect()]
 
 
 def parts(store) -> list:
-    return [table.parts() for table in (store.users, store.friendships, store.ledger, store.rejected)]
+    tables = (store.users, store.friendships, store.ledger, store.rejected)
+    return [table.parts() for table in tables]
 
 
 @pytest.mark.parametrize(
@@ -38,7 +41,7 @@ def parts(store) -> list:
         (True, [False, False, True, False, False, True], 4),
     ],
 )
-def test_flags_and_a_repeated_load(store, lines, require_known_users, expected_flags, n_friendships):
+def test_flags_and_a_rerun(store, lines, require_known_users, expected_flags, n_friendships):
     summary = load_lines(store, lines, require_known_users)
     assert flags(store) == expected_flags
     assert (summary.n_lines, summary.n_rejected, summary.n_written) == (8, 2, 6)
@@ -71,7 +74,7 @@ def test_a_stopped_load_is_finished_by_the_next(store, lines, monkeypatch, faili
 
 def test_refreshing_the_graph_twice_adds_nothing_more(spark, store):
     undated = (1, 1, "later name", 2, "u2", None, "", 5, False)
-    ledger = spark.createDataFrame([undated, ledger_row(2, 1, 1, 0)], schemas.LEDGER)
+    ledger = frame_of(spark, [undated, ledger_row(2, 1, 1, 0)], schemas.LEDGER)
     store.import_tables(ledger=ledger)
     assert maintenance.refresh_graph_from_ledger(store).count() == 3
     assert maintenance.refresh_graph_from_ledger(store).count() == 0
@@ -79,8 +82,8 @@ def test_refreshing_the_graph_twice_adds_nothing_more(spark, store):
 
 
 def test_reverifying_changes_only_flags_and_only_once(spark, store):
-    ledger = spark.createDataFrame([ledger_row(1, 1, 2, 0), ledger_row(2, 1, 4, 0)], schemas.LEDGER)
-    chain = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], schemas.FRIENDSHIPS)
+    ledger = frame_of(spark, [ledger_row(1, 1, 2, 0), ledger_row(2, 1, 4, 0)], schemas.LEDGER)
+    chain = frame_of(spark, [(1, 2), (2, 3), (3, 4)], schemas.FRIENDSHIPS)
     store.import_tables(friendships=chain, ledger=ledger)
     for n_changed in (1, 0):
         assert maintenance.reverify_ledger(store).where("changed").count() == n_changed
@@ -89,7 +92,7 @@ def test_reverifying_changes_only_flags_and_only_once(spark, store):
 
 
 def test_compacting_counter_lists_accounts_for_every_entry_once(spark, awkward_dataset, tmp_path):
-    entries, folder = spark.read.parquet(f"{awkward_dataset}/counter_entries.parquet"), str(tmp_path)
+    entries, folder = Dataset(spark, awkward_dataset).counter_entries, str(tmp_path)
     for _ in range(2):
         maintenance.compact_counter_lists(entries, folder)
     n_verdicts = second_count_table(spark, folder).read().groupBy().sum("n_all").first()[0]

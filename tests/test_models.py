@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import connect, rows_of
+from tests.support import connect, frame_of, rows_of
 from vouchgraph.functions.times import HOUR, instant, to_micros
 from vouchgraph.graph.hops import verification_graph, verify_payments
 from vouchgraph.graph.index import payment_links
@@ -38,7 +38,7 @@ def before(cutoff: str, column: str = "ts"):
 
 def test_area_under_roc_counts_ties_as_half(spark):
     examples = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (False, 0.95)]
-    frame = spark.createDataFrame(examples, "label boolean, guess double")
+    frame = frame_of(spark, examples, "label boolean, guess double")
     assert rows_of(area_under_roc(frame, "label", "guess")) == {("guess", 2, 3, 3.5 / 6): 1}
 
 
@@ -78,8 +78,9 @@ def test_link_predictions_match_the_baseline_without_seeing_the_future(spark, su
     def pairs(payments):
         return brute_force.friend_sets(rows_of(payments, "from_id", "to_id"))
 
-    past, future = (supplied.ledger.where(before(TRAINING_CUTOFF) == side) for side in (True, False))
-    predictions = rows_of(scoring.predict_links(supplied.ledger, TRAINING_CUTOFF, f"{tmp_path}/all"))
+    ledger, is_past = supplied.ledger, before(TRAINING_CUTOFF)
+    past, future = ledger.where(is_past), ledger.where(~is_past)
+    predictions = rows_of(scoring.predict_links(ledger, TRAINING_CUTOFF, f"{tmp_path}/all"))
     assert predictions == rows_of(scoring.predict_links(past, TRAINING_CUTOFF, f"{tmp_path}/past"))
 
     contacts, partners = pairs(past), pairs(future)
@@ -92,7 +93,8 @@ def test_link_predictions_match_the_baseline_without_seeing_the_future(spark, su
 
 def behaviour_matrix(data: Dataset) -> np.ndarray:
     counts = "n_sent, n_received, n_unverified_sent, n_unverified_received, n_counterparties"
-    active = f"SELECT {counts} FROM ({USER_PROFILES}) WHERE n_sent + n_received > 0 ORDER BY user_id"
+    active = f"""
+        SELECT {counts} FROM ({USER_PROFILES}) WHERE n_sent + n_received > 0 ORDER BY user_id"""
     return np.log1p(np.array(connect(data.folder).sql(active).fetchall(), dtype=float))
 
 
@@ -158,7 +160,8 @@ def test_embeddings_recognise_future_partners_also_beyond_three_hops(spark, data
 
 
 def test_everyone_gets_a_unit_vector(awkward):
-    vectors = embeddings.learn_embeddings(awkward.friendships, awkward.ledger, 8, passes=1).collect()
+    learned = embeddings.learn_embeddings(awkward.friendships, awkward.ledger, 8, passes=1)
+    vectors = learned.collect()
     links = rows_of(awkward.friendships.union(payment_links(awkward.ledger)))
-    assert sorted(row.user_id for row in vectors) == sorted({user for link in links for user in link})
+    assert sorted(row.user_id for row in vectors) == sorted(set().union(*links))
     np.testing.assert_allclose(np.linalg.norm([row.embedding for row in vectors], axis=1), 1, 1e-5)

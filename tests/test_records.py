@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import START, payload, person, record, rows_of, without
+from tests.support import START, frame_of, payload, person, record, rows_of, without
 from vouchgraph.functions.payments import clean_message, placeholder_amount
 from vouchgraph.operators import ingest
 
@@ -58,7 +58,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def lines(spark):
     rows = [(name, line) for name, (line, _, _) in CASES.items()]
-    return spark.createDataFrame(rows, "name string, payload string")
+    return frame_of(spark, rows, "name string, payload string")
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +83,7 @@ def test_the_narrow_parser_accepts_exactly_the_routable_lines(lines):
 
 def test_messages_lose_other_scripts_before_they_are_cut(spark):
     texts = ["café \U0001f355x", "é" * 10 + "a" * 300, None]
-    cleaned = spark.createDataFrame(texts, "string").select(clean_message("value"))
+    cleaned = frame_of(spark, zip(texts), "value string").select(clean_message("value"))
     assert set(rows_of(cleaned)) == {("caf x",), ("a" * 250,), (None,)}
 
 

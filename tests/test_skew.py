@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frame_of, rows_of
 from vouchgraph.operators import ordering
 from vouchgraph.operators.skew import absent_from, lookup
 
@@ -23,20 +23,23 @@ def timeline(seed: int, n_rows: int) -> list[tuple]:
 
 
 def frame(session, rows):
-    return session.createDataFrame(rows, "key bigint, at bigint, id bigint")
+    return frame_of(session, rows, "key bigint, at bigint, id bigint")
 
 
 def test_running_aggregates_equal_a_plain_window(session):
-    rows = frame(session, timeline(1, 400)).withColumn("v", F.expr("if(id % 9 = 0, hash(id), null)"))
+    mostly_null = F.expr("if(id % 9 = 0, hash(id), null)")
+    rows = frame(session, timeline(1, 400)).withColumn("v", mostly_null)
     value = F.col("v")
-    earlier = Window.partitionBy("key").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("at", "id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "*",
         F.coalesce(F.sum(value).over(earlier), F.lit(0)),
         F.min(value).over(earlier),
         F.last(value, ignorenulls=True).over(earlier),
     )
-    aggregates = {"a": ordering.total(value), "b": ordering.least(value), "c": ordering.latest(value)}
+    kinds = (ordering.total, ordering.least, ordering.latest)
+    aggregates = {kind.__name__: kind(value) for kind in kinds}
     assert rows_of(ordering.running(rows, ["key"], ["at", "id"], **aggregates)) == rows_of(expected)
 
 
@@ -54,7 +57,8 @@ def test_nearest_event(session, forward):
         side = [(t, n) for k, t, n in events if k == key and t != time and (t > time) == forward]
         return (min if forward else max)(side, default=(None, None))[1]
 
-    found = ordering.nearest_event(frame(session, probes), frame(session, events), ["key"], "e", forward)
+    frames = frame(session, probes), frame(session, events)
+    found = ordering.nearest_event(*frames, ["key"], "e", forward)
     expected = {(number, nearest(key, time)) for key, time, number in probes}
     assert set(rows_of(found, "id", F.col("e.id").alias("event"))) == expected
 

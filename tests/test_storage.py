@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frame_of, rows_of
 from vouchgraph import schemas
 from vouchgraph.jobs.maintenance import compact
 from vouchgraph.sources import archive, scratch
@@ -65,7 +65,7 @@ def test_counts_add_up_and_keys_are_upserted(spark, tmp_path):
     newest = KeyedTable(spark, str(tmp_path / "newest"), "id bigint, n bigint", ["id"])
     for label, rows in {"first": [(1, 5), (2, 5)], "again": [(2, 3)]}.items():
         for table in (counts, newest):
-            table.append(spark.createDataFrame(rows, "id bigint, n bigint"), label)
+            table.append(frame_of(spark, rows, "id bigint, n bigint"), label)
     assert sorted(rows_of(counts.read())) == [(1, 5), (2, 8)]
     assert sorted(rows_of(newest.read())) == [(1, 5), (2, 3)]
 
@@ -75,7 +75,8 @@ def test_a_report_is_read_by_user(spark, tmp_path):
     report.publish(spark.range(500).toDF("user_id"))
     wanted = report.read([3, 499, 777])
     assert sorted(rows_of(wanted)) == [(3,), (499,)]
-    assert "PartitionFilters: [user_bucket" in wanted._jdf.queryExecution().executedPlan().toString()
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [user_bucket" in plan
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
@@ -102,6 +103,6 @@ def test_exported_lines_are_read_back_unchanged(spark, tmp_path):
     lines = [("2016_01/a.json", text) for text in ("", "", " x ", "é\U0001f355")]
     lines += [("2016 odd+name%2F:1", "y"), ("2017_01/b.json", "z")]
     folder = str(tmp_path / "archive")
-    archive.export_lines(spark.createDataFrame(lines, schemas.ARCHIVE_LINES), folder)
+    archive.export_lines(frame_of(spark, lines, schemas.ARCHIVE_LINES), folder)
     read = archive.read_lines(spark, archive.exported_pattern(folder, "2016"))
     assert sorted(rows_of(read).elements()) == sorted(lines[:-1])

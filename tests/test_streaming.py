@@ -2,9 +2,8 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, connect, payload, rows_of
+from tests.support import START, assert_same_rows, connect, frame_of, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.jobs import live
 from vouchgraph.models import fraud
@@ -58,7 +57,8 @@ def folders(tmp_path):
 
 @pytest.fixture
 def store(spark, data, tmp_path):
-    return Store(spark, f"{tmp_path}/store").import_tables(data.users, data.friendships, data.ledger)
+    store = Store(spark, f"{tmp_path}/store")
+    return store.import_tables(data.users, data.friendships, data.ledger)
 
 
 def order_free_sinks(spark, output) -> dict:
@@ -95,7 +95,8 @@ def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
     topic, output, progress = folders
     fraud.train(data.ledger, data.fraud_labels, f"{output}/model")
     model = fraud.FraudModel(f"{output}/model")
-    scores, rejected = alerts.FraudScores(spark, output, model), routing.RejectedDeliveries(spark, output)
+    scores = alerts.FraudScores(spark, output, model)
+    rejected = routing.RejectedDeliveries(spark, output)
     checks = order_free_sinks(spark, output) | {
         routing.LedgerWriter(store): (
             lambda sink: sink.read_added().drop("arrived_at"),
@@ -111,7 +112,8 @@ def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
         ),
         rejected: (
             lambda sink: sink.table.read().select("delivery_id", "payload", "reason"),
-            f"WITH {JUDGED_FEED} SELECT delivery_id, payload, reason FROM lines WHERE reason NOTNULL",
+            f"""WITH {JUDGED_FEED}
+                SELECT delivery_id, payload, reason FROM lines WHERE reason IS NOT NULL""",
         ),
         scores: (
             lambda sink: sink.table.read().select("delivery_id"),
@@ -128,7 +130,9 @@ def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
         assert_matches(read(sink), data, sql)
 
     unverified = ingest.classify(data.feed).join(scores.table.read(), "delivery_id", "left_semi")
-    timed = unverified.selectExpr("*", "delivery_id id", "unix_micros(arrived_at) at", "false verified")
+    timed = unverified.selectExpr(
+        "*", "delivery_id AS id", "unix_micros(arrived_at) AS at", "false AS verified"
+    )
     in_one_go = model.score(fraud.payment_features(timed, timed))
     assert rows_of(scores.table.read(), "delivery_id", "score") == rows_of(in_one_go, "id", "score")
 
@@ -163,7 +167,8 @@ def test_recent_history_survives_crashes(data, store, folders):
 
 def test_routed_topics_can_be_consumed_by_the_ledger_writer(spark, data, store, folders):
     topic, output, progress = folders
-    live.verify_and_route(Replay(data.feed, topic, 1), data.friendships, output, f"{progress}/verify")
+    feed = Replay(data.feed, topic, n_batches=1)
+    live.verify_and_route(feed, data.friendships, output, f"{progress}/verify")
     live.store_verdicts(Topic(spark, f"{output}/routed"), store, f"{progress}/store")
     added = routing.LedgerWriter(store).read_added().drop("arrived_at")
     assert_matches(added, data, streams_sql.STREAM_LIVE_LEDGER)
@@ -174,7 +179,7 @@ def test_only_new_daily_files_are_read_after_a_restart(spark, tmp_path, folders)
     _, output, progress = folders
     month = tmp_path / "archive" / "2017_01"
     month.mkdir(parents=True)
-    friendships = spark.createDataFrame([(1, 2)], schemas.FRIENDSHIPS)
+    friendships = frame_of(spark, [(1, 2)], schemas.FRIENDSHIPS)
     files = DailyFiles(spark, str(month.parent), "2017_01", 1, 27)
     for days in ([1, 28], [3]):
         for day in days:
@@ -187,8 +192,9 @@ def test_only_new_daily_files_are_read_after_a_restart(spark, tmp_path, folders)
 
 def test_kafka_records_keep_their_payload_and_get_distinct_ids(spark):
     text = payload(message="\U0001f355").replace("\\ud83c\\udf55", "\U0001f355")
-    messages = spark.createDataFrame(
-        [(text.encode(), "True", partition, offset, START) for partition in (0, 1) for offset in (0, 1)],
+    messages = frame_of(
+        spark,
+        [(text.encode(), "True", *place, START) for place in [(0, 0), (0, 1), (1, 0), (1, 1)]],
         "value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
     deliveries = from_kafka_records(messages)

@@ -14,50 +14,31 @@ LEAST_AMOUNT, GREATEST_AMOUNT = 5, 75
 PAIR = ["user_a", "user_b"]
 
 
-def unordered_pair(one: Column | str = "from_id", other: Column | str = "to_id") -> list[Column]:
+def unordered_pair(one: str = "from_id", other: str = "to_id") -> list[Column]:
     """Two ids as ``user_a`` <= ``user_b``, the same whichever way a payment goes."""
-    return [F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b")]
+    ids = f"{one}, {other}"
+    return [F.expr(f"least({ids}) AS user_a"), F.expr(f"greatest({ids}) AS user_b")]
 
 
 def both_directions(one: str = "from_id", other: str = "to_id") -> Column:
     """A generator of two ``(src, dst)`` rows, one for each direction."""
-    return F.inline(
-        F.array(
-            F.struct(F.col(one).alias("src"), F.col(other).alias("dst")),
-            F.struct(F.col(other).alias("src"), F.col(one).alias("dst")),
-        )
-    )
+    return F.expr(f"stack(2, {one}, {other}, {other}, {one}) AS (src, dst)")
 
 
 def both_sides() -> Column:
     """A generator of two ``(side, user_id)`` rows; a self-payment is on both sides."""
-    return F.inline(
-        F.array(
-            F.struct(F.lit(SENDER).alias("side"), F.col("from_id").alias("user_id")),
-            F.struct(F.lit(RECEIVER).alias("side"), F.col("to_id").alias("user_id")),
-        )
-    )
+    return F.expr(f"stack(2, '{SENDER}', from_id, '{RECEIVER}', to_id) AS (side, user_id)")
 
 
 def both_usernames() -> Column:
     """A generator of two ``(side_no, user_id, username)`` rows; the sender is side 0."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(side_no).alias("side_no"),
-                    F.col(f"{side}_id").alias("user_id"),
-                    F.col(f"{side}_username").alias("username"),
-                )
-                for side_no, side in enumerate(("from", "to"))
-            )
-        )
-    )
+    sides = "0, from_id, from_username, 1, to_id, to_username"
+    return F.expr(f"stack(2, {sides}) AS (side_no, user_id, username)")
 
 
 def each_party(one: str = "from_id", other: str = "to_id") -> Column:
     """A generator of one ``user_id`` row per party; a self-payment has only one."""
-    return F.explode(F.array_distinct(F.array(one, other))).alias("user_id")
+    return F.expr(f"explode(if({one} = {other}, array({one}), array({one}, {other}))) AS user_id")
 
 
 def parse_id(text: Column) -> Column:

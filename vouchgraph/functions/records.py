@@ -7,11 +7,11 @@ schema would blur: a missing key (SQL null) from a key that holds JSON null, and
 Spark's parsers stop after the first JSON value and ignore whatever follows. A line is therefore
 parsed inside an envelope that ends with a mark, which exposes trailing text and records that have
 run together.
+
+The functions take the names of columns, or paths into them such as ``actor.id``.
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def _layout(record_keys: Iterable[str], person_keys: Iterable[str]) -> str:
@@ -42,11 +49,11 @@ ROUTING_LAYOUT = _layout((), ROUTING_PERSON_KEYS)
 FULL_LAYOUT = _layout((*LEDGER_RECORD_KEYS, "type"), ROUTING_PERSON_KEYS + LEDGER_PERSON_KEYS)
 
 
-def _envelope(payload: Column | str) -> Column:
-    return F.concat(F.lit('{"line":['), payload, F.lit('],"end_of_line":true}'))
+def _envelope(payload: str) -> Column:
+    return F.expr(f"""concat('{{"line":[', {payload}, '],"end_of_line":true}}')""")
 
 
-def parse_quickly(payload: Column | str, layout: str) -> Column:
+def parse_quickly(payload: str, layout: str) -> Column:
     """An envelope with only the layout's keys parsed.
 
     Its field ``misfit`` is set if the line is malformed or something in it has another shape than
@@ -56,48 +63,51 @@ def parse_quickly(payload: Column | str, layout: str) -> Column:
     return F.from_json(_envelope(payload), schema, _STRICT_JSON)
 
 
-def parse_thoroughly(payload: Column | str, layout: str) -> Column:
+def parse_thoroughly(payload: str, layout: str) -> Column:
     """An envelope in which exactly the values that don't fit are null. About three times slower."""
     schema = f"struct<line: array<{layout}>, end_of_line: boolean>"
     return F.try_variant_get(F.try_parse_json(_envelope(payload)), "$", schema)
 
 
-def unwrap(envelope: Column) -> Column:
+def unwrap(envelope: str) -> Column:
     """The record in an envelope; null unless the line is one well-formed JSON value."""
-    is_one_value = envelope["end_of_line"] & (F.size(envelope["line"]) == 1)
-    return F.when(is_one_value, F.get(envelope["line"], 0))
+    is_one_value = f"{envelope}.end_of_line AND size({envelope}.line) = 1"
+    return F.expr(f"CASE WHEN {is_one_value} THEN get({envelope}.line, 0) END")
 
 
-def lacks_any(keys: Iterable[str], *objects: Column) -> Column:
+def lacks_any(keys: Iterable[str], *objects: str) -> Column:
     """Whether one of the objects is missing or lacks one of the keys."""
-    return reduce(or_, (value[key].isNull() for key in keys for value in objects))
+    return F.expr(" OR ".join(f"{value}.{key} IS NULL" for key in keys for value in objects))
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> Column:
     """Decoded text; null for JSON null."""
-    return value.try_cast("string")
+    return F.expr(_text(value))
 
 
-def as_id(value: Column) -> Column:
+def as_id(value: str) -> Column:
     """An id written as a whole number or as digits; null for anything else."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), parse_id(as_text(value)))
+    is_whole = F.expr(f"schema_of_variant({value}) IN ('STRING', 'BIGINT')")
+    return F.when(is_whole, parse_id(as_text(value)))
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(value: str) -> Column:
     """A real instant written ``YYYY-MM-DDThh:mm:ssZ``; null for anything else."""
     return parse_instant(as_text(value))
 
 
-def is_business(person: Column) -> Column:
+def is_business(person: str) -> Column:
     """Whether the business flag is the JSON value ``true``. Null and text are not."""
-    flag = person["is_business"]
-    return F.when(as_text(flag) == "true", F.schema_of_variant(flag) == "BOOLEAN").otherwise(False)
+    flag = f"{person}.is_business"
+    return F.expr(f"if({_text(flag)} = 'true', schema_of_variant({flag}) = 'BOOLEAN', false)")
+
+
+def json_type(value: str) -> Column:
+    """The JSON type of a value."""
+    names = ", ".join(f"'{variant}', '{json}'" for variant, json in _JSON_TYPES.items())
+    variant_type = f"substring_index(schema_of_variant({value}), '<', 1)"
+    return F.expr(f"coalesce(try_element_at(map({names}), {variant_type}), 'number')")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a value, told by the first character of its text."""
-    types = F.expr(
-        """map('"', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array',
-               'n', 'null')"""
-    )
-    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+def _text(value: str) -> str:
+    return f"try_cast({value} AS STRING)"

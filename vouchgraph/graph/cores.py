@@ -33,9 +33,7 @@ def core_numbers(graph: FriendGraph, passes_per_collapse: int = 8) -> DataFrame:
             if measured(estimates, "core_sum") == last_sum:
                 break
             last_sum = measured(estimates, "core_sum")
-    return estimates.select(
-        "user_id", F.col("degree").alias("n_friends"), F.col("core").cast("int").alias("core_number")
-    )
+    return estimates.selectExpr("user_id", "degree AS n_friends", "int(core) AS core_number")
 
 
 def _sweep(estimates: DataFrame, graph: FriendGraph) -> DataFrame:
@@ -70,4 +68,4 @@ def _collapse_chains(estimates: DataFrame, graph: FriendGraph) -> DataFrame:
     falling = lookup(groups, failing, "leader", "left_semi")
     release(supports)
     core = F.col("core") - F.isnotnull("leader").cast("int")
-    return estimates.join(falling, "user_id", "left").select("user_id", "degree", core.alias("core"))
+    return estimates.join(falling, "user_id", "left").withColumn("core", core).drop("leader")

@@ -7,7 +7,7 @@ found by growing a ball around both ends, only for as long as they could still b
 Farhan et al., "A Highly Scalable Labelling Approach for Exact Distance Queries" (EDBT 2019).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, each_party
@@ -83,7 +83,7 @@ def _around_landmarks(pairs: DataFrame, graph: FriendGraph, landmarks: list[int]
     """Lower each pair's ``hops`` to that of its shortest walk without a landmark."""
     avoids_landmarks = ~F.col("user_a").isin(landmarks) & ~F.col("user_b").isin(landmarks)
 
-    def is_open(radius: int):
+    def is_open(radius: int) -> Column:
         return avoids_landmarks & (F.col("hops") > 2 * radius + 1)
 
     radius = 0

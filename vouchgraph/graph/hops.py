@@ -7,7 +7,7 @@ A hub is thus expanded only towards a larger hub, and only once for all payments
 Nobody is skipped for having many friends.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
@@ -17,7 +17,10 @@ from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize
 
 MAX_HOPS = 3
-LEG = ["leg_a", "leg_b"]
+
+_LEG = ["leg_a", "leg_b"]
+_IS_DIRECT = "via.id = far.id"
+_LISTS_FAR_END = "array_contains(friends.id, far.id)"
 
 
 def verification_graph(friendships: DataFrame) -> FriendGraph:
@@ -54,8 +57,8 @@ def pair_hops(pairs: DataFrame, graph: FriendGraph, max_hops: int = MAX_HOPS) ->
         return long_distances(pairs, graph, max_hops)
     steps = first_steps(pairs, graph)
     if max_hops == 1:
-        steps = steps.where(_is_direct())
-    return shortest(close_steps(steps, graph)).where(F.col("hops") <= max_hops)
+        return steps.where(_IS_DIRECT).select(*PAIR, F.lit(1).alias("hops"))
+    return shortest(close_steps(steps, graph, max_hops=max_hops))
 
 
 def shortest(walks: DataFrame) -> DataFrame:
@@ -69,54 +72,51 @@ def first_steps(pairs: DataFrame, graph: FriendGraph, stop_at_friends: bool = Tr
     ``via`` equals ``far`` where the two are friends; their other steps are needed only if the
     search doesn't ``stop_at_friends``.
     """
-    lists = graph.with_friends(graph.with_ends(pairs), F.col("near"))
-    onward = F.col("friends")
-    if stop_at_friends:
-        onward = F.when(_lists_far_end(), F.array("far")).otherwise(onward)
-    return lists.select(*pairs.columns, "near", "far", F.explode(onward).alias("via"))
+    onward = f"if({_LISTS_FAR_END}, array(far), friends)" if stop_at_friends else "friends"
+    lists = graph.with_near_friends(graph.with_ends(pairs))
+    return lists.selectExpr(*pairs.columns, "near", "far", f"explode({onward}) AS via")
 
 
-def close_steps(steps: DataFrame, graph: FriendGraph, max_degree: int | None = None) -> DataFrame:
-    """The steps that begin a walk of up to three hops, with its length in ``hops``.
+def close_steps(
+    steps: DataFrame, graph: FriendGraph, max_degree: int | None = None, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """The steps that begin a walk of up to two or three hops, with its length in ``hops``.
 
     For three hops, ``n_middles`` counts the mutual friends of ``via`` and ``far``, of which
     ``first_middle`` and ``last_middle`` are the least and greatest. With ``max_degree``, nobody
     between the two ends may have more friends than that.
     """
-    candidates = F.col("friends")
+    allowed = "friends"
     if max_degree is not None:
-        steps = steps.where(_is_direct() | (F.col("via.degree") <= max_degree))
-        candidates = F.filter(candidates, lambda friend: friend["degree"] <= max_degree)
+        steps = steps.where(f"{_IS_DIRECT} OR via.degree <= {max_degree}")
+        allowed = f"filter(friends, friend -> friend.degree <= {max_degree})"
 
-    lists = graph.with_friends(distinct_legs(steps), F.col("near"))
-    lists = lists.withColumn("are_friends", _lists_far_end())
+    lists = graph.with_near_friends(distinct_legs(steps))
+    lists = lists.withColumn("are_friends", F.expr(_LISTS_FAR_END))
+    if max_hops == 2:
+        lists = lists.where("are_friends")
     # Friends need no mutual friend: asking for the near end itself finds exactly one row.
-    candidates = F.when(F.col("are_friends"), F.array("near")).otherwise(candidates)
-    middles = F.array_intersect("far_friends.id", "candidates.id")
+    candidates = F.expr(f"if(are_friends, array(near), {allowed})")
     closed_legs = (
         graph.with_far_friends(lists, candidates)
-        .where(F.col("are_friends") | F.arrays_overlap("candidates.id", "far_friends.id"))
-        .groupBy(F.col("near.id").alias("near_id"), F.col("far.id").alias("far_id"))
+        .where("are_friends OR arrays_overlap(candidates.id, far_friends.id)")
+        .withColumn("middles", F.array_intersect("far_friends.id", "candidates.id"))
+        .groupBy(F.expr("near.id AS near_id"), F.expr("far.id AS far_id"))
         .agg(
-            F.min(F.when(F.col("are_friends"), 2).otherwise(3)).alias("hops"),
-            F.sum(F.size(middles)).alias("n_middles"),
-            F.min(F.array_min(middles)).alias("first_middle"),
-            F.max(F.array_max(middles)).alias("last_middle"),
+            F.expr("min(if(are_friends, 2, 3)) AS hops"),
+            F.expr("sum(size(middles)) AS n_middles"),
+            F.expr("min(array_min(middles)) AS first_middle"),
+            F.expr("max(array_max(middles)) AS last_middle"),
         )
     )
-    hops = F.when(_is_direct(), 1).otherwise(F.col("hops"))
-    return with_leg_columns(steps, closed_legs).withColumn("hops", hops).where(F.isnotnull("hops"))
+    walks = with_leg_columns(steps, closed_legs)
+    return walks.withColumn("hops", F.expr(f"if({_IS_DIRECT}, 1, hops)")).where("hops IS NOT NULL")
 
 
 def distinct_legs(steps: DataFrame) -> DataFrame:
     """The distinct legs that remain after some steps, as ``near`` and ``far``."""
-    ends = by_degree(F.col("via"), F.col("far"))
-    return steps.where(~_is_direct()).withColumns(ends).select("near", "far").distinct()
-
-
-def leg_key(one: Column | str, other: Column | str) -> list[Column]:
-    """The ids of a leg's ends as ``leg_a`` <= ``leg_b``."""
-    return [F.least(one, other).alias("leg_a"), F.greatest(one, other).alias("leg_b")]
+    legs = steps.where(f"NOT {_IS_DIRECT}").withColumns(by_degree("via", "far"))
+    return legs.select("near", "far").distinct()
 
 
 def with_leg_columns(steps: DataFrame, by_leg: DataFrame) -> DataFrame:
@@ -125,13 +125,9 @@ def with_leg_columns(steps: DataFrame, by_leg: DataFrame) -> DataFrame:
     A leg between two hubs is shared by very many steps. The join key differs from the one that
     ``by_leg`` was grouped by, which gives it the fresh shuffle that adaptive skew handling needs.
     """
-    keyed = by_leg.select("*", *leg_key("near_id", "far_id")).drop("near_id", "far_id")
-    return steps.select("*", *leg_key("via.id", "far.id")).join(keyed, LEG, "left")
-
-
-def _is_direct() -> Column:
-    return F.col("via.id") == F.col("far.id")
 
+    def keyed(rows: DataFrame, ends: str) -> DataFrame:
+        return rows.selectExpr("*", f"least({ends}) AS leg_a", f"greatest({ends}) AS leg_b")
 
-def _lists_far_end() -> Column:
-    return F.array_contains("friends.id", F.col("far.id"))
+    joined = keyed(steps, "via.id, far.id").join(keyed(by_leg, "near_id, far_id"), _LEG, "left")
+    return joined.drop(*_LEG, "near_id", "far_id")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchgraph.functions.payments import unordered_pair
+from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
 from vouchgraph.operators.skew import fits_broadcast, lookup
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize
@@ -35,10 +35,9 @@ def friend_edges(friendships: DataFrame, self_loops: bool = False) -> DataFrame:
 
 def as_edges(pairs: DataFrame) -> DataFrame:
     """Both directions of each ``(user_a, user_b)``, one for equal ids, with its other columns."""
-    others = pairs.drop("user_a", "user_b").columns
-    ends = pairs.withColumn("src", F.explode(F.array_distinct(F.array("user_a", "user_b"))))
-    dst = F.when(F.col("src") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a"))
-    return ends.select("src", dst.alias("dst"), *others)
+    others = [column for column in pairs.columns if column not in PAIR]
+    ends = pairs.select("*", each_party(*PAIR))
+    return ends.selectExpr("user_id AS src", "if(user_id = user_a, user_b, user_a) AS dst", *others)
 
 
 def payment_links(payments: DataFrame) -> DataFrame:
@@ -46,19 +45,24 @@ def payment_links(payments: DataFrame) -> DataFrame:
     return payments.select(F.col("from_id").alias("src"), F.col("to_id").alias("dst"))
 
 
-def node(user_id: Column, degree: Column) -> Column:
-    """A user as friend lists hold them."""
-    return F.struct(user_id.alias("id"), degree.alias("degree"))
+def node(user_id: str, degree: str) -> Column:
+    """A user as friend lists hold them, from the columns of their id and degree."""
+    return F.expr(f"struct({user_id} AS id, {degree} AS degree)")
 
 
-def by_degree(one: Column, other: Column) -> dict[str, Column]:
-    """Two nodes as ``near``, the one with fewer friends, and ``far``."""
-    in_order = (one["degree"] < other["degree"]) | (
-        (one["degree"] == other["degree"]) & (one["id"] <= other["id"])
+def has_fewer_friends(one: str, other: str) -> Column:
+    """Whether one node comes before another by degree, and then by id."""
+    return F.expr(
+        f"{one}.degree < {other}.degree OR {one}.degree = {other}.degree AND {one}.id < {other}.id"
     )
+
+
+def by_degree(one: str, other: str) -> dict[str, Column]:
+    """Two nodes as ``near``, the one with fewer friends, and ``far``."""
+    in_order, first, second = has_fewer_friends(one, other), F.col(one), F.col(other)
     return {
-        "near": F.when(in_order, one).otherwise(other),
-        "far": F.when(in_order, other).otherwise(one),
+        "near": F.when(in_order, first).otherwise(second),
+        "far": F.when(in_order, second).otherwise(first),
     }
 
 
@@ -93,9 +97,8 @@ class FriendGraph:
         )
 
         hubs = users.where(F.col("degree") > shard_size)
-        sharded = lookup(edges, hubs, "user_id").select(
-            *edges.columns, _shard_of(F.col("id"), F.col("degree"), shard_size).alias("shard")
-        )
+        shard = _shard_of("id", "degree", shard_size)
+        sharded = lookup(edges, hubs, "user_id").withColumn("shard", shard).drop("degree")
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
         friend = F.struct("id", F.coalesce("degree", F.lit(0)).alias("degree"), *attributes)
         shards = described.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
@@ -127,46 +130,45 @@ class FriendGraph:
         """One ``(user_id, friend)`` row per entry of every friend list."""
         return self.shards.select("user_id", F.explode("friends").alias("friend"))
 
-    def n_shards(self, degree: Column) -> Column:
-        """The number of shards of a user with that many friends."""
-        return _n_shards(degree, self.shard_size)
+    def n_shards(self, degree: str) -> Column:
+        """The number of shards of a user whose degree is in the given column."""
+        return F.expr(_n_shards(degree, self.shard_size))
+
+    def each_shard(self, degree: str) -> Column:
+        """A generator of the numbers of those shards."""
+        return F.expr(f"explode(sequence(0, {_n_shards(degree, self.shard_size)} - 1))")
 
     def with_ends(self, pairs: DataFrame) -> DataFrame:
         """Add the nodes ``near`` and ``far`` to ``(user_a, user_b)`` rows.
 
         A pair with an end that the graph lacks is dropped here, before any list is read.
         """
-        rows, ends = pairs, []
-        for end in ("user_a", "user_b"):
-            degree = f"_{end}_degree"
-            rows = rows.join(self.users.select("user_id", "degree").toDF(end, degree), end)
-            ends.append(node(F.col(end), F.col(degree)))
-        return rows.withColumns(by_degree(*ends)).select(*pairs.columns, "near", "far")
-
-    def with_friends(self, rows: DataFrame, of: Column) -> DataFrame:
-        """Each row once per shard of the node ``of``, with that shard's ``friends``."""
-        each_shard = F.explode(F.sequence(F.lit(0), self.n_shards(of["degree"]) - 1))
-        return self._fetch(rows, of["id"], each_shard, "friends")
+        nodes = self.users.select("user_id", node("user_id", "degree"))
+        rows = pairs.join(nodes.toDF("user_a", "_a"), "user_a")
+        rows = rows.join(nodes.toDF("user_b", "_b"), "user_b")
+        return rows.withColumns(by_degree("_a", "_b")).selectExpr(*pairs.columns, "near", "far")
+
+    def with_near_friends(self, rows: DataFrame) -> DataFrame:
+        """Each row once per shard of its node ``near``, with that shard's ``friends``."""
+        return self._fetch(rows, "near.id", self.each_shard("near.degree"), "friends")
 
     def with_far_friends(self, rows: DataFrame, candidates: Column) -> DataFrame:
         """Bring an array of nodes to the shards of ``far`` that could list them.
 
         Adds ``candidates``, a share of the array, and ``far_friends``, the shard to compare it to.
         """
-        far = F.col("far")
-        shares = F.when(far["degree"] <= self.shard_size, F.array(candidates)).otherwise(
-            F.transform(candidates, lambda candidate: F.array(candidate))
-        )
-        shard = _shard_of(F.get("candidates", 0)["id"], far["degree"], self.shard_size)
-        shared_out = rows.withColumn("candidates", F.explode(shares))
-        return self._fetch(shared_out, far["id"], shard, "far_friends")
+        one_by_one = "transform(candidates, candidate -> array(candidate))"
+        shares = f"explode(if(far.degree <= {self.shard_size}, array(candidates), {one_by_one}))"
+        shard = _shard_of("get(candidates, 0).id", "far.degree", self.shard_size)
+        rows = rows.withColumn("candidates", candidates).withColumn("candidates", F.expr(shares))
+        return self._fetch(rows, "far.id", shard, "far_friends")
 
     def with_mutual_friends(self, rows: DataFrame) -> DataFrame:
         """Rows with ``near`` and ``far``, once per non-empty batch of their ``mutual`` friends.
 
         The work per row is that of the end with fewer friends, however many the other has.
         """
-        lists = self.with_far_friends(self.with_friends(rows, F.col("near")), F.col("friends"))
+        lists = self.with_far_friends(self.with_near_friends(rows), F.col("friends"))
         meeting = lists.where(F.arrays_overlap("candidates.id", "far_friends.id"))
         shared = meeting.withColumn("ids", F.array_intersect("far_friends.id", "candidates.id"))
         mutual = F.filter("candidates", lambda friend: F.array_contains("ids", friend["id"]))
@@ -174,23 +176,23 @@ class FriendGraph:
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values``, which has ``user_id`` and ``degree``, once per ``friend``."""
-        lists = self.with_friends(values, node(F.col("user_id"), F.col("degree")))
-        return lists.select(*values.columns, F.explode("friends").alias("friend"))
+        lists = self._fetch(values, "user_id", self.each_shard("degree"), "friends")
+        return lists.selectExpr(*values.columns, "explode(friends) AS friend")
 
-    def _fetch(self, rows: DataFrame, user_id: Column, shard: Column, name: str) -> DataFrame:
+    def _fetch(self, rows: DataFrame, user_id: str, shard: Column, name: str) -> DataFrame:
         key = ["_user_id", "_shard"]
-        keyed = rows.select("*", user_id.alias(key[0]), shard.alias(key[1]))
+        keyed = rows.withColumn("_shard", shard).withColumn("_user_id", F.col(user_id))
         return keyed.join(self.shards.toDF(*key, name), key).drop(*key)
 
 
 def to_friend() -> list[Column]:
     """The grouping columns that turn rows from :meth:`FriendGraph.send` into values again."""
-    return [F.col("friend.id").alias("user_id"), F.col("friend.degree").alias("degree")]
+    return [F.expr("friend.id AS user_id"), F.expr("friend.degree AS degree")]
 
 
-def _n_shards(degree: Column, shard_size: int) -> Column:
-    return F.greatest(F.ceil(degree / shard_size).cast("int"), F.lit(1))
+def _n_shards(degree: str, shard_size: int) -> str:
+    return f"greatest(int(ceil({degree} / {shard_size})), 1)"
 
 
-def _shard_of(friend_id: Column, degree: Column, shard_size: int) -> Column:
-    return F.pmod(F.xxhash64(friend_id), _n_shards(degree, shard_size)).cast("int")
+def _shard_of(friend_id: str, degree: str, shard_size: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64({friend_id}), {_n_shards(degree, shard_size)}))")

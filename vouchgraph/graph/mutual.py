@@ -1,10 +1,10 @@
 """Measures built on mutual friends. Each pair is counted from the end that has fewer friends."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
-from vouchgraph.graph.index import FriendGraph, node
+from vouchgraph.graph.index import FriendGraph, has_fewer_friends, node
 from vouchgraph.operators.ordering import running, total
 from vouchgraph.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def mutual_friend_counts(pairs: DataFrame, graph: FriendGraph) -> DataFrame:
     """
     shared = _shared_friends(graph.with_ends(pairs), graph)
     friendships = graph.edges().where(F.col("user_id") < F.col("friend.id"))
-    direct = friendships.select(*unordered_pair("user_id", "friend.id"), F.lit(True).alias("direct"))
+    direct = friendships.selectExpr("user_id AS user_a", "friend.id AS user_b", "true AS direct")
     return (
         pairs.join(direct, PAIR, "left")
         .join(shared, PAIR, "left")
@@ -35,9 +35,9 @@ def mutual_friend_counts(pairs: DataFrame, graph: FriendGraph) -> DataFrame:
 
 def triangles(graph: FriendGraph) -> DataFrame:
     """Per user, how many pairs of their friends are friends, and which share of all pairs."""
-    near, far = node(F.col("user_id"), F.col("degree")), F.col("friend")
-    friendships = graph.send(graph.users).where(_rank(near) < _rank(far))
-    closed = graph.with_mutual_friends(friendships.select(near.alias("near"), far.alias("far")))
+    friendships = graph.send(graph.users).select(node("user_id", "degree"), "friend")
+    once_each = friendships.toDF("near", "far").where(has_fewer_friends("near", "far"))
+    closed = graph.with_mutual_friends(once_each)
     corners = closed.select(each_party("near.id", "far.id"), F.size("mutual").alias("n_mutual"))
     # A triangle is seen from both of the user's friendships in it.
     counted = (
@@ -72,7 +72,7 @@ def similar_circles(graph: FriendGraph, min_friends: int = 4, threshold: float =
     prefixes = materialize(listed.where(F.col("n_left") >= threshold * F.col("degree")))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        user = node(F.col("user_id"), F.col("degree")).alias(name)
+        user = node("user_id", "degree").alias(name)
         return rows.select("id", user, F.col("n_left").alias(f"{name}_left"))
 
     share_of_both = threshold / (1 + threshold)
@@ -81,7 +81,7 @@ def similar_circles(graph: FriendGraph, min_friends: int = 4, threshold: float =
     candidates = (
         side(short_prefixes, "near")
         .join(side(prefixes, "far"), "id")
-        .where(_rank(F.col("near")) < _rank(F.col("far")))
+        .where(has_fewer_friends("near", "far"))
         .where(F.least("near_left", "far_left") >= n_needed)
         .select("near", "far")
         .distinct()
@@ -89,10 +89,6 @@ def similar_circles(graph: FriendGraph, min_friends: int = 4, threshold: float =
     return _shared_friends(candidates, graph).where(F.col("similarity") >= threshold)
 
 
-def _rank(user: Column) -> Column:
-    return F.struct(user["degree"].alias("degree"), user["id"].alias("id"))
-
-
 def _shared_friends(pairs: DataFrame, graph: FriendGraph) -> DataFrame:
     """``n_mutual`` and ``similarity`` of those ``(near, far)`` rows that share a friend."""
     n_listed = (F.col("near.degree") + F.col("far.degree")).alias("n_listed")

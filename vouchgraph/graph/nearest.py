@@ -32,7 +32,8 @@ def nearest_source(graph: FriendGraph, sources: DataFrame, plain_steps: int = 12
             moves = pinned.send(new).withColumn("length", F.lit(1))
             if shortcuts is not None:
                 moves = moves.unionByName(new.join(shortcuts, "user_id"))
-            previous, known = known, materialize(_keep_best(known, moves), n_new=F.count_if("is_new"))
+            previous = known
+            known = materialize(_keep_best(previous, moves), n_new=F.count_if("is_new"))
             release(previous)
 
     found = known.select("user_id", F.col("hops").cast("int"), "source_id")

@@ -6,7 +6,7 @@ Partial aggregation keeps what a hub receives small, and the graph itself is nev
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import each_party
@@ -84,7 +84,7 @@ def communities(friendships: DataFrame, iterations: int = 10) -> DataFrame:
     labels = _iterate(graph, start, vote, iterations)
     members = labels.select("user_id", F.col("label").alias("community_id"))
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(members, sizes, "community_id").select("user_id", "community_id", "community_size")
+    return lookup(members, sizes, "community_id").select(*members.columns, "community_size")
 
 
 def estimate_reach(graph: FriendGraph) -> DataFrame:
@@ -100,7 +100,7 @@ def estimate_reach(graph: FriendGraph) -> DataFrame:
         received = graph.send(sketches).select(*to_friend(), "sketch").unionByName(sketches)
         return received.groupBy("user_id", "degree").agg(F.hll_union_agg("sketch").alias("sketch"))
 
-    def n_others(name: str):
+    def n_others(name: str) -> Column:
         return (F.hll_sketch_estimate("sketch") - 1).alias(name)
 
     within_1 = materialize(graph.send(start).groupBy(to_friend()).agg(own_friends))

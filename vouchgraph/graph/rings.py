@@ -25,7 +25,7 @@ _ACCOUNT = ["pay_date", "forward", "account"]
 
 def unverified_rings(ledger: DataFrame, min_size: int = 3) -> DataFrame:
     """One row per day and member of a ring of at least ``min_size`` accounts."""
-    taken = ledger.where(~F.col("verified") & F.isnotnull("ts") & (F.col("from_id") != F.col("to_id")))
+    taken = ledger.where("NOT verified AND ts IS NOT NULL AND from_id <> to_id")
     links = taken.groupBy(
         utc_date("ts").alias("pay_date"),
         F.col("from_id").alias("user_id"),
@@ -55,7 +55,8 @@ def _links_inside_rings(links: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             of_end = labels.toDF("pay_date", end, f"{end}_labels")
             labelled = lookup(labelled, of_end, ["pay_date", end])
-        ring = F.when(F.expr("src_labels.upstream = src_labels.downstream"), F.col("src_labels.upstream"))
+        upstream, downstream = F.col("src_labels.upstream"), F.col("src_labels.downstream")
+        ring = F.when(upstream == downstream, upstream)
         alike = labelled.where(F.col("src_labels") == F.col("dst_labels"))
         kept = materialize(
             alike.select(*links.columns, ring.alias("ring")), n_open=F.count_if(F.isnull("ring"))
@@ -90,9 +91,9 @@ def _label_accounts(links: DataFrame) -> DataFrame:
     labels = own_labels.distinct().withColumn("label", F.col("account"))
     while True:
         of_next = lookup(arcs, labels, _ACCOUNT).withColumn("account", F.col("next"))
-        of_label = lookup(
-            labels, labels.toDF("pay_date", "forward", "label", "its_label"), [*_ACCOUNT[:2], "label"]
-        ).withColumn("label", F.col("its_label"))
+        by_label = ["pay_date", "forward", "label"]
+        jumps = lookup(labels, labels.toDF(*by_label, "its_label"), by_label)
+        of_label = jumps.withColumn("label", F.col("its_label"))
         offers = of_next.select(labels.columns).unionByName(of_label.select(labels.columns))
         state = materialize(
             labels.withColumn("before", F.col("label"))

@@ -110,10 +110,10 @@ def _circle_leaders(users: DataFrame, graph: FriendGraph, limit: int) -> DataFra
     )
 
     # A user with many friends has many pages to read; each of their shards takes a share.
-    n_shards = graph.n_shards(F.col("degree"))
+    n_shards = graph.n_shards("degree")
     last_page = floor_div(F.col("degree") + limit, _MEMBERS_PER_PAGE)
     wanted = (
-        members.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+        members.withColumn("shard", graph.each_shard("degree"))
         .where(F.col("shard") <= last_page)
         .repartition("user_id", "shard")
         .withColumn("page", F.explode(F.sequence("shard", last_page, n_shards)))

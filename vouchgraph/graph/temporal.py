@@ -36,7 +36,7 @@ def verify_in_order(
     steps = (
         first_steps(new_links, graph, stop_at_friends=False)
         .where(F.col("via.since") < F.col("since"))
-        .withColumn("via", node(F.col("via.id"), F.col("via.degree")))
+        .withColumn("via", node("via.id", "via.degree"))
     )
     hops = F.when(F.col("friends_since") < F.col("since"), 2).when(
         F.col("mutual_since") < F.col("since"), 3
@@ -69,7 +69,7 @@ def _closing_moments(legs: DataFrame, graph: FriendGraph) -> DataFrame:
         lambda link: F.when(link["id"] == far_id, link.withField("id", near_id)).otherwise(link),
     )
     matches = (
-        graph.with_far_friends(graph.with_friends(legs, F.col("near")), candidates)
+        graph.with_far_friends(graph.with_near_friends(legs), candidates)
         .where(F.arrays_overlap("candidates.id", "far_friends.id"))
         .withColumn("middle", F.explode(F.array_intersect("far_friends.id", "candidates.id")))
     )

@@ -98,14 +98,14 @@ def verify_daily_files(
 def run_whole_system(
     pattern: str, source: Source, store: Store, output: str, progress: str
 ) -> DataFrame:
-    """Load archive files, run the live path, and rank who had most unverified payments at its end."""
+    """Load archive files, run the live path, and return the fraud report as of its end."""
     load_archive(store, pattern)
     run_live_path(source, store, output, progress)
     return fraud_report(store.spark, output, to_datetime(last_arrival(store.spark, output)))
 
 
 def last_arrival(spark: SparkSession, output: str) -> int:
-    """The live path's clock. Every delivery is routed or set aside, and each write notes its time."""
+    """The live path's clock. Every delivery is routed or set aside by a write that notes it."""
     tables = (Router(spark, output).table, RejectedDeliveries(spark, output).table)
     return max((part.until or 0 for table in tables for part in table.parts()), default=0)
 
@@ -157,6 +157,9 @@ def tally(store: Store, output: str) -> DataFrame:
         .union(marks.select("minute_start", F.format_string("n_%s_marks", "side"), "n_unverified"))
         .union(stored.select("arrived_at", F.lit("n_stored"), F.lit(1)))
     )
-    names = ["n_true", "n_false", "n_counted", f"n_{SENDER}_marks", f"n_{RECEIVER}_marks", "n_stored"]
-    totals = [F.sum(F.when(F.col("figure") == name, F.col("n")).otherwise(0)).alias(name) for name in names]
+    mark_names = [f"n_{side}_marks" for side in (SENDER, RECEIVER)]
+    totals = [
+        F.expr(f"sum(if(figure = '{name}', n, 0)) AS {name}")
+        for name in ("n_true", "n_false", "n_counted", *mark_names, "n_stored")
+    ]
     return figures.groupBy(period_start("arrived_at", MINUTE).alias("minute_start")).agg(*totals)

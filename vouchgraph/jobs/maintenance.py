@@ -19,7 +19,8 @@ def reverify_ledger(store: Store) -> DataFrame:
     The new ledger replaces the old in one step, so a stopped run changes nothing. Returns it as
     read back, with ``changed`` marking the cleared rows.
     """
-    updated = verdicts.clear_connected(store.ledger.read(), FriendGraph.of(store.friendships.read()))
+    graph = FriendGraph.of(store.friendships.read())
+    updated = verdicts.clear_connected(store.ledger.read(), graph)
     marked_ledger = Table(store.spark, store.ledger.path, f"{schemas.LEDGER}, changed boolean")
     marked_ledger.replace(updated, new_label("reverify"))
     return marked_ledger.read()

@@ -38,7 +38,8 @@ def segment_users(ledger: DataFrame, n_segments: int = 6, seed: int = 0) -> Data
         return users.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     k_means = KMeans(k=n_segments, seed=seed, weightCol="weight", predictionCol="segment")
-    model = k_means.setMaxIter(100).setTol(2e-3).fit(as_vector.transform(in_fixed_order(kinds, *FEATURES)))
+    examples = as_vector.transform(in_fixed_order(kinds, *FEATURES))
+    model = k_means.setMaxIter(100).setTol(2e-3).fit(examples)
     # One row per segment.
     means = (
         model.transform(as_vector.transform(kinds))

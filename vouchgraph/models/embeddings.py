@@ -48,7 +48,7 @@ def learn_embeddings(
             previous, written = written, materialize(_unit_length(vectors))
             release(previous)
             vectors = _whitened(written, dimensions)
-    return _unit_length(vectors).select("user_id", F.col("vector").cast("array<float>").alias("embedding"))
+    return _unit_length(vectors).selectExpr("user_id", "CAST(vector AS array<float>) AS embedding")
 
 
 def with_closeness(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -60,14 +60,14 @@ def with_closeness(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
 
 
 def _weighted_pairs(friendships: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A friendship weighs 1, and more the more it has been used. Everyone is linked to themselves."""
+    """A friendship weighs 1, and more the more it is used. Everyone is linked to themselves."""
     mentions = friendships.select(*unordered_pair("src", "dst"), F.lit(0).alias("n")).union(
         ledger.select(*unordered_pair(), F.lit(1))
     )
     with_loops = mentions.selectExpr(
         "n", "stack(3, user_a, user_b, user_a, user_a, user_b, user_b) AS (user_a, user_b)"
     )
-    weight = F.when(F.col("user_a") == F.col("user_b"), _OWN_WEIGHT).otherwise(1 + F.log1p(F.sum("n")))
+    weight = F.expr(f"if(user_a = user_b, {_OWN_WEIGHT}, 1 + log1p(sum(n)))")
     return with_loops.groupBy(PAIR).agg(weight.alias("weight"))
 
 
@@ -76,7 +76,8 @@ def _dot(one: str, other: str) -> Column:
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    measured = vectors.withColumn("norm", F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-300)))
+    norm = F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(np.finfo(float).tiny))
+    measured = vectors.withColumn("norm", norm)
     scaled = F.expr("zip_with(vector, array_repeat(norm, size(vector)), (x, n) -> x / n)")
     return measured.withColumn("vector", scaled).drop("norm")
 
@@ -103,7 +104,8 @@ def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
 
     def whiten(batches):
         for batch in batches:
-            turned = pa.FixedSizeListArray.from_arrays((as_matrix(batch) @ whitening).ravel(), dimensions)
-            yield batch.drop_columns("vector").append_column("vector", turned.cast(pa.list_(pa.float64())))
+            values = (as_matrix(batch) @ whitening).ravel()
+            turned = pa.ListArray.from_arrays(np.arange(0, values.size + 1, dimensions), values)
+            yield batch.drop_columns("vector").append_column("vector", turned)
 
     return vectors.mapInArrow(whiten, "user_id bigint, degree bigint, vector array<double>")

@@ -21,13 +21,15 @@ _PRIOR_PAYMENTS = 200
 
 
 def forecast_unverified(ledger: DataFrame, cutoff: int, weeks: int = 4) -> DataFrame:
-    """The expected number for each hour from ``cutoff`` on, beside last week's as a ``baseline``."""
+    """The expected number in each hour from ``cutoff`` on, and last week's as a ``baseline``."""
     if cutoff % HOUR:
         raise ValueError("the cutoff must be a whole hour")
     hour_no = floor_div(F.unix_micros("ts") - cutoff, HOUR)
     hours = materialize(
         ledger.where(~F.col("verified") & (F.col("ts") < instant(cutoff)))
-        .groupBy(floor_div(hour_no, WEEK_HOURS).alias("week"), F.pmod(hour_no, WEEK_HOURS).alias("slot"))
+        .select(floor_div(hour_no, WEEK_HOURS), F.pmod(hour_no, WEEK_HOURS))
+        .toDF("week", "slot")
+        .groupBy("week", "slot")
         .agg(F.count("*").alias("n"))
     )
     totals, shares = _weekly_totals(hours, weeks), _weekly_profile(hours)

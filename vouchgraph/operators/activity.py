@@ -218,8 +218,14 @@ def cohort_verification(ledger: DataFrame) -> DataFrame:
     return (
         ages.withColumn("cohort_size", cohort_size)
         .where(F.col("n_payments") > 0)
-        .withColumn("verified_share", F.col("n_verified") / F.col("n_payments"))
-        .select("cohort_month", "age_months", "cohort_size", "n_senders", "n_payments", "verified_share")
+        .select(
+            "cohort_month",
+            "age_months",
+            "cohort_size",
+            "n_senders",
+            "n_payments",
+            (F.col("n_verified") / F.col("n_payments")).alias("verified_share"),
+        )
     )
 
 
@@ -242,10 +248,11 @@ def degree_distribution(friendships: DataFrame, users: DataFrame, ledger: DataFr
     # A graph with m friendships has at most 2 * sqrt(m) + 1 different degrees.
     from_most = Window.orderBy(F.desc("n_friends"))
     everyone = from_most.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share_at_least = F.sum("n_users").over(from_most) / F.sum("n_users").over(everyone)
     return degrees.select(
         "n_friends",
         "n_users",
-        (F.sum("n_users").over(from_most) / F.sum("n_users").over(everyone)).alias("share_at_least"),
+        share_at_least.alias("share_at_least"),
         "n_sent",
         F.try_divide("n_verified", "n_sent").alias("verified_share"),
     )
@@ -265,9 +272,8 @@ def username_history(ledger: DataFrame) -> DataFrame:
     )
     starts = placed.where(~F.col("username").eqNullSafe(F.col("previous_name")))
     ends = sightings.groupBy("user_id").agg(F.count("*").alias("place"))
-    breaks = materialize(
-        starts.select("user_id", "place", "username", "ts").unionByName(ends, allowMissingColumns=True)
-    )
+    opening = starts.select("user_id", "place", "username", "ts")
+    breaks = materialize(opening.unionByName(ends, allowMissingColumns=True))
 
     # Every break closes the run that the break before it opened.
     opened = latest(F.struct("place", "username", "ts"))

@@ -99,10 +99,8 @@ def verdict_conflicts(routed: DataFrame) -> DataFrame:
 
 def feed_stalls(deliveries: DataFrame, min_seconds: int = 5) -> DataFrame:
     """Runs of at least ``min_seconds`` in which nothing arrived, and the burst that ended each."""
-    seconds = materialize(
-        deliveries.groupBy(F.lit("all").alias("feed"), period_no("arrived_at", SECOND).alias("second"))
-        .agg(F.count("*").alias("n_in_next_second"))
-    )
+    second = [F.lit("all").alias("feed"), period_no("arrived_at", SECOND).alias("second")]
+    seconds = materialize(deliveries.groupBy(second).agg(F.count("*").alias("n_in_next_second")))
     gaps = running(seconds, ["feed"], ["second"], previous=latest(F.col("second"))).selectExpr(
         "timestamp_seconds(previous + 1) AS stall_start",
         "second - previous - 1 AS n_seconds",
@@ -124,10 +122,10 @@ def key_profile(lines: DataFrame) -> DataFrame:
     return (
         spread(lines)
         .select(folder, records.parse_thoroughly("payload", "variant").alias("envelope"))
-        .select("folder", records.unwrap(F.col("envelope")).alias("record"))
+        .select("folder", records.unwrap("envelope").alias("record"))
         .select("folder", F.inline(F.array(*objects)))
         .select("folder", "scope", F.explode("members").alias("key_name", "value"))
-        .groupBy("folder", "scope", "key_name", records.json_type(F.col("value")).alias("json_type"))
+        .groupBy("folder", "scope", "key_name", records.json_type("value").alias("json_type"))
         .agg(F.count("*").alias("n_lines"))
     )
 
@@ -148,7 +146,8 @@ def integrity_findings(users: DataFrame, friendships: DataFrame, ledger: DataFra
     of_pairs = [_finding("payment_without_friendship", a, b, n_payments, a_to_b + b_to_a == 0)]
     for src, dst, n_rows, n_reverse in ((a, b, a_to_b, b_to_a), (b, a, b_to_a, a_to_b)):
         of_pairs.append(_finding("repeated_friendship", src, dst, n_rows, n_rows > 1))
-        of_pairs.append(_finding("one_way_friendship", src, dst, n_rows, (a != b) & (n_reverse == 0)))
+        lacks_reverse = (a != b) & (n_reverse == 0)
+        of_pairs.append(_finding("one_way_friendship", src, dst, n_rows, lacks_reverse))
 
     strangers = (
         pairs.select("*", each_party(*PAIR))

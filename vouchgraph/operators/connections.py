@@ -22,7 +22,8 @@ def friends_of(friendships: DataFrame, only: DataFrame | None = None) -> DataFra
 
 def friend_list_pieces(friendships: DataFrame) -> DataFrame:
     """Every user's friend ids as comma-separated text, in pieces for :func:`join_pieces`."""
-    return _text_pieces(materialize(friends_of(friendships)), F.col("friend_id").cast("string"), ",")
+    friends = materialize(friends_of(friendships))
+    return _text_pieces(friends, F.col("friend_id").cast("string"), ",")
 
 
 def join_pieces(pieces: DataFrame, separator: str, name: str) -> DataFrame:

@@ -111,7 +111,9 @@ def _rank_users(counts: DataFrame, by: list[str], limit: int) -> DataFrame:
     return ranked.select(*by, "rank_no", "user_id", "n_unverified")
 
 
-def possible_victims(verdicts: DataFrame, users: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
+def possible_victims(
+    verdicts: DataFrame, users: DataFrame, limit: int = RANKING_LENGTH
+) -> DataFrame:
     """For the receivers of most unverified deliveries, everyone who sent them one, by name."""
     pairs = (
         verdicts.where(~F.col("verified"))
@@ -120,7 +122,7 @@ def possible_victims(verdicts: DataFrame, users: DataFrame, limit: int = RANKING
     )
     received = pairs.withColumns({"side": F.lit(RECEIVER), "user_id": F.col("to_id")})
     # No more than ``limit`` rows.
-    suspects = _rank_users(received, ["side"], limit).select(F.col("user_id").alias("to_id"), "rank_no")
+    suspects = _rank_users(received, ["side"], limit).selectExpr("user_id AS to_id", "rank_no")
     victims = pairs.join(F.broadcast(suspects), "to_id")
     for side in ("to", "from"):
         victims = with_display_name(victims, users, f"{side}_id", f"{side}_name")
@@ -162,7 +164,8 @@ def entries_between(entries: DataFrame, span: tuple[int, int], key_format: str)
 def listed_second_counts(parsed: DataFrame) -> DataFrame:
     """Second counts of parsed entries. Any entry in a second's list counts as a payment."""
     verdicts = parsed.where((F.col("store_no") == VERDICT_STORE) & F.isnotnull("bucket_start"))
-    as_delivery = {"arrived_at": F.col("bucket_start"), "verified": F.col("entry") == VERIFIED_TOPIC}
+    verified = F.col("entry") == VERIFIED_TOPIC
+    as_delivery = {"arrived_at": F.col("bucket_start"), "verified": verified}
     return second_counts(verdicts.withColumns(as_delivery))
 
 

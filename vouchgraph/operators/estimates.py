@@ -32,7 +32,7 @@ def active_users(ledger: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS) -> Da
     )
     age = F.col("age")
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))).alias(f"active_{span}")
+        F.expr(f"hll_sketch_estimate(hll_union_agg(if(age < {span}, sketch, null))) active_{span}")
         for span in spans
     ]
     return (
@@ -52,7 +52,7 @@ def frequent_unverified(ledger: DataFrame, share: float = 0.001) -> DataFrame:
     n_tracked = int(_ITEMS_PER_SHARE / share)
     sketches = (
         ledger.where(~F.col("verified"))
-        .select(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merger"), "from_id", "to_id")
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .select("merger", both_sides())
         .groupBy("side", "merger")
         .agg(
@@ -87,4 +87,5 @@ def review_sample(ledger: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
     sizes = payments.groupBy(group).agg(F.count("*").alias("group_size"))
     weight = F.col("group_size") / F.least("group_size", F.lit(size))
     drawn = first_rows(payments, group, ["lot", "payment_id"], size)
-    return drawn.join(sizes, group).select("payment_id", *group, "group_size", weight.alias("weight"))
+    weighted = drawn.join(sizes, group).withColumn("weight", weight)
+    return weighted.select("payment_id", *group, "group_size", "weight")

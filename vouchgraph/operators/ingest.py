@@ -25,27 +25,21 @@ def classify(lines: DataFrame, **more_fields: Column) -> DataFrame:
     decoded = _decode(
         lines,
         records.FULL_LAYOUT,
-        payment_id=records.as_id(F.col("record.payment_id")),
-        from_username=records.as_text(F.col("actor.username")),
-        to_username=records.as_text(F.col("target.username")),
-        ts=records.as_instant(F.col("record.created_time")),
-        message=records.as_text(F.col("record.message")),
-        lacks_ledger_key=records.lacks_any(records.LEDGER_RECORD_KEYS, F.col("record"))
-        | records.lacks_any(records.LEDGER_PERSON_KEYS, F.col("actor"), F.col("target")),
+        payment_id=records.as_id("record.payment_id"),
+        from_username=records.as_text("actor.username"),
+        to_username=records.as_text("target.username"),
+        ts=records.as_instant("record.created_time"),
+        message=records.as_text("record.message"),
+        lacks_ledger_key=records.lacks_any(records.LEDGER_RECORD_KEYS, "record")
+        | records.lacks_any(records.LEDGER_PERSON_KEYS, "actor", "target"),
         **more_fields,
     )
-    reason = (
-        _first_fault(F.col("lacks_routing_key") | F.col("lacks_ledger_key"))
-        .when(F.isnull("payment_id"), "bad_id")
-        .when(F.isnull("ts"), "bad_timestamp")
-    )
-    return decoded.select(
-        *lines.columns,
-        *PAYMENT,
-        *more_fields,
-        reason.alias("reason"),
-        _first_fault(F.col("lacks_routing_key")).alias("routing_reason"),
+    reason = _first_fault(
+        lacks_key="lacks_routing_key OR lacks_ledger_key",
+        further_faults={"payment_id IS NULL": "bad_id", "ts IS NULL": "bad_timestamp"},
     )
+    reasons = {"reason": reason, "routing_reason": _first_fault()}
+    return decoded.withColumns(reasons).selectExpr(*lines.columns, *PAYMENT, *more_fields, *reasons)
 
 
 def _decode(lines: DataFrame, layout: str, **fields: Column) -> DataFrame:
@@ -54,13 +48,12 @@ def _decode(lines: DataFrame, layout: str, **fields: Column) -> DataFrame:
     The fields leave through a one-row generator. Spark pushes no filter below that, whereas each
     filter pushed through a projection would parse the line again.
     """
-    actor, target = F.col("actor"), F.col("target")
     fields |= {
         "is_object": F.isnotnull("record"),
-        "lacks_routing_key": records.lacks_any(records.ROUTING_PERSON_KEYS, actor, target),
-        "has_business": records.is_business(actor) | records.is_business(target),
-        "from_id": records.as_id(actor["id"]),
-        "to_id": records.as_id(target["id"]),
+        "lacks_routing_key": records.lacks_any(records.ROUTING_PERSON_KEYS, "actor", "target"),
+        "has_business": records.is_business("actor") | records.is_business("target"),
+        "from_id": records.as_id("actor.id"),
+        "to_id": records.as_id("target.id"),
     }
     envelope = F.when(F.isnull("quick.misfit"), F.col("quick").dropFields("misfit")).otherwise(
         records.parse_thoroughly("payload", layout)
@@ -70,19 +63,25 @@ def _decode(lines: DataFrame, layout: str, **fields: Column) -> DataFrame:
         spread(lines)
         .withColumn("quick", records.parse_quickly("payload", layout))
         .withColumn("envelope", envelope)
-        .withColumn("record", records.unwrap(F.col("envelope")))
+        .withColumn("record", records.unwrap("envelope"))
         .selectExpr("*", "record.actor", "get(record.transactions, 0).target AS target")
         .select(*lines.columns, F.inline(F.array(decoded)))
     )
 
 
-def _first_fault(lacks_key: Column) -> Column:
-    return (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(lacks_key, "missing_field")
-        .when(F.col("has_business"), "business")
-        .when(F.isnull("from_id") | F.isnull("to_id"), "bad_id")
-    )
+def _first_fault(
+    lacks_key: str = "lacks_routing_key", further_faults: dict[str, str] | None = None
+) -> Column:
+    """The first reason that applies to a decoded line; by default, of those against routing it."""
+    faults = {
+        "NOT is_object": "bad_json",
+        lacks_key: "missing_field",
+        "has_business": "business",
+        "from_id IS NULL OR to_id IS NULL": "bad_id",
+        **(further_faults or {}),
+    }
+    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in faults.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def complete(classified: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def parse_payments(lines: DataFrame) -> DataFrame:
 def parse_parties(lines: DataFrame) -> DataFrame:
     """``from_id`` and ``to_id`` of each routable line, decoding nothing else of it."""
     decoded = _decode(lines, records.ROUTING_LAYOUT)
-    routable = decoded.where(_first_fault(F.col("lacks_routing_key")).isNull())
+    routable = decoded.where(_first_fault().isNull())
     return routable.select(*lines.columns, "from_id", "to_id").drop("payload")
 
 
@@ -134,14 +133,13 @@ def payment_legs(lines: DataFrame) -> DataFrame:
     """
     classified = classify(
         lines.select("payload"),
-        is_charge=records.as_text(F.col("record.type")).eqNullSafe("charge"),
+        is_charge=records.as_text("record.type").eqNullSafe("charge"),
         targets=F.col("record.transactions.target"),
     )
     legs = complete(classified).select("*", F.posexplode("targets").alias("position", "target"))
-    target = F.col("target")
-    actor_id, target_id = F.col("from_id"), records.as_id(target["id"])
+    actor_id, target_id = F.col("from_id"), records.as_id("target.id")
     return (
-        legs.where(target_id.isNotNull() & ~records.is_business(target))
+        legs.where(target_id.isNotNull() & ~records.is_business("target"))
         .select(
             "payment_id",
             (F.col("position") + 1).alias("leg_no"),

@@ -18,10 +18,8 @@ def with_recent_count(deliveries: DataFrame, span: int = BURST_SPAN) -> DataFram
 
     Each delivery raises its sender's count when it arrives and lowers it ``span`` later.
     """
-    changes = deliveries.selectExpr(
-        "*",
-        f"stack(2, unix_micros(arrived_at), 1, unix_micros(arrived_at) + {span}, -1) AS (_at, _change)",
-    )
+    at = "unix_micros(arrived_at)"
+    changes = deliveries.selectExpr("*", f"stack(2, {at}, 1, {at} + {span}, -1) AS (_at, _change)")
     order = ["_at", "_change", "delivery_id"]
     counted = running(changes, ["from_id"], order, n_recent=total(F.col("_change")))
     arrivals = counted.where(F.col("_change") == 1)
@@ -35,15 +33,16 @@ def sender_sessions(verdicts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     are put in order, and a sender has few of those however much they send.
     """
     period = ["user_id", "period"]
-    deliveries = verdicts.withColumns({"user_id": F.col("from_id"), "period": period_no("arrived_at", gap)})
+    deliveries = verdicts.withColumns(
+        {"user_id": F.col("from_id"), "period": period_no("arrived_at", gap)}
+    )
     extents = deliveries.groupBy(period).agg(
         F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
     in_order = Window.partitionBy("user_id").orderBy("period")
     continues = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) <= gap
-    sessions = extents.withColumn("opens", F.when(continues, None).otherwise(F.col("first"))).select(
-        *period, F.max("opens").over(in_order).alias("session_start")
-    )
+    opened = extents.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
+    sessions = opened.select(*period, F.max("opens").over(in_order).alias("session_start"))
     return (
         lookup(deliveries, materialize(sessions), period)
         .groupBy("user_id", "session_start")

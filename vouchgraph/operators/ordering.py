@@ -80,7 +80,8 @@ def running(
     sliced = _cut_into_slices(rows, by, order)
     if sliced is None:
         earlier, nothing = _earlier_rows(by, order), F.lit(None)
-        return rows.withColumns({name: agg.result(earlier, nothing) for name, agg in aggregates.items()})
+        plain = {name: agg.result(earlier, nothing) for name, agg in aggregates.items()}
+        return rows.withColumns(plain)
 
     slice_key = [*by, "slice_no"]
     summaries, carried, results = [], [], {}
@@ -142,7 +143,9 @@ def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(automatic))), n_rows // _MOST_SLICES)
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in ``rank_no``.
 
     Spark applies a limit of up to 1,000 inside every input partition, before the shuffle, so a

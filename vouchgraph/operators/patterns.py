@@ -41,11 +41,12 @@ def takeover_bursts(ledger: DataFrame, min_payments: int = 5, span: int = 6 * MI
     in_periods = sent.withColumn("period", floor_div(F.col("at"), span))
     busy = in_periods.groupBy("user_id", "period").count().where(2 * F.col("count") >= min_payments)
     around = busy.selectExpr("user_id", "explode(sequence(period - 1, period + 1)) AS period")
-    suspicious = materialize(lookup(in_periods, around.distinct(), ["user_id", "period"], "left_semi"))
+    suspicious = materialize(lookup(in_periods, around.distinct(), around.columns, "left_semi"))
 
     starts = suspicious.select("user_id", "at", "id")
-    windows = count_events(starts, starts, ["user_id"], n=(0, span)).where(F.col("n") >= min_payments)
-    peaks = windows.groupBy("user_id").agg(F.min_by("at", F.struct(-F.col("n"), "at")).alias("start"))
+    windows = count_events(starts, starts, ["user_id"], n=(0, span))
+    peak_start = F.min_by("at", F.struct(-F.col("n"), "at")).alias("start")
+    peaks = windows.where(F.col("n") >= min_payments).groupBy("user_id").agg(peak_start)
     since_start = F.col("at") - F.col("start")
     return (
         lookup(suspicious, materialize(peaks), "user_id", "inner")
@@ -64,7 +65,8 @@ def fan_in_collectors(ledger: DataFrame, min_senders: int = 3) -> DataFrame:
     """Days on which an account got unverified payments from ``min_senders`` or more strangers."""
     dealings = (
         ledger.where(F.isnotnull("ts") & (F.col("from_id") != F.col("to_id")))
-        .groupBy(*unordered_pair(), F.col("to_id").alias("user_id"), utc_date("ts").alias("pay_date"))
+        .withColumns({"user_id": F.col("to_id"), "pay_date": utc_date("ts")})
+        .groupBy(*unordered_pair(), "user_id", "pay_date")
         .agg(F.count_if(~F.col("verified")).alias("n"))
     )
     # A pair has at most two rows per day here.
@@ -115,7 +117,8 @@ def close_in_time(
     def near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
         period = floor_div(F.col("at"), abs(reach))
         wanted = others.select(*by, F.explode(F.array(period, period + step)).alias("_period"))
-        kept = lookup(rows.withColumn("_period", period), wanted.distinct(), wanted.columns, "left_semi")
+        in_periods = rows.withColumn("_period", period)
+        kept = lookup(in_periods, wanted.distinct(), wanted.columns, "left_semi")
         return materialize(kept.select(rows.columns))
 
     direction = 1 if reach > 0 else -1
@@ -132,7 +135,8 @@ def dormant_reactivations(ledger: DataFrame, silent_days: int = 90) -> DataFrame
     days = sent.groupBy("user_id", floor_div(F.col("at"), DAY).alias("day")).agg(
         F.min(F.struct("at", "id", "verified")).alias("first"), F.max("at").alias("last_at")
     )
-    silence = F.col("first.at") - F.lag("last_at").over(Window.partitionBy("user_id").orderBy("day"))
+    previous_at = F.lag("last_at").over(Window.partitionBy("user_id").orderBy("day"))
+    silence = F.col("first.at") - previous_at
     wakings = materialize(
         days.select("user_id", "first.*", floor_div(silence, DAY).cast("int").alias("silent_days"))
         .where(~F.col("verified") & (F.col("silent_days") >= silent_days))
@@ -183,7 +187,8 @@ def payment_cycles(ledger: DataFrame, span: int = DAY) -> DataFrame:
     by_period = payments.withColumn("period", floor_div(F.col("at"), span))
     circle = ["user_a", "user_b", "user_c"]
 
-    openings = _triangle_periods(materialize(by_period.select("from_id", "to_id", "period").distinct()))
+    active = materialize(by_period.select("from_id", "to_id", "period").distinct())
+    openings = _triangle_periods(active)
     chains = lookup(by_period, openings, ["from_id", "to_id", "period"], "inner").selectExpr(
         "from_id AS user_a", "to_id AS user_b", "third AS user_c", "id", "at", "at AS start"
     )

@@ -31,7 +31,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Deal out a scan of JSON that has too few splits for the cores. Large scans stay as they are."""
+    """Deal out a scan of JSON that has too few splits for the cores. A large one stays as it is."""
     if lines.isStreaming:
         return lines
     spark, size = lines.sparkSession, estimated_bytes(lines)

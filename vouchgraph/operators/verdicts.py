@@ -3,7 +3,7 @@
 Every function reads its payments more than once, so they should be a scan or materialized.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, SENDER, both_sides, unordered_pair
@@ -33,7 +33,8 @@ def explain_unverified(payments: DataFrame, graph: FriendGraph, users: DataFrame
     )
     rows = verify_payments(payments, graph).where(~F.col("verified"))
     for side in ("from", "to"):
-        rows = lookup(rows, people.toDF(f"{side}_id", f"{side}_friends", f"{side}_known"), f"{side}_id")
+        of_side = people.toDF(f"{side}_id", f"{side}_friends", f"{side}_known")
+        rows = lookup(rows, of_side, f"{side}_id")
 
     sender_alone, receiver_alone = F.col("from_friends") == 0, F.col("to_friends") == 0
     reason = (
@@ -78,7 +79,8 @@ def hub_dependence(payments: DataFrame, graph: FriendGraph, hub_friends: int = 2
     steps = first_steps(hops.where(F.col("hops") > 1).select(PAIR), graph)
     detours = shortest(close_steps(steps, graph, hub_friends)).withColumnRenamed("hops", "detour")
     without_hubs = F.when(F.col("hops") == 1, 1).otherwise(F.col("detour"))
-    both = hops.join(detours, PAIR, "left").select(*PAIR, "hops", without_hubs.alias("hops_without_hubs"))
+    joined = hops.join(detours, PAIR, "left")
+    both = joined.select(*PAIR, "hops", without_hubs.alias("hops_without_hubs"))
     judged = with_pair_columns(payments, materialize(both), "inner")
     return judged.withColumn("needs_hub", F.isnull("hops_without_hubs"))
 
@@ -99,7 +101,9 @@ def staleness(payments: DataFrame, graph: FriendGraph, recent_graph: FriendGraph
     return judged.withColumn("is_stale", F.isnull("recent_hops"))
 
 
-def hop_limit_tradeoff(payments: DataFrame, graph: FriendGraph, max_hops: int = MAX_HOPS) -> DataFrame:
+def hop_limit_tradeoff(
+    payments: DataFrame, graph: FriendGraph, max_hops: int = MAX_HOPS
+) -> DataFrame:
     """For each hop limit, how many payments it verifies and how many people it leaves to check."""
     no_walk = max_hops + 1
     by_user = (
@@ -110,10 +114,10 @@ def hop_limit_tradeoff(payments: DataFrame, graph: FriendGraph, max_hops: int =
     )
     is_sender, n_beyond = F.col("side") == SENDER, F.col("n_beyond")
 
-    def n_payments_beyond(limit: int):
+    def n_payments_beyond(limit: int) -> Column:
         return F.coalesce(F.sum(F.when(is_sender, n_beyond[limit])), F.lit(0))
 
-    def outcome(limit: int):
+    def outcome(limit: int) -> Column:
         n_verified = n_payments_beyond(0) - n_payments_beyond(limit)
         return F.struct(
             F.lit(limit).alias("max_hops"),
@@ -144,9 +148,7 @@ def trust_brokers(payments: DataFrame, graph: FriendGraph) -> DataFrame:
     )
     by_length = walks.groupBy(*PAIR, "hops").agg(paths.alias("paths"))
     by_pair = by_length.groupBy(PAIR).agg(F.min("paths").alias("paths")).select(*PAIR, "paths.*")
-    on_shortest = materialize(
-        lookup(walks, by_pair, PAIR).where((F.col("hops") == F.col("least_hops")) & (F.col("hops") > 1))
-    )
+    on_shortest = materialize(lookup(walks, by_pair, PAIR).where("hops = least_hops AND hops > 1"))
 
     vias = on_shortest.select(F.col("via.id").alias("user_id"), "n_carried", _n_sole("has_one_via"))
     credits = vias.unionByName(_middle_credits(on_shortest.where(F.col("hops") == 3), graph))
@@ -155,7 +157,7 @@ def trust_brokers(payments: DataFrame, graph: FriendGraph) -> DataFrame:
     )
 
 
-def _n_sole(is_sole: str):
+def _n_sole(is_sole: str) -> Column:
     return F.when(F.col(is_sole), F.col("n_carried")).otherwise(0).alias("n_sole")
 
 
@@ -167,7 +169,7 @@ def _middle_credits(walks: DataFrame, graph: FriendGraph) -> DataFrame:
     """
     leg = ["via_id", "far_id"]
     ids = {"via_id": F.col("via.id"), "far_id": F.col("far.id")}
-    legs = walks.select("via", "far").distinct().withColumns(ids | by_degree(F.col("via"), F.col("far")))
+    legs = walks.select("via", "far").distinct().withColumns(ids | by_degree("via", "far"))
     middles = materialize(
         graph.with_mutual_friends(legs).select(*leg, F.explode("mutual.id").alias("user_id"))
     )
@@ -177,7 +179,8 @@ def _middle_credits(walks: DataFrame, graph: FriendGraph) -> DataFrame:
     in_bulk = (
         walks.where(is_widest)
         .groupBy(leg)
-        .agg(F.sum("n_carried").alias("n_carried"), F.sum(_n_sole("has_one_middle")).alias("n_sole"))
+        .agg(F.sum("n_carried"), F.sum(_n_sole("has_one_middle")))
+        .toDF(*leg, "n_carried", "n_sole")
     )
     additional = (
         walks.where(~is_widest)
@@ -188,7 +191,8 @@ def _middle_credits(walks: DataFrame, graph: FriendGraph) -> DataFrame:
         .withColumn("n_sole", F.lit(0))
     )
     credit = ["user_id", "n_carried", "n_sole"]
-    return lookup(middles, in_bulk, leg, "inner").select(credit).unionByName(additional.select(credit))
+    widest = lookup(middles, in_bulk, leg, "inner")
+    return widest.select(credit).unionByName(additional.select(credit))
 
 
 def clear_connected(ledger: DataFrame, graph: FriendGraph) -> DataFrame:
@@ -197,7 +201,7 @@ def clear_connected(ledger: DataFrame, graph: FriendGraph) -> DataFrame:
     Their own friendship doesn't count, since the payment itself may have made it. ``changed``
     marks the cleared rows. ``graph`` has no self-loops.
     """
-    open_pairs = distinct_pairs(ledger.where(~F.col("verified") & (F.col("from_id") != F.col("to_id"))))
+    open_pairs = distinct_pairs(ledger.where("NOT verified AND from_id <> to_id"))
     walks = close_steps(first_steps(open_pairs, graph, stop_at_friends=False), graph)
     # Between friends, one middle of every leg is the starting end itself.
     n_false_middles = F.count_if(F.col("hops") == 1)

@@ -66,9 +66,9 @@ def edges(name: str = "edges", links: str = "friendships") -> str:
     return f"{name} AS (SELECT src, dst FROM {links} UNION SELECT dst, src FROM {links})"
 
 
-def judged(name: str = "judged", graph: str = "edges", may_pass: str = "(SELECT src FROM {})") -> str:
+def judged(name: str = "judged", graph: str = "edges", may_pass: str | None = None) -> str:
     """The ``routable`` rows with ``hops`` and ``verified``, by walks through ``may_pass`` only."""
-    allowed = may_pass.format(graph)
+    allowed = may_pass or f"(SELECT src FROM {graph})"
     return f"""
 {name}_pairs AS (SELECT DISTINCT from_id, to_id FROM routable),
 {name}_walks AS (
@@ -137,7 +137,9 @@ friends AS MATERIALIZED (SELECT * FROM edges WHERE src <> dst),
 degrees AS MATERIALIZED (SELECT src AS user_id, count(*) AS n_friends FROM friends GROUP BY src)"""
 
 IN_LAST_MINUTES = """
-arrived_at >= (SELECT date_trunc('minute', max(arrived_at)) - INTERVAL 5 MINUTE FROM payment_feed)"""
+arrived_at >= (
+    SELECT date_trunc('minute', max(arrived_at)) - INTERVAL 5 MINUTE FROM payment_feed
+)"""
 
 
 def hops_in_order(stored_links: str) -> str:

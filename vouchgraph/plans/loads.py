@@ -88,7 +88,8 @@ def refresh_graph_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table with one typed payment per complete archive line."""
-    return load.flatten_lines(Dataset(spark, folder).archive, scratch_path(spark, "payments")).read()
+    output = scratch_path(spark, "payments")
+    return load.flatten_lines(Dataset(spark, folder).archive, output).read()
 
 
 def parse_feed_ids(spark: SparkSession, folder: str) -> DataFrame:

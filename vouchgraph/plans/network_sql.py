@@ -99,7 +99,8 @@ FROM (
 
 PAYMENT_PAGERANK = f"""
 WITH links AS MATERIALIZED (
-    SELECT from_id AS src, to_id AS dst, count(*) / sum(count(*)) OVER (PARTITION BY from_id) AS share
+    SELECT from_id AS src, to_id AS dst,
+        count(*) / sum(count(*)) OVER (PARTITION BY from_id) AS share
     FROM payment_ledger WHERE from_id <> to_id GROUP BY from_id, to_id
 ),
 state_0 AS (

@@ -39,7 +39,8 @@ seconds AS (
 )"""
 
 STREAM_VERIFY_ROUTE = f"""
-WITH {JUDGED_FEED} SELECT delivery_id, if(verified, 'True', 'False') AS topic, payload FROM judged"""
+WITH {JUDGED_FEED}
+SELECT delivery_id, if(verified, 'True', 'False') AS topic, payload FROM judged"""
 
 STREAM_STORE_VERDICTS = f"WITH {_BY_TOPIC}, {_STORED} SELECT {_PAYMENT} FROM stored"
 
@@ -97,7 +98,8 @@ WHERE arrived_at >= TIMESTAMPTZ '2017-02-02 00:00:00+00'"""
 STREAM_GROWING_GRAPH = f"""
 WITH {FEED}, {edges()},
 ordered AS MATERIALIZED (
-    SELECT delivery_id, from_id, to_id, row_number() OVER (ORDER BY arrived_at, delivery_id) AS place
+    SELECT delivery_id, from_id, to_id,
+        row_number() OVER (ORDER BY arrived_at, delivery_id) AS place
     FROM routable
 ), {hops_in_order(stored_links="UNION ALL SELECT src, dst, 0 FROM edges")}
 SELECT delivery_id, hops, hops IS NOT NULL AS verified FROM ordered LEFT JOIN walks USING (place)"""

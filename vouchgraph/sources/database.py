@@ -29,7 +29,7 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, allow_embedded: bool = False) -> "Database":
-        """The database named by ``spark.vouchgraph.jdbc.url``, ``.user``, ``.password`` and so on."""
+        """The database of ``spark.vouchgraph.jdbc.url``, ``.user``, ``.password`` and so on."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
@@ -53,7 +53,8 @@ class Database:
     def ranges(self, rows: DataFrame, column: str) -> list[str]:
         """Predicates that cover every value of ``column`` and split ``rows`` about evenly."""
         shares = [cut / self.n_connections for cut in range(1, self.n_connections)]
-        cuts = sorted({min(int(cut), 2**63 - 1) for cut in rows.approxQuantile(column, shares, 0.01)})
+        quantiles = rows.approxQuantile(column, shares, 0.01)
+        cuts = sorted({min(int(cut), 2**63 - 1) for cut in quantiles})
         if not cuts:
             return ["1 = 1"]
         name = self.quote(column)

@@ -104,7 +104,8 @@ class Table:
         reader = self.spark.read.schema(schema)
         if parts:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).select(schema.names)
+        files = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        return files.selectExpr(*schema.names)
 
     def _typed_columns(self) -> list[str]:
         return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]

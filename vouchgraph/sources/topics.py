@@ -52,8 +52,8 @@ class Topic:
         options = {"kafka.bootstrap.servers": servers, "subscribe": topics}
         if self.max_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
-        reader = self.spark.readStream.format("kafka").options(startingOffsets="earliest", **options)
-        return from_kafka_records(reader.load())
+        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        return from_kafka_records(reader.options(**options).load())
 
     def _from_folder(self) -> DataFrame:
         make_folder(self.spark, self.location)
@@ -105,7 +105,8 @@ def _cuts(recording: DataFrame, n_batches: int) -> list[int]:
     if n_batches == 1:
         return []
     shares = [cut / n_batches for cut in range(1, n_batches)]
-    return recording.select(F.percentile_approx(F.unix_micros("arrived_at"), shares)).first()[0] or []
+    quantiles = F.percentile_approx(F.unix_micros("arrived_at"), shares)
+    return recording.select(quantiles).first()[0] or []
 
 
 def is_kafka(location: str) -> bool:

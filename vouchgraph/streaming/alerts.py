@@ -15,7 +15,9 @@ from vouchgraph.sources.scratch import materialize, measured
 from vouchgraph.sources.tables import KeyedTable, Table
 from vouchgraph.streaming.runner import Batch, Detail, Sink
 
-_VERDICT = "delivery_id bigint, arrived_at timestamp, from_id bigint, to_id bigint, verified boolean"
+_VERDICT = (
+    "delivery_id bigint, arrived_at timestamp, from_id bigint, to_id bigint, verified boolean"
+)
 
 
 class _RecentVerdicts:
@@ -92,7 +94,8 @@ class SenderSessions(Sink):
         starts = senders.withColumn("session_start", instant(batch.first_arrival))
         starts = starts.unionByName(reopened.select(starts.columns))
         redo_from = starts.groupBy("user_id").agg(F.min("session_start")).toDF("from_id", "start")
-        affected = lookup(self._log.since(measured(reopened, "first")), redo_from, "from_id", "inner")
+        logged = self._log.since(measured(reopened, "first"))
+        affected = lookup(logged, redo_from, "from_id", "inner")
         sessions = live_patterns.sender_sessions(affected.where("arrived_at >= start"), self.gap)
 
         emptied = reopened.withColumns({name: F.lit(0) for name in self._COUNTS})

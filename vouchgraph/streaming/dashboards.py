@@ -1,8 +1,9 @@
 """Sinks that count: the verifier's counters, and the live dashboards drawn from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchgraph import schemas
 from vouchgraph.functions.times import (
     MILLISECOND,
     MINUTE,
@@ -85,7 +86,8 @@ class SlidingRankings(MinuteCounts):
     def write(self, batch: Batch) -> None:
         super().write(batch)
         first, _ = counters.trailing_periods(to_datetime(batch.first_arrival), MINUTE, self.minutes)
-        rankings = counters.sliding_top_unverified(self.counts.read(first), self.minutes, self.limit)
+        recent = self.counts.read(since=first)
+        rankings = counters.sliding_top_unverified(recent, self.minutes, self.limit)
         is_affected = F.col("window_start").between(instant(first), instant(batch.last_arrival))
         self.table.append(rankings.where(is_affected), batch.label, until=batch.last_arrival)
 
@@ -96,13 +98,10 @@ class EventTimeCounts(Sink):
     detail = Detail.PAYLOADS
 
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: int = MINUTE):
-        counts = ["n_on_time", "n_verified", "n_late"]
-        self.counts = CountTable(spark, f"{folder}/event_time_counts", "minute_start timestamp", counts)
-        self.late = Table(
-            spark,
-            f"{folder}/late_deliveries",
-            "delivery_id bigint, arrived_at timestamp, ts timestamp, verified boolean, payload string",
-        )
+        keys, counts = "minute_start timestamp", ["n_on_time", "n_verified", "n_late"]
+        self.counts = CountTable(spark, f"{folder}/event_time_counts", keys, counts)
+        late_schema = f"{schemas.DELIVERIES}, ts timestamp, verified boolean"
+        self.late = Table(spark, f"{folder}/late_deliveries", late_schema)
         self.allowed_delay = allowed_delay
 
     def write(self, batch: Batch) -> None:
@@ -133,7 +132,7 @@ class FileCounts(Sink):
         self.counts.append(files, batch.label)
 
 
-def _delay():
+def _delay() -> Column:
     return F.unix_micros("arrived_at") - F.unix_micros("ts")
 
 
@@ -154,7 +153,9 @@ def feed_health(deliveries: DataFrame) -> DataFrame:
     return minutes.withColumns(quantiles).drop("delays")
 
 
-def watch_feed_health(spark: SparkSession, source: Source, folder: str, progress: str) -> KeyedTable:
+def watch_feed_health(
+    spark: SparkSession, source: Source, folder: str, progress: str
+) -> KeyedTable:
     """Keep :func:`feed_health` current in a table.
 
     This needs no graph, so it is a plain streaming aggregation. Its state is one small sketch per
