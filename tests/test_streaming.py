@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, assert_same_rows, connect, frame_of, payload, rows_of
+from tests.support import START, assert_same_rows, at, connect, frame_of, payload, rows_of
 from vouchgraph import schemas
+from vouchgraph.graph.hops import verification_graph
 from vouchgraph.jobs import live
 from vouchgraph.models import fraud
 from vouchgraph.operators import ingest
@@ -50,6 +51,11 @@ def data(spark, awkward_dataset):
     return Dataset(spark, awkward_dataset)
 
 
+@pytest.fixture(scope="module")
+def graph(spark, awkward_dataset):
+    return verification_graph(Dataset(spark, awkward_dataset).friendships)
+
+
 @pytest.fixture
 def folders(tmp_path):
     return [str(tmp_path / name) for name in ("topic", "output", "progress")]
@@ -91,7 +97,7 @@ def order_free_sinks(spark, output) -> dict:
     }
 
 
-def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
+def test_every_sink_counts_a_replayed_batch_once(spark, data, graph, store, folders):
     topic, output, progress = folders
     fraud.train(data.ledger, data.fraud_labels, f"{output}/model")
     model = fraud.FraudModel(f"{output}/model")
@@ -123,7 +129,7 @@ def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
     feed = Replay(data.feed, topic, n_batches=4)
 
     def job(crash):
-        verify_stream(feed, data.friendships, [*checks, crash], progress)
+        verify_stream(feed, graph, [*checks, crash], progress)
 
     assert survive_crashes(job) == 4
     for sink, (read, sql) in checks.items():
@@ -137,11 +143,11 @@ def test_every_sink_counts_a_replayed_batch_once(spark, data, store, folders):
     assert rows_of(scores.table.read(), "delivery_id", "score") == rows_of(in_one_go, "id", "score")
 
 
-def test_nothing_is_dropped_when_batches_come_out_of_order(spark, data, folders):
+def test_nothing_is_dropped_when_batches_come_out_of_order(spark, data, graph, folders):
     topic, output, progress = folders
     data.feed.repartition(3, "delivery_id").write.parquet(topic)
     checks = order_free_sinks(spark, output)
-    verify_stream(Topic(spark, topic, max_per_batch=1), data.friendships, list(checks), progress)
+    verify_stream(Topic(spark, topic, max_per_batch=1), graph, list(checks), progress)
     for sink, (read, sql) in checks.items():
         assert_matches(read(sink), data, sql)
 
@@ -165,10 +171,10 @@ def test_recent_history_survives_crashes(data, store, folders):
     assert_matches(sink.view.read(), data, streams_sql.STREAM_RECENT_HISTORY)
 
 
-def test_routed_topics_can_be_consumed_by_the_ledger_writer(spark, data, store, folders):
+def test_routed_topics_can_be_consumed_by_the_ledger_writer(spark, data, graph, store, folders):
     topic, output, progress = folders
     feed = Replay(data.feed, topic, n_batches=1)
-    live.verify_and_route(feed, data.friendships, output, f"{progress}/verify")
+    live.verify_and_route(feed, graph, output, f"{progress}/verify")
     live.store_verdicts(Topic(spark, f"{output}/routed"), store, f"{progress}/store")
     added = routing.LedgerWriter(store).read_added().drop("arrived_at")
     assert_matches(added, data, streams_sql.STREAM_LIVE_LEDGER)
@@ -179,17 +185,30 @@ def test_only_new_daily_files_are_read_after_a_restart(spark, tmp_path, folders)
     _, output, progress = folders
     month = tmp_path / "archive" / "2017_01"
     month.mkdir(parents=True)
-    friendships = frame_of(spark, [(1, 2)], schemas.FRIENDSHIPS)
+    graph = verification_graph(frame_of(spark, [(1, 2)], schemas.FRIENDSHIPS))
     files = DailyFiles(spark, str(month.parent), "2017_01", 1, 27)
     for days in ([1, 28], [3]):
         for day in days:
             lines = [payload(1, 1, 2), payload(1, 1, 2), payload(2, 1, 3), ""]
             (month / f"payments_2017_01_{day:02d}.json").write_text("\n".join(lines) + "\n")
-        counts = live.verify_daily_files(files, friendships, output, progress)
+        counts = live.verify_daily_files(files, graph, output, progress)
     expected = {(f"2017_01/payments_2017_01_0{day}.json", 3, 2, 1): 1 for day in (1, 3)}
     assert rows_of(counts) == expected
 
 
+@pytest.mark.parametrize("forget_after, n_counted", [(None, 2), ("1 hour", 1)])
+def test_feed_health_forgets_only_when_told_to(spark, folders, forget_after, n_counted):
+    topic, output, progress = folders
+    for arrivals in ([0, 7_200], [1]):
+        deliveries = [(second, at(second), payload()) for second in arrivals]
+        frame_of(spark, deliveries, schemas.DELIVERIES).write.mode("append").parquet(topic)
+        source = Topic(spark, topic)
+        health = dashboards.watch_feed_health(spark, source, output, progress, forget_after)
+    minutes = rows_of(health.read(), "minute_start", "n_complete")
+    assert sorted(minutes) == [(START, n_counted), (at(7_200), 1)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_kafka_records_keep_their_payload_and_get_distinct_ids(spark):
     text = payload(message="\U0001f355").replace("\\ud83c\\udf55", "\U0001f355")
     messages = frame_of(

@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph import schemas
-from vouchgraph.graph.hops import MAX_HOPS
+from vouchgraph.graph.hops import MAX_HOPS, verification_graph
+from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live, load, maintenance, publishing, reports, scoring
 from vouchgraph.models.fraud import FraudModel
 from vouchgraph.operators import ingest
@@ -61,6 +62,7 @@ ARGUMENTS = {
     "--fraud-model": {"help": "score unverified deliveries with the model saved here"},
     "--kafka": {"help": "route to the brokers at kafka://host:port instead of to folders"},
     "--history": {"help": "also keep every user's latest payments current in this folder"},
+    "--forget-after": {"help": "close each minute after an interval such as '7 days'"},
     "--days": {"type": int, "nargs": 2, "default": (1, 31), "metavar": ("FIRST", "LAST")},
     "--limit": {"type": int, "help": "most rows or friends per user; 0 for no limit"},
     "--users": {"type": int, "nargs": "+", "help": "only these user ids"},
@@ -117,8 +119,8 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @_command("verify", *_VERIFIER)
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Verify, count and route live payments."""
-    friendships, options = Store(spark, args.store).friendships.read(), _options(spark, args)
-    live.verify_and_route(_topic(spark, args), friendships, args.output, args.progress, **options)
+    graph, options = _graph(spark, args), _options(spark, args)
+    live.verify_and_route(_topic(spark, args), graph, args.output, args.progress, **options)
 
 
 @_command("store-verdicts", *(name for name in _STREAM if name != "output"), "--history")
@@ -146,14 +148,14 @@ def _verify_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Verify and route a month's daily files as they appear."""
     pace = (args.max_per_batch, args.until_caught_up)
     files = DailyFiles(spark, args.archive, args.month, *args.days, *pace)
-    friendships = Store(spark, args.store).friendships.read()
-    return live.verify_daily_files(files, friendships, args.output, args.progress)
+    return live.verify_daily_files(files, _graph(spark, args), args.output, args.progress)
 
 
-@_command("watch-feed", *(name for name in _STREAM if name != "store"))
+@_command("watch-feed", *(name for name in _STREAM if name != "store"), "--forget-after")
 def _watch_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep the feed's rejected deliveries and delays per minute in a table."""
-    dashboards.watch_feed_health(spark, _topic(spark, args), args.output, args.progress)
+    source = _topic(spark, args)
+    dashboards.watch_feed_health(spark, source, args.output, args.progress, args.forget_after)
 
 
 @_command("run-all", "pattern", *_STREAM[:4], "--max-per-batch", until_caught_up=True)
@@ -285,6 +287,10 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return Topic(spark, args.source, args.max_per_batch, args.until_caught_up)
 
 
+def _graph(spark: SparkSession, args: Namespace) -> FriendGraph:
+    return verification_graph(Store(spark, args.store).friendships.read())
+
+
 def _options(spark: SparkSession, args: Namespace) -> dict:
     sinks = [MONITORS[name](spark, args.output) for name in dict.fromkeys(args.monitor)]
     if args.fraud_model:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
 from vouchgraph.operators.skew import fits_broadcast, lookup
 from vouchgraph.session import concurrently
-from vouchgraph.sources.scratch import materialize
+from vouchgraph.sources.scratch import materialize, release
 
 SHARD_SIZE_SETTING = "spark.vouchgraph.shardSize"
 SHARD_SIZE = 128
@@ -102,7 +102,9 @@ class FriendGraph:
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
         friend = F.struct("id", F.coalesce("degree", F.lit(0)).alias("degree"), *attributes)
         shards = described.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
-        return cls(users, materialize(shards), shard_size)
+        graph = cls(users, materialize(shards), shard_size)
+        release(edges)
+        return graph
 
     @contextmanager
     def pinned(self) -> Iterator["FriendGraph"]:

@@ -88,13 +88,14 @@ def _label_accounts(links: DataFrame) -> DataFrame:
         "pay_date", "stack(2, true, src, dst, false, dst, src) AS (forward, account, next)"
     )
     own_labels = arcs.selectExpr("pay_date", "forward", "explode(array(account, next)) AS account")
-    labels = own_labels.distinct().withColumn("label", F.col("account"))
+    state = labels = own_labels.distinct().withColumn("label", F.col("account"))
     while True:
         of_next = lookup(arcs, labels, _ACCOUNT).withColumn("account", F.col("next"))
         by_label = ["pay_date", "forward", "label"]
         jumps = lookup(labels, labels.toDF(*by_label, "its_label"), by_label)
         of_label = jumps.withColumn("label", F.col("its_label"))
         offers = of_next.select(labels.columns).unionByName(of_label.select(labels.columns))
+        previous = state
         state = materialize(
             labels.withColumn("before", F.col("label"))
             .unionByName(offers, allowMissingColumns=True)
@@ -102,6 +103,7 @@ def _label_accounts(links: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("label"), F.min("before").alias("before")),
             n_changed=F.count_if(F.col("label") != F.col("before")),
         )
+        release(previous)
         labels = state.drop("before")
         if not measured(state, "n_changed"):
             break

@@ -33,16 +33,17 @@ _CANDIDATE = ["candidate_id", "candidate_degree", "candidate_hubs"]
 
 def suggest_friends(graph: FriendGraph, limit: int = 7, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Up to ``limit`` non-friends per user, by ``n_mutual`` descending and then by id."""
-    best = best_connected_strangers(graph, limit, hub_degree)
+    candidates = friend_candidates(graph, limit, hub_degree)
+    best = top_rows(candidates, ["user_id"], [F.desc("n_mutual"), "candidate_id"], limit)
     return best.select("user_id", "rank_no", "candidate_id", "n_mutual")
 
 
-def best_connected_strangers(
-    graph: FriendGraph, limit: int, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
-    """:func:`suggest_friends` with ``degree``, ``candidate_degree`` and ``intimacy`` as well.
+def friend_candidates(graph: FriendGraph, limit: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """Every friend of a friend who can be among a user's best ``limit``, with both degrees.
 
-    ``intimacy`` adds up 1 / degree over the common friends, leaving out hubs that both set aside.
+    Of the ``n_mutual`` common friends, ``n_close`` are not hubs that both set aside; ``intimacy``
+    adds up 1 / degree over these. Whoever is left out loses under any score that never falls with
+    these three, breaks ties by id, and uses the candidate's degree only to weigh close friends.
     """
     users = materialize(_with_hubs_set_aside(graph, hub_degree))
     joined, leaders = concurrently(
@@ -51,12 +52,13 @@ def best_connected_strangers(
         lambda: _circle_leaders(users, graph, limit),
     )
     pair = ["user_id", "candidate_id"]
-    counted = (
+    return (
         joined.unionByName(leaders, allowMissingColumns=True)
         .where(F.col("user_id") != F.col("candidate_id"))
         .groupBy(pair)
         .agg(
             F.expr("count(via) + max(size(array_intersect(hubs, candidate_hubs))) AS n_mutual"),
+            F.count("via").alias("n_close"),
             # Whole numbers add up the same in any order.
             F.expr("coalesce(sum(1000000 div via.degree), 0) / 1e6 AS intimacy"),
             F.max("degree").alias("degree"),
@@ -64,7 +66,6 @@ def best_connected_strangers(
         )
         .join(graph.edges().select("user_id", "friend.id").toDF(*pair), pair, "left_anti")
     )
-    return top_rows(counted, ["user_id"], [F.desc("n_mutual"), "candidate_id"], limit)
 
 
 def _with_hubs_set_aside(graph: FriendGraph, hub_degree: int) -> DataFrame:

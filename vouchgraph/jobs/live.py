@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import RECEIVER, SENDER, VERIFIED_TOPIC
 from vouchgraph.functions.times import MINUTE, period_start, to_datetime
-from vouchgraph.graph.hops import MAX_HOPS
+from vouchgraph.graph.hops import MAX_HOPS, verification_graph
+from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs.load import load_archive
 from vouchgraph.jobs.reports import fraud_report
 from vouchgraph.sources.archive import DailyFiles
@@ -36,7 +37,7 @@ from vouchgraph.streaming.runner import Batch, Sink, consume_verdicts, verify_st
 
 def verify_and_route(
     source: Source,
-    friendships: DataFrame,
+    graph: FriendGraph,
     output: str,
     progress: str,
     more_sinks: Sequence[Sink] = (),
@@ -49,14 +50,14 @@ def verify_and_route(
     The topics are folders under ``output``, or on the brokers named by ``kafka``. With
     ``dashboards``, the volume series and the rankings are published after every batch.
     """
-    spark = friendships.sparkSession
+    spark = graph.users.sparkSession
     counters = (VolumeSeries, SlidingRankings) if dashboards else (SecondCounts, MinuteCounts)
     sinks = [
         KafkaRouter(kafka) if kafka else Router(spark, output),
         *(counter(spark, output) for counter in counters),
         *more_sinks,
     ]
-    verify_stream(source, friendships, sinks, progress, max_hops)
+    verify_stream(source, graph, sinks, progress, max_hops)
 
 
 def store_verdicts(source: Source, store: Store, progress: str, history: str | None = None) -> None:
@@ -81,17 +82,18 @@ def run_live_path(
 ) -> None:
     """:func:`verify_and_route`, with complete payments stored and all others set aside."""
     sinks = [LedgerWriter(store), RejectedDeliveries(store.spark, output), *more_sinks]
-    verify_and_route(source, store.friendships.read(), output, progress, sinks, **options)
+    graph = verification_graph(store.friendships.read())
+    verify_and_route(source, graph, output, progress, sinks, **options)
 
 
 def verify_daily_files(
-    files: DailyFiles, friendships: DataFrame, output: str, progress: str
+    files: DailyFiles, graph: FriendGraph, output: str, progress: str
 ) -> DataFrame:
     """Verify and route the lines of daily files as they appear. Returns the verdicts per file."""
-    spark = friendships.sparkSession
+    spark = files.spark
     router = Router(spark, output, "source_file string, topic string, payload string")
     per_file = FileCounts(spark, output)
-    verify_stream(files, friendships, [router, per_file], progress)
+    verify_stream(files, graph, [router, per_file], progress)
     return per_file.counts.read()
 
 

@@ -1,19 +1,23 @@
 """Predicting who will pay whom for the first time.
 
-Candidates are the people with whom a user has most contacts in common. A logistic regression then
-orders them. It learns by stepping back in time: it sees the graph as it was one horizon before the
-cutoff, and which of the candidates of that day went on to pay each other.
+Candidates are the people with whom a user has a contact in common, and a logistic regression orders
+them. It learns by stepping back in time: it sees the graph as it was one horizon before the cutoff,
+and which of the candidates of that day went on to pay each other.
+
+Every feature is evidence in favour, so no weight may be negative. That is also what lets
+:func:`friend_candidates` avoid pairing up a hub's contacts without changing the result.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.functions.times import DAY, instant
 from vouchgraph.graph.index import FriendGraph, payment_links
-from vouchgraph.graph.suggestions import best_connected_strangers
+from vouchgraph.graph.suggestions import friend_candidates
 from vouchgraph.models.training import in_fixed_order
 from vouchgraph.operators.ordering import top_rows
 from vouchgraph.session import concurrently
@@ -23,11 +27,10 @@ HORIZON = 92 * DAY
 FEATURES = {
     "log_mutual": "ln(n_mutual)",
     "root_intimacy": "sqrt(intimacy)",
-    "log_lesser_degree": "ln(least(degree, candidate_degree))",
-    "log_greater_degree": "ln(greatest(degree, candidate_degree))",
+    "shared_circle": "n_close / sqrt(double(degree) * candidate_degree)",
+    "close_and_popular": "sign(n_close) * ln(candidate_degree)",
 }
 
-_CANDIDATES_PER_PLACE = 3
 # With fewer examples of either outcome than this, the number of common contacts alone decides.
 _LEAST_EXAMPLES = 30
 
@@ -35,32 +38,27 @@ _LEAST_EXAMPLES = 30
 def score_candidates(
     ledger: DataFrame, cutoff: int, limit: int = 7, horizon: int = HORIZON
 ) -> DataFrame:
-    """Each user's candidates as of ``cutoff``, with their ``score`` and their ``baseline_rank``."""
-    n_candidates = _CANDIDATES_PER_PLACE * limit
+    """Each user's candidates as of ``cutoff``, with their ``score`` and ``n_mutual`` contacts."""
     weights, candidates = concurrently(
         ledger.sparkSession,
-        lambda: _learn_weights(ledger, cutoff - horizon, cutoff, n_candidates),
-        lambda: materialize(_candidates(ledger, cutoff, n_candidates)),
+        lambda: _learn_weights(ledger, cutoff - horizon, cutoff, limit),
+        lambda: materialize(_candidates(ledger, cutoff, limit)),
     )
     score = sum(weight * F.col(name) for name, weight in weights.items())
-    return candidates.select("user_id", "candidate_id", "baseline_rank", score.alias("score"))
+    return candidates.select("user_id", "candidate_id", "n_mutual", score.alias("score"))
 
 
-def best_candidates(scored: DataFrame, limit: int = 7) -> DataFrame:
+def best_candidates(scored: DataFrame, limit: int = 7, by: str = "score") -> DataFrame:
     """The ``limit`` likeliest candidates of each user."""
-    ranked = top_rows(scored, ["user_id"], [F.desc("score"), "candidate_id"], limit)
+    ranked = top_rows(scored, ["user_id"], [F.desc(by), "candidate_id"], limit)
     return ranked.select("user_id", "rank_no", "candidate_id")
 
 
 def hit_counts(scored: DataFrame, ledger: DataFrame, cutoff: int, limit: int = 7) -> DataFrame:
-    """How many of the model's and the baseline's picks paid each other from ``cutoff`` on."""
-    picks = {
-        "model": best_candidates(scored, limit),
-        "baseline": scored.where(F.col("baseline_rank") <= limit),
-    }
+    """How many picks paid each other from ``cutoff`` on. The baseline counts common contacts."""
     model, baseline = (
-        rows.select(F.lit(name).alias("ranker"), "user_id", "candidate_id")
-        for name, rows in picks.items()
+        best_candidates(scored, limit, by).withColumn("ranker", F.lit(ranker))
+        for ranker, by in (("model", "score"), ("baseline", "n_mutual"))
     )
     outcomes = _with_outcome(model.union(baseline), ledger.where(F.col("ts") >= instant(cutoff)))
     return outcomes.groupBy("ranker").agg(
@@ -68,14 +66,11 @@ def hit_counts(scored: DataFrame, ledger: DataFrame, cutoff: int, limit: int = 7
     )
 
 
-def _candidates(ledger: DataFrame, before: int, n_candidates: int) -> DataFrame:
+def _candidates(ledger: DataFrame, before: int, limit: int) -> DataFrame:
     graph = FriendGraph.of(payment_links(ledger.where(F.col("ts") < instant(before))))
-    return best_connected_strangers(graph, n_candidates).selectExpr(
-        "user_id",
-        "candidate_id",
-        "rank_no AS baseline_rank",
-        *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
-    )
+    features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
+    candidates = friend_candidates(graph, limit)
+    return candidates.selectExpr("user_id", "candidate_id", "n_mutual", *features)
 
 
 def _with_outcome(candidates: DataFrame, payments: DataFrame) -> DataFrame:
@@ -84,10 +79,10 @@ def _with_outcome(candidates: DataFrame, payments: DataFrame) -> DataFrame:
     return keyed.join(paid, PAIR, "left").fillna({"paid": False}).drop(*PAIR)
 
 
-def _learn_weights(ledger: DataFrame, start: int, end: int, n_candidates: int) -> dict[str, float]:
+def _learn_weights(ledger: DataFrame, start: int, end: int, limit: int) -> dict[str, float]:
     later = ledger.where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
     examples = materialize(
-        _with_outcome(_candidates(ledger, start, n_candidates), later), n_paid=F.count_if("paid")
+        _with_outcome(_candidates(ledger, start, limit), later), n_paid=F.count_if("paid")
     )
     n_paid = measured(examples, "n_paid")
     if min(n_paid, row_count(examples) - n_paid) < _LEAST_EXAMPLES:
@@ -95,8 +90,11 @@ def _learn_weights(ledger: DataFrame, start: int, end: int, n_candidates: int) -
 
     ordered = in_fixed_order(examples, "user_id", "candidate_id")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
-    model = LogisticRegression(regParam=1 / row_count(examples), tol=1e-8).fit(
-        vectors.withColumn("label", F.col("paid").cast("double"))
+    regression = LogisticRegression(
+        regParam=1 / row_count(examples),
+        tol=1e-8,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
     )
+    model = regression.fit(vectors.withColumn("label", F.col("paid").cast("double")))
     # The last digits depend on the order in which tasks finish; ranks must not.
     return {name: round(float(weight), 3) for name, weight in zip(FEATURES, model.coefficients)}

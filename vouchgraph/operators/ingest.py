@@ -99,11 +99,15 @@ def parse_payments(lines: DataFrame) -> DataFrame:
     return complete(classify(lines))
 
 
-def parse_parties(lines: DataFrame) -> DataFrame:
-    """``from_id`` and ``to_id`` of each routable line, decoding nothing else of it."""
+def routable(lines: DataFrame) -> DataFrame:
+    """The routable lines with their ``from_id`` and ``to_id``. Nothing else is decoded."""
     decoded = _decode(lines, records.ROUTING_LAYOUT)
-    routable = decoded.where(_first_fault().isNull())
-    return routable.select(*lines.columns, "from_id", "to_id").drop("payload")
+    return decoded.where(_first_fault().isNull()).select(*lines.columns, "from_id", "to_id")
+
+
+def parse_parties(lines: DataFrame) -> DataFrame:
+    """The routable lines with their two ids in place of the payload."""
+    return routable(lines).drop("payload")
 
 
 def with_clean_messages(payments: DataFrame) -> DataFrame:

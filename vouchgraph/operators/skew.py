@@ -60,7 +60,9 @@ def lookup(
 
     n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(*keys).isin(hot_keys), n_salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # A repeated task salts each row as before. The partition tells identical rows apart.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

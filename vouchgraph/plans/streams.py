@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.times import instant, to_micros
+from vouchgraph.graph.hops import verification_graph
+from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live, maintenance
 from vouchgraph.models import fraud
 from vouchgraph.plans.loads import empty_store, stage_load
@@ -37,6 +39,12 @@ class _Run:
     def feed(self, **options) -> Replay:
         return Replay(self.data.feed, self.topic, **options)
 
+    def graph(self) -> FriendGraph:
+        return verification_graph(self.data.friendships)
+
+    def feed_and_graph(self) -> list:
+        return concurrently(self.spark, self.feed, self.graph)
+
     def verdict_feed(self) -> Replay:
         return Replay(self.data.verdict_feed, self.topic)
 
@@ -49,7 +57,7 @@ class _Run:
 def _verify_feed_into(sink_type: type[_S], spark: SparkSession, folder: str, *arguments) -> _S:
     run = _Run(spark, folder)
     sink = sink_type(spark, run.output, *arguments)
-    verify_stream(run.feed(), run.data.friendships, [sink], run.progress)
+    verify_stream(*run.feed_and_graph(), [sink], run.progress)
     return sink
 
 
@@ -60,31 +68,31 @@ def _added_payments(store: Store) -> DataFrame:
 def stream_verify_route(spark: SparkSession, folder: str) -> DataFrame:
     """Every routable delivery, unchanged, in the topic of its verdict."""
     run = _Run(spark, folder)
-    live.verify_and_route(run.feed(), run.data.friendships, run.output, run.progress)
+    live.verify_and_route(*run.feed_and_graph(), run.output, run.progress)
     return routing.Router(spark, run.output).table.read().drop("arrived_at")
 
 
 def stream_store_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that consuming the two verdict topics adds to the ledger."""
     run = _Run(spark, folder)
-    store = run.store("ledger")
-    live.store_verdicts(run.verdict_feed(), store, run.progress)
+    feed, store = concurrently(spark, run.verdict_feed, lambda: run.store("ledger"))
+    live.store_verdicts(feed, store, run.progress)
     return _added_payments(store)
 
 
 def stream_recent_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's 20 latest payments, kept current from the verdict topics."""
     run = _Run(spark, folder)
-    store = run.store("ledger")
-    live.store_verdicts(run.verdict_feed(), store, run.progress, history=run.output)
+    feed, store = concurrently(spark, run.verdict_feed, lambda: run.store("ledger"))
+    live.store_verdicts(feed, store, run.progress, history=run.output)
     return routing.LedgerWriterWithHistory(store, run.output).view.read()
 
 
 def stream_live_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that the whole live path adds to the ledger."""
     run = _Run(spark, folder)
-    store = run.store("friendships", "ledger")
-    live.run_live_path(run.feed(), store, run.output, run.progress)
+    feed, store = concurrently(spark, run.feed, lambda: run.store("friendships", "ledger"))
+    live.run_live_path(feed, store, run.output, run.progress)
     return _added_payments(store)
 
 
@@ -115,7 +123,7 @@ def stream_daily_files(
     archive.export_lines(run.data.archive.where(F.col("source_file").startswith(month)), run.topic)
     files_per_batch = 2 * spark.sparkContext.defaultParallelism
     files = archive.DailyFiles(spark, run.topic, month, first_day, last_day, files_per_batch)
-    return live.verify_daily_files(files, run.data.friendships, run.output, run.progress)
+    return live.verify_daily_files(files, run.graph(), run.output, run.progress)
 
 
 def stream_graph_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +134,7 @@ def stream_graph_refresh(spark: SparkSession, folder: str) -> DataFrame:
     def verify(deliveries: DataFrame) -> routing.VerdictLog:
         log = routing.VerdictLog(spark, run.output, graph_version=store.graph_version())
         feed = Replay(deliveries, run.topic, n_batches=1)
-        verify_stream(feed, store.friendships.read(), [log], run.progress)
+        verify_stream(feed, verification_graph(store.friendships.read()), [log], run.progress)
         return log
 
     before_switch = F.col("arrived_at") < instant(to_micros(GRAPH_SWITCH_TIME))

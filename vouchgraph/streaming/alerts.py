@@ -13,7 +13,7 @@ from vouchgraph.operators import live_patterns
 from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize, measured
 from vouchgraph.sources.tables import KeyedTable, Table
-from vouchgraph.streaming.runner import Batch, Detail, Sink
+from vouchgraph.streaming.runner import Batch, Sink
 
 _VERDICT = (
     "delivery_id bigint, arrived_at timestamp, from_id bigint, to_id bigint, verified boolean"
@@ -127,7 +127,7 @@ class ForwardedPayments(Sink):
 class FraudScores(Sink):
     """Scores each unverified delivery by its message and its parties' recent live activity."""
 
-    detail = Detail.PAYMENTS
+    reads_payments = True
 
     def __init__(self, spark: SparkSession, folder: str, model: FraudModel):
         schema = (

@@ -1,5 +1,7 @@
 """Sinks that count: the verifier's counters, and the live dashboards drawn from them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from vouchgraph.sources.scratch import materialize, measured
 from vouchgraph.sources.store import minute_count_table, second_count_table
 from vouchgraph.sources.tables import CountTable, KeyedTable, Table
 from vouchgraph.sources.topics import Source
-from vouchgraph.streaming.runner import Batch, Detail, Sink, run_stream
+from vouchgraph.streaming.runner import Batch, Sink, run_stream
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -95,7 +97,7 @@ class SlidingRankings(MinuteCounts):
 class EventTimeCounts(Sink):
     """Counts deliveries by the minute they were made in, and keeps late ones apart."""
 
-    detail = Detail.PAYLOADS
+    reads_payments = reads_payloads = True
 
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: int = MINUTE):
         keys, counts = "minute_start timestamp", ["n_on_time", "n_verified", "n_late"]
@@ -136,33 +138,39 @@ def _delay() -> Column:
     return F.unix_micros("arrived_at") - F.unix_micros("ts")
 
 
-def feed_health(deliveries: DataFrame) -> DataFrame:
-    """Per minute of arrival, complete and rejected deliveries and the quantiles of their delay."""
-    delay_ms = F.when(F.isnull("reason"), floor_div(_delay(), MILLISECOND)).alias("delay_ms")
+def feed_health(deliveries: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Per minute of arrival, complete and rejected deliveries and the quantiles of their delay.
+
+    This needs no graph, so on a stream it is a plain windowed aggregation. Its state is one small
+    sketch per minute, whatever the traffic. An interval ``forget_after``, such as ``"7 days"``,
+    bounds even that, at the price of ignoring deliveries that turn up later still.
+    """
+    if forget_after:
+        deliveries = deliveries.withWatermark("arrived_at", forget_after)
+    delay_ms = F.when(F.isnull("reason"), floor_div(_delay(), MILLISECOND))
     minutes = (
         ingest.classify(deliveries)
-        .select(period_start("arrived_at", MINUTE).alias("minute_start"), delay_ms)
-        .groupBy("minute_start")
+        .withColumn("delay_ms", delay_ms)
+        .groupBy(F.window("arrived_at", "1 minute"))
         .agg(
             F.count("delay_ms").alias("n_complete"),
             F.count_if(F.isnull("delay_ms")).alias("n_rejected"),
             F.percentile_approx("delay_ms", list(DELAY_QUANTILES.values()), 1_000).alias("delays"),
         )
     )
-    quantiles = {name: F.get("delays", place) for place, name in enumerate(DELAY_QUANTILES)}
-    return minutes.withColumns(quantiles).drop("delays")
+    quantiles = [f"get(delays, {place}) AS {name}" for place, name in enumerate(DELAY_QUANTILES)]
+    return minutes.selectExpr("window.start minute_start", "n_complete", "n_rejected", *quantiles)
 
 
 def watch_feed_health(
-    spark: SparkSession, source: Source, folder: str, progress: str
+    spark: SparkSession, source: Source, folder: str, progress: str, forget_after: str | None = None
 ) -> KeyedTable:
-    """Keep :func:`feed_health` current in a table.
-
-    This needs no graph, so it is a plain streaming aggregation. Its state is one small sketch per
-    minute, whatever the traffic, and can do without a watermark.
-    """
+    """Keep :func:`feed_health` current in a table."""
     figures = ", ".join(f"{name} bigint" for name in ("n_complete", "n_rejected", *DELAY_QUANTILES))
     schema = f"minute_start timestamp, {figures}"
     table = KeyedTable(spark, f"{folder}/feed_health", schema, keys=["minute_start"])
-    run_stream(source, feed_health, table.append, progress, output_mode="update")
+    # Every state partition commits with every batch, and only a few minutes are ever active.
+    settings = {"spark.sql.shuffle.partitions": "4"}
+    health = partial(feed_health, forget_after=forget_after)
+    run_stream(source, health, table.append, progress, "update", settings)
     return table

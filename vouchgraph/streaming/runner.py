@@ -7,32 +7,24 @@ Every write carries the batch's label, which makes a replayed batch harmless.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import IntEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import UNVERIFIED_TOPIC, VERIFIED_TOPIC
-from vouchgraph.graph.hops import MAX_HOPS, verification_graph, verify_payments
+from vouchgraph.graph.hops import MAX_HOPS, verify_payments
+from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators import ingest
-from vouchgraph.session import concurrently
+from vouchgraph.session import concurrently, overridden
 from vouchgraph.sources.scratch import materialize, measured, row_count, scratch_scope
 from vouchgraph.sources.topics import Source
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class Detail(IntEnum):
-    """How much of each delivery a sink reads. A stream decodes no more than its sinks need."""
-
-    PARTIES = 1
-    PAYMENTS = 2
-    PAYLOADS = 3
-
-
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch.
@@ -49,9 +41,14 @@ class Batch:
 
 
 class Sink(ABC):
-    """Something that a stream keeps up to date."""
+    """Something that a stream keeps up to date.
 
-    detail = Detail.PARTIES
+    A stream decodes only the two parties and drops the payload, unless a sink says that it
+    ``reads_payments``, with all their fields and reasons, or ``reads_payloads``.
+    """
+
+    reads_payments = False
+    reads_payloads = False
 
     @abstractmethod
     def write(self, batch: Batch) -> None:
@@ -60,14 +57,14 @@ class Sink(ABC):
 
 def verify_stream(
     source: Source,
-    friendships: DataFrame,
+    graph: FriendGraph,
     sinks: Sequence[Sink],
     progress: str,
     max_hops: int = MAX_HOPS,
 ) -> None:
-    """Verify each routable delivery against a fixed graph, which is indexed once."""
-    with verification_graph(friendships).pinned() as graph:
-        consume(source, sinks, progress, partial(verify_payments, graph=graph, max_hops=max_hops))
+    """Verify each routable delivery against a graph that stays fixed during the stream."""
+    with graph.pinned() as pinned:
+        consume(source, sinks, progress, partial(verify_payments, graph=pinned, max_hops=max_hops))
 
 
 def consume_verdicts(source: Source, sinks: Sequence[Sink], progress: str) -> None:
@@ -84,20 +81,19 @@ def consume(
     source: Source, sinks: Sequence[Sink], progress: str, judge: Transform = lambda rows: rows
 ) -> None:
     """Decode each batch once, ``judge`` its routable deliveries, and write all sinks at once."""
-    detail = max(sink.detail for sink in sinks)
+    whole_payments = any(sink.reads_payments for sink in sinks)
+    keep_payloads = any(sink.reads_payloads for sink in sinks)
 
     def decode(deliveries: DataFrame) -> DataFrame:
-        if detail == Detail.PARTIES:
-            return ingest.parse_parties(deliveries)
-        classified = ingest.classify(deliveries)
-        return classified if detail == Detail.PAYLOADS else classified.drop("payload")
+        decoded = ingest.classify(deliveries) if whole_payments else ingest.routable(deliveries)
+        return decoded if keep_payloads else decoded.drop("payload")
 
     def handle(decoded: DataFrame, label: str) -> None:
         arrival = F.unix_micros("arrived_at")
         rows = materialize(decoded, first=F.min(arrival), last=F.max(arrival))
         if not row_count(rows):
             return
-        routable = rows if detail == Detail.PARTIES else rows.where(F.isnull("routing_reason"))
+        routable = rows.where(F.isnull("routing_reason")) if whole_payments else rows
         batch = Batch(label, rows, judge(routable), measured(rows, "first"), measured(rows, "last"))
         concurrently(rows.sparkSession, *(partial(sink.write, batch) for sink in sinks))
 
@@ -110,8 +106,12 @@ def run_stream(
     handle: Callable[[DataFrame, str], object],
     progress: str,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a streaming query from its saved ``progress``, handing on each batch with its label."""
+    """Run a streaming query from its saved ``progress``, handing on each batch with its label.
+
+    ``settings`` apply to this query alone, which copies the session's when it starts.
+    """
 
     def with_label(rows: DataFrame, batch_id: int) -> None:
         # The query's id is saved with its progress, so batches of a new stream get new labels.
@@ -123,7 +123,8 @@ def run_stream(
         writer = transform(deliveries).writeStream.outputMode(output_mode).foreachBatch(with_label)
         if source.until_caught_up:
             writer = writer.trigger(availableNow=True)
-        query = writer.start(checkpointLocation=progress)
+        with overridden(deliveries.sparkSession, settings or {}):
+            query = writer.start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
