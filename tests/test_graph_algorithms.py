@@ -69,14 +69,34 @@ def test_rings_that_feed_each_other_stay_apart(spark):
 
 
 def test_funds_are_traced_to_any_depth(spark):
-    day, length = 86_400, 12
+    day, length = 86_400, 300
     rows = [ledger_row(number, number, number + 1, number * day) for number in range(length)]
-    rows.append(ledger_row(99, length, 0, length * day + 1))
+    rows.append(ledger_row(length, length, 0, length * day + 1))
     labels = frame_of(spark, [(0, True), (3, False)], "payment_id bigint, is_fraud boolean")
-    traced = trace_funds(frame_of(spark, rows, schemas.LEDGER), labels)
+    traced = trace_funds(frame_of(spark, rows, schemas.LEDGER), labels, plain_steps=1)
     assert rows_of(traced, "payment_id", "depth") == {(n, n): 1 for n in range(length)}
 
 
+def test_shortcuts_change_no_trace(spark):
+    random, hour = Random(4), 3_600
+    payments = [(n, *random.choices(range(5), k=2), n // 2 * 4 * hour) for n in range(300)]
+    expected = {}
+    for number, sender, _, time in payments:
+        offers = [
+            (expected[n][0] + 1, expected[n][1])
+            for n, _, receiver, earlier in payments[:number]
+            if n in expected and receiver == sender and 0 < time - earlier <= 24 * hour
+        ]
+        if offers or number in (0, 1, 70):
+            expected[number] = (0, number) if number in (0, 1, 70) else min(offers)
+
+    ledger = frame_of(spark, [ledger_row(*payment) for payment in payments], schemas.LEDGER)
+    labels = frame_of(spark, [(n, True) for n in (0, 1, 70)], "payment_id bigint, is_fraud boolean")
+    traced = rows_of(trace_funds(ledger, labels, plain_steps=0), "payment_id", "depth", "origin_id")
+    assert max(expected.values())[0] > 10
+    assert traced == {(number, *trace): 1 for number, trace in expected.items()}
+
+
 @pytest.mark.parametrize("hub_degree", [2, 15])
 def test_suggestions_are_exact_among_many_hubs(cramped, hub_degree):
     links = hub_heavy_links(2)

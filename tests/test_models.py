@@ -13,7 +13,8 @@ from vouchgraph.jobs import scoring
 from vouchgraph.models import behaviour, embeddings, forecast
 from vouchgraph.models.training import area_under_roc
 from vouchgraph.plans.analytics_sql import USER_PROFILES
-from vouchgraph.plans.learning import FORECAST_CUTOFF, TRAINING_CUTOFF
+from vouchgraph.plans.common_sql import JUDGED_FEED
+from vouchgraph.plans.learning import FORECAST_CUTOFF, TRAINING_CUTOFF, unverified_closeness
 from vouchgraph.sources.dataset import Dataset
 
 
@@ -165,3 +166,19 @@ def test_everyone_gets_a_unit_vector(awkward):
     links = rows_of(awkward.friendships.union(payment_links(awkward.ledger)))
     assert sorted(row.user_id for row in vectors) == sorted(set().union(*links))
     np.testing.assert_allclose(np.linalg.norm([row.embedding for row in vectors], axis=1), 1, 1e-5)
+
+
+def test_every_unverified_pair_of_known_users_gets_a_closeness(spark, awkward_dataset):
+    scored = rows_of(unverified_closeness(spark, awkward_dataset))
+    expected = connect(awkward_dataset).sql(
+        f"""WITH {JUDGED_FEED},
+            known AS (
+                SELECT src FROM edges UNION SELECT unnest([from_id, to_id]) FROM payment_ledger
+            )
+            SELECT from_id, to_id, count(*), from_id IN (FROM known) AND to_id IN (FROM known)
+            FROM judged WHERE NOT verified GROUP BY from_id, to_id"""
+    )
+    assert sorted((*row[:3], row[3] is not None) for row in scored) == sorted(expected.fetchall())
+    for sender, receiver, _, closeness in scored:
+        if closeness is not None:
+            assert closeness == pytest.approx(1) if sender == receiver else abs(closeness) <= 1.001

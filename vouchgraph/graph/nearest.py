@@ -1,11 +1,13 @@
 """Each user's nearest member of a set of sources, at any distance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.graph.index import FriendGraph, to_friend
 from vouchgraph.sources.scratch import materialize, measured, release, row_count
 
+_USER = ["user_id", "degree"]
+
 
 def nearest_source(graph: FriendGraph, sources: DataFrame, plain_steps: int = 12) -> DataFrame:
     """Per user, ``hops`` to the nearest source and the smallest ``source_id`` at that distance.
@@ -14,10 +16,8 @@ def nearest_source(graph: FriendGraph, sources: DataFrame, plain_steps: int = 12
     have just learned something pass it on. A search still going after ``plain_steps`` is crawling
     along chains, so from then on every step adds shortcuts that are twice as long as the last.
     """
-    start = graph.users.join(sources.select("user_id"), "user_id", "left_semi").select(
-        "user_id", "degree", *_news(F.lit(0).cast("bigint"), F.col("user_id"))
-    )
-    known = materialize(start, n_new=F.count_if("is_new"))
+    start = graph.users.join(sources.select("user_id"), "user_id", "left_semi")
+    known = keep_best(None, start.selectExpr(*_USER, "0L AS hops", "user_id AS source_id"), _USER)
     longest, length = graph.edges().where(F.col("user_id") != F.col("friend.id")), 1
     shortcuts, n_steps = None, 0
     with graph.pinned() as pinned:
@@ -32,28 +32,28 @@ def nearest_source(graph: FriendGraph, sources: DataFrame, plain_steps: int = 12
             moves = pinned.send(new).withColumn("length", F.lit(1))
             if shortcuts is not None:
                 moves = moves.unionByName(new.join(shortcuts, "user_id"))
-            previous = known
-            known = materialize(_keep_best(previous, moves), n_new=F.count_if("is_new"))
-            release(previous)
+            hops = F.expr("hops + length AS hops")
+            known = keep_best(known, moves.select(*to_friend(), hops, "source_id"), _USER)
 
     found = known.select("user_id", F.col("hops").cast("int"), "source_id")
     return graph.users.select("user_id").join(found, "user_id", "left")
 
 
-def _news(hops: Column, source_id: Column) -> list[Column]:
-    return [hops.alias("hops"), source_id.alias("source_id"), F.lit(True).alias("is_new")]
-
+def keep_best(known: DataFrame | None, offers: DataFrame, keys: list[str]) -> DataFrame:
+    """The next state of a search: per key, the least of what was ``known`` and what is offered.
 
-def _keep_best(known: DataFrame, moves: DataFrame) -> DataFrame:
-    """What each user knows after some moves. An offer that only ties is not new."""
-    offers = moves.select(*to_friend(), *_news(F.col("hops") + F.col("length"), F.col("source_id")))
-    return (
-        known.withColumn("is_new", F.lit(False))
-        .unionByName(offers)
-        .groupBy("user_id", "degree")
-        .agg(F.min(F.struct("hops", "source_id", "is_new")).alias("best"))
-        .select("user_id", "degree", "best.*")
-    )
+    The state is written down and replaces ``known``. ``is_new`` marks the rows that have improved,
+    and the metric ``n_new`` counts them.
+    """
+    values = [column for column in offers.columns if column not in keys]
+    rows = offers.withColumn("is_new", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
+    best = rows.groupBy(keys).agg(F.min(F.struct(*values, "is_new")).alias("best"))
+    state = materialize(best.select(*keys, "best.*"), n_new=F.count_if("is_new"))
+    if known is not None:
+        release(known)
+    return state
 
 
 def _join_up(links: DataFrame) -> DataFrame:

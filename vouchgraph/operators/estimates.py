@@ -9,8 +9,8 @@ from vouchgraph.operators.ordering import first_rows
 
 ACTIVE_SPANS = (1, 7, 30)
 
-# 2**15 registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2**14 registers give a standard error of about 0.8%.
+_SKETCH_BITS = 14
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
 _ITEMS_PER_SHARE = 16
 _MERGE_GROUPS = 64

@@ -1,43 +1,59 @@
-"""Following confirmed fraud forward through the payments that may have passed the money on."""
+"""Following confirmed fraud forward through the payments that may have passed the money on.
+
+An account's incoming and outgoing payments are never paired up. Each step sorts the newly traced
+payments together with their possible followers, and a running minimum hands on the best trace.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.times import DAY, floor_div
-from vouchgraph.operators.ordering import least, running
+from vouchgraph.graph.nearest import keep_best
+from vouchgraph.operators.ordering import least, nearest_event, running
 from vouchgraph.operators.patterns import timed_payments
 from vouchgraph.operators.skew import lookup
-from vouchgraph.sources.scratch import materialize, release, row_count
+from vouchgraph.sources.scratch import materialize, measured, release, row_count
 
-_LEVELS_PER_MERGE = 8
-_TRACED = ["id", "at", "from_id", "to_id", "origin_id"]
+_PAYMENT = ["id", "at", "from_id", "to_id"]
 
 
-def trace_funds(ledger: DataFrame, labels: DataFrame, span: int = DAY) -> DataFrame:
+def trace_funds(
+    ledger: DataFrame, labels: DataFrame, span: int = DAY, plain_steps: int = 12
+) -> DataFrame:
     """Fraudulent payments and all that follow from them, at any depth.
 
     A payment follows another if its sender received that one at most ``span`` earlier. ``depth`` is
-    the least number of such steps and ``origin_id`` the smallest origin at that depth.
+    the least number of such steps and ``origin_id`` the smallest origin at that depth. A trace that
+    is still going after ``plain_steps`` also takes shortcuts, twice as long with every step.
     """
-    payments = timed_payments(ledger).drop("verified")
+    payments = timed_payments(ledger).select(_PAYMENT)
     fraud_ids = labels.where("is_fraud").select(F.col("payment_id").alias("id"))
-    origins = payments.join(fraud_ids, "id", "left_semi").withColumn("origin_id", F.col("id"))
-
-    depth = 0
-    traced = newest = materialize(origins.select(*_TRACED, F.lit(depth).alias("depth")))
-    while row_count(newest):
-        depth += 1
-        timeline = materialize(_timeline(newest, payments, traced, span))
-        newest = materialize(_followers(timeline).withColumn("depth", F.lit(depth)))
+    origins = payments.join(fraud_ids, "id", "left_semi")
+    traced = keep_best(None, origins.selectExpr("*", "0L AS depth", "id AS origin_id"), _PAYMENT)
+
+    shortcuts: list[DataFrame] = []
+    n_steps = 0
+    while measured(traced, "n_new"):
+        n_steps += 1
+        if n_steps > plain_steps and (not shortcuts or row_count(shortcuts[-1])):
+            longest = shortcuts[-1] if shortcuts else materialize(_last_followers(payments, span))
+            shortcuts.append(materialize(_twice(longest)))
+
+        new = traced.where("is_new")
+        timeline = materialize(_timeline(new, payments, span))
+        offers = _followers(timeline)
+        for jumps in shortcuts:
+            landings = new.join(jumps, "id").selectExpr("end.*", "depth + length", "origin_id")
+            offers = offers.union(landings)
+        traced = keep_best(traced, offers, _PAYMENT)
         release(timeline)
-        traced = traced.unionByName(newest)
-        if depth % _LEVELS_PER_MERGE == 0:
-            traced = materialize(traced)
-    return traced.select(F.col("id").alias("payment_id"), "from_id", "to_id", "depth", "origin_id")
+    return traced.selectExpr(
+        "id AS payment_id", "from_id", "to_id", "int(depth) AS depth", "origin_id"
+    )
 
 
-def _timeline(newest: DataFrame, payments: DataFrame, traced: DataFrame, span: int) -> DataFrame:
-    """The newest traced payments and their possible followers, laid out for running minima.
+def _timeline(new: DataFrame, payments: DataFrame, span: int) -> DataFrame:
+    """Newly traced payments and their possible followers, laid out for running minima.
 
     With time cut into periods of length ``span``, what a payment follows is the start of its own
     period up to itself, plus the end of the period before. Each of the two is a ``lane``, the
@@ -60,22 +76,30 @@ def _timeline(newest: DataFrame, payments: DataFrame, traced: DataFrame, span: i
         ]
         return F.inline(F.array(*places))
 
-    arrivals = newest.select("id", "origin_id", lanes("to_id", period + 1, is_traced=True))
+    offer = F.expr("struct(depth + 1 AS depth, origin_id) AS offer")
+    arrivals = new.select("id", offer, lanes("to_id", period + 1, is_traced=True))
     wanted = arrivals.select(F.col("user_id").alias("from_id"), "period").distinct()
-    candidates = (
-        lookup(payments.withColumn("period", period), wanted, ["from_id", "period"], "left_semi")
-        .drop("period")
-        .join(traced, "id", "left_anti")
-    )
-    departures = candidates.select("*", lanes("from_id", period, is_traced=False))
+    candidates = lookup(payments.withColumn("period", period), wanted, wanted.columns, "left_semi")
+    departures = candidates.select(*_PAYMENT, lanes("from_id", period, is_traced=False))
     return departures.unionByName(arrivals, allowMissingColumns=True)
 
 
 def _followers(timeline: DataFrame) -> DataFrame:
     by, order = ["user_id", "period", "lane"], ["place", "id"]
-    reached = running(timeline, by, order, reached_from=least(F.col("origin_id")))
-    return (
-        reached.where(F.isnull("origin_id") & F.isnotnull("reached_from"))
-        .groupBy(_TRACED[:-1])
-        .agg(F.min("reached_from").alias("origin_id"))
-    )
+    reached = running(timeline, by, order, best=least(F.col("offer")))
+    return reached.where("offer IS NULL AND best IS NOT NULL").select(*_PAYMENT, "best.*")
+
+
+def _last_followers(payments: DataFrame, span: int) -> DataFrame:
+    """``(id, end, length)``: a shortcut of length 1 from each payment to its latest follower."""
+    too_late = f"at + {span + 1} AS at"
+    deadlines = payments.selectExpr("to_id AS user_id", "id", too_late, "at AS made")
+    sent = payments.withColumn("user_id", F.col("from_id"))
+    followed = nearest_event(deadlines, sent, ["user_id"], "end").where("end.at > made")
+    return followed.selectExpr("id", "end", "1L AS length")
+
+
+def _twice(shortcuts: DataFrame) -> DataFrame:
+    halves = shortcuts.selectExpr("id AS start", "end.id AS id")
+    joined = lookup(halves, shortcuts, "id", "inner")
+    return joined.selectExpr("start AS id", "end", "2 * length AS length")

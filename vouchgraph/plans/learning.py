@@ -7,7 +7,7 @@ from vouchgraph.functions.times import to_micros
 from vouchgraph.graph.hops import verify_payments
 from vouchgraph.jobs import scoring
 from vouchgraph.models import behaviour, embeddings, forecast
-from vouchgraph.plans.verification import backlog
+from vouchgraph.plans.staging import backlog
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.scratch import materialize, scratch_path
 

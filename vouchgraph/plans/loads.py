@@ -5,40 +5,15 @@ from pyspark.sql import functions as F
 
 from vouchgraph.jobs import load, maintenance
 from vouchgraph.operators import audits, ingest
-from vouchgraph.session import concurrently
-from vouchgraph.sources import archive
+from vouchgraph.plans.staging import ALL_TABLES, archive_files, store_and_files, writable_store
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.scratch import scratch_path
 from vouchgraph.sources.store import Store, quarantine_table
 from vouchgraph.sources.tables import Table
 
-LOAD_YEAR = "2016"
-
-
-def empty_store(spark: SparkSession) -> Store:
-    """A new store in the scratch folder."""
-    return Store(spark, scratch_path(spark, "store"))
-
-
-def export_year(data: Dataset) -> str:
-    """Write the archive out as JSON-lines files. Returns the pattern of the year to load."""
-    folder = scratch_path(data.spark, "archive")
-    archive.export_lines(data.archive, folder, by_month=True)
-    return archive.exported_pattern(folder, LOAD_YEAR)
-
-
-def stage_load(data: Dataset) -> tuple[Store, str]:
-    """A writable copy of the dataset's stored tables, and the pattern of the files to load."""
-    store, pattern = concurrently(
-        data.spark,
-        lambda: empty_store(data.spark).import_tables(data.users, data.friendships, data.ledger),
-        lambda: export_year(data),
-    )
-    return store, pattern
-
 
 def _merge_year(spark: SparkSession, folder: str, **options) -> tuple[Store, str]:
-    store, pattern = stage_load(Dataset(spark, folder))
+    store, pattern = store_and_files(Dataset(spark, folder))
     return store, load.load_archive(store, pattern, **options).label
 
 
@@ -49,8 +24,9 @@ def _with_is_new(table: Table, label: str) -> DataFrame:
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after loading a year of archive files into an empty store."""
-    store = empty_store(spark)
-    load.load_archive(store, export_year(Dataset(spark, folder)))
+    data = Dataset(spark, folder)
+    store = writable_store(data)
+    load.load_archive(store, archive_files(data))
     return store.ledger.read()
 
 
@@ -81,8 +57,7 @@ def merge_friendships(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_graph_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The friendship rows added for stored payments that never entered the graph."""
-    data = Dataset(spark, folder)
-    store = empty_store(spark).import_tables(data.users, data.friendships, data.ledger)
+    store = writable_store(Dataset(spark, folder), *ALL_TABLES)
     return maintenance.refresh_graph_from_ledger(store)
 
 

@@ -10,7 +10,7 @@ from vouchgraph.graph.hops import verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live, maintenance
 from vouchgraph.models import fraud
-from vouchgraph.plans.loads import empty_store, stage_load
+from vouchgraph.plans.staging import store_and_files, writable_store
 from vouchgraph.session import concurrently
 from vouchgraph.sources import archive
 from vouchgraph.sources.dataset import Dataset
@@ -49,9 +49,7 @@ class _Run:
         return Replay(self.data.verdict_feed, self.topic)
 
     def store(self, *tables: str) -> Store:
-        """A store with writable copies of some of the dataset's tables."""
-        copies = {name: getattr(self.data, name) for name in tables}
-        return empty_store(self.spark).import_tables(**copies)
+        return writable_store(self.data, *tables)
 
 
 def _verify_feed_into(sink_type: type[_S], spark: SparkSession, folder: str, *arguments) -> _S:
@@ -106,7 +104,7 @@ def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def archive_to_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The top unverified senders and receivers after a load and the whole live feed."""
     run = _Run(spark, folder)
-    (store, pattern), feed = concurrently(spark, lambda: stage_load(run.data), run.feed)
+    (store, pattern), feed = concurrently(spark, lambda: store_and_files(run.data), run.feed)
     return live.run_whole_system(pattern, feed, store, run.output, run.progress)
 
 

@@ -7,23 +7,9 @@ from vouchgraph.functions.times import MINUTE, period_no
 from vouchgraph.graph import hops, temporal
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import maintenance
-from vouchgraph.operators import counters, ingest, verdicts
-from vouchgraph.plans.loads import empty_store
-from vouchgraph.session import concurrently
+from vouchgraph.operators import counters, verdicts
+from vouchgraph.plans.staging import backlog, writable_store
 from vouchgraph.sources.dataset import Dataset
-from vouchgraph.sources.scratch import materialize
-
-
-def backlog(
-    feed: DataFrame, friendships: DataFrame, self_loops: bool = True
-) -> tuple[DataFrame, FriendGraph]:
-    """A feed's routable deliveries, parsed once, and the graph to judge them by."""
-    deliveries, graph = concurrently(
-        feed.sparkSession,
-        lambda: materialize(ingest.parse_parties(feed)),
-        lambda: FriendGraph.of(friendships, self_loops),
-    )
-    return deliveries, graph
 
 
 def _backlog(spark: SparkSession, folder: str, **options) -> tuple[DataFrame, FriendGraph]:
@@ -94,6 +80,5 @@ def point_in_time_verification(spark: SparkSession, folder: str) -> DataFrame:
 
 def reverify_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's flags after clearing payments whose parties other people now connect."""
-    data = Dataset(spark, folder)
-    store = empty_store(spark).import_tables(friendships=data.friendships, ledger=data.ledger)
+    store = writable_store(Dataset(spark, folder), "friendships", "ledger")
     return maintenance.reverify_ledger(store).select("payment_id", "verified", "changed")

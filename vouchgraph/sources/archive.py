@@ -5,10 +5,11 @@ then becomes a folder ``source_file=<name>``, so that many tasks can write a lar
 accept both layouts.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph import schemas
@@ -17,23 +18,28 @@ from vouchgraph.sources.files import matches_anything
 DAILY_FILE = "{month}/payments_{month}_{day:02d}.json"
 
 _LINE = "payload string"
-# A folder name is escaped once as a partition value, and once more as part of a URI.
-_SOURCE_FILE = """
-    url_decode(replace(url_decode(replace(
-        coalesce(
-            nullif(regexp_extract(_metadata.file_path, '/source_file=([^/]+)/[^/]+$'), ''),
-            substring_index(_metadata.file_path, '/', -2)
-        ),
-    '+', '%2B')), '+', '%2B')) AS source_file
-"""
+_log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``(source_file, payload)`` for every line of the files or folders that match a pattern."""
     if not matches_anything(spark, pattern):
+        _log.warning("no archive file matches %s", pattern)
         return spark.read.schema(schemas.ARCHIVE_LINES).parquet()
     lines = spark.read.schema(_LINE).text(pattern, recursiveFileLookup=True)
-    return lines.selectExpr(_SOURCE_FILE, "payload")
+    return lines.select(_source_file(), "payload")
+
+
+def _source_file() -> Column:
+    """A line's month folder and file name, or the name under which it was exported."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = unescaped(F.col("_metadata.file_path"))
+    exported = unescaped(F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1))
+    name = F.when(exported != "", exported).otherwise(F.substring_index(path, "/", -2))
+    return name.alias("source_file")
 
 
 def export_lines(lines: DataFrame, folder: str, by_month: bool = False) -> None:
@@ -75,7 +81,7 @@ class DailyFiles:
         reader = self.spark.readStream.schema(_LINE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        lines = reader.text(f"{self.folder}/*{self.month}*/*").selectExpr(
-            _SOURCE_FILE, "_metadata.file_modification_time AS arrived_at", "payload"
-        )
+        arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+        files = reader.text(f"{self.folder}/*{self.month}*/*")
+        lines = files.select(_source_file(), arrived_at, "payload")
         yield lines.where(F.col("source_file").isin(names))
