@@ -91,6 +91,17 @@ def test_work_stays_linear_between_two_huge_hubs(spark):
     assert rows_of(verify_payments(payments, graph), "hops") == {(3,): n_users - 2}
 
 
+def test_a_pinned_graph_spreads_the_pairs_of_a_hub(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = session.range(1, 8_001).selectExpr("id AS src", "9000L AS dst")
+    with verification_graph(star).pinned() as graph:
+        pairs = graph.with_ends(star.toDF("user_a", "user_b"))
+        per_task = rows_of(pairs, F.spark_partition_id(), "far.degree")
+    assert {degree for _, degree in per_task} == {8_000}
+    assert per_task.total() == 8_000 and max(per_task.values()) < 2_000
+
+
 def test_the_limit_must_allow_a_hop(network):
     payments, graph, _ = network
     with pytest.raises(ValueError):

@@ -1,6 +1,8 @@
 """Decoding raw lines. The records, also the deliberately corrupted ones, are made up."""
 
 import json
+import re
+from random import Random
 
 import pytest
 
@@ -81,6 +83,38 @@ def test_the_narrow_parser_accepts_exactly_the_routable_lines(lines):
     assert accepted == {name for name, (_, _, reason) in CASES.items() if reason is None}
 
 
+def parties_by_plain_python(line: str) -> tuple[int, int] | None:
+    try:
+        fields = json.loads(line)
+        people = [fields["actor"], fields["transactions"][0]["target"]]
+        ids = [str(one["id"]) for one in people if one["is_business"] is not True]
+    except (ValueError, LookupError, TypeError):
+        return None
+    valid = [int(text) for text in ids if re.fullmatch("[0-9]+", text)]
+    return tuple(valid) if len(valid) == 2 else None
+
+
+def test_randomly_damaged_lines_are_read_as_plain_python_reads_them(spark):
+    random = Random(0)
+    intact = payload(likes={"count": 1.5, "data": [person(3), None]}, message="é \U0001f355")
+    lines = []
+    for _ in range(6_000):
+        start = random.randrange(len(intact) + 1)
+        insert = random.choice(['"', "\\", "\0", "\ufeff", "null", "", *"{}[],:. \t0e-'/"])
+        lines.append(intact[:start] + insert + intact[start + random.choice([0, 1, 1, 5, 60]) :])
+    parsed = ingest.parse_parties(frame_of(spark, enumerate(lines), "n bigint, payload string"))
+    expected = enumerate(map(parties_by_plain_python, lines))
+    assert set(rows_of(parsed)) == {(n, *parties) for n, parties in expected if parties}
+
+
+def test_no_record_is_odd_enough_to_fail_a_job(spark):
+    repeated_key = payload(message={"a": 1, "b": 2}).replace('"b"', '"a"')
+    too_deep = payload(message="?").replace('"?"', "[" * 5_000 + "]" * 5_000)
+    huge_number = payload(payment_id="?").replace('"?"', "9" * 5_000)
+    lines = frame_of(spark, zip([repeated_key, too_deep, huge_number]), "payload string")
+    assert len(ingest.classify(lines).collect()) == 3
+
+
 def test_messages_lose_other_scripts_before_they_are_cut(spark):
     texts = ["café \U0001f355x", "é" * 10 + "a" * 300, None]
     cleaned = frame_of(spark, zip(texts), "value string").select(clean_message("value"))

@@ -23,7 +23,7 @@ from vouchgraph.session import build_session
 from vouchgraph.sources.archive import DailyFiles, read_lines
 from vouchgraph.sources.database import Database
 from vouchgraph.sources.dataset import Dataset
-from vouchgraph.sources.store import Store, minute_count_table, quarantine_table, second_count_table
+from vouchgraph.sources.store import Store, quarantine_table
 from vouchgraph.sources.topics import Topic
 from vouchgraph.streaming import alerts, dashboards, routing
 from vouchgraph.streaming.runner import consume
@@ -55,6 +55,7 @@ ARGUMENTS = {
         "help": "leave a payment that introduces a user unverified, and make no friendship of it",
     },
     "--until-caught-up": {"action": "store_true", "help": "stop when the source has nothing new"},
+    "--every": {"default": "1 second", "help": "time between micro-batches"},
     "--max-per-batch": {"type": int, "help": "most files or messages in one micro-batch"},
     "--max-hops": {"type": int, "default": MAX_HOPS, "help": "longest walk that verifies"},
     "--dashboards": {"action": "store_true", "help": "publish series and rankings with each batch"},
@@ -73,8 +74,9 @@ ARGUMENTS = {
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
 }
 
-_STREAM = ("source", "store", "output", "progress", "--until-caught-up", "--max-per-batch")
-_VERIFIER = (*_STREAM, "--max-hops", "--dashboards", "--monitor", "--fraud-model", "--kafka")
+_PLACES = ("source", "store", "output", "progress")
+_PACE = ("--until-caught-up", "--every", "--max-per-batch")
+_VERIFIER = ("--max-hops", "--dashboards", "--monitor", "--fraud-model", "--kafka")
 _ROWS_SHOWN = 50
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -116,49 +118,49 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     load.quarantine(quarantine_table(spark, args.output), rejected)
 
 
-@_command("verify", *_VERIFIER)
+@_command("verify", *_PLACES, *_PACE, *_VERIFIER)
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Verify, count and route live payments."""
     graph, options = _graph(spark, args), _options(spark, args)
     live.verify_and_route(_topic(spark, args), graph, args.output, args.progress, **options)
 
 
-@_command("store-verdicts", *(name for name in _STREAM if name != "output"), "--history")
+@_command("store-verdicts", "source", "store", "progress", *_PACE, "--history")
 def _store_verdicts(spark: SparkSession, args: Namespace) -> None:
     """Append the payments of the two verdict topics to the ledger."""
     live.store_verdicts(_topic(spark, args), Store(spark, args.store), args.progress, args.history)
 
 
-@_command("live", *_VERIFIER)
+@_command("live", *_PLACES, *_PACE, *_VERIFIER)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run the whole live path: verify, count, route and store."""
     store, options = Store(spark, args.store), _options(spark, args)
     live.run_live_path(_topic(spark, args), store, args.output, args.progress, **options)
 
 
-@_command("verify-growing", *_STREAM)
+@_command("verify-growing", *_PLACES, *_PACE)
 def _verify_growing(spark: SparkSession, args: Namespace) -> None:
     """Verify live payments while adding each new pair to the graph at once."""
     sink = routing.GrowingGraph(Store(spark, args.store), args.output)
     consume(_topic(spark, args), [sink], args.progress)
 
 
-@_command("verify-files", "archive", "month", *_STREAM[1:], "--days")
+@_command("verify-files", "archive", "month", "store", "output", "progress", *_PACE, "--days")
 def _verify_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Verify and route a month's daily files as they appear."""
-    pace = (args.max_per_batch, args.until_caught_up)
+    pace = (args.max_per_batch, _interval(args))
     files = DailyFiles(spark, args.archive, args.month, *args.days, *pace)
     return live.verify_daily_files(files, _graph(spark, args), args.output, args.progress)
 
 
-@_command("watch-feed", *(name for name in _STREAM if name != "store"), "--forget-after")
+@_command("watch-feed", "source", "output", "progress", *_PACE, "--forget-after")
 def _watch_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep the feed's rejected deliveries and delays per minute in a table."""
     source = _topic(spark, args)
     dashboards.watch_feed_health(spark, source, args.output, args.progress, args.forget_after)
 
 
-@_command("run-all", "pattern", *_STREAM[:4], "--max-per-batch", until_caught_up=True)
+@_command("run-all", "pattern", *_PLACES, "--max-per-batch", until_caught_up=True)
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the archive, catch up with the live feed, and show the fraud report."""
     source, store = _topic(spark, args), Store(spark, args.store)
@@ -230,10 +232,8 @@ def _refresh_graph(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "store", "output")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the many small parts that a stopped live path has left in store and counters."""
-    store = Store(spark, args.store)
-    counters = (table(spark, args.output) for table in (second_count_table, minute_count_table))
-    for table in (store.users, store.friendships, store.ledger, *counters):
+    """Merge the many small parts that a stopped live path has left in its tables."""
+    for table in live.growing_tables(Store(spark, args.store), args.output):
         maintenance.compact(table)
 
 
@@ -284,7 +284,11 @@ def _key_values(settings: list[str]) -> dict[str, str]:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return Topic(spark, args.source, args.max_per_batch, args.until_caught_up)
+    return Topic(spark, args.source, args.max_per_batch, _interval(args))
+
+
+def _interval(args: Namespace) -> str | None:
+    return None if args.until_caught_up else args.every
 
 
 def _graph(spark: SparkSession, args: Namespace) -> FriendGraph:

@@ -22,6 +22,8 @@ from vouchgraph.sources.scratch import materialize, release
 SHARD_SIZE_SETTING = "spark.vouchgraph.shardSize"
 SHARD_SIZE = 128
 
+_TOP_HUBS = 32
+
 
 def friend_edges(friendships: DataFrame, self_loops: bool = False) -> DataFrame:
     """Distinct ``(src, dst)`` rows with both directions of every friendship.
@@ -72,11 +74,13 @@ class FriendGraph:
 
     ``users`` has ``user_id``, ``degree`` (the number of other friends) and ``has_loop``.
     ``shards`` has ``user_id``, ``shard`` and ``friends``, an array of ``(id, degree, ...)``.
+    ``top_hubs`` holds the few greatest degrees, if ``users`` is too large to broadcast.
     """
 
     users: DataFrame
     shards: DataFrame
     shard_size: int
+    top_hubs: dict[int, int]
 
     @classmethod
     def of(cls, friendships: DataFrame, self_loops: bool = False) -> "FriendGraph":
@@ -102,7 +106,11 @@ class FriendGraph:
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
         friend = F.struct("id", F.coalesce("degree", F.lit(0)).alias("degree"), *attributes)
         shards = described.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
-        graph = cls(users, materialize(shards), shard_size)
+        top_hubs = {}
+        if not fits_broadcast(users):
+            largest = hubs.select("user_id", "degree").orderBy(F.desc("degree"))
+            top_hubs = dict(largest.take(_TOP_HUBS))
+        graph = cls(users, materialize(shards), shard_size, top_hubs)
         release(edges)
         return graph
 
@@ -143,12 +151,20 @@ class FriendGraph:
     def with_ends(self, pairs: DataFrame) -> DataFrame:
         """Add the nodes ``near`` and ``far`` to ``(user_a, user_b)`` rows.
 
-        A pair with an end that the graph lacks is dropped here, before any list is read.
+        A pair with an end that the graph lacks is dropped here, before any list is read. The
+        degree of a top hub is known already, so its many pairs are joined by their other end.
         """
-        nodes = self.users.select("user_id", node("user_id", "degree"))
-        rows = pairs.join(nodes.toDF("user_a", "_a"), "user_a")
-        rows = rows.join(nodes.toDF("user_b", "_b"), "user_b")
-        return rows.withColumns(by_degree("_a", "_b")).selectExpr(*pairs.columns, "near", "far")
+        rows = pairs
+        for end, other in (PAIR, PAIR[::-1]):
+            key, degree = end, "_degree"
+            if self.top_hubs:
+                known = f"try_element_at({_map_of(self.top_hubs)}, {end})"
+                key, degree = f"nvl2({known}, {other}, {end})", f"coalesce({known}, _degree)"
+            degrees = self.users.selectExpr("user_id AS _id", "degree AS _degree")
+            joined = rows.join(degrees, F.expr(f"_id = {key}"))
+            rows = joined.withColumn(f"_{end}", node(end, degree)).drop("_id", "_degree")
+        oriented = rows.withColumns(by_degree("_user_a", "_user_b"))
+        return oriented.selectExpr(*pairs.columns, "near", "far")
 
     def with_near_friends(self, rows: DataFrame) -> DataFrame:
         """Each row once per shard of its node ``near``, with that shard's ``friends``."""
@@ -192,6 +208,10 @@ def to_friend() -> list[Column]:
     return [F.expr("friend.id AS user_id"), F.expr("friend.degree AS degree")]
 
 
+def _map_of(numbers: dict[int, int]) -> str:
+    return f"map({', '.join(f'{key}L, {value}L' for key, value in numbers.items())})"
+
+
 def _n_shards(degree: str, shard_size: int) -> str:
     return f"greatest(int(ceil({degree} / {shard_size})), 1)"
 

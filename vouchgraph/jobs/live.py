@@ -17,6 +17,7 @@ from vouchgraph.jobs.load import load_archive
 from vouchgraph.jobs.reports import fraud_report
 from vouchgraph.sources.archive import DailyFiles
 from vouchgraph.sources.store import Store
+from vouchgraph.sources.tables import Table
 from vouchgraph.sources.topics import Source
 from vouchgraph.streaming.dashboards import (
     FileCounts,
@@ -26,6 +27,7 @@ from vouchgraph.streaming.dashboards import (
     VolumeSeries,
 )
 from vouchgraph.streaming.routing import (
+    FirstDeliveries,
     KafkaRouter,
     LedgerWriter,
     LedgerWriterWithHistory,
@@ -112,6 +114,20 @@ def last_arrival(spark: SparkSession, output: str) -> int:
     return max((part.until or 0 for table in tables for part in table.parts()), default=0)
 
 
+def growing_tables(store: Store, output: str) -> list[Table]:
+    """The tables that get a part with every batch and are read whole, and so need compacting."""
+    spark = store.spark
+    return [
+        store.users,
+        store.friendships,
+        LedgerWriter(store).ledger,
+        LedgerWriterWithHistory(store, output).view,
+        FirstDeliveries(spark, output).table,
+        SecondCounts(spark, output).counts,
+        MinuteCounts(spark, output).counts,
+    ]
+
+
 class _FailOnce(Sink):
     """Fails one batch. The other sinks still finish, but the batch's progress is not saved."""
 

@@ -69,5 +69,7 @@ def compact_counter_lists(entries: DataFrame, folder: str) -> None:
 
 def compact(table: Table) -> None:
     """Rewrite a table of many small parts as one. Its stream must be stopped meanwhile."""
-    if len(table.current_parts()) > 1:
-        table.replace(table.read().hint("rebalance", *table.partition_by), new_label("compacted"))
+    ends = [part.until for part in table.current_parts()]
+    if len(ends) > 1:
+        rows = table.read().hint("rebalance", *table.partition_by)
+        table.replace(rows, new_label("compacted"), until=None if None in ends else max(ends))

@@ -72,7 +72,7 @@ class DailyFiles:
     first_day: int = 1
     last_day: int = 31
     max_files_per_batch: int | None = None
-    until_caught_up: bool = True
+    interval: str | None = None
 
     def streams(self) -> Iterator[DataFrame]:
         """The one stream to run."""

@@ -88,9 +88,9 @@ class Table:
         """Add rows unless ``label`` has been written. Returns the number of rows added."""
         return self._write(rows, label, until, replaces=False)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+    def replace(self, rows: DataFrame, label: str | None = None, until: int | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, label or new_label("snapshot"), None, replaces=True)
+        return self._write(rows, label or new_label("snapshot"), until, replaces=True)
 
     def _parts_since(self, since: int | None) -> list[Part]:
         return [

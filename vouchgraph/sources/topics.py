@@ -22,9 +22,13 @@ _MOST_REPLAY_BATCHES = 200
 
 
 class Source(Protocol):
-    """Where a live job's input comes from."""
+    """Where a live job's input comes from.
 
-    until_caught_up: bool
+    With an ``interval``, such as ``"1 second"``, the job looks for news that often and never ends.
+    Without, it ends when it has seen what the source held at its start.
+    """
+
+    interval: str | None
 
     def streams(self) -> Iterator[DataFrame]:
         """Streams to run one after another, each resuming from the progress of the last."""
@@ -34,14 +38,13 @@ class Source(Protocol):
 class Topic:
     """Deliveries at ``kafka://host:port/topic[,topic]`` or anywhere under a folder.
 
-    ``max_per_batch`` limits the messages, or the files, of a micro-batch. A job that is to run
-    ``until_caught_up`` ends when it has seen what the topic held at its start.
+    ``max_per_batch`` limits the messages, or the files, of a micro-batch.
     """
 
     spark: SparkSession
     location: str
     max_per_batch: int | None = None
-    until_caught_up: bool = True
+    interval: str | None = None
 
     def streams(self) -> Iterator[DataFrame]:
         """The one stream to run."""
@@ -72,7 +75,7 @@ class Replay:
     they would otherwise exceed one input split per core.
     """
 
-    until_caught_up = True
+    interval = None
 
     def __init__(self, recording: DataFrame, folder: str, n_batches: int = 2):
         self.topic = Topic(recording.sparkSession, folder)

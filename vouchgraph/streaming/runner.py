@@ -119,12 +119,11 @@ def run_stream(
         with scratch_scope():
             handle(rows, f"batch-{query_id}-{batch_id}")
 
+    trigger = {"processingTime": source.interval} if source.interval else {"availableNow": True}
     for deliveries in source.streams():
         writer = transform(deliveries).writeStream.outputMode(output_mode).foreachBatch(with_label)
-        if source.until_caught_up:
-            writer = writer.trigger(availableNow=True)
         with overridden(deliveries.sparkSession, settings or {}):
-            query = writer.start(checkpointLocation=progress)
+            query = writer.trigger(**trigger).start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
