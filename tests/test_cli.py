@@ -7,9 +7,7 @@ import pytest
 from tests.support import at, frame_of, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.cli import main
-from vouchgraph.jobs import reports
 from vouchgraph.sources.store import Store
-from vouchgraph.sources.tables import UserTable
 
 
 @pytest.fixture
@@ -57,12 +55,13 @@ def test_from_archive_to_reports(spark, run, inputs, tmp_path):
 
     run("refresh-graph @store")
     run("history @store @history --limit 2 --users 3")
-    pages = UserTable(spark, f"{tmp_path}/history", reports.HISTORY_PAGES).read()
-    shown = rows_of(pages, "display_name", "rank_no", "payment_id")
-    assert sorted(shown) == [("u3", 1, 4), ("u3", 2, 3)]
+    pages = shown_rows(run("page history @history 2 3"))
+    assert [row[:4] for row in pages] == [["3", "1", "u3", "4"], ["3", "2", "u3", "3"]]
     run("connections @store @connections --limit 0 --users 9")
-    pages = UserTable(spark, f"{tmp_path}/connections", reports.CONNECTION_PAGES).read()
-    assert rows_of(pages) == {(9, 3, "u9", "u3", "u1, u2, u9"): 1}
+    pages = shown_rows(run("page connections @connections 3 9"))
+    assert pages == [["9", "3", "u9", "u3", "u1, u2, u9"]]
+    run("friend-lists @store @lists")
+    assert shown_rows(run("page friend-lists @lists 3")) == [["3", "3", "1,2,9"]]
 
 
 def test_run_all(run, inputs):

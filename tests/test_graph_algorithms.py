@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests import brute_force
-from tests.support import frame_of, ledger_row, rows_of
+from tests.support import assert_same_rows, connect, frame_of, ledger_row, rows_of
 from vouchgraph import schemas
 from vouchgraph.graph.components import connected_components
 from vouchgraph.graph.cores import core_numbers
@@ -16,7 +16,11 @@ from vouchgraph.graph.mutual import similar_circles
 from vouchgraph.graph.nearest import nearest_source
 from vouchgraph.graph.rings import unverified_rings
 from vouchgraph.graph.suggestions import suggest_friends
+from vouchgraph.operators.cycles import payment_cycles
 from vouchgraph.operators.tracing import trace_funds
+from vouchgraph.plans.analytics_sql import PAYMENT_CYCLES
+from vouchgraph.plans.network import friend_core_numbers
+from vouchgraph.sources.dataset import Dataset
 
 
 def frame(session, links):
@@ -42,6 +46,13 @@ def test_core_numbers_equal_peeling(cramped):
     assert rows_of(core_numbers(FriendGraph.of(frame(cramped, links)))) == Counter(expected)
 
 
+def test_core_numbers_of_the_supplied_graph(spark, datasets):
+    folder = str(datasets / "sf0.01")
+    friends = brute_force.friend_sets(rows_of(Dataset(spark, folder).friendships))
+    cores = rows_of(friend_core_numbers(spark, folder), "user_id", "core_number")
+    assert cores == Counter(brute_force.core_numbers(friends).items())
+
+
 def test_core_numbers_of_long_tails_and_cycles(spark):
     clique, tail = combinations(range(5), 2), pairwise(range(4, 1_000))
     links = [*clique, *tail, *pairwise([0, *range(1_000, 1_500), 1])]
@@ -68,6 +79,25 @@ def test_rings_that_feed_each_other_stay_apart(spark):
     assert rows_of(found) == Counter(expected)
 
 
+@pytest.mark.parametrize("busy_ratio", [0, 1])
+def test_cycles_are_the_same_when_counted_by_range(cramped, awkward_dataset, busy_ratio):
+    cycles = payment_cycles(Dataset(cramped, awkward_dataset).ledger, busy_ratio=busy_ratio)
+    expected = connect(awkward_dataset).sql(PAYMENT_CYCLES).to_arrow_table()
+    assert_same_rows(cycles.toArrow(), expected)
+
+
+def test_a_busy_pair_is_not_followed_into_each_of_its_triangles(spark):
+    """Following every first payment into every circle here would take six hundred million rows."""
+    n_firsts, n_circles = 200_000, 3_000
+    firsts = spark.range(n_firsts).selectExpr("id", "-1L", "-2L", "timestamp_micros(id)")
+    others = spark.range(n_firsts, n_firsts + n_circles).selectExpr(
+        "stack(2, id, -2L, id, timestamp_seconds(5), -id, id, -1L, timestamp_seconds(9))"
+    )
+    ledger = firsts.union(others).toDF("payment_id", "from_id", "to_id", "ts")
+    cycles = payment_cycles(ledger.selectExpr("*", "false AS verified"))
+    assert rows_of(cycles, "user_a", "user_b", "n_starts") == {(-1, -2, n_firsts): n_circles}
+
+
 def test_funds_are_traced_to_any_depth(spark):
     day, length = 86_400, 300
     rows = [ledger_row(number, number, number + 1, number * day) for number in range(length)]

@@ -36,6 +36,12 @@ MONITORS = {
     "first-deliveries": routing.FirstDeliveries,
 }
 
+PAGES = {
+    "history": reports.read_history,
+    "connections": reports.read_connections,
+    "friend-lists": reports.read_friend_lists,
+}
+
 ARGUMENTS = {
     "pattern": {"help": "path pattern of JSON-lines archive files, such as 'archive/2016*'"},
     "archive": {"help": "folder that holds the archive's month folders"},
@@ -50,6 +56,9 @@ ARGUMENTS = {
     "labels": {"help": "Parquet table of analysts' findings"},
     "cutoff": {"help": "UTC time before which the model may learn"},
     "name": {"help": "a name that the command 'queries' lists"},
+    "report": {"choices": PAGES},
+    "published": {"help": "folder that the report was published to"},
+    "user_ids": {"type": int, "nargs": "+"},
     "--require-known-users": {
         "action": "store_true",
         "help": "leave a payment that introduces a user unverified, and make no friendship of it",
@@ -67,7 +76,6 @@ ARGUMENTS = {
     "--days": {"type": int, "nargs": 2, "default": (1, 31), "metavar": ("FIRST", "LAST")},
     "--limit": {"type": int, "help": "most rows or friends per user; 0 for no limit"},
     "--users": {"type": int, "nargs": "+", "help": "only these user ids"},
-    "user_ids": {"type": int, "nargs": "+"},
     "--as-of": {"help": "UTC time at which the report ends; now by default"},
     "--lists": {"action": "store_true", "help": "read exported counter lists"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
@@ -190,6 +198,12 @@ def _friend_lists(spark: SparkSession, args: Namespace) -> None:
     reports.publish_friend_lists(Store(spark, args.store).friendships.read(), args.output)
 
 
+@_command("page", "report", "published", "user_ids")
+def _page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show some users' rows of a published report."""
+    return PAGES[args.report](spark, args.published, args.user_ids)
+
+
 @_command("volume", "counters", "--as-of", "--lists")
 def _volume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show all and verified payments in each of the last 21 seconds."""

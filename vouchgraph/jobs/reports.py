@@ -33,6 +33,11 @@ def publish_history(
     return table
 
 
+def read_history(spark: SparkSession, output: str, user_ids: list[int]) -> DataFrame:
+    """The published history pages of some users, newest payment first."""
+    return UserTable(spark, output, HISTORY_PAGES).read(user_ids).orderBy("user_id", "rank_no")
+
+
 def publish_connections(
     friendships: DataFrame,
     users: DataFrame,
@@ -47,6 +52,11 @@ def publish_connections(
     return table
 
 
+def read_connections(spark: SparkSession, output: str, user_ids: list[int]) -> DataFrame:
+    """The published connections pages of some users."""
+    return UserTable(spark, output, CONNECTION_PAGES).read(user_ids).orderBy("user_id", "friend_id")
+
+
 def publish_friend_lists(friendships: DataFrame, output: str) -> None:
     """Publish every user's whole list of friend ids. A very long list is stored in pieces."""
     table = UserTable(friendships.sparkSession, output, FRIEND_LIST_PIECES)

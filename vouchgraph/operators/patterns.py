@@ -1,4 +1,4 @@
-"""Patterns in the ledger that point to hacked accounts, collectors, mules and faked friendships.
+"""Patterns in the ledger that point to hacked accounts, collectors and mules.
 
 None of these pairs an account's payments with each other. They are built from as-of joins and
 running totals, whose cost is that of sorting however busy an account is.
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, utc_date
-from vouchgraph.graph.index import FriendGraph, payment_links
 from vouchgraph.operators.ordering import count_events, nearest_event
 from vouchgraph.operators.skew import lookup, only_users
 from vouchgraph.sources.scratch import materialize
@@ -175,53 +174,3 @@ def primed_pairs(ledger: DataFrame, span: int = DAY) -> DataFrame:
             floor_div(F.min(wait), SECOND).alias("seconds_to_first"),
         )
     )
-
-
-def payment_cycles(ledger: DataFrame, span: int = DAY) -> DataFrame:
-    """Three accounts that pay each other in a circle, one after another, within ``span``.
-
-    Triangles are found once among distinct pairs. From each payment that could start one, the
-    earliest next payment and the earliest after that decide whether the circle closes in time.
-    """
-    payments = timed_payments(ledger, self_payments=False).drop("verified")
-    by_period = payments.withColumn("period", floor_div(F.col("at"), span))
-    circle = ["user_a", "user_b", "user_c"]
-
-    active = materialize(by_period.select("from_id", "to_id", "period").distinct())
-    openings = _triangle_periods(active)
-    chains = lookup(by_period, openings, ["from_id", "to_id", "period"], "inner").selectExpr(
-        "from_id AS user_a", "to_id AS user_b", "third AS user_c", "id", "at", "at AS start"
-    )
-    for link in (["user_b", "user_c"], ["user_c", "user_a"]):
-        chains = materialize(chains)
-        onward = payments.select("from_id", "to_id", "at", "id").toDF(*link, "at", "id")
-        onward = lookup(onward, chains.select(link).distinct(), link, "left_semi")
-        followed = nearest_event(chains, onward, link, "next", forward=True)
-        in_time = followed.where(F.col("next.at") - F.col("start") <= span)
-        chains = in_time.withColumn("at", F.col("next.at")).drop("next")
-    return chains.groupBy(circle).agg(
-        F.count("*").alias("n_starts"),
-        F.timestamp_micros(F.min("start")).alias("first_start"),
-        F.timestamp_micros(F.min("at")).alias("first_close"),
-    )
-
-
-def _triangle_periods(active: DataFrame) -> DataFrame:
-    """``(from_id, to_id, period, third)`` where both other links are active then or just after."""
-    soon = active.selectExpr("from_id", "to_id", "explode(array(period, period - 1)) AS period")
-    # A circle can only start where the receiver is about to pay and the sender to be paid.
-    starts = active
-    for own_end, other_end in (("to_id", "from_id"), ("from_id", "to_id")):
-        busy = soon.select(F.col(other_end).alias(own_end), "period").distinct()
-        starts = lookup(starts, busy, [own_end, "period"], "left_semi")
-    starts = materialize(starts)
-
-    graph = FriendGraph.of(payment_links(active))
-    links = graph.with_ends(starts.select("from_id", "to_id", *unordered_pair()).distinct())
-    triangles = graph.with_mutual_friends(links).select(
-        "from_id", "to_id", F.explode("mutual.id").alias("third")
-    )
-    candidates = triangles.join(starts, ["from_id", "to_id"])
-    for link in (["to_id", "third", "period"], ["third", "from_id", "period"]):
-        candidates = candidates.join(soon.toDF(*link), link, "left_semi")
-    return materialize(candidates)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchgraph.operators import activity, estimates, patterns, tracing
+from vouchgraph.operators import activity, cycles, estimates, patterns, tracing
 from vouchgraph.sources.dataset import Dataset
 
 
@@ -66,7 +66,7 @@ def pass_through_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Three accounts that pay each other in a circle within a day."""
-    return patterns.payment_cycles(Dataset(spark, folder).ledger)
+    return cycles.payment_cycles(Dataset(spark, folder).ledger)
 
 
 def dormant_reactivations(spark: SparkSession, folder: str, *, silent_days: int = 90) -> DataFrame:
