@@ -1,14 +1,29 @@
 """Each corpus operator, with its production settings, on the documents of a dataset folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph.llm.exact_dedup import copy_groups
 from vouchgraph.llm.mixing import mix_sources
+from vouchgraph.llm.pieces import sample_pieces
 from vouchgraph.llm.quality import apply_quality_rules
+from vouchgraph.llm.rows import single_spaced, whole_text
 from vouchgraph.llm.sharding import assign_shards
 from vouchgraph.llm.simhash import near_duplicate_groups
+from vouchgraph.llm.substrings import remove_repeats
+from vouchgraph.llm.surrogates import replace_personal_data
+from vouchgraph.llm.token_files import read_token_files, write_token_files
+from vouchgraph.llm.toxicity import score_toxicity
+from vouchgraph.llm.vocabularies import read_vocabulary
 from vouchgraph.operators.skew import spread
+from vouchgraph.sources.scratch import scratch_path
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# Spark hides the value of a setting with such a name. Its default is for trials: anyone knows it.
+SURROGATE_KEY_SETTING = "spark.vouchgraph.surrogates.secret"
+_TRIAL_KEY = "trial"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +36,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_documents(spark, folder), size=F.octet_length("text"))
 
 
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as compressed token files, and give each document's place and checksum."""
+    files = scratch_path(spark, "tokens")
+    write_token_files(read_documents(spark, folder), files, read_vocabulary(BYTE_VOCABULARY))
+    return read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(spread(read_documents(spark, folder)))
+    groups = near_duplicate_groups(_texts(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -32,13 +54,46 @@ def shard_placement(spark: SparkSession, folder: str, *, n_shards: int = 256) ->
     return assign_shards(read_documents(spark, folder), n_shards)
 
 
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three distinct segmentations of each document, with their scores."""
+    return sample_pieces(_texts(spark, folder), read_vocabulary(PIECE_MODEL))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to earlier passages, and a digest of those it keeps."""
+    cut = remove_repeats(_texts(spark, folder))
+    kept_sha256 = F.sha2(F.trim(single_spaced(whole_text())), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with surrogates in place of its personal data."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    return replace_personal_data(_texts(spark, folder), key)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, the boilerplate it loses, and whether it is kept."""
-    docs = spread(read_documents(spark, folder).select("doc_id", "text", "source"))
-    return apply_quality_rules(docs).drop("text", "source")
+    return apply_quality_rules(_texts(spark, folder, "source")).drop("text", "source")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from ``labels.parquet`` less a fifth that is held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~_held_out())
+    scores = score_toxicity(_texts(spark, folder), labels)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's digest and group of equal texts, and the document of it that stays."""
     groups = copy_groups(read_documents(spark, folder))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def _texts(spark: SparkSession, folder: str, *others: str) -> DataFrame:
+    return spread(read_documents(spark, folder)).select("doc_id", "text", *others)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
