@@ -55,7 +55,7 @@ KINDS = (
         prefix=_SECRET_LABEL + r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=[A-Za-z]{0,40}\d))""",
         body=r"[0-9A-Za-z][0-9A-Za-z_/+.!@#$%&*-]{4,}[0-9A-Za-z]",
     ),
-    Kind("card", prefix="[2-6]", body=r"(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3} \d{6} \d{5})"),
+    Kind("card", body=r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3} \d{6} \d{5})"),
     Kind("ip", prefix=r"(?<!\d\.)", body=rf"{_OCTET}(?:\.{_OCTET}){{3}}", suffix=r"(?!\.\d)"),
     Kind("national_id", body=r"\d{3}-\d{2}-\d{4}"),
     Kind("phone", prefix=r"(?:\+?1[ .-]?)?", body=r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"),

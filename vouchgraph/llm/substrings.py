@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -138,13 +139,14 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             anchors = winnow(batch["text"])
-            _, distinct, counts = np.unique(anchors.hash, return_inverse=True, return_counts=True)
+            hashes = pd.Series(anchors.hash)
             yield pa.record_batch(
                 {
                     "anchor": anchors.hash,
                     "tag": batch["tag"].take(anchors.row),
                     "place": anchors.place,
-                    "known": counts[distinct] > 1,
+                    "known": hashes.duplicated(keep=False),
+                    "again": hashes.duplicated(),
                 }
             )
 
@@ -165,12 +167,12 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
                 }
             )
 
-    # An anchor that its own batch holds twice is known to be shared. Its rows needn't meet, so
-    # those of a frequent anchor are spread over all tasks.
+    # An anchor that its own batch holds twice is known to be shared. Only its first row there need
+    # meet those of other batches, so the rest of a frequent anchor's are spread over all tasks.
     anchors = texts.select("tag", "text").mapInArrow(
-        list_anchors, "anchor long, tag long, place int, known boolean"
+        list_anchors, "anchor long, tag long, place int, known boolean, again boolean"
     )
-    spread = F.when(F.col("known"), F.xxhash64("tag", "place"))
+    spread = F.when(F.col("again"), F.xxhash64("tag", "place"))
     n_met = F.count("*").over(Window.partitionBy("anchor", spread))
     shared = anchors.withColumn("n_met", n_met).where(F.col("known") | (F.col("n_met") > 1))
     places = settle(shared.groupBy("tag").agg(F.collect_set("place").alias("places")))

@@ -121,11 +121,7 @@ def _mentions(docs: DataFrame, given_names: GivenNames) -> DataFrame:
     is_family_name = (kind == "name") & ~is_given
     stem = F.when(is_family_name, F.regexp_replace(body, _GENDERED_ENDING, "")).otherwise(body)
     ending = F.when(is_family_name, F.regexp_extract(body, _GENDERED_ENDING, 0))
-    entity = (
-        F.when(kind == "card", F.concat("prefix", digits_of(body)))
-        .when(kind.isin(*_NUMBERS), digits_of(body))
-        .otherwise(F.lower(stem))
-    )
+    entity = F.when(kind.isin(*_NUMBERS), digits_of(body)).otherwise(F.lower(stem))
     return parsed.where(kind.isNotNull()).withColumns(
         {"body": stem, "suffix": F.coalesce(ending, "suffix"), "entity": entity}
     )
