@@ -29,7 +29,7 @@ _PADDING = b"\x01" * 24
 
 
 class Dictionaries(NamedTuple):
-    """The content of both dictionaries. What they share lies equally far from their ends."""
+    """The content of both dictionaries. What they share lies at the same place in both."""
 
     ordinary: bytes
     toxic: bytes
@@ -62,9 +62,9 @@ def train_dictionaries(
     likeness = np.array([len(toxic_parts.intersection(_parts(word))) for word in spaced], int)
     lookalikes = _best(weights * likeness**3, _MOST_LOOKALIKES)
 
-    own = b"".join(spaced[typical])
+    own = bytes(8) + b"".join(spaced[typical])
     shared = b"".join([*spaced[lookalikes], *spaced[common]]) + bytes(8)
-    return Dictionaries(ordinary=shared, toxic=own + shared)
+    return Dictionaries(ordinary=bytes(len(own)) + shared, toxic=own + shared)
 
 
 class WindowMeter:
