@@ -16,6 +16,8 @@ WEEK_HOURS = 7 * 24
 _HALF_LIFE_WEEKS = 6
 _PROFILE_HALF_LIFE_WEEKS = 26
 _TREND_DAMPING = 0.9
+# Draws the trend towards none: by half with six weeks of history, and hardly at all with a year.
+_SLOPE_PENALTY = 12
 # An hour of the week needs about this many payments to outweigh its weekday and time of day.
 _PRIOR_PAYMENTS = 200
 
@@ -52,10 +54,11 @@ def _weekly_totals(hours: DataFrame, weeks: int) -> np.ndarray:
     counted = dict(hours.groupBy("week").agg(F.sum("n")).collect())
     past = np.arange(min(counted, default=-1), 0)
     totals = np.array([counted.get(week, 0) for week in past], dtype=float)
-    if len(past) < _HALF_LIFE_WEEKS:
-        return np.full(weeks, totals[min(1, len(past) - 1) :].mean())
     weights = 0.5 ** (-past / _HALF_LIFE_WEEKS)
-    slope, level = np.polyfit(past + 1, totals, deg=1, w=np.sqrt(weights))
+    mean_week, mean_total = (np.average(values, weights=weights) for values in (past, totals))
+    spread = weights * (past - mean_week)
+    slope = spread @ totals / (spread @ past + _SLOPE_PENALTY)
+    level = mean_total + slope * (-1 - mean_week)
     weeks_of_trend = np.cumsum(_TREND_DAMPING ** np.arange(1, weeks + 1))
     return np.maximum(level + slope * weeks_of_trend, 0.0)
 
