@@ -7,6 +7,7 @@ from tests import awkward
 from vouchgraph.graph.index import SHARD_SIZE_SETTING
 from vouchgraph.operators.ordering import SLICE_ROWS_SETTING
 from vouchgraph.session import build_session
+from vouchgraph.sources.files import OwnFolder
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,7 @@ def spark():
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,6 +37,8 @@ def cramped(spark):
 
 @pytest.fixture(scope="session")
 def datasets() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +50,17 @@ def awkward_dataset(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dataset(spark, tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> list[int]:
+    """The number of rows of each table written during the test, as a measure of work."""
+    sizes, write = [], OwnFolder.write
+
+    def counting(folder, *arguments, **metrics):
+        observed = write(folder, *arguments, **metrics)
+        sizes.append(observed["n_rows"])
+        return observed
+
+    monkeypatch.setattr(OwnFolder, "write", counting)
+    return sizes

@@ -79,6 +79,12 @@ def rows_of(frame, *columns) -> Counter:
     return Counter(tuple(row.values()) for row in table.to_pylist())
 
 
+def plan_of(frame: DataFrame) -> str:
+    jvm = frame.sparkSession._jvm
+    formatted = jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return formatted.replace("`", "")
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a dataset."""
     connection = duckdb.connect()
@@ -93,7 +99,9 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. An ``amount`` left open need only be in range."""
     if "amount" in set(actual.column_names) - set(expected.column_names):
-        assert all(5 <= amount <= 75 for amount in actual["amount"].to_pylist())
+        of_payments = actual["amount"].filter(actual["payment_id"].is_valid())
+        assert all(5 <= amount <= 75 for amount in of_payments.to_pylist())
+        assert actual["amount"].null_count == actual["payment_id"].null_count
         actual = actual.drop_columns("amount")
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
 

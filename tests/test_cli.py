@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import at, frame_of, payload, rows_of
+from tests.support import at, frame_of, ledger_row, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.cli import main
 from vouchgraph.sources.store import Store
@@ -33,16 +33,18 @@ def inputs(spark, tmp_path):
 
 
 def shown_rows(output: str) -> list[list[str]]:
-    lines = [line for line in output.splitlines() if line.startswith("|")]
-    return [[cell.strip() for cell in line.strip("|").split("|")] for line in lines[1:]]
+    return [line.split("\t") for line in output.splitlines()[1:]]
 
 
 def test_from_archive_to_reports(spark, run, inputs, tmp_path):
     summary = json.loads(run("load @archive/2016* @store"))
     assert (summary["n_written"], summary["n_rejected"]) == (2, 1)
 
-    run("live @feed @store @live @progress --until-caught-up --dashboards --monitor sessions")
+    options = "--until-caught-up --dashboards --pages --monitor sessions"
+    run(f"live @feed @store @live @progress {options}")
     run("compact @store @live")
+    page = shown_rows(run("user-page @store @live 3 --as-of 2016-03-01T00:00:00"))
+    assert [f"{row[2]} {row[5]}" for row in page] == ["friend ", "payment 3", "payment 2"]
     ledger = Store(spark, f"{tmp_path}/store").ledger.read()
     expected_flags = {(1, False): 1, (2, False): 1, (3, True): 1, (4, False): 1}
     assert rows_of(ledger, "payment_id", "verified") == expected_flags
@@ -64,6 +66,17 @@ def test_from_archive_to_reports(spark, run, inputs, tmp_path):
     assert shown_rows(run("page friend-lists @lists 3")) == [["3", "3", "1,2,9"]]
 
 
+def test_long_pages_are_whole_and_a_refresh_keeps_other_users(spark, run, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    payments = [ledger_row(number, 1, 2, number) for number in range(120)]
+    store.import_tables(ledger=frame_of(spark, payments, schemas.LEDGER))
+    run("history @store @history --limit 0")
+    run("history @store @history --limit 3 --users 2")
+    assert [row[0] for row in shown_rows(run("page history @history 1 2"))] == [*"1" * 120, *"222"]
+    run("page history @history 1 --output @page")
+    assert spark.read.parquet(f"{tmp_path}/page").count() == 120
+
+
 def test_run_all(run, inputs):
     suspects = shown_rows(run("run-all @archive/2016* @feed @store @live @progress"))
     assert suspects == [["receiver", "1", "3", "2"], ["sender", "1", "9", "2"]]

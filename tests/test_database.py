@@ -22,9 +22,11 @@ def test_publishing_again_adds_only_what_is_missing(spark, database, awkward_dat
     assert rows_of(database.query(f"SELECT * FROM {publishing.LEDGER}")) == rows_of(data.ledger)
     assert rows_of(database.query(f"SELECT * FROM {publishing.USERS}")) == rows_of(data.users)
 
-    too_many_for_one_statement = publishing.look_up_users(database, data.watchlist, most_ids=2)
+    strangers = spark.range(-3_000, -1_000).toDF("user_id")
+    found = publishing.look_up_users(database, data.watchlist.select("user_id").union(strangers))
     expected = connect(awkward_dataset).sql(DATABASE_LOOKUP).to_arrow_table()
-    assert_same_rows(too_many_for_one_statement.toArrow(), expected)
+    assert_same_rows(found.join(strangers, "user_id", "left_anti").toArrow(), expected)
+    assert found.count() == expected.num_rows + 2_000
 
 
 def test_a_failed_write_is_reported(spark, database):

@@ -127,7 +127,7 @@ def test_shortcuts_change_no_trace(spark):
     assert traced == {(number, *trace): 1 for number, trace in expected.items()}
 
 
-@pytest.mark.parametrize("hub_degree", [2, 15])
+@pytest.mark.parametrize("hub_degree", [0, 2, 15])
 def test_suggestions_are_exact_among_many_hubs(cramped, hub_degree):
     links = hub_heavy_links(2)
     friends = brute_force.friend_sets(links)
@@ -149,6 +149,21 @@ def test_suggestions_do_not_pair_up_the_friends_of_huge_hubs(spark):
     assert rows_of(suggested, "rank_no", "candidate_id", "n_mutual") == expected
 
 
+def test_suggestions_stay_linear_with_eight_shared_hubs(spark, rows_written):
+    """Each user is a friend of all hubs but one, so the best candidates lack the same."""
+
+    def n_rows_written(n_users: int) -> int:
+        links = spark.range(8, n_users).selectExpr("id AS src", "explode(sequence(0L, 7L)) AS dst")
+        graph = FriendGraph.of(links.where("src % 8 <> dst"))
+        rows_written.clear()
+        suggested = suggest_friends(graph).where("user_id >= 64")
+        is_right = F.expr("candidate_id = 8 * rank_no + user_id % 8 AND n_mutual = 7")
+        assert rows_of(suggested, is_right) == {(True,): 7 * (n_users - 64)}
+        return sum(rows_written)
+
+    assert n_rows_written(2_000) < 2.2 * n_rows_written(1_000)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_no_similar_pair_is_missed(spark, threshold):
     links = hub_heavy_links(3)

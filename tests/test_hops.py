@@ -2,6 +2,7 @@
 
 from itertools import pairwise, product
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,10 +56,10 @@ def test_every_pair_at_every_limit(network, max_hops):
     assert judged == {(*pair, brute_force.hops(friends, *pair, max_hops)): 1 for pair in pairs}
 
 
-@pytest.mark.parametrize("n_landmarks, max_hops", [(0, 6), (2, 7)])
-def test_long_distances_do_not_depend_on_the_landmarks(network, n_landmarks, max_hops):
+@pytest.mark.parametrize("hub_degree, max_hops", [(99, 6), (5, 7)])
+def test_long_distances_do_not_depend_on_the_landmarks(network, hub_degree, max_hops):
     payments, graph, friends = network
-    found = rows_of(long_distances(distinct_pairs(payments), graph, max_hops, n_landmarks))
+    found = rows_of(long_distances(distinct_pairs(payments), graph, max_hops, hub_degree))
     pairs = [(one, other) for other in range(N_USERS) for one in range(other + 1)]
     expected = [(*pair, brute_force.hops(friends, *pair, max_hops)) for pair in pairs]
     assert found == {row: 1 for row in expected if row[2]}
@@ -102,6 +103,39 @@ def test_a_pinned_graph_spreads_the_pairs_of_a_hub(spark):
     assert per_task.total() == 8_000 and max(per_task.values()) < 2_000
 
 
+@pytest.mark.parametrize("n_friends", [3, 0])
+def test_a_pinned_graph_spreads_a_busy_account_with_few_friends(spark, n_friends):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    n_users, busy = 30_000, -1
+    users = session.range(n_users)
+    rings = users.selectExpr("id AS src", "explode(array(id + 1, id + 2)) AS dst")
+    friendships = rings.union(session.range(n_friends).selectExpr(f"{busy}L", "id"))
+    pairs = users.selectExpr(f"stack(3, {busy}L, id, id, id + 5, id, id + 9) AS (user_a, user_b)")
+    with verification_graph(friendships).pinned() as graph:
+        ends = graph.with_ends(pairs, keep_strangers=True)
+        for rows in (ends, graph.with_near_friends(ends)):
+            per_task = rows_of(rows, F.spark_partition_id()).values()
+            assert len(per_task) > 4 and max(per_task) < 2 * median(per_task)
+
+
+def test_six_hops_stay_linear_and_exact_with_a_hundred_hubs(spark, rows_written):
+    """The hubs stand in a row, and each user pays a friend of the hub one to six places on."""
+
+    def n_rows_written(n_friends: int) -> int:
+        users = spark.range(100, 100 + 100 * n_friends)
+        row_of_hubs = spark.range(99).selectExpr("id", "id + 1")
+        graph = verification_graph(users.selectExpr("id src", "id % 100 dst").union(row_of_hubs))
+        pairs = users.where("id % 100 < 90").selectExpr("id user_a", "id + 1 + id % 6 user_b")
+        rows_written.clear()
+        found = rows_of(long_distances(pairs, graph, max_hops=6))
+        assert found == {(a, b, b - a + 2): 1 for a, b in rows_of(pairs) if b - a <= 4}
+        return sum(rows_written)
+
+    assert n_rows_written(400) < 2.2 * n_rows_written(200)
+
+
 def test_the_limit_must_allow_a_hop(network):
     payments, graph, _ = network
     with pytest.raises(ValueError):

@@ -5,7 +5,8 @@ import pytest
 from tests.support import at, frame_of, ledger_row, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.jobs import maintenance
-from vouchgraph.jobs.load import load_lines
+from vouchgraph.jobs.load import load_archive, load_lines
+from vouchgraph.plans.staging import archive_files
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.store import Store, minute_count_table, second_count_table
 from vouchgraph.sources.tables import Table
@@ -99,3 +100,20 @@ def test_compacting_counter_lists_accounts_for_every_entry_once(spark, awkward_d
     n_marks = minute_count_table(spark, folder).read().groupBy().sum("n_unverified").first()[0]
     n_stray = Table(spark, f"{folder}/stray_entries", schemas.COUNTER_ENTRIES).read().count()
     assert n_verdicts + n_marks + n_stray == entries.count()
+
+
+def test_rejected_lines_keep_the_name_of_their_daily_file(spark, store, awkward_dataset):
+    data = Dataset(spark, awkward_dataset)
+    load_archive(store, archive_files(data))
+    rejected = rows_of(store.rejected.read(), "source_file")
+    assert rejected and rejected.keys() <= rows_of(data.archive, "source_file").keys()
+
+
+def test_revoking_can_be_repeated_and_no_refresh_undoes_it(spark, store, lines):
+    load_lines(store, lines)
+    labels = frame_of(spark, [(4, True, at(0))], schemas.FRAUD_LABELS)
+    first = rows_of(maintenance.revoke_fraud_friendships(store, labels))
+    maintenance.refresh_graph_from_ledger(store)
+    assert sorted(rows_of(store.friendships.read())) == [(1, 2), (2, 1), (2, 3), (3, 2)]
+    assert rows_of(maintenance.revoke_fraud_friendships(store, labels)) == first
+    assert rows_of(store.revoked.read()) == {(1, 3, 1, 0): 1, (3, 1, 1, 0): 1}

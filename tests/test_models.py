@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import connect, frame_of, rows_of
+from tests.support import START, connect, frame_of, ledger_row, rows_of
+from vouchgraph import schemas
 from vouchgraph.functions.times import HOUR, instant, to_micros
 from vouchgraph.graph.hops import verification_graph, verify_payments
 from vouchgraph.graph.index import payment_links
 from vouchgraph.jobs import scoring
-from vouchgraph.models import behaviour, embeddings, forecast
+from vouchgraph.models import behaviour, embeddings, forecast, links
 from vouchgraph.models.training import area_under_roc
 from vouchgraph.plans.analytics_sql import USER_PROFILES
 from vouchgraph.plans.common_sql import JUDGED_FEED
@@ -92,6 +93,15 @@ def test_link_predictions_match_the_baseline_without_seeing_the_future(spark, su
     assert hits["model"] >= 0.8 * hits["baseline"] >= 80
 
 
+def test_link_predictions_do_not_depend_on_who_counts_as_a_hub(supplied):
+    cutoff = to_micros(TRAINING_CUTOFF)
+    few, usual, none = (
+        rows_of(links.rank_candidates(supplied.ledger, cutoff, hub_degree=degree))
+        for degree in (2, 64, 2**62)
+    )
+    assert few == usual == none
+
+
 def behaviour_matrix(data: Dataset) -> np.ndarray:
     counts = "n_sent, n_received, n_unverified_sent, n_unverified_received, n_counterparties"
     active = f"""
@@ -132,6 +142,18 @@ def test_the_forecast_beats_last_week(spark, datasets, size):
     assert np.sum((predicted.forecast - truth) ** 2) < np.sum((predicted.baseline - truth) ** 2)
 
 
+def test_a_trend_is_believed_more_with_every_week_of_history(spark):
+    def next_week(n_weeks: int) -> float:
+        ages = [age for age in range(1, n_weeks + 1) for _ in range(100 - 10 * age)]
+        rows = [ledger_row(number, 1, 2, -age * 604_800) for number, age in enumerate(ages)]
+        ledger = frame_of(spark, rows, schemas.LEDGER)
+        hours = forecast.forecast_unverified(ledger, to_micros(START), weeks=1)
+        return hours.select(F.sum("forecast")).first()[0] - len(ages) / n_weeks
+
+    above_the_mean = [next_week(n_weeks) for n_weeks in (1, 2, 5, 6)]
+    assert above_the_mean[0] == pytest.approx(0) and np.all(np.diff(above_the_mean) > 0)
+
+
 @pytest.mark.parametrize("cutoff", ["2014-01-01", "2015-02-01", FORECAST_CUTOFF])
 def test_the_forecast_ignores_the_future_and_needs_no_past(awkward, cutoff):
     whole, past = (

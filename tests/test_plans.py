@@ -1,17 +1,15 @@
 """The physical plans keep the properties that matter on large tables."""
 
+import re
+
 import pytest
 
+from tests.support import plan_of
 from vouchgraph.graph import hops
-from vouchgraph.operators import history, ingest
+from vouchgraph.operators import connections, history, ingest
 from vouchgraph.plans import analytics, loads, reports
 from vouchgraph.sources.dataset import Dataset
-
-
-def plan_of(frame) -> str:
-    jvm = frame.sparkSession._jvm
-    formatted = jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-    return formatted.replace("`", "")
+from vouchgraph.sources.files import OwnFolder
 
 
 @pytest.fixture
@@ -65,13 +63,35 @@ def test_ledger_reports_read_no_text_and_stay_in_the_jvm(spark, awkward_dataset,
         assert unwanted not in plan
 
 
-def test_a_pinned_graph_is_not_shuffled_for_each_batch(cramped, awkward_dataset):
+@pytest.fixture
+def plans_written(monkeypatch) -> list[str]:
+    """The plan of each table written during the test."""
+    plans, write = [], OwnFolder.write
+
+    def noting(folder, rows, *arguments, **metrics):
+        plans.append(plan_of(rows))
+        return write(folder, rows, *arguments, **metrics)
+
+    monkeypatch.setattr(OwnFolder, "write", noting)
+    return plans
+
+
+def test_a_pinned_graph_is_not_shuffled_for_each_batch(cramped, awkward_dataset, plans_written):
     data = Dataset(cramped, awkward_dataset)
-    graph, pairs = hops.verification_graph(data.friendships), hops.distinct_pairs(data.ledger)
+    with hops.verification_graph(data.friendships).pinned() as pinned:
+        steps = hops.first_steps(hops.distinct_pairs(data.ledger), pinned)
+        readers = [plan for plan in [*plans_written, plan_of(steps)] if "InMemoryTable" in plan]
+    shuffled_cache = r"Exchange.*\n(.*(Project|Filter).*\n)*.*InMemoryTableScan"
+    assert len(readers) == 2 and not any(re.search(shuffled_cache, plan) for plan in readers)
+
+
+def test_given_users_are_looked_up_in_one_filtered_scan(spark, awkward_dataset, plans_written):
+    result = plan_of(reports.full_history_report(spark, awkward_dataset))
+    [scan] = [plan for plan in [*plans_written, result] if "payment_ledger" in plan]
+    assert scan.count("payment_ledger") == 1 and "Exchange" not in scan
+    assert re.search(r"PushedFilters: \[Or\(In\(from_id, .*In\(to_id, ", scan)
 
-    def n_shuffles_for_joins(graph) -> int:
-        return plan_of(hops.first_steps(pairs, graph)).count("ENSURE_REQUIREMENTS")
 
-    unpinned = n_shuffles_for_joins(graph)
-    with graph.pinned() as pinned:
-        assert n_shuffles_for_joins(pinned) == unpinned - 3
+def test_the_friends_of_given_users_are_filtered_in_the_scan(data):
+    friends = connections.friends_of(data.friendships, data.watchlist.where("user_id = 3"))
+    assert "Or(EqualTo(src,3),EqualTo(dst,3))" in plan_of(friends)

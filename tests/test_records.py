@@ -51,6 +51,12 @@ CASES = {
     "run together": (payload() * 2, "bad_json", "bad_json"),
     "two records": (f"{payload()},{payload()}", "bad_json", "bad_json"),
     "stray bracket": (f"{payload()}]", "bad_json", "bad_json"),
+    "reopened list": (payload() + '],"x":[', "bad_json", "bad_json"),
+    "second list": (payload() + '], "more": [1', "bad_json", "bad_json"),
+    "closed early": (payload() + '],"end_of_line":true} junk', "bad_json", "bad_json"),
+    "guessed mark": (payload() + ',{"mark":"guess"}]} junk', "bad_json", "bad_json"),
+    "restarted": ('1],"line":[{},' + payload(), "bad_json", "bad_json"),
+    "own mark": (payload(mark=[1]), None, None),
     "list": (f"[{payload()}]", "bad_json", "bad_json"),
     "empty": ("", "bad_json", "bad_json"),
     "null": (None, "bad_json", "bad_json"),
@@ -102,6 +108,10 @@ def test_randomly_damaged_lines_are_read_as_plain_python_reads_them(spark):
         start = random.randrange(len(intact) + 1)
         insert = random.choice(['"', "\\", "\0", "\ufeff", "null", "", *"{}[],:. \t0e-'/"])
         lines.append(intact[:start] + insert + intact[start + random.choice([0, 1, 1, 5, 60]) :])
+    pieces = [*"{}[],: 1", "],", '"x":', '"line":', '"mark":', "null"]
+    for _ in range(3_000):
+        head, tail = ("".join(random.choices(pieces, k=random.randrange(5))) for _ in "ab")
+        lines += [intact + tail, head + intact + tail]
     parsed = ingest.parse_parties(frame_of(spark, enumerate(lines), "n bigint, payload string"))
     expected = enumerate(map(parties_by_plain_python, lines))
     assert set(rows_of(parsed)) == {(n, *parties) for n, parties in expected if parties}

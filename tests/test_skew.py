@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame_of, rows_of
 from vouchgraph.operators import ordering
-from vouchgraph.operators.skew import absent_from, lookup
+from vouchgraph.operators.skew import counted_off, lookup
 
 
 @pytest.fixture(params=["spark", "cramped"])
@@ -100,9 +100,7 @@ def test_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
 
 
-def test_a_small_batch_does_not_shuffle_a_large_table(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
-    missing = absent_from(session.range(-2, 3), session.range(100_000), "id")
-    assert sorted(rows_of(missing)) == [(-2,), (-1,)]
-    assert "LeftSemi, BuildRight" in missing._jdf.queryExecution().executedPlan().toString()
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = counted_off(spark.range(1, 3), F.expr("if(id = 1, 1, 20000)"), "no")
+    assert sorted(rows_of(copies)) == [(1, 0), *((2, number) for number in range(20_000))]
+    assert max(rows_of(copies, F.spark_partition_id()).values()) < 5_000

@@ -1,5 +1,6 @@
 """Tables, scratch space and archive files."""
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, rows_of
+from tests.support import at, frame_of, plan_of, rows_of
 from vouchgraph import schemas
-from vouchgraph.jobs.maintenance import compact
-from vouchgraph.sources import archive, scratch
+from vouchgraph.functions.times import to_micros
+from vouchgraph.sources import archive, scratch, tables
+from vouchgraph.sources.keys import Keys
 from vouchgraph.sources.tables import CountTable, KeyedTable, Table, UserTable
 
 
@@ -43,7 +45,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_replacing_keeps_the_memory_of_earlier_writes(spark, table):
     table.append(spark.range(2), "a")
     table.append(spark.range(2, 3), "b")
-    compact(table)
+    table.compact()
     assert len(table.current_parts()) == 1
     assert table.append(spark.range(2, 3), "b") == 0
     assert ids(table.read()) == [0, 1, 2]
@@ -70,13 +72,56 @@ def test_counts_add_up_and_keys_are_upserted(spark, tmp_path):
     assert sorted(rows_of(newest.read())) == [(1, 5), (2, 3)]
 
 
-def test_a_report_is_read_by_user(spark, tmp_path):
-    report = UserTable(spark, str(tmp_path), "user_id bigint")
-    report.publish(spark.range(500).toDF("user_id"))
-    wanted = report.read([3, 499, 777])
-    assert sorted(rows_of(wanted)) == [(3,), (499,)]
-    plan = wanted._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [user_bucket" in plan
+def test_compacted_files_hold_separate_ranges(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(session, str(tmp_path), "id bigint", sort_by=["id"])
+    for first in range(3):
+        table.append(session.range(first, 3_000, 3).repartition(2), f"load-{first}")
+    table.compact()
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("id"), F.max("id"))
+    ranges = sorted(file[1:] for file in files.collect())
+    assert len(ranges) > 2 and all(one[1] < other[0] for one, other in pairwise(ranges))
+
+
+def test_a_long_stream_keeps_few_parts_and_lists_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_PARTS_PER_BLOCK", 4)
+    monkeypatch.setattr(tables, "_PARTS_PER_MERGE", 3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    for batch in [*range(29), 28]:
+        rows = spark.range(1, numPartitions=1).selectExpr(f"{batch % 5} AS id", f"{batch} AS n")
+        table.append(rows, f"batch-{batch}")
+    assert len(table.parts()) == 29 + 9 + 3 + 1 and len(table.current_parts()) == 3
+
+    listed, list_names = set(), tables.list_names
+    monkeypatch.setattr(tables, "list_names", lambda *at: listed.add(at[1]) or list_names(*at))
+    assert sorted(rows_of(table.read())) == [(0, 25), (1, 26), (2, 27), (3, 28), (4, 24)]
+    assert len(listed) == 3
+
+
+def test_compacted_counters_are_pruned_by_date_and_time(spark, tmp_path):
+    counts = CountTable(spark, str(tmp_path), "start timestamp", ["n"], by_date=True)
+    for second in (0, 90_000, 90_005):
+        counts.append(frame_of(spark, [(at(second), 1)], "start timestamp, n bigint"), f"s{second}")
+    counts.compact()
+    recent = counts.read(since=to_micros(at(90_001)))
+    assert rows_of(recent, "start") == {(at(90_005),): 1}
+    assert ">= 2016-03-02)]" in plan_of(recent) and "GreaterThanOrEqual(start," in plan_of(recent)
+
+
+def test_a_report_is_read_and_refreshed_by_user(spark, tmp_path):
+    def users(*user_ids):
+        return frame_of(spark, zip(user_ids), "user_id bigint")
+
+    report = UserTable(spark, str(tmp_path), "user_id bigint, version int")
+    report.publish(spark.range(500).selectExpr("id AS user_id", "1 AS version"))
+    report.publish(users(3, 4, 4).withColumn("version", F.lit(2)), only=users(3, 4, 5))
+    report.publish(users(3).withColumn("version", F.lit(3)), only=users(3))
+    for _ in ("as refreshed", "as compacted"):
+        wanted = report.read_users(Keys(users(3, 4, 5, 499, 777), "user_id"))
+        assert rows_of(wanted) == {(3, 3): 1, (4, 2): 2, (499, 1): 1}
+        assert "In(user_id, [" in plan_of(wanted) and report.read_users().count() == 500
+        report.compact()
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):

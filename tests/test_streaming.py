@@ -7,14 +7,24 @@ from tests.support import START, assert_same_rows, at, connect, frame_of, payloa
 from vouchgraph import schemas
 from vouchgraph.graph.hops import verification_graph
 from vouchgraph.jobs import live
+from vouchgraph.jobs.pages import PageStore
 from vouchgraph.models import fraud
+from vouchgraph.models.training import area_under_roc
 from vouchgraph.operators import ingest
-from vouchgraph.plans import streams_sql
+from vouchgraph.plans import streams, streams_sql
 from vouchgraph.plans.common_sql import JUDGED_FEED
 from vouchgraph.sources.archive import DailyFiles
+from vouchgraph.sources.database import Database
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.store import Store
-from vouchgraph.sources.topics import Replay, Topic, from_kafka_records, to_kafka_records
+from vouchgraph.sources.topics import (
+    Replay,
+    Topic,
+    from_kafka_records,
+    kafka_read_options,
+    kafka_write_options,
+    to_kafka_records,
+)
 from vouchgraph.streaming import alerts, dashboards, routing
 from vouchgraph.streaming.runner import Sink, consume, consume_verdicts, verify_stream
 
@@ -171,6 +181,24 @@ def test_recent_history_survives_crashes(data, store, folders):
     assert_matches(sink.view.read(), data, streams_sql.STREAM_RECENT_HISTORY)
 
 
+def test_pages_survive_crashes(data, graph, store, folders):
+    topic, output, progress = folders
+    pages, feed = PageStore(store, output).fill(), Replay(data.feed, topic, 2)
+    assert survive_crashes(lambda crash: verify_stream(feed, graph, [pages, crash], progress)) == 2
+    assert_matches(pages.answer(data.watchlist), data, streams_sql.STREAM_USER_PAGES)
+    assert set(rows_of(pages.payments.read(), "user_id", "payment_id").values()) == {1}
+
+
+def test_a_database_ledger_survives_crashes(spark, data, folders):
+    topic, _, progress = folders
+    database = Database.from_settings(spark, allow_embedded=True)
+    database.publish("ledger", data.ledger, key=["payment_id"])
+    sink, feed = routing.DatabaseLedgerWriter(database, "ledger"), Replay(data.verdict_feed, topic)
+    assert survive_crashes(lambda crash: consume_verdicts(feed, [sink, crash], progress)) == 2
+    added = database.query("SELECT * FROM ledger").exceptAll(data.ledger)
+    assert_matches(added, data, streams_sql.STREAM_DATABASE_LEDGER)
+
+
 def test_routed_topics_can_be_consumed_by_the_ledger_writer(spark, data, graph, store, folders):
     topic, output, progress = folders
     feed = Replay(data.feed, topic, n_batches=1)
@@ -196,16 +224,15 @@ def test_only_new_daily_files_are_read_after_a_restart(spark, tmp_path, folders)
     assert rows_of(counts) == expected
 
 
-@pytest.mark.parametrize("forget_after, n_counted", [(None, 2), ("1 hour", 1)])
-def test_feed_health_forgets_only_when_told_to(spark, folders, forget_after, n_counted):
+def test_feed_health_counts_a_delivery_however_late(spark, folders):
     topic, output, progress = folders
     for arrivals in ([0, 7_200], [1]):
         deliveries = [(second, at(second), payload()) for second in arrivals]
         frame_of(spark, deliveries, schemas.DELIVERIES).write.mode("append").parquet(topic)
         source = Topic(spark, topic)
-        health = dashboards.watch_feed_health(spark, source, output, progress, forget_after)
+        health = dashboards.watch_feed_health(spark, source, output, progress)
     minutes = rows_of(health.read(), "minute_start", "n_complete")
-    assert sorted(minutes) == [(START, n_counted), (at(7_200), 1)]
+    assert sorted(minutes) == [(START, 2), (at(7_200), 1)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -219,3 +246,33 @@ def test_kafka_records_keep_their_payload_and_get_distinct_ids(spark):
     deliveries = from_kafka_records(messages)
     assert len(rows_of(deliveries, "delivery_id")) == 4
     assert rows_of(to_kafka_records(deliveries)) == {("True", text): 4}
+
+
+def test_kafka_addresses_become_connector_options():
+    assert kafka_write_options("kafka://a:1,b:2/") == {"kafka.bootstrap.servers": "a:1,b:2"}
+    assert kafka_read_options("kafka://a:1/True,False", max_per_batch=50) == {
+        "kafka.bootstrap.servers": "a:1",
+        "subscribe": "True,False",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50",
+    }
+    for address in ("kafka://a:1", "kafka:///payments", "folder/payments"):
+        with pytest.raises(ValueError):
+            kafka_read_options(address)
+
+
+def test_the_drill_crashes_even_if_all_deliveries_arrive_at_once(spark, store, folders, tmp_path):
+    topic, output, progress = folders
+    deliveries = [(number, START, payload(10**9 + number)) for number in range(9)]
+    feed = frame_of(spark, deliveries, schemas.DELIVERIES)
+    tally = live.recovery_drill(Replay(feed, topic, n_batches=3), store, output, progress)
+    assert rows_of(tally, "n_counted", "n_stored") == {(9, 9): 1}
+    with pytest.raises(RuntimeError, match="nothing has failed"):
+        live.recovery_drill(Topic(spark, topic), store, output, f"{tmp_path}/other")
+
+
+def test_live_scores_rank_what_analysts_later_found_fraudulent_first(spark, datasets):
+    folder = datasets / "sf0.01"
+    findings = spark.read.parquet(f"{folder}/feed_labels.parquet").dropna()
+    scored = streams.stream_fraud_scores(spark, str(folder)).join(findings, "delivery_id")
+    assert area_under_roc(scored, "is_fraud", "score").first().auc > 0.75

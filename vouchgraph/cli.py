@@ -1,19 +1,24 @@
 """Verify payments, keep the stored tables and publish reports."""
 
 import argparse
+import csv
 import dataclasses
 import json
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph import schemas
+from vouchgraph.functions.times import instant, to_micros
 from vouchgraph.graph.hops import MAX_HOPS, verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live, load, maintenance, publishing, reports, scoring
+from vouchgraph.jobs.pages import PageStore
 from vouchgraph.models.fraud import FraudModel
 from vouchgraph.operators import ingest
 from vouchgraph.operators.connections import FRIENDS_SHOWN
@@ -23,6 +28,7 @@ from vouchgraph.session import build_session
 from vouchgraph.sources.archive import DailyFiles, read_lines
 from vouchgraph.sources.database import Database
 from vouchgraph.sources.dataset import Dataset
+from vouchgraph.sources.keys import Keys
 from vouchgraph.sources.store import Store, quarantine_table
 from vouchgraph.sources.topics import Topic
 from vouchgraph.streaming import alerts, dashboards, routing
@@ -72,20 +78,22 @@ ARGUMENTS = {
     "--fraud-model": {"help": "score unverified deliveries with the model saved here"},
     "--kafka": {"help": "route to the brokers at kafka://host:port instead of to folders"},
     "--history": {"help": "also keep every user's latest payments current in this folder"},
-    "--forget-after": {"help": "close each minute after an interval such as '7 days'"},
+    "--pages": {"action": "store_true", "help": "also keep all pages ready for 'user-page'"},
     "--days": {"type": int, "nargs": 2, "default": (1, 31), "metavar": ("FIRST", "LAST")},
     "--limit": {"type": int, "help": "most rows or friends per user; 0 for no limit"},
-    "--users": {"type": int, "nargs": "+", "help": "only these user ids"},
+    "--users": {"type": int, "nargs": "+", "help": "refresh only these users' pages"},
     "--as-of": {"help": "UTC time at which the report ends; now by default"},
     "--lists": {"action": "store_true", "help": "read exported counter lists"},
-    "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+    "--output": {
+        "dest": "result_folder",
+        "help": "new folder to write the result to as Parquet, instead of showing it",
+    },
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
 }
 
 _PLACES = ("source", "store", "output", "progress")
 _PACE = ("--until-caught-up", "--every", "--max-per-batch")
 _VERIFIER = ("--max-hops", "--dashboards", "--monitor", "--fraud-model", "--kafka")
-_ROWS_SHOWN = 50
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _commands: dict[str, tuple[Command, Sequence[str], dict]] = {}
@@ -139,10 +147,10 @@ def _store_verdicts(spark: SparkSession, args: Namespace) -> None:
     live.store_verdicts(_topic(spark, args), Store(spark, args.store), args.progress, args.history)
 
 
-@_command("live", *_PLACES, *_PACE, *_VERIFIER)
+@_command("live", *_PLACES, *_PACE, *_VERIFIER, "--pages")
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run the whole live path: verify, count, route and store."""
-    store, options = Store(spark, args.store), _options(spark, args)
+    store, options = Store(spark, args.store), _options(spark, args) | {"pages": args.pages}
     live.run_live_path(_topic(spark, args), store, args.output, args.progress, **options)
 
 
@@ -161,11 +169,10 @@ def _verify_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return live.verify_daily_files(files, _graph(spark, args), args.output, args.progress)
 
 
-@_command("watch-feed", "source", "output", "progress", *_PACE, "--forget-after")
+@_command("watch-feed", "source", "output", "progress", *_PACE)
 def _watch_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep the feed's rejected deliveries and delays per minute in a table."""
-    source = _topic(spark, args)
-    dashboards.watch_feed_health(spark, source, args.output, args.progress, args.forget_after)
+    dashboards.watch_feed_health(spark, _topic(spark, args), args.output, args.progress)
 
 
 @_command("run-all", "pattern", *_PLACES, "--max-per-batch", until_caught_up=True)
@@ -198,13 +205,23 @@ def _friend_lists(spark: SparkSession, args: Namespace) -> None:
     reports.publish_friend_lists(Store(spark, args.store).friendships.read(), args.output)
 
 
-@_command("page", "report", "published", "user_ids")
+@_command("page", "report", "published", "user_ids", "--output")
 def _page(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show some users' rows of a published report."""
-    return PAGES[args.report](spark, args.published, args.user_ids)
+    users = Keys(_user_rows(spark, args.user_ids), "user_id")
+    return PAGES[args.report](spark, args.published, users)
+
+
+@_command("user-page", "store", "output", "user_ids", "--as-of", "--output")
+def _user_page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show some users' current payments and friends, from a live path run with --pages."""
+    asked_at = instant(to_micros(args.as_of or datetime.now(timezone.utc)))
+    requests = _user_rows(spark, args.user_ids).withColumn("asked_at", asked_at)
+    pages = PageStore(Store(spark, args.store), args.output).answer(requests)
+    return pages.orderBy("user_id", "section", "rank_no")
 
 
-@_command("volume", "counters", "--as-of", "--lists")
+@_command("volume", "counters", "--as-of", "--lists", "--output")
 def _volume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show all and verified payments in each of the last 21 seconds."""
     as_of = args.as_of or datetime.now(timezone.utc)
@@ -215,7 +232,7 @@ def _volume(spark: SparkSession, args: Namespace) -> DataFrame:
     return series.orderBy("second_start")
 
 
-@_command("fraud", "counters", "--as-of", "--lists")
+@_command("fraud", "counters", "--as-of", "--lists", "--output")
 def _fraud(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show who sent and received most unverified payments in the last six minutes."""
     as_of = args.as_of or datetime.now(timezone.utc)
@@ -244,11 +261,18 @@ def _refresh_graph(spark: SparkSession, args: Namespace) -> None:
     maintenance.refresh_graph_from_ledger(Store(spark, args.store))
 
 
+@_command("revoke-fraud", "store", "labels")
+def _revoke_fraud(spark: SparkSession, args: Namespace) -> DataFrame:
+    """End the friendships of people whose payments analysts found fraudulent."""
+    judged = maintenance.revoke_fraud_friendships(Store(spark, args.store), _labels(spark, args))
+    return judged.groupBy("revoked").count()
+
+
 @_command("compact", "store", "output")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the many small parts that a stopped live path has left in its tables."""
     for table in live.growing_tables(Store(spark, args.store), args.output):
-        maintenance.compact(table)
+        table.compact()
 
 
 @_command("publish-database", "store")
@@ -259,7 +283,13 @@ def _publish_database(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_tables(Database.from_settings(spark), *tables)
 
 
-@_command("look-up", "user_ids")
+@_command("store-verdicts-in-database", "source", "progress", *_PACE)
+def _store_verdicts_in_database(spark: SparkSession, args: Namespace) -> None:
+    """Insert the payments of the two verdict topics into the published database."""
+    publishing.store_verdicts(_topic(spark, args), Database.from_settings(spark), args.progress)
+
+
+@_command("look-up", "user_ids", "--output")
 def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show users as the published database knows them."""
     return publishing.look_up_users(Database.from_settings(spark), _user_rows(spark, args.user_ids))
@@ -269,8 +299,7 @@ def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
 def _score_fraud(spark: SparkSession, args: Namespace) -> None:
     """Train and save a fraud model, score later payments, and report its quality."""
     ledger = Store(spark, args.store).ledger.read()
-    labels = spark.read.schema(schemas.FRAUD_LABELS).parquet(args.labels)
-    scoring.score_later_payments(ledger, labels, args.cutoff, args.output)
+    scoring.score_later_payments(ledger, _labels(spark, args), args.cutoff, args.output)
 
 
 @_command("predict-links", "store", "cutoff", "output")
@@ -289,8 +318,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not given.keys() <= defaults.keys():
         raise SystemExit(f"the parameters of {args.name} are: {', '.join(defaults) or 'none'}")
     parameters = {name: type(defaults[name])(text) for name, text in given.items()}
-    result = query(spark, args.dataset, **parameters)
-    return result.write.parquet(args.output) if args.output else result
+    return query(spark, args.dataset, **parameters)
 
 
 def _key_values(settings: list[str]) -> dict[str, str]:
@@ -322,13 +350,25 @@ def _options(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _user_rows(spark: SparkSession, user_ids: list[int] | None) -> DataFrame | None:
-    return user_ids and spark.createDataFrame(user_ids, "bigint").toDF("user_id")
+    return user_ids and spark.createDataFrame(pa.table({"user_id": user_ids}))
+
+
+def _labels(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.FRAUD_LABELS).parquet(args.labels)
 
 
 def _entries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.COUNTER_ENTRIES).parquet(path)
 
 
+def _show(result: DataFrame) -> None:
+    """Print every row, separated by tabs, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    texts = result.select([result[name].cast("string") for name in result.columns])
+    writer.writerows(texts.toLocalIterator())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="vouchgraph", description=__doc__)
@@ -339,7 +379,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
-        command.set_defaults(run=run, **defaults)
+        command.set_defaults(run=run, result_folder=None, **defaults)
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
@@ -356,5 +396,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master, _key_values(args.conf))
     result = args.run(spark, args)
-    if result is not None:
-        result.show(_ROWS_SHOWN, truncate=False)
+    if args.result_folder:
+        result.write.parquet(args.result_folder)
+    elif result is not None:
+        _show(result)

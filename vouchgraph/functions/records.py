@@ -5,12 +5,13 @@ schema would blur: a missing key (SQL null) from a key that holds JSON null, and
 ``true`` from the text ``"true"``.
 
 Spark's parsers stop after the first JSON value and ignore whatever follows. A line is therefore
-parsed inside an envelope that ends with a mark, which exposes trailing text and records that have
-run together.
+parsed inside an envelope, as the one element of a list between two marks. That exposes trailing
+text and records that have run together. The mark is random, so no line can forge the envelope.
 
 The functions take the names of columns, or paths into them such as ``actor.id``.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ ROUTING_PERSON_KEYS = ("id", "is_business")
 LEDGER_PERSON_KEYS = ("username", "picture")
 LEDGER_RECORD_KEYS = ("payment_id", "message", "created_time")
 
+_MARK = secrets.token_hex(12)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,17 +42,19 @@ _JSON_TYPES = {
 
 def _layout(record_keys: Iterable[str], person_keys: Iterable[str]) -> str:
     person = f"struct<{', '.join(f'{key}: variant' for key in person_keys)}>"
-    fields = [f"{key}: variant" for key in record_keys]
+    fields = ["mark: string", *(f"{key}: variant" for key in record_keys)]
     fields += [f"actor: {person}", f"transactions: array<struct<target: {person}>>"]
     return f"struct<{', '.join(fields)}>"
 
 
 ROUTING_LAYOUT = _layout((), ROUTING_PERSON_KEYS)
 FULL_LAYOUT = _layout((*LEDGER_RECORD_KEYS, "type"), ROUTING_PERSON_KEYS + LEDGER_PERSON_KEYS)
+ANY_KEYS_LAYOUT = "map<string, variant>"
 
 
 def _envelope(payload: str) -> Column:
-    return F.expr(f"""concat('{{"line":[', {payload}, '],"end_of_line":true}}')""")
+    mark = f'{{"mark":"{_MARK}"}}'
+    return F.expr(f"""concat('{{"line":[{mark},', {payload}, ',{mark}]}}')""")
 
 
 def parse_quickly(payload: str, layout: str) -> Column:
@@ -59,20 +63,21 @@ def parse_quickly(payload: str, layout: str) -> Column:
     Its field ``misfit`` is set if the line is malformed or something in it has another shape than
     the layout says. The record may then be incomplete, and needs :func:`parse_thoroughly`.
     """
-    schema = f"line array<{layout}>, end_of_line boolean, misfit string"
+    schema = f"line array<{layout}>, misfit string"
     return F.from_json(_envelope(payload), schema, _STRICT_JSON)
 
 
 def parse_thoroughly(payload: str, layout: str) -> Column:
     """An envelope in which exactly the values that don't fit are null. About three times slower."""
-    schema = f"struct<line: array<{layout}>, end_of_line: boolean>"
+    schema = f"struct<line: array<{layout}>>"
     return F.try_variant_get(F.try_parse_json(_envelope(payload)), "$", schema)
 
 
 def unwrap(envelope: str) -> Column:
     """The record in an envelope; null unless the line is one well-formed JSON value."""
-    is_one_value = f"{envelope}.end_of_line AND size({envelope}.line) = 1"
-    return F.expr(f"CASE WHEN {is_one_value} THEN get({envelope}.line, 0) END")
+    first, last = (_text(f"get({envelope}.line, {place})['mark']") for place in (0, 2))
+    is_one_value = f"size({envelope}.line) = 3 AND {first} = '{_MARK}' AND {last} = '{_MARK}'"
+    return F.expr(f"CASE WHEN {is_one_value} THEN get({envelope}.line, 1) END")
 
 
 def lacks_any(keys: Iterable[str], *objects: str) -> Column:

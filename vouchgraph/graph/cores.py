@@ -12,37 +12,79 @@ from pyspark.sql import functions as F
 from vouchgraph.graph.components import component_leaders
 from vouchgraph.graph.index import FriendGraph, to_friend
 from vouchgraph.operators.skew import lookup
-from vouchgraph.sources.scratch import materialize, measured, release
+from vouchgraph.sources.keys import only_keys
+from vouchgraph.sources.scratch import materialize, measured, release, row_count
 
 _SWEEPS_PER_PASS = 4
 
+# Once a pass lowers fewer than this share of the estimates, sweeps keep to their surroundings.
+_LOCAL_SHARE = 0.02
+
+_USER = ["user_id", "degree"]
+
 
 def core_numbers(graph: FriendGraph, passes_per_collapse: int = 8) -> DataFrame:
     """Per user, the greatest ``k`` of a group around them in which all have ``k`` friends."""
-    estimates = graph.users.select("user_id", "degree", F.col("degree").alias("core"))
-    last_sum = -1
+    estimates = graph.users.select(*_USER, F.col("degree").alias("core"))
+    n_fallen = n_users = row_count(graph.users)
     with graph.pinned() as pinned:
         for pass_no in count(1):
-            lowered = estimates
             if pass_no % passes_per_collapse == 0:
-                lowered = _collapse_chains(lowered, pinned)
-            for _ in range(_SWEEPS_PER_PASS):
-                lowered = _sweep(lowered, pinned)
-            previous, estimates = estimates, materialize(lowered, core_sum=F.sum("core"))
+                lowered = _sweep_all(_collapse_chains(estimates, pinned), pinned)
+            elif n_fallen >= _LOCAL_SHARE * n_users:
+                lowered = _sweep_all(estimates, pinned)
+            else:
+                lowered = _sweep_around_fallen(estimates, pinned)
+            previous, estimates = estimates, _updated(estimates, lowered)
             release(previous)
-            if measured(estimates, "core_sum") == last_sum:
+            if not (n_fallen := measured(estimates, "n_fallen")):
                 break
-            last_sum = measured(estimates, "core_sum")
     return estimates.selectExpr("user_id", "degree AS n_friends", "int(core) AS core_number")
 
 
-def _sweep(estimates: DataFrame, graph: FriendGraph) -> DataFrame:
-    """Friends are counted by level first, so even a hub's window has few rows."""
-    level = F.least("core", "friend.degree").alias("level")
-    levels = graph.send(estimates).groupBy(*to_friend(), level).count()
+def _updated(estimates: DataFrame, lowered: DataFrame) -> DataFrame:
+    """The estimates after a pass, in order of id. ``fell`` marks those that it has lowered."""
+    both = estimates.join(lowered.selectExpr("user_id", "core AS new"), "user_id", "left")
+    updated = both.selectExpr(*_USER, "least(core, new) AS core", "new < core AS fell")
+    return materialize(updated.sortWithinPartitions("user_id"), n_fallen=F.count_if("fell"))
+
+
+def _sweep_all(estimates: DataFrame, graph: FriendGraph) -> DataFrame:
+    for _ in range(_SWEEPS_PER_PASS):
+        estimates = _h_indexes(graph.send(estimates).select(*to_friend(), "core"))
+    return estimates
+
+
+def _sweep_around_fallen(estimates: DataFrame, graph: FriendGraph) -> DataFrame:
+    """The estimates that fall in a pass over only those users whose friends' have just fallen."""
+    fallen = lowered = estimates.where("fell").select(*_USER, "core")
+
+    def current(users: DataFrame) -> DataFrame:
+        stored = only_keys(estimates, users, "user_id").select(lowered.columns)
+        return stored.union(lowered).groupBy(_USER).agg(F.min("core").alias("core"))
+
+    for _ in range(_SWEEPS_PER_PASS):
+        news = graph.send(fallen).groupBy(to_friend()).agg(F.min("core").alias("lowest"))
+        affected = materialize(current(news).join(news, _USER).where("lowest < core"))
+        asked = graph.send(affected).selectExpr("friend.id user_id", "struct(user_id, degree) by")
+        heard = lookup(asked, current(asked), "user_id").select("by.*", "core")
+        recounted = _h_indexes(heard).join(affected.selectExpr("user_id", "core was"), "user_id")
+        fallen = materialize(recounted.where("core < was").select(lowered.columns))
+        if not row_count(fallen):
+            break
+        lowered = lowered.union(fallen)
+    return lowered.groupBy(_USER).agg(F.min("core").alias("core"))
+
+
+def _h_indexes(heard: DataFrame) -> DataFrame:
+    """Each user's new estimate, from one row per friend with that friend's ``core``.
+
+    Friends are counted by level first, so even a hub's window has few rows.
+    """
+    levels = heard.groupBy(*_USER, F.least("core", "degree").alias("level")).count()
     n_at_least = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
     supported = levels.withColumn("core", F.least("level", n_at_least))
-    return supported.groupBy("user_id", "degree").agg(F.max("core").alias("core"))
+    return supported.groupBy(_USER).agg(F.max("core").alias("core"))
 
 
 def _collapse_chains(estimates: DataFrame, graph: FriendGraph) -> DataFrame:

@@ -5,83 +5,114 @@ serve as *landmarks*: one sweep over the graph per hop tells every user which la
 away, and so gives each pair its shortest walk through one. Walks that avoid all landmarks are
 found by growing a ball around both ends, only for as long as they could still be shorter. See
 Farhan et al., "A Highly Scalable Labelling Approach for Exact Distance Queries" (EDBT 2019).
+
+There can be any number of landmarks, in *blocks* of one bit each. Whoever has so many friends that
+copying their list into each friend's ball would cost more than a bit of a sweep is one.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, each_party
 from vouchgraph.graph.index import FriendGraph, to_friend
+from vouchgraph.operators.ordering import descending, running, total
 from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize, measured, release
 
-# One bit of a bigint each. The number affects speed only.
-MOST_LANDMARKS = 63
+_BLOCK_BITS = 64
 
 
 def long_distances(
-    pairs: DataFrame, graph: FriendGraph, max_hops: int, n_landmarks: int = MOST_LANDMARKS
+    pairs: DataFrame, graph: FriendGraph, max_hops: int, hub_degree: int | None = None
 ) -> DataFrame:
-    """``(user_a, user_b, hops)`` for those of the distinct pairs within ``max_hops``."""
-    if not 0 <= n_landmarks <= MOST_LANDMARKS:
-        raise ValueError(f"n_landmarks must be from 0 to {MOST_LANDMARKS}, not {n_landmarks}")
-    pairs = materialize(pairs.select(PAIR))
-    best_connected = graph.users.orderBy(F.desc("degree"), "user_id").take(n_landmarks)
-    landmarks = [user.user_id for user in best_connected]
+    """``(user_a, user_b, hops)`` for those of the distinct pairs within ``max_hops``.
+
+    Users with more than ``hub_degree`` friends are landmarks. It changes no result, and by default
+    is chosen from the graph.
+    """
+    if hub_degree is None:
+        hub_degree = _balanced_hub_degree(graph)
+    pairs = materialize(graph.with_ends(pairs.select(PAIR)).select(*PAIR, "far.degree"))
 
     is_self_pair = F.col("user_a") == F.col("user_b")
     with graph.pinned() as pinned:
-        bounded = _through_landmarks(pairs.where(~is_self_pair), pinned, landmarks, max_hops)
-        between_others = _around_landmarks(bounded, pinned, landmarks)
+        bounded = _through_landmarks(pairs.where(~is_self_pair), pinned, hub_degree, max_hops)
+        between_others = _around_landmarks(bounded, pinned, hub_degree)
     back_to_self = graph.users.select(
         F.col("user_id").alias("user_a"), F.when(F.col("has_loop"), 1).otherwise(2).alias("hops")
     )
     to_self = pairs.where(is_self_pair).join(back_to_self, "user_a")
-    return between_others.unionByName(to_self).where(F.col("hops") <= max_hops)
+    return between_others.unionByName(to_self).where(F.col("hops") <= max_hops).drop("degree")
+
+
+def _balanced_hub_degree(graph: FriendGraph) -> int:
+    """The degree at which both ways cost the same, or a lower one that fills the first block."""
+    n_entries = graph.users.select(F.sum("degree")).first()[0] or 0
+    largest = graph.users.select("degree").orderBy(F.desc("degree")).take(_BLOCK_BITS + 1)
+    return min([math.isqrt(n_entries // _BLOCK_BITS) + _BLOCK_BITS, *(n for (n,) in largest)])
 
 
-def _landmark_masks(graph: FriendGraph, landmarks: list[int], max_hops: int) -> DataFrame:
-    """Per user, an array whose element ``d`` has a bit for each landmark within ``d`` hops."""
-    bit_no = F.array_position(F.lit(landmarks).cast("array<bigint>"), F.col("user_id")) - 1
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no.cast("int"))
+def _landmark_masks(graph: FriendGraph, hub_degree: int, max_hops: int) -> DataFrame:
+    """Per user and block, an array whose element ``d`` has a bit per landmark within ``d`` hops.
+
+    A sweep stops at anyone with more friends than its block's largest: walks through them are
+    measured by an earlier block.
+    """
+    landmarks = graph.users.where(F.col("degree") > hub_degree).select(
+        "user_id", "degree", F.lit("all").alias("group"), descending("degree").alias("by_size")
+    )
+    numbered = running(landmarks, ["group"], ["by_size", "user_id"], no=total(F.lit(1)))
     names = ["within_0"]
-    masks = graph.users.select(
-        "user_id", "degree", F.when(bit_no >= 0, own_bit).otherwise(0).alias(names[0])
+    masks = numbered.selectExpr(
+        "user_id",
+        "degree",
+        f"no div {_BLOCK_BITS} AS block",
+        f"max(degree) OVER (PARTITION BY no div {_BLOCK_BITS}) AS largest",
+        f"shiftleft(1L, int(no % {_BLOCK_BITS})) AS {names[0]}",
     )
     for hops in range(1, max_hops + 1):
         known, name = F.col(names[-1]), f"within_{hops}"
-        heard = graph.send(masks.where(known != 0)).select(*to_friend(), known.alias(name))
+        has_news = ~known.eqNullSafe(F.col(names[-2])) if hops > 1 else F.lit(True)
+        sent = graph.send(masks.where(has_news)).where("friend.degree <= largest")
+        heard = sent.select(*to_friend(), "block", "largest", known.alias(name))
         names.append(name)
         merged = (
             masks.withColumn(name, known)
             .unionByName(heard, allowMissingColumns=True)
-            .groupBy("user_id", "degree")
+            .groupBy("user_id", "degree", "block", "largest")
             .agg(*(F.bit_or(column).alias(column) for column in names))
         )
         previous, masks = masks, materialize(merged)
         release(previous)
-    return masks.select("user_id", F.array(*names).alias("masks"))
+    return masks.select("user_id", "block", F.array(*names).alias("masks"))
 
 
 def _through_landmarks(
-    pairs: DataFrame, graph: FriendGraph, landmarks: list[int], max_hops: int
+    pairs: DataFrame, graph: FriendGraph, hub_degree: int, max_hops: int
 ) -> DataFrame:
-    """Pairs in the graph, with their ``hops`` by way of a landmark, at most ``max_hops`` + 1."""
-    masks = _landmark_masks(graph, landmarks, max_hops)
-    for end in PAIR:
-        pairs = lookup(pairs, masks.toDF(end, f"{end}_masks"), end, "inner")
-    of_a, of_b = F.col("user_a_masks"), F.col("user_b_masks")
+    """The pairs with their ``hops`` by way of a landmark, at most ``max_hops`` + 1."""
+    masks = _landmark_masks(graph, hub_degree, max_hops)
+    with_a = lookup(pairs, masks.toDF("user_a", "block", "of_a"), "user_a", "inner")
+    with_both = lookup(with_a, masks.toDF("user_b", "block", "of_b"), ["user_b", "block"], "inner")
     lengths = [
-        F.when(of_a[from_a].bitwiseAND(of_b[hops - from_a]) != 0, hops)
+        f"if(of_a[{from_a}] & of_b[{hops - from_a}] <> 0, {hops}, null)"
         for hops in range(1, max_hops + 1)
         for from_a in range(hops + 1)
     ]
-    return pairs.select(*PAIR, F.least(*lengths, F.lit(max_hops + 1)).alias("hops"))
+    found = with_both.selectExpr(*PAIR, f"least({', '.join(lengths)}) AS hops")
+    return _lowered(pairs.withColumn("hops", F.lit(max_hops + 1)), found)
+
 
+def _lowered(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    both = pairs.unionByName(found, allowMissingColumns=True).groupBy(PAIR)
+    return both.agg(F.max("degree").alias("degree"), F.min("hops").alias("hops"))
 
-def _around_landmarks(pairs: DataFrame, graph: FriendGraph, landmarks: list[int]) -> DataFrame:
+
+def _around_landmarks(pairs: DataFrame, graph: FriendGraph, hub_degree: int) -> DataFrame:
     """Lower each pair's ``hops`` to that of its shortest walk without a landmark."""
-    avoids_landmarks = ~F.col("user_a").isin(landmarks) & ~F.col("user_b").isin(landmarks)
+    avoids_landmarks = F.col("degree") <= hub_degree
 
     def is_open(radius: int) -> Column:
         return avoids_landmarks & (F.col("hops") > 2 * radius + 1)
@@ -99,7 +130,7 @@ def _around_landmarks(pairs: DataFrame, graph: FriendGraph, landmarks: list[int]
         radius += 1
         beyond = rim.select("centre", *to_friend(), F.lit(radius).alias("distance"))
         grown = materialize(
-            kept.unionByName(beyond.where(~F.col("user_id").isin(landmarks)))
+            kept.unionByName(beyond.where(avoids_landmarks))
             .groupBy("centre", "user_id", "degree")
             .agg(F.min("distance").alias("distance"))
         )
@@ -108,12 +139,10 @@ def _around_landmarks(pairs: DataFrame, graph: FriendGraph, landmarks: list[int]
         members = grown.select("centre", "user_id", "distance")
         rim_of_a = members.where(F.col("distance") == radius).toDF("user_a", "user_id", "from_a")
         near_b = members.where(F.col("distance") >= radius - 1).toDF("user_b", "user_id", "from_b")
-        meetings = open_pairs.join(rim_of_a, "user_a").join(near_b, ["user_b", "user_id"])
+        reached = lookup(open_pairs, rim_of_a, "user_a", "inner")
+        meetings = reached.join(near_b, ["user_b", "user_id"])
         lengths = meetings.select(*PAIR, (F.col("from_a") + F.col("from_b")).alias("hops"))
-        lowered = materialize(
-            pairs.unionByName(lengths).groupBy(PAIR).agg(F.min("hops").alias("hops")),
-            n_open=F.count_if(is_open(radius)),
-        )
+        lowered = materialize(_lowered(pairs, lengths), n_open=F.count_if(is_open(radius)))
         release(pairs, balls)
         pairs, balls = lowered, grown
     release(balls)

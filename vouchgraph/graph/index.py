@@ -22,8 +22,6 @@ from vouchgraph.sources.scratch import materialize, release
 SHARD_SIZE_SETTING = "spark.vouchgraph.shardSize"
 SHARD_SIZE = 128
 
-_TOP_HUBS = 32
-
 
 def friend_edges(friendships: DataFrame, self_loops: bool = False) -> DataFrame:
     """Distinct ``(src, dst)`` rows with both directions of every friendship.
@@ -74,13 +72,12 @@ class FriendGraph:
 
     ``users`` has ``user_id``, ``degree`` (the number of other friends) and ``has_loop``.
     ``shards`` has ``user_id``, ``shard`` and ``friends``, an array of ``(id, degree, ...)``.
-    ``top_hubs`` holds the few greatest degrees, if ``users`` is too large to broadcast.
     """
 
     users: DataFrame
     shards: DataFrame
     shard_size: int
-    top_hubs: dict[int, int]
+    is_pinned: bool = False
 
     @classmethod
     def of(cls, friendships: DataFrame, self_loops: bool = False) -> "FriendGraph":
@@ -106,11 +103,7 @@ class FriendGraph:
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
         friend = F.struct("id", F.coalesce("degree", F.lit(0)).alias("degree"), *attributes)
         shards = described.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
-        top_hubs = {}
-        if not fits_broadcast(users):
-            largest = hubs.select("user_id", "degree").orderBy(F.desc("degree"))
-            top_hubs = dict(largest.take(_TOP_HUBS))
-        graph = cls(users, materialize(shards), shard_size, top_hubs)
+        graph = cls(users, materialize(shards), shard_size)
         release(edges)
         return graph
 
@@ -131,7 +124,7 @@ class FriendGraph:
         )
         try:
             concurrently(users.sparkSession, users.count, shards.count)
-            yield replace(self, users=users, shards=shards)
+            yield replace(self, users=users, shards=shards, is_pinned=True)
         finally:
             users.unpersist()
             shards.unpersist()
@@ -148,21 +141,20 @@ class FriendGraph:
         """A generator of the numbers of those shards."""
         return F.expr(f"explode(sequence(0, {_n_shards(degree, self.shard_size)} - 1))")
 
-    def with_ends(self, pairs: DataFrame) -> DataFrame:
+    def with_ends(self, pairs: DataFrame, keep_strangers: bool = False) -> DataFrame:
         """Add the nodes ``near`` and ``far`` to ``(user_a, user_b)`` rows.
 
-        A pair with an end that the graph lacks is dropped here, before any list is read. The
-        degree of a top hub is known already, so its many pairs are joined by their other end.
+        A pair with an end that the graph lacks is dropped here, before any list is read. With
+        ``keep_strangers``, such an end has no friends instead.
         """
-        rows = pairs
-        for end, other in (PAIR, PAIR[::-1]):
-            key, degree = end, "_degree"
-            if self.top_hubs:
-                known = f"try_element_at({_map_of(self.top_hubs)}, {end})"
-                key, degree = f"nvl2({known}, {other}, {end})", f"coalesce({known}, _degree)"
-            degrees = self.users.selectExpr("user_id AS _id", "degree AS _degree")
-            joined = rows.join(degrees, F.expr(f"_id = {key}"))
-            rows = joined.withColumn(f"_{end}", node(end, degree)).drop("_id", "_degree")
+        rows, users, join = pairs, self.users, DataFrame.join
+        if self.is_pinned:
+            rows, join = materialize(pairs), lookup
+            users = _looked_up(users, rows.select(each_party(*PAIR)))
+        for end in PAIR:
+            degrees = users.selectExpr(f"user_id AS {end}", "degree AS _degree")
+            joined = join(rows, degrees, end, "left" if keep_strangers else "inner")
+            rows = joined.withColumn(f"_{end}", node(end, "coalesce(_degree, 0)")).drop("_degree")
         oriented = rows.withColumns(by_degree("_user_a", "_user_b"))
         return oriented.selectExpr(*pairs.columns, "near", "far")
 
@@ -194,13 +186,28 @@ class FriendGraph:
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values``, which has ``user_id`` and ``degree``, once per ``friend``."""
-        lists = self._fetch(values, "user_id", self.each_shard("degree"), "friends")
+        sharded = values.withColumn("shard", self.each_shard("degree"))
+        lists = sharded.join(self.shards, ["user_id", "shard"])
         return lists.selectExpr(*values.columns, "explode(friends) AS friend")
 
     def _fetch(self, rows: DataFrame, user_id: str, shard: Column, name: str) -> DataFrame:
         key = ["_user_id", "_shard"]
         keyed = rows.withColumn("_shard", shard).withColumn("_user_id", F.col(user_id))
-        return keyed.join(self.shards.toDF(*key, name), key).drop(*key)
+        lists = self.shards.toDF(*key, name)
+        if not self.is_pinned:
+            return keyed.join(lists, key).drop(*key)
+        keyed = materialize(keyed)
+        return lookup(keyed, _looked_up(lists, keyed.select(key)), key, "inner").drop(*key)
+
+
+def _looked_up(pinned: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a pinned table that some keys ask for.
+
+    A pinned table stays where it is, so all rows joined to one of its keys would meet in one task,
+    out of reach of adaptive skew handling. Each key therefore asks once, and the answers can then
+    be broadcast or salted.
+    """
+    return materialize(pinned.join(keys.distinct(), keys.columns, "left_semi"))
 
 
 def to_friend() -> list[Column]:
@@ -208,10 +215,6 @@ def to_friend() -> list[Column]:
     return [F.expr("friend.id AS user_id"), F.expr("friend.degree AS degree")]
 
 
-def _map_of(numbers: dict[int, int]) -> str:
-    return f"map({', '.join(f'{key}L, {value}L' for key, value in numbers.items())})"
-
-
 def _n_shards(degree: str, shard_size: int) -> str:
     return f"greatest(int(ceil({degree} / {shard_size})), 1)"
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
 from vouchgraph.graph.index import FriendGraph, has_fewer_friends, node
 from vouchgraph.operators.ordering import running, total
+from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize
 
 # Keeps floating-point error from tightening a bound that is a whole number.
@@ -79,8 +80,7 @@ def similar_circles(graph: FriendGraph, min_friends: int = 4, threshold: float =
     short_prefixes = prefixes.where(F.col("n_left") >= 2 * share_of_both * F.col("degree"))
     n_needed = share_of_both * (F.col("near.degree") + F.col("far.degree"))
     candidates = (
-        side(short_prefixes, "near")
-        .join(side(prefixes, "far"), "id")
+        lookup(side(prefixes, "far"), side(short_prefixes, "near"), "id", "inner")
         .where(has_fewer_friends("near", "far"))
         .where(F.least("near_left", "far_left") >= n_needed)
         .select("near", "far")

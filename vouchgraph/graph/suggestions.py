@@ -1,122 +1,135 @@
-"""The friends of friends that each user has most friends in common with, exactly.
+"""The friends of friends that each user has most in common with, exactly.
 
-Pairing up the friends of a hub would take time quadratic in their number. So every user sets their
-largest few hubs aside, and candidates come from two sources:
+A pair's score is the sum of a weight over all its common friends. Pairs that share a friend who is
+no hub are found by a join. Pairing up the friends of a hub would be quadratic, so they are grouped
+into *circles*: those friends of one hub who also have the same larger hubs. Circles are compared,
+not people, and each is given a ranking of the hub's friends by the hubs they share with it.
 
-* common friends that at least one of the two users has not set aside, found by a join;
-* *circles*, the users who have all set aside the same combination of hubs. Among candidates who
-  share nothing else, smaller ids win, so only the first members of a circle can be suggested.
-
-Either way, the hubs that both have set aside are then added to the count.
+That ranking has a pair's true score if the hub is its least connected common friend, and never too
+high a score otherwise. So a user need read it only until enough of the names are not their friends.
 """
 
-from itertools import combinations
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchgraph.functions.times import floor_div
-from vouchgraph.graph.index import FriendGraph
-from vouchgraph.operators.ordering import running, top_rows, total
-from vouchgraph.operators.skew import lookup
+from vouchgraph.graph.index import FriendGraph, by_degree, has_fewer_friends, node
+from vouchgraph.operators.ordering import descending, running, top_rows, total
+from vouchgraph.operators.skew import counted_off, lookup
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize
 
-# These three affect speed only.
+# Where the two ways of finding pairs meet. No result depends on it.
 HUB_DEGREE = 64
-_HUBS_SET_ASIDE = 4
-_MEMBERS_PER_PAGE = 16
 
-_USER = ["user_id", "degree", "hubs"]
-_CANDIDATE = ["candidate_id", "candidate_degree", "candidate_hubs"]
+Weight = Callable[[Column], Column]
+
+_CIRCLE = ["hub_id", "circle"]
+_SCORED = ["user_id", "candidate_id", "score"]
 
 
 def suggest_friends(graph: FriendGraph, limit: int = 7, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Up to ``limit`` non-friends per user, by ``n_mutual`` descending and then by id."""
-    candidates = friend_candidates(graph, limit, hub_degree)
-    best = top_rows(candidates, ["user_id"], [F.desc("n_mutual"), "candidate_id"], limit)
-    return best.select("user_id", "rank_no", "candidate_id", "n_mutual")
+    best = CandidateSearch(graph, hub_degree).best(limit)
+    return best.withColumnRenamed("score", "n_mutual")
+
+
+class CandidateSearch:
+    """A graph, prepared for finding each user's best candidates under any weights."""
+
+    def __init__(self, graph: FriendGraph, hub_degree: int = HUB_DEGREE):
+        self._graph = graph
+        is_hub = F.col("friend.degree") > hub_degree
+        to_hubs = graph.edges().where(is_hub).select("user_id", "friend.*")
+        # In this graph a user's friends are their hubs, each with its true degree as ``size``.
+        self._hubs = FriendGraph.from_edges(to_hubs.toDF("src", "dst", "size"))
+        n_hubs = self._hubs.users.selectExpr("user_id", "degree AS n_hubs")
+        users = graph.users.join(n_hubs, "user_id", "left").select(
+            "user_id", "degree", node("user_id", "coalesce(n_hubs, 0)").alias("user")
+        )
+        entries = materialize(graph.send(users))
+        self._close_entries = entries.where(~is_hub)
+        self._members = _in_circles(materialize(entries.where(is_hub)))
+
+    def best(self, limit: int, weight: Weight = lambda degree: F.lit(1)) -> DataFrame:
+        """Up to ``limit`` non-friends per user, by ``score`` descending and then by id.
+
+        ``weight`` turns a common friend's degree into a positive whole number.
+        """
+        close, through_hubs = concurrently(
+            self._members.sparkSession,
+            lambda: self._with_close_friends(weight),
+            lambda: self._with_hubs_alone(limit, weight),
+        )
+        pair = _SCORED[:2]
+        scored = (
+            close.union(through_hubs)
+            .where(F.col("user_id") != F.col("candidate_id"))
+            .groupBy(pair)
+            .agg(F.max("score").alias("score"))
+            .join(self._graph.edges().select("user_id", "friend.id").toDF(*pair), pair, "left_anti")
+        )
+        best = top_rows(scored, ["user_id"], [F.desc("score"), "candidate_id"], limit)
+        return best.select("user_id", "rank_no", "candidate_id", "score")
+
+    def _with_close_friends(self, weight: Weight) -> DataFrame:
+        """The true scores of all pairs with a common friend who is no hub."""
+        near, far = (
+            self._close_entries.selectExpr("friend.*", f"user AS {end}") for end in ("near", "far")
+        )
+        pairs = materialize(
+            near.join(far.drop("degree"), "id")
+            .where(has_fewer_friends("near", "far"))
+            .groupBy("near", "far")
+            .agg(F.sum(weight(F.col("degree"))).alias("score"))
+        )
+        hubs = self._common_hubs(pairs.where("near.degree > 0"))
+        parts = pairs.union(hubs.select("near", "far", weight(F.col("hub.size"))))
+        totals = parts.groupBy("near.id", "far.id").agg(F.sum("score")).toDF("a", "b", "score")
+        return totals.selectExpr("stack(2, a, b, b, a)", "score").toDF(*_SCORED)
+
+    def _with_hubs_alone(self, limit: int, weight: Weight) -> DataFrame:
+        """For each friend of each hub, the head of their circle's ranking."""
+        n_needed = F.least(F.col("degree") + limit + 1, F.col("hub_size"))
+        circles = materialize(
+            self._members.groupBy(*_CIRCLE, "hub_size").agg(
+                F.min("user").alias("user"),
+                F.count("*").alias("n_members"),
+                F.max(n_needed).alias("n_needed"),
+            )
+        )
+        others = circles.selectExpr("hub_id", "circle AS other", "user AS peer", "n_members AS n")
+        compared = lookup(circles, others, "hub_id", "inner").withColumns(by_degree("user", "peer"))
+        scores = (
+            self._common_hubs(compared)
+            .where("(hub.size, hub.id) >= (hub_size, hub_id)")
+            .groupBy(*_CIRCLE, "other", F.least("n", "n_needed").alias("n"))
+            .agg(F.sum(weight(F.col("hub.size"))).alias("score"))
+        )
+
+        names = self._members.selectExpr("hub_id", "circle other", "place", "user_id candidate_id")
+        slots = materialize(counted_off(scores, F.col("n"), "place"))
+        listed = lookup(slots, names, ["hub_id", "other", "place"], "inner")
+        listed = listed.select(*_CIRCLE, "candidate_id", "score", descending("score").alias("by"))
+        order = ["by", "candidate_id"]
+        rankings = materialize(running(materialize(listed), _CIRCLE, order, place=total(F.lit(1))))
 
+        reads = counted_off(self._members, n_needed, "place").select(*_CIRCLE, "place", "user_id")
+        return lookup(materialize(reads), rankings, [*_CIRCLE, "place"], "inner").select(_SCORED)
 
-def friend_candidates(graph: FriendGraph, limit: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """Every friend of a friend who can be among a user's best ``limit``, with both degrees.
+    def _common_hubs(self, pairs: DataFrame) -> DataFrame:
+        return self._hubs.with_mutual_friends(pairs).withColumn("hub", F.explode("mutual"))
 
-    Of the ``n_mutual`` common friends, ``n_close`` are not hubs that both set aside; ``intimacy``
-    adds up 1 / degree over these. Whoever is left out loses under any score that never falls with
-    these three, breaks ties by id, and uses the candidate's degree only to weigh close friends.
+
+def _in_circles(entries: DataFrame) -> DataFrame:
+    """Each friend of each hub, with their ``circle`` there and their ``place`` in it by id.
+
+    A circle is named by the sum of a 90-bit hash of each of the larger hubs.
     """
-    users = materialize(_with_hubs_set_aside(graph, hub_degree))
-    joined, leaders = concurrently(
-        users.sparkSession,
-        lambda: _through_other_friends(users, graph),
-        lambda: _circle_leaders(users, graph, limit),
-    )
-    pair = ["user_id", "candidate_id"]
-    return (
-        joined.unionByName(leaders, allowMissingColumns=True)
-        .where(F.col("user_id") != F.col("candidate_id"))
-        .groupBy(pair)
-        .agg(
-            F.expr("count(via) + max(size(array_intersect(hubs, candidate_hubs))) AS n_mutual"),
-            F.count("via").alias("n_close"),
-            # Whole numbers add up the same in any order.
-            F.expr("coalesce(sum(1000000 div via.degree), 0) / 1e6 AS intimacy"),
-            F.max("degree").alias("degree"),
-            F.max("candidate_degree").alias("candidate_degree"),
-        )
-        .join(graph.edges().select("user_id", "friend.id").toDF(*pair), pair, "left_anti")
-    )
-
-
-def _with_hubs_set_aside(graph: FriendGraph, hub_degree: int) -> DataFrame:
-    to_hubs = graph.edges().where(F.col("friend.degree") > hub_degree)
-    by_size = [F.desc("friend.degree"), "friend.id"]
-    largest = top_rows(to_hubs, ["user_id"], by_size, _HUBS_SET_ASIDE)
-    lists = largest.groupBy("user_id").agg(F.sort_array(F.collect_list("friend.id")).alias("hubs"))
-    hubs = F.coalesce("hubs", F.array().cast("array<bigint>")).alias("hubs")
-    return graph.users.join(lists, "user_id", "left").select("user_id", "degree", hubs)
-
-
-def _through_other_friends(users: DataFrame, graph: FriendGraph) -> DataFrame:
-    """One row per ordered pair and common friend that not both have set aside."""
-    listed = materialize(graph.send(users).select(F.col("friend").alias("via"), *_USER))
-    is_aside = F.array_contains("hubs", F.col("via.id"))
-    kept, aside = listed.where(~is_aside), listed.where(is_aside)
-
-    def paired(own: DataFrame, others: DataFrame) -> DataFrame:
-        candidates = others.select("via.id", *_USER).toDF("via_id", *_CANDIDATE)
-        return own.join(candidates, F.col("via.id") == F.col("via_id")).drop("via_id")
-
-    return paired(kept, listed).unionByName(paired(aside, kept))
-
-
-def _circle_leaders(users: DataFrame, graph: FriendGraph, limit: int) -> DataFrame:
-    """For each user and circle of theirs, enough first members that ``limit`` are not friends."""
-    hub = [F.get("hubs", place) for place in range(_HUBS_SET_ASIDE)]
-    circles = [
-        F.when(chosen[-1].isNotNull(), F.concat_ws(",", *chosen))
-        for size in range(1, _HUBS_SET_ASIDE + 1)
-        for chosen in combinations(hub, size)
-    ]
-    members = materialize(
-        users.where(F.size("hubs") > 0)
-        .withColumn("circle", F.explode(F.array(*circles)))
-        .where(F.isnotnull("circle"))
-    )
-    candidate = F.struct(*(F.col(own).alias(name) for own, name in zip(_USER, _CANDIDATE)))
-    pages = (
-        running(members, ["circle"], ["user_id"], place=total(F.lit(1)))
-        .groupBy("circle", floor_div(F.col("place"), _MEMBERS_PER_PAGE).alias("page"))
-        .agg(F.collect_list(candidate).alias("candidates"))
-    )
-
-    # A user with many friends has many pages to read; each of their shards takes a share.
-    n_shards = graph.n_shards("degree")
-    last_page = floor_div(F.col("degree") + limit, _MEMBERS_PER_PAGE)
-    wanted = (
-        members.withColumn("shard", graph.each_shard("degree"))
-        .where(F.col("shard") <= last_page)
-        .repartition("user_id", "shard")
-        .withColumn("page", F.explode(F.sequence("shard", last_page, n_shards)))
-    )
-    return lookup(wanted, pages, ["circle", "page"], "inner").select(*_USER, F.inline("candidates"))
+    members = entries.selectExpr("* EXCEPT (friend)", "friend.id hub_id", "friend.degree hub_size")
+    hashed = F.expr("cast(xxhash64(hub_id) AS decimal(20)) * 67108864 + (hash(hub_id) >>> 6)")
+    order = {"by_size": descending("hub_size"), "by_id": descending("hub_id")}
+    named = running(members.withColumns(order), ["user_id"], list(order), circle=total(hashed))
+    named = materialize(named.drop(*order))
+    return materialize(running(named, _CIRCLE, ["user_id"], place=total(F.lit(1))))

@@ -5,14 +5,16 @@ walk exists from the moment that its youngest link does. Only the first payment
 search, because that payment makes all later ones direct.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchgraph.functions.payments import PAIR, both_directions, each_party, unordered_pair
+from vouchgraph.functions.payments import PAIR, both_directions, unordered_pair
 from vouchgraph.functions.times import BEFORE_ALL_TIME
 from vouchgraph.graph.hops import distinct_legs, first_steps, with_leg_columns
 from vouchgraph.graph.index import FriendGraph, as_edges, node
-from vouchgraph.operators.skew import fits_broadcast, lookup
+from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize
 
 
@@ -27,8 +29,7 @@ def verify_in_order(
     stamped = payments.select(*unordered_pair(), _moment(F.unix_micros(time), F.col(key)))
     if friendships is not None:
         always = _moment(F.lit(BEFORE_ALL_TIME), F.lit(0).cast("bigint"))
-        nearby = _within_reach(friendships, payments)
-        stamped = stamped.unionByName(nearby.select(*unordered_pair("src", "dst"), always))
+        stamped = stamped.unionByName(friendships.select(*unordered_pair("src", "dst"), always))
     links = materialize(stamped.groupBy(PAIR).agg(F.min("since").alias("since")))
     graph = FriendGraph.from_edges(as_edges(links))
 
@@ -86,18 +87,24 @@ def _closing_moments(legs: DataFrame, graph: FriendGraph) -> DataFrame:
     )
 
 
-def _within_reach(friendships: DataFrame, payments: DataFrame) -> DataFrame:
-    """The friendships that a three-hop walk between the payments' parties could use.
+def usable_links(pairs: DataFrame, graph: FriendGraph, newer: DataFrame) -> DataFrame:
+    """The links of ``graph`` and the ``newer`` rows that a walk of three between pairs could use.
 
-    Everyone on such a walk is a party or a party's friend. A small batch can thus scan a large
-    stored graph for its own neighbourhood instead of indexing all of it again.
+    Two steps are taken from whichever end has fewer friends, and the last link is looked up. So the
+    result follows the pairs, and a hub's list is read only on the way to a larger hub.
     """
-    if fits_broadcast(friendships):
-        return friendships
-    parties = materialize(payments.select(each_party()).distinct())
-    outward = friendships.select(both_directions("src", "dst"))
-    their_friends = lookup(outward, parties.toDF("src"), "src", "left_semi").select("dst")
-    nearby = materialize(parties.union(their_friends).distinct())
-    for end in ("src", "dst"):
-        friendships = lookup(friendships, nearby.toDF(end), end, "left_semi")
-    return friendships
+    outward = newer.select(both_directions("src", "dst"))
+    links = []
+    for _ in range(2):
+        ends = materialize(graph.with_ends(pairs, keep_strangers=True))
+        lists = graph.with_near_friends(ends)
+        listed = lists.selectExpr("near.id", "far.id", "explode(friends.id)")
+        starts = ends.selectExpr("near.id AS src", "far.id AS goal")
+        steps = materialize(lookup(starts, outward, "src", "inner").union(listed))
+        links.append(steps.select("src", "dst"))
+        pairs = steps.select(unordered_pair("dst", "goal")).distinct()
+
+    probed = graph.with_far_friends(graph.with_ends(pairs), F.array("near"))
+    links.append(probed.where("array_contains(far_friends.id, near.id)").select(PAIR))
+    links.append(pairs.join(newer.select(unordered_pair("src", "dst")), PAIR, "left_semi"))
+    return reduce(DataFrame.union, links)

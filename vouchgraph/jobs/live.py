@@ -14,17 +14,21 @@ from vouchgraph.functions.times import MINUTE, period_start, to_datetime
 from vouchgraph.graph.hops import MAX_HOPS, verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs.load import load_archive
+from vouchgraph.jobs.pages import PageStore
 from vouchgraph.jobs.reports import fraud_report
 from vouchgraph.sources.archive import DailyFiles
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.tables import Table
 from vouchgraph.sources.topics import Source
+from vouchgraph.streaming.alerts import BurstAlerts, ForwardedPayments, SenderSessions
 from vouchgraph.streaming.dashboards import (
+    EventTimeCounts,
     FileCounts,
     MinuteCounts,
     SecondCounts,
     SlidingRankings,
     VolumeSeries,
+    feed_health_table,
 )
 from vouchgraph.streaming.routing import (
     FirstDeliveries,
@@ -80,10 +84,15 @@ def run_live_path(
     output: str,
     progress: str,
     more_sinks: Sequence[Sink] = (),
+    pages: bool = False,
     **options,
 ) -> None:
-    """:func:`verify_and_route`, with complete payments stored and all others set aside."""
-    sinks = [LedgerWriter(store), RejectedDeliveries(store.spark, output), *more_sinks]
+    """:func:`verify_and_route`, with complete payments stored and all others set aside.
+
+    With ``pages``, a :class:`PageStore` in ``output`` is kept current too.
+    """
+    writer = PageStore(store, output).fill() if pages else LedgerWriter(store)
+    sinks = [writer, RejectedDeliveries(store.spark, output), *more_sinks]
     graph = verification_graph(store.friendships.read())
     verify_and_route(source, graph, output, progress, sinks, **options)
 
@@ -115,16 +124,22 @@ def last_arrival(spark: SparkSession, output: str) -> int:
 
 
 def growing_tables(store: Store, output: str) -> list[Table]:
-    """The tables that get a part with every batch and are read whole, and so need compacting."""
+    """The tables that get a part with every batch and are read whole or by key.
+
+    A stream merges their newest parts itself. Compacting them now and then merges the rest.
+    """
     spark = store.spark
+    counters = (SecondCounts, MinuteCounts, EventTimeCounts, FileCounts)
+    views = (FirstDeliveries, SlidingRankings, BurstAlerts, SenderSessions, ForwardedPayments)
     return [
         store.users,
         store.friendships,
         LedgerWriter(store).ledger,
         LedgerWriterWithHistory(store, output).view,
-        FirstDeliveries(spark, output).table,
-        SecondCounts(spark, output).counts,
-        MinuteCounts(spark, output).counts,
+        PageStore(store, output).payments,
+        feed_health_table(spark, output),
+        *(counter(spark, output).counts for counter in counters),
+        *(view(spark, output).table for view in views),
     ]
 
 
@@ -145,7 +160,10 @@ class _FailOnce(Sink):
 def recovery_drill(
     source: Source, store: Store, output: str, progress: str, after_batches: int = 1
 ) -> DataFrame:
-    """Run the live path, crash it at the worst moment, restart it, and return :func:`tally`."""
+    """Run the live path, crash it at the worst moment, restart it, and return :func:`tally`.
+
+    It is an error if the source has deliveries but ends before the batch that was to fail.
+    """
     failure = _FailOnce(after_batches)
     try:
         run_live_path(source, store, output, progress, [failure])
@@ -153,6 +171,8 @@ def recovery_drill(
         if not failure.has_failed:
             raise
         run_live_path(source, store, output, progress)
+    if 0 <= failure.batches_left < after_batches:
+        raise RuntimeError(f"the drill needs more than {after_batches} batches; nothing has failed")
     return tally(store, output)
 
 

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchgraph import schemas
 from vouchgraph.functions.payments import placeholder_amount
 from vouchgraph.operators import ingest, loading
-from vouchgraph.operators.skew import absent_from, lookup
+from vouchgraph.operators.skew import lookup
 from vouchgraph.session import concurrently
 from vouchgraph.sources.archive import read_lines
+from vouchgraph.sources.keys import absent_from
 from vouchgraph.sources.scratch import materialize, measured, row_count, scratch_scope
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.tables import Table, new_label
@@ -70,7 +70,7 @@ def load_lines(store: Store, lines: DataFrame, require_known_users: bool = False
 
 def quarantine(table: Table, rejected: DataFrame, label: str | None = None) -> int:
     """Add rejected lines to a quarantine table, except those that an earlier run put there."""
-    if table.parts():
+    if table.current_parts():
         line = ["source_file", "payload"]
         rejected = lookup(rejected, table.read().select(line).distinct(), line, "left_anti")
     return table.append(rejected, label or new_label("quarantine"))
@@ -86,7 +86,7 @@ def flatten_lines(lines: DataFrame, output: str) -> Table:
 
 def loaded_payments(store: Store) -> Table:
     """The ledger with the column ``gated``, which only loads write."""
-    return Table(store.spark, store.ledger.path, f"{schemas.LEDGER}, gated boolean")
+    return store.ledger_with("gated boolean")
 
 
 def _write_ledger(store: Store, payments: DataFrame, require_known_users: bool, label: str) -> int:
@@ -101,7 +101,7 @@ def _derive_from_ledger(store: Store, label: str) -> list[int]:
     """Write a load's users and friendships. Returns its verified payments and both row counts."""
     payments = loaded_payments(store).read_part(label)
     users = loading.missing_users(payments, store.users.read())
-    links = loading.missing_friendships(payments.where(~F.col("gated")), store.friendships.read())
+    links = loading.missing_friendships(payments.where(~F.col("gated")), store.settled_links())
     return concurrently(
         store.spark,
         payments.where("verified").count,
@@ -112,5 +112,6 @@ def _derive_from_ledger(store: Store, label: str) -> list[int]:
 
 def _finish_last_load(store: Store) -> None:
     labels = [part.label for part in store.ledger.parts() if part.label.startswith(_LOAD)]
-    if labels and not (store.users.has(labels[-1]) and store.friendships.has(labels[-1])):
+    derived = [{part.label for part in table.parts()} for table in (store.users, store.friendships)]
+    if labels and labels[-1] not in set.intersection(*derived):
         _derive_from_ledger(store, labels[-1])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph import schemas
+from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators import counters, ingest, loading, verdicts
 from vouchgraph.operators.skew import lookup
@@ -21,7 +22,7 @@ def reverify_ledger(store: Store) -> DataFrame:
     """
     graph = FriendGraph.of(store.friendships.read())
     updated = verdicts.clear_connected(store.ledger.read(), graph)
-    marked_ledger = Table(store.spark, store.ledger.path, f"{schemas.LEDGER}, changed boolean")
+    marked_ledger = store.ledger_with("changed boolean")
     marked_ledger.replace(updated, new_label("reverify"))
     return marked_ledger.read()
 
@@ -35,7 +36,7 @@ def refresh_graph_from_ledger(store: Store) -> DataFrame:
     users, links = concurrently(
         store.spark,
         lambda: materialize(loading.missing_users(ledger, store.users.read())),
-        lambda: materialize(loading.missing_friendships(ledger, store.friendships.read())),
+        lambda: materialize(loading.missing_friendships(ledger, store.settled_links())),
     )
     concurrently(
         store.spark,
@@ -48,9 +49,30 @@ def refresh_graph_from_ledger(store: Store) -> DataFrame:
 
 def refresh_graph_from_archive(store: Store, lines: DataFrame) -> None:
     """Write a new snapshot of the friendships with the pairs of all complete archive lines."""
-    stored = store.friendships.read()
-    added = loading.missing_friendships(ingest.parse_payments(lines), stored)
-    store.friendships.replace(stored.unionByName(added.select("src", "dst")))
+    added = loading.missing_friendships(ingest.parse_payments(lines), store.settled_links())
+    store.friendships.replace(store.friendships.read().unionByName(added.select("src", "dst")))
+
+
+def revoke_fraud_friendships(store: Store, labels: DataFrame) -> DataFrame:
+    """End the friendship of two people of whose payments more were found fraudulent than genuine.
+
+    A victim's friends then no longer vouch for the hacker, and later loads don't restore the link.
+    The removed rows are recorded first, so a stopped run loses none. Returns every distinct row,
+    kept or ``revoked``, with its pair's ``n_fraud`` and ``n_cleared``.
+    """
+    reviewed = store.ledger.read().join(labels.where(F.isnotnull("is_fraud")), "payment_id")
+    counts = F.expr("count_if(is_fraud) AS n_fraud"), F.expr("count_if(NOT is_fraud) AS n_cleared")
+    findings = materialize(reviewed.groupBy(unordered_pair()).agg(*counts))
+
+    def judged_friendships() -> DataFrame:
+        pairs = store.friendships.read().select("*", *unordered_pair("src", "dst"))
+        return lookup(pairs, findings, PAIR).drop(*PAIR).fillna(0)
+
+    judged, is_revoked = judged_friendships(), F.expr("src <> dst AND n_fraud > n_cleared")
+    if store.revoked.append(judged.where(is_revoked).distinct(), new_label("revoke")):
+        store.friendships.replace(judged.where(~is_revoked))
+    kept = judged_friendships().distinct().withColumn("revoked", F.lit(False))
+    return kept.unionByName(store.revoked.read().withColumn("revoked", F.lit(True)))
 
 
 def compact_counter_lists(entries: DataFrame, folder: str) -> None:
@@ -65,11 +87,3 @@ def compact_counter_lists(entries: DataFrame, folder: str) -> None:
         lambda: minute_count_table(spark, folder).replace(counters.listed_minute_counts(good)),
         lambda: stray_entries.replace(parsed.where(F.isnull("kind"))),
     )
-
-
-def compact(table: Table) -> None:
-    """Rewrite a table of many small parts as one. Its stream must be stopped meanwhile."""
-    ends = [part.until for part in table.current_parts()]
-    if len(ends) > 1:
-        rows = table.read().hint("rebalance", *table.partition_by)
-        table.replace(rows, new_label("compacted"), until=None if None in ends else max(ends))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph.functions.times import MINUTE, SECOND
 from vouchgraph.operators import connections, counters, history
+from vouchgraph.sources.keys import Keys, only_keys
+from vouchgraph.sources.scratch import materialize
 from vouchgraph.sources.store import minute_count_table, second_count_table
 from vouchgraph.sources.tables import UserTable
 
@@ -27,15 +29,20 @@ def publish_history(
     limit: int | None = history.PAGE_LENGTH,
     only: DataFrame | None = None,
 ) -> UserTable:
-    """Publish every user's latest payments, or only those of some, under their display name."""
+    """Publish every user's latest payments under their name, or refresh those of ``only``."""
     table = UserTable(ledger.sparkSession, output, HISTORY_PAGES)
-    table.publish(history.with_display_name(history.payment_history(ledger, limit, only), users))
+    pages = history.payment_history(ledger, limit, only)
+    table.publish(history.with_display_name(pages, _among(users, only)), only)
     return table
 
 
-def read_history(spark: SparkSession, output: str, user_ids: list[int]) -> DataFrame:
+def _among(users: DataFrame, only: DataFrame | None) -> DataFrame:
+    return users if only is None else materialize(only_keys(users, only, "user_id"))
+
+
+def read_history(spark: SparkSession, output: str, users: Keys) -> DataFrame:
     """The published history pages of some users, newest payment first."""
-    return UserTable(spark, output, HISTORY_PAGES).read(user_ids).orderBy("user_id", "rank_no")
+    return UserTable(spark, output, HISTORY_PAGES).read_users(users).orderBy("user_id", "rank_no")
 
 
 def publish_connections(
@@ -45,16 +52,17 @@ def publish_connections(
     limit: int | None = connections.FRIENDS_SHOWN,
     only: DataFrame | None = None,
 ) -> UserTable:
-    """Publish every user's friends, or only those of some, with the names of their friends."""
+    """Publish every user's friends with the names of theirs, or refresh those of ``only``."""
     table = UserTable(friendships.sparkSession, output, CONNECTION_PAGES)
     pages = connections.connections(friendships, users, limit, only)
-    table.publish(history.with_display_name(pages, users))
+    table.publish(history.with_display_name(pages, _among(users, only)), only)
     return table
 
 
-def read_connections(spark: SparkSession, output: str, user_ids: list[int]) -> DataFrame:
+def read_connections(spark: SparkSession, output: str, users: Keys) -> DataFrame:
     """The published connections pages of some users."""
-    return UserTable(spark, output, CONNECTION_PAGES).read(user_ids).orderBy("user_id", "friend_id")
+    pages = UserTable(spark, output, CONNECTION_PAGES).read_users(users)
+    return pages.orderBy("user_id", "friend_id")
 
 
 def publish_friend_lists(friendships: DataFrame, output: str) -> None:
@@ -63,11 +71,9 @@ def publish_friend_lists(friendships: DataFrame, output: str) -> None:
     table.publish(connections.friend_list_pieces(friendships))
 
 
-def read_friend_lists(
-    spark: SparkSession, output: str, user_ids: list[int] | None = None
-) -> DataFrame:
+def read_friend_lists(spark: SparkSession, output: str, users: Keys | None = None) -> DataFrame:
     """The published friend lists of some users, or of all."""
-    pieces = UserTable(spark, output, FRIEND_LIST_PIECES).read(user_ids)
+    pieces = UserTable(spark, output, FRIEND_LIST_PIECES).read_users(users)
     return connections.join_pieces(pieces, ",", "friend_ids")
 
 

@@ -48,11 +48,11 @@ def predict_links(
     ``output`` receives the ``predictions``, and the model's and the baseline's ``hits``.
     """
     start = to_micros(cutoff)
-    scored = links.score_candidates(ledger, start, limit)
+    picks = links.rank_candidates(ledger, start, limit)
     predictions, _ = concurrently(
         ledger.sparkSession,
-        lambda: _publish(links.best_candidates(scored, limit), f"{output}/predictions"),
-        lambda: _report(links.hit_counts(scored, ledger, start, limit), f"{output}/hits"),
+        lambda: _publish(picks.where("ranker = 'model'").drop("ranker"), f"{output}/predictions"),
+        lambda: _report(links.hit_counts(picks, ledger, start), f"{output}/hits"),
     )
     return predictions
 

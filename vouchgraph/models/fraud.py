@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.times import DAY, HOUR, MINUTE, floor_div, instant
 from vouchgraph.models.training import area_under_roc, in_fixed_order
 from vouchgraph.operators.ordering import count_events
+from vouchgraph.sources.keys import Keys
 from vouchgraph.sources.scratch import materialize, measured, row_count
 
 LOOKBACK = 3 * HOUR
@@ -31,10 +32,13 @@ FEATURE_SOURCES = ["payment_id", "ts", "from_id", "to_id", "verified", "message"
 _HASHED_TERMS = 2**11
 
 
-def payment_features(payments: DataFrame, context: DataFrame) -> DataFrame:
+def payment_features(
+    payments: DataFrame, context: DataFrame, parties: Keys | None = None
+) -> DataFrame:
     """Add the :data:`COUNTS` of unverified payments in ``context`` up to each payment's time.
 
     Both inputs have a unique ``id``, ``at`` in microseconds, ``from_id``, ``to_id``, ``verified``.
+    Naming the ``parties`` of a few payments spares sorting everyone else's context.
     """
     questions = ", ".join(f"'{name}', {user}, '{side}'" for name, (user, side) in COUNTED.items())
     probes = payments.selectExpr(
@@ -43,6 +47,8 @@ def payment_features(payments: DataFrame, context: DataFrame) -> DataFrame:
     events = context.where(~F.col("verified")).selectExpr(
         "id", "at", "stack(2, from_id, 'sent', to_id, 'received') AS (user_id, side)"
     )
+    if parties:
+        events = materialize(parties.pick(events))
     spans = {name: (-length, 1) for name, length in SPANS.items()}
     by_payment = [
         F.max(F.when(F.col("counted") == counted, F.col(span))).alias(f"{counted}_{span}")

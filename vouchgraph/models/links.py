@@ -1,94 +1,118 @@
 """Predicting who will pay whom for the first time.
 
-Candidates are the people with whom a user has a contact in common, and a logistic regression orders
-them. It learns by stepping back in time: it sees the graph as it was one horizon before the cutoff,
-and which of the candidates of that day went on to pay each other.
+Candidates are the people with whom a user has a contact in common. Every common contact counts, but
+one with few contacts says more than one whom everybody pays, and a logistic regression learns by how
+much. It steps back in time for that: it sees the graph as it was one horizon before the cutoff, and
+which of the candidates of that day went on to pay each other.
 
-Every feature is evidence in favour, so no weight may be negative. That is also what lets
-:func:`friend_candidates` avoid pairing up a hub's contacts without changing the result.
+A score is thus a sum of positive weights over the common contacts, for which
+:class:`~vouchgraph.graph.suggestions.CandidateSearch` finds each user's best exactly.
 """
 
+import logging
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.functions.times import DAY, instant
 from vouchgraph.graph.index import FriendGraph, payment_links
-from vouchgraph.graph.suggestions import friend_candidates
+from vouchgraph.graph.suggestions import HUB_DEGREE, CandidateSearch
 from vouchgraph.models.training import in_fixed_order
-from vouchgraph.operators.ordering import top_rows
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize, measured, row_count
 
 HORIZON = 92 * DAY
-FEATURES = {
-    "log_mutual": "ln(n_mutual)",
-    "root_intimacy": "sqrt(intimacy)",
-    "shared_circle": "n_close / sqrt(double(degree) * candidate_degree)",
-    "close_and_popular": "sign(n_close) * ln(candidate_degree)",
-}
+EXAMPLES_PER_USER = 20
+
+# Each feature adds up, over the common contacts, this power of their own number of contacts.
+FEATURES = {"n_mutual": 0.0, "root_intimacy": -0.5, "intimacy": -1.0}
+
+# Sums are taken of whole millionths, which add up the same in any order.
+_UNIT = 1_000_000
 
-# With fewer examples of either outcome than this, the number of common contacts alone decides.
-_LEAST_EXAMPLES = 30
+_log = logging.getLogger(__name__)
 
 
-def score_candidates(
-    ledger: DataFrame, cutoff: int, limit: int = 7, horizon: int = HORIZON
+def rank_candidates(
+    ledger: DataFrame,
+    cutoff: int,
+    limit: int = 7,
+    *,
+    horizon: int = HORIZON,
+    examples_per_user: int = EXAMPLES_PER_USER,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
-    """Each user's candidates as of ``cutoff``, with their ``score`` and ``n_mutual`` contacts."""
-    weights, candidates = concurrently(
-        ledger.sparkSession,
-        lambda: _learn_weights(ledger, cutoff - horizon, cutoff, limit),
-        lambda: materialize(_candidates(ledger, cutoff, limit)),
-    )
-    score = sum(weight * F.col(name) for name, weight in weights.items())
-    return candidates.select("user_id", "candidate_id", "n_mutual", score.alias("score"))
+    """Each user's ``limit`` best candidates as of ``cutoff``, by each ``ranker``.
+
+    The ``baseline`` counts common contacts. The ``model`` learns from the outcomes of each user's
+    first ``examples_per_user`` candidates by that count, and then ranks all candidates.
+    """
+
+    def graph_before(moment: int) -> FriendGraph:
+        return FriendGraph.of(payment_links(ledger.where(F.col("ts") < instant(moment))))
 
+    def learn() -> dict[str, float]:
+        graph = graph_before(cutoff - horizon)
+        candidates = CandidateSearch(graph, hub_degree).best(examples_per_user)
+        outcomes = ledger.where(F.col("ts").between(instant(cutoff - horizon), instant(cutoff - 1)))
+        return _fit(_with_outcome(_features(candidates, graph), outcomes))
 
-def best_candidates(scored: DataFrame, limit: int = 7, by: str = "score") -> DataFrame:
-    """The ``limit`` likeliest candidates of each user."""
-    ranked = top_rows(scored, ["user_id"], [F.desc(by), "candidate_id"], limit)
-    return ranked.select("user_id", "rank_no", "candidate_id")
+    spark = ledger.sparkSession
+    coefficients, search = concurrently(
+        spark, learn, lambda: CandidateSearch(graph_before(cutoff), hub_degree)
+    )
 
+    def picks(ranker: str, weights: dict[str, float]) -> DataFrame:
+        best = search.best(limit, partial(_weight, weights))
+        return materialize(best.drop("score").withColumn("ranker", F.lit(ranker)))
 
-def hit_counts(scored: DataFrame, ledger: DataFrame, cutoff: int, limit: int = 7) -> DataFrame:
-    """How many picks paid each other from ``cutoff`` on. The baseline counts common contacts."""
-    model, baseline = (
-        best_candidates(scored, limit, by).withColumn("ranker", F.lit(ranker))
-        for ranker, by in (("model", "score"), ("baseline", "n_mutual"))
+    model, baseline = concurrently(
+        spark, lambda: picks("model", coefficients), lambda: picks("baseline", {})
     )
-    outcomes = _with_outcome(model.union(baseline), ledger.where(F.col("ts") >= instant(cutoff)))
+    return model.union(baseline)
+
+
+def hit_counts(picks: DataFrame, ledger: DataFrame, cutoff: int) -> DataFrame:
+    """How many picks of each ranker paid each other from ``cutoff`` on."""
+    pairs = picks.select("ranker", *unordered_pair("user_id", "candidate_id"))
+    outcomes = _with_outcome(pairs, ledger.where(F.col("ts") >= instant(cutoff)))
     return outcomes.groupBy("ranker").agg(
         F.count("*").alias("n_picks"), F.count_if("paid").alias("n_hits")
     )
 
 
-def _candidates(ledger: DataFrame, before: int, limit: int) -> DataFrame:
-    graph = FriendGraph.of(payment_links(ledger.where(F.col("ts") < instant(before))))
-    features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
-    candidates = friend_candidates(graph, limit)
-    return candidates.selectExpr("user_id", "candidate_id", "n_mutual", *features)
+def _weight(coefficients: dict[str, float], degree: Column) -> Column:
+    """A common contact's share of a score. It is at least one, so that each always counts."""
+    terms = (factor * F.pow(degree, FEATURES[name]) for name, factor in coefficients.items())
+    return F.floor(_UNIT * sum(terms, F.lit(0.0))) + 1
 
 
-def _with_outcome(candidates: DataFrame, payments: DataFrame) -> DataFrame:
+def _features(candidates: DataFrame, graph: FriendGraph) -> DataFrame:
+    pairs = materialize(candidates.select(unordered_pair("user_id", "candidate_id")).distinct())
+    lists = graph.with_mutual_friends(graph.with_ends(pairs))
+    contacts = lists.select(*PAIR, F.explode("mutual.degree").alias("degree"))
+    sums = [(F.sum(_weight({name: 1}, F.col("degree"))) / _UNIT).alias(name) for name in FEATURES]
+    return contacts.groupBy(PAIR).agg(*sums)
+
+
+def _with_outcome(pairs: DataFrame, payments: DataFrame) -> DataFrame:
     paid = payments.select(unordered_pair()).distinct().withColumn("paid", F.lit(True))
-    keyed = candidates.select("*", *unordered_pair("user_id", "candidate_id"))
-    return keyed.join(paid, PAIR, "left").fillna({"paid": False}).drop(*PAIR)
+    return pairs.join(paid, PAIR, "left").fillna({"paid": False})
 
 
-def _learn_weights(ledger: DataFrame, start: int, end: int, limit: int) -> dict[str, float]:
-    later = ledger.where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
-    examples = materialize(
-        _with_outcome(_candidates(ledger, start, limit), later), n_paid=F.count_if("paid")
-    )
-    n_paid = measured(examples, "n_paid")
-    if min(n_paid, row_count(examples) - n_paid) < _LEAST_EXAMPLES:
-        return {"log_mutual": 1.0}
+def _fit(outcomes: DataFrame) -> dict[str, float]:
+    """The features' coefficients. If only one outcome occurs, no feature tells them apart."""
+    examples = materialize(outcomes, n_paid=F.count_if("paid"))
+    if measured(examples, "n_paid") in (0, row_count(examples)):
+        _log.warning("the training period shows only one outcome; common contacts count alike")
+        return {}
 
-    ordered = in_fixed_order(examples, "user_id", "candidate_id")
+    ordered = in_fixed_order(examples, *PAIR)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
     regression = LogisticRegression(
         regParam=1 / row_count(examples),

@@ -15,9 +15,14 @@ from vouchgraph.functions.times import SECOND, period_no
 from vouchgraph.operators.ingest import VERSION, classify, with_clean_messages
 from vouchgraph.operators.ordering import latest, running
 from vouchgraph.operators.skew import spread
+from vouchgraph.sources.keys import only_keys
 from vouchgraph.sources.scratch import materialize
 
-_PROFILED_OBJECTS = {"record": "$", "actor": "$.actor", "target": "$.transactions[0].target"}
+_PROFILED_OBJECTS = {
+    "record": "record",
+    "actor": f"try_variant_get(record.actor, '$', '{records.ANY_KEYS_LAYOUT}')",
+    "target": f"try_variant_get(record.transactions, '$[0].target', '{records.ANY_KEYS_LAYOUT}')",
+}
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
@@ -81,9 +86,10 @@ def reconcile(archived: DataFrame, ledger: DataFrame) -> DataFrame:
     return versions.groupBy("payment_id").agg(F.sum("n").alias("n_lines"), status.alias("status"))
 
 
-def verdict_conflicts(routed: DataFrame) -> DataFrame:
-    """The payments that reached both verdict topics, and the verdict that the ledger takes.
+def verdict_conflicts(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The payments that reached both verdict topics, and the ``ledger_verdict`` they end up with.
 
+    That is their ``first_verdict``, unless they are ``already_stored`` and so keep their flag.
     ``same_parties`` tells a graph that changed in between from a record that did.
     """
     verdicts = routed.where(F.col("topic").isin(VERIFIED_TOPIC, UNVERIFIED_TOPIC))
@@ -94,7 +100,13 @@ def verdict_conflicts(routed: DataFrame) -> DataFrame:
         F.min_by(verified, F.struct("arrived_at", "delivery_id")).alias("first_verdict"),
         (F.min(parties) == F.max(parties)).alias("same_parties"),
     )
-    return payments.where((F.col("n_verified") > 0) & (F.col("n_unverified") > 0))
+    conflicts = materialize(payments.where("n_verified > 0 AND n_unverified > 0"))
+    stored = only_keys(ledger, conflicts, "payment_id").select("payment_id", "verified")
+    return conflicts.join(stored, "payment_id", "left").select(
+        *conflicts.columns,
+        F.isnotnull("verified").alias("already_stored"),
+        F.coalesce("verified", "first_verdict").alias("ledger_verdict"),
+    )
 
 
 def feed_stalls(deliveries: DataFrame, min_seconds: int = 5) -> DataFrame:
@@ -113,15 +125,13 @@ def key_profile(lines: DataFrame) -> DataFrame:
     """Per archive folder, how often each key of a record and its two people has each JSON type."""
     folder = F.substring_index("source_file", "/", 1).alias("folder")
     objects = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.try_variant_get("record", path, "map<string, variant>").alias("members"),
-        )
-        for scope, path in _PROFILED_OBJECTS.items()
+        F.struct(F.lit(scope).alias("scope"), F.expr(members).alias("members"))
+        for scope, members in _PROFILED_OBJECTS.items()
     ]
+    envelope = records.parse_thoroughly("payload", records.ANY_KEYS_LAYOUT)
     return (
         spread(lines)
-        .select(folder, records.parse_thoroughly("payload", "variant").alias("envelope"))
+        .select(folder, envelope.alias("envelope"))
         .select("folder", records.unwrap("envelope").alias("record"))
         .select("folder", F.inline(F.array(*objects)))
         .select("folder", "scope", F.explode("members").alias("key_name", "value"))

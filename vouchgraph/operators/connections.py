@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import both_directions
 from vouchgraph.graph.index import friend_edges
 from vouchgraph.operators.ordering import first_rows, with_slice_no
-from vouchgraph.operators.skew import lookup, only_users
+from vouchgraph.operators.skew import fits_broadcast, lookup
+from vouchgraph.sources.keys import Keys, only_keys
 from vouchgraph.sources.scratch import materialize
 
 FRIENDS_SHOWN = 7
@@ -16,8 +17,10 @@ def friends_of(friendships: DataFrame, only: DataFrame | None = None) -> DataFra
     """Distinct ``(user_id, friend_id)`` rows, for everyone or for the users in ``only``."""
     if only is None:
         return friend_edges(friendships, self_loops=True).toDF("user_id", "friend_id")
-    directed = friendships.select(both_directions("src", "dst")).toDF("user_id", "friend_id")
-    return only_users(directed, only).distinct()
+    wanted = Keys(only, "user_id")
+    theirs = friendships.where(wanted.cover("src") | wanted.cover("dst"))
+    directed = theirs.select(both_directions("src", "dst")).toDF("user_id", "friend_id")
+    return wanted.pick(directed).distinct()
 
 
 def friend_list_pieces(friendships: DataFrame) -> DataFrame:
@@ -60,7 +63,10 @@ def connections(
     names = users.select("user_id", "username").toDF("friend_id", "friend_name")
 
     def shown_friends(of: DataFrame | None) -> DataFrame:
-        named = lookup(materialize(friends_of(friendships, of)), names, "friend_id", "inner")
+        friends, needed = materialize(friends_of(friendships, of)), names
+        if of is not None and not fits_broadcast(names):
+            needed = materialize(only_keys(names, friends, "friend_id"))
+        named = lookup(friends, needed, "friend_id", "inner")
         if limit is not None:
             named = first_rows(named, ["user_id"], ["friend_id"], limit)
         return materialize(named.select("user_id", "friend_id", "friend_name"))

@@ -63,7 +63,7 @@ def _active_triangles(payments: DataFrame) -> DataFrame:
     )
     soon = active.selectExpr("from_id", "to_id", "explode(array(period, period - 1))", "count")
     return (
-        triangles.join(active.toDF(*_FIRST, "period", "n"), _FIRST)
+        lookup(materialize(triangles), active.toDF(*_FIRST, "period", "n"), _FIRST, "inner")
         .join(soon.toDF(*_THIRD, "period", "n_third"), [*_THIRD, "period"], "left_semi")
         .join(soon.toDF(*_SECOND, "period", "n_second"), [*_SECOND, "period"])
         .groupBy(*_CIRCLE, "period", "n")

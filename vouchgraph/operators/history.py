@@ -1,30 +1,45 @@
 """A user's payments, newest first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import display_name, each_party, verdict_label
 from vouchgraph.functions.times import BEFORE_ALL_TIME
 from vouchgraph.operators.ordering import descending, first_rows
-from vouchgraph.operators.skew import lookup, only_users
+from vouchgraph.operators.skew import lookup
+from vouchgraph.sources.keys import Keys
+from vouchgraph.sources.scratch import materialize
 
 PAGE_LENGTH = 20
 
 
-def latest_payments(by_user: DataFrame, limit: int | None = PAGE_LENGTH) -> DataFrame:
-    """Number each ``user_id``'s payments from the newest, undated ones last, up to ``limit``."""
+def latest_payments(
+    by_user: DataFrame, limit: int | None = PAGE_LENGTH, by: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Number each user's payments from the newest, undated ones last, up to ``limit``."""
     order = {
         "_age": descending(F.coalesce(F.unix_micros("ts"), F.lit(BEFORE_ALL_TIME))),
         "_id": descending("payment_id"),
     }
-    return first_rows(by_user.withColumns(order), ["user_id"], list(order), limit).drop(*order)
+    return first_rows(by_user.withColumns(order), by, list(order), limit).drop(*order)
+
+
+def payments_of(ledger: DataFrame, users: DataFrame) -> DataFrame:
+    """Each payment once per party that is among ``users``. Their ids reach the ledger's scan."""
+    wanted = Keys(users, "user_id")
+    theirs = ledger.where(wanted.cover("from_id") | wanted.cover("to_id"))
+    return wanted.pick(theirs.select("*", each_party()))
 
 
 def payment_history(
     ledger: DataFrame, limit: int | None = PAGE_LENGTH, only: DataFrame | None = None
 ) -> DataFrame:
     """The payments that each user, or each of ``only``, sent or received. No limit gives all."""
-    by_user = only_users(ledger.select("*", each_party()), only)
+    by_user = ledger.select("*", each_party())
+    if only is not None:
+        by_user = materialize(payments_of(ledger, only))
     return latest_payments(by_user, limit).select(
         "user_id",
         "rank_no",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import PAIR, both_usernames, each_party, unordered_pair
 from vouchgraph.functions.times import AFTER_ALL_TIME
 from vouchgraph.graph.index import as_edges
-from vouchgraph.operators.skew import absent_from
+from vouchgraph.sources.keys import absent_from
 
 
 def flag_payments(

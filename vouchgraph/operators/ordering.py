@@ -13,14 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchgraph.sources.scratch import row_count
+from vouchgraph.operators.skew import lookup
+from vouchgraph.sources.scratch import materialize, row_count
 
 SLICE_ROWS_SETTING = "spark.vouchgraph.sliceRows"
 
 _LEAST_SLICE_ROWS = 25_000
 _MOST_SLICE_ROWS = 500_000
 _SLICES_PER_CORE = 4
-# Slices grow rather than outnumber this, which bounds the two tables that are broadcast.
+# Slices grow rather than outnumber this, which bounds a key's list of cut points.
 _MOST_SLICES = 200_000
 _SAMPLES_PER_SLICE = 8
 _LARGEST_GROUP_LIMIT = 1_000
@@ -97,7 +98,7 @@ def running(
         .agg(*summaries)
         .select(*slice_key, F.struct(*carried).alias("_carried"))
     )
-    joined = sliced.join(F.broadcast(carry), slice_key, "left")
+    joined = lookup(sliced, materialize(carry), slice_key)
     return joined.withColumns(results).select(*rows.columns, *aggregates)
 
 
@@ -128,7 +129,7 @@ def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
     cuts = sampled.groupBy(*by).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0)
 
     # A binary search, unrolled so that it stays in generated code and never copies the array.
-    sliced = rows.join(F.broadcast(cuts), list(by), "left").withColumn("slice_no", F.lit(0))
+    sliced = lookup(rows, materialize(cuts), by).withColumn("slice_no", F.lit(0))
     for power in reversed(range((2 * n_rows // slice_rows).bit_length())):
         further = F.col("slice_no") + 2**power
         passed = F.get("_cuts", further - 1) <= position

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, utc_date
 from vouchgraph.operators.ordering import count_events, nearest_event
-from vouchgraph.operators.skew import lookup, only_users
+from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize
 
 
@@ -140,7 +140,8 @@ def dormant_reactivations(ledger: DataFrame, silent_days: int = 90) -> DataFrame
         days.select("user_id", "first.*", floor_div(silence, DAY).cast("int").alias("silent_days"))
         .where(~F.col("verified") & (F.col("silent_days") >= silent_days))
     )
-    unverified = only_users(sent.where(~F.col("verified")), wakings)
+    wakers = wakings.select("user_id").distinct()
+    unverified = lookup(sent.where(~F.col("verified")), wakers, "user_id", "left_semi")
     return count_events(wakings, unverified, ["user_id"], n_unverified_next_day=(0, DAY)).select(
         F.col("id").alias("payment_id"),
         "user_id",

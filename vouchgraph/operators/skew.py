@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ _LEAST_SIGHTINGS = 10
 _MOST_HOT_KEYS = 200
 _TOO_FEW_BYTES_TO_SKEW = 64 * 1024
 
-_MOST_KEY_RANGES = 32
+_COPIES_PER_RUN = 1_024
+_WHOLE_NUMBERS = re.compile(r"bigint|struct<(\w+:bigint,?)+>")
 
 # Stored JSON is about ten times smaller than its text, so little of it is worth a task.
 _STORED_BYTES_PER_TASK = 128 * 1024
@@ -45,7 +45,7 @@ def spread(lines: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key (left, inner, semi or anti).
+    """Join ``rows`` to a ``table`` with far fewer rows per key (left, inner, semi or anti).
 
     A table within the broadcast threshold is broadcast. Beyond that, the rows of the most frequent
     keys are salted over all partitions, and the table's rows for those keys are copied to each.
@@ -61,7 +61,7 @@ def lookup(
     n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(*keys).isin(hot_keys), n_salts).otherwise(1)
     # A repeated task salts each row as before. The partition tells identical rows apart.
-    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    ids = [name for name, kind in rows.dtypes if _WHOLE_NUMBERS.fullmatch(kind)]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -73,34 +73,10 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
-def only_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    """The rows whose ``user_id`` occurs in ``users``, or all of them without ``users``."""
-    if users is None:
-        return rows
-    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key, made of whole numbers, ``stored`` lacks. ``rows`` has few per key.
-
-    When a small batch meets a large table, the table isn't shuffled. It is scanned against the
-    batch's keys, and only where its files overlap the ranges that those keys lie in.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    new_keys, stored_keys = rows.select(keys), stored.select(keys)
-    if not fits_broadcast(stored_keys):
-        if fits_broadcast(new_keys):
-            nearby = stored_keys.where(_in_ranges_of(new_keys, keys[0]))
-            stored_keys = nearby.join(F.broadcast(new_keys), keys, "left_semi")
-        stored_keys = stored_keys.distinct()
-    return rows.join(stored_keys, keys, "left_anti")
-
-
-def _in_ranges_of(rows: DataFrame, key: str) -> Column:
-    """A few ranges that cover every ``key`` in ``rows``. A stray old id gets one of its own."""
-    low, high = rows.select(F.min(key), F.max(key)).first()
-    if low is None:
-        return F.lit(False)
-    width = (high - low) // _MOST_KEY_RANGES + 1
-    ranges = rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
-    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges))
+def counted_off(rows: DataFrame, n: Column, name: str) -> DataFrame:
+    """Each row ``n`` times, at least once, numbered from 0. Many tasks share a large ``n``."""
+    firsts = F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_RUN)))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.withColumn(name, firsts).repartition(n_tasks)
+    last = F.least(F.col(name) + _COPIES_PER_RUN, n) - 1
+    return runs.withColumn(name, F.explode(F.sequence(name, last)))

@@ -12,6 +12,7 @@ from vouchgraph.graph.nearest import keep_best
 from vouchgraph.operators.ordering import least, nearest_event, running
 from vouchgraph.operators.patterns import timed_payments
 from vouchgraph.operators.skew import lookup
+from vouchgraph.sources.keys import only_keys
 from vouchgraph.sources.scratch import materialize, measured, release, row_count
 
 _PAYMENT = ["id", "at", "from_id", "to_id"]
@@ -26,7 +27,10 @@ def trace_funds(
     the least number of such steps and ``origin_id`` the smallest origin at that depth. A trace that
     is still going after ``plain_steps`` also takes shortcuts, twice as long with every step.
     """
-    payments = timed_payments(ledger).select(_PAYMENT)
+    # Written once in order of time, so that a step reads only the periods that the trace is in.
+    slim = timed_payments(ledger).select(*_PAYMENT, floor_div(F.col("at"), span).alias("period"))
+    by_period = materialize(slim.orderBy("period", "from_id", "id"))
+    payments = by_period.drop("period")
     fraud_ids = labels.where("is_fraud").select(F.col("payment_id").alias("id"))
     origins = payments.join(fraud_ids, "id", "left_semi")
     traced = keep_best(None, origins.selectExpr("*", "0L AS depth", "id AS origin_id"), _PAYMENT)
@@ -40,7 +44,7 @@ def trace_funds(
             shortcuts.append(materialize(_twice(longest)))
 
         new = traced.where("is_new")
-        timeline = materialize(_timeline(new, payments, span))
+        timeline = materialize(_timeline(new, by_period, span))
         offers = _followers(timeline)
         for jumps in shortcuts:
             landings = new.join(jumps, "id").selectExpr("end.*", "depth + length", "origin_id")
@@ -52,7 +56,7 @@ def trace_funds(
     )
 
 
-def _timeline(new: DataFrame, payments: DataFrame, span: int) -> DataFrame:
+def _timeline(new: DataFrame, by_period: DataFrame, span: int) -> DataFrame:
     """Newly traced payments and their possible followers, laid out for running minima.
 
     With time cut into periods of length ``span``, what a payment follows is the start of its own
@@ -78,8 +82,8 @@ def _timeline(new: DataFrame, payments: DataFrame, span: int) -> DataFrame:
 
     offer = F.expr("struct(depth + 1 AS depth, origin_id) AS offer")
     arrivals = new.select("id", offer, lanes("to_id", period + 1, is_traced=True))
-    wanted = arrivals.select(F.col("user_id").alias("from_id"), "period").distinct()
-    candidates = lookup(payments.withColumn("period", period), wanted, wanted.columns, "left_semi")
+    wanted = arrivals.select("period", F.col("user_id").alias("from_id"))
+    candidates = only_keys(by_period, wanted, wanted.columns)
     departures = candidates.select(*_PAYMENT, lanes("from_id", period, is_traced=False))
     return departures.unionByName(arrivals, allowMissingColumns=True)
 

@@ -183,8 +183,7 @@ def _middle_credits(walks: DataFrame, graph: FriendGraph) -> DataFrame:
         .toDF(*leg, "n_carried", "n_sole")
     )
     additional = (
-        walks.where(~is_widest)
-        .join(middles, leg)
+        lookup(walks.where(~is_widest), middles, leg, "inner")
         .select(*PAIR, F.col("widest_via").alias("via_id"), "far_id", "user_id", "n_carried")
         .distinct()
         .join(middles, [*leg, "user_id"], "left_anti")

@@ -61,6 +61,13 @@ def refresh_graph_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.refresh_graph_from_ledger(store)
 
 
+def revoke_fraud_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """Each friendship row with the findings on its pair's payments, and whether they end it."""
+    data = Dataset(spark, folder)
+    store = writable_store(data, "friendships", "ledger")
+    return maintenance.revoke_fraud_friendships(store, data.fraud_labels)
+
+
 def parse_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table with one typed payment per complete archive line."""
     output = scratch_path(spark, "payments")
@@ -113,8 +120,9 @@ def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verdict_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The payments that were routed to both verdict topics."""
-    return audits.verdict_conflicts(ingest.parse_payments(Dataset(spark, folder).verdict_feed))
+    """The payments that were routed to both verdict topics, and their flag in the ledger."""
+    data = Dataset(spark, folder)
+    return audits.verdict_conflicts(ingest.parse_payments(data.verdict_feed), data.ledger)
 
 
 def feed_stalls(spark: SparkSession, folder: str, *, min_seconds: int = 5) -> DataFrame:

@@ -192,8 +192,11 @@ WITH {records("verdict_feed")}
 SELECT payment_id, count(*) FILTER (topic = 'True') AS n_verified,
     count(*) FILTER (topic = 'False') AS n_unverified,
     first(topic = 'True' ORDER BY arrived_at, delivery_id) AS first_verdict,
-    count(DISTINCT (from_id, to_id)) = 1 AS same_parties
-FROM complete WHERE topic IN ('True', 'False')
+    count(DISTINCT (from_id, to_id)) = 1 AS same_parties,
+    count(stored.verified) > 0 AS already_stored,
+    coalesce(any_value(stored.verified), first_verdict) AS ledger_verdict
+FROM complete LEFT JOIN (SELECT payment_id, verified FROM payment_ledger) stored USING (payment_id)
+WHERE topic IN ('True', 'False')
 GROUP BY payment_id HAVING count(DISTINCT topic) = 2"""
 
 FEED_STALLS = """
@@ -204,3 +207,14 @@ WITH seconds AS (
 )
 SELECT stall_start, date_diff('second', stall_start, moment) AS n_seconds, n AS n_in_next_second
 FROM seconds WHERE n_seconds >= 5"""
+
+REVOKE_FRAUD_FRIENDSHIPS = """
+WITH reviewed AS (
+    SELECT least(from_id, to_id) AS low, greatest(from_id, to_id) AS high, is_fraud
+    FROM payment_ledger JOIN fraud_labels USING (payment_id)
+)
+SELECT src, dst, count(*) FILTER (is_fraud) AS n_fraud, count(*) FILTER (NOT is_fraud) AS n_cleared,
+    src <> dst AND n_fraud > n_cleared AS revoked
+FROM (SELECT DISTINCT src, dst FROM friendships)
+LEFT JOIN reviewed ON low = least(src, dst) AND high = greatest(src, dst)
+GROUP BY src, dst"""

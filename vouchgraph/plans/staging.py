@@ -21,9 +21,9 @@ def writable_store(data: Dataset, *tables: str) -> Store:
 
 
 def archive_files(data: Dataset, year: str = LOAD_YEAR) -> str:
-    """Write the archive out as JSON-lines files. Returns the path pattern of one year's."""
+    """Write one year of the archive out as its daily files. Returns their path pattern."""
     folder = scratch_path(data.spark, "archive")
-    archive.export_lines(data.archive, folder, by_month=True)
+    archive.export_lines(data.archive, folder, prefix=year)
     return archive.exported_pattern(folder, year)
 
 

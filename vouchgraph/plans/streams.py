@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from vouchgraph.functions.times import instant, to_micros
 from vouchgraph.graph.hops import verification_graph
 from vouchgraph.graph.index import FriendGraph
-from vouchgraph.jobs import live, maintenance
+from vouchgraph.jobs import live, maintenance, publishing
+from vouchgraph.jobs.pages import PageStore
 from vouchgraph.models import fraud
-from vouchgraph.plans.staging import store_and_files, writable_store
+from vouchgraph.plans.staging import ALL_TABLES, store_and_files, writable_store
 from vouchgraph.session import concurrently
 from vouchgraph.sources import archive
+from vouchgraph.sources.database import Database
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.scratch import scratch_path
 from vouchgraph.sources.store import Store
@@ -78,6 +80,29 @@ def stream_store_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return _added_payments(store)
 
 
+def stream_database_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that consuming the two verdict topics inserts into a database's ledger.
+
+    Without ``spark.vouchgraph.jdbc.url``, a single-process session uses an embedded database.
+    """
+    run, database = _Run(spark, folder), Database.from_settings(spark, allow_embedded=True)
+    before = run.data.ledger
+    database.publish(publishing.LEDGER, before, key=["payment_id"])
+    publishing.store_verdicts(run.verdict_feed(), database, run.progress)
+    ranges = database.ranges(before, "payment_id")
+    after = database.query(f"SELECT * FROM {publishing.LEDGER}", ranges)
+    return after.join(before, "payment_id", "left_anti")
+
+
+def stream_user_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page of each user on the watchlist, as it stood when it was asked for."""
+    run = _Run(spark, folder)
+    feed, store = concurrently(spark, run.feed, lambda: run.store(*ALL_TABLES))
+    pages, graph = concurrently(spark, PageStore(store, run.output).fill, run.graph)
+    verify_stream(feed, graph, [pages], run.progress)
+    return pages.answer(run.data.watchlist)
+
+
 def stream_recent_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's 20 latest payments, kept current from the verdict topics."""
     run = _Run(spark, folder)
@@ -97,8 +122,8 @@ def stream_live_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """What the live path routed, counted and stored per minute, despite a crash half-way."""
     run = _Run(spark, folder)
-    store = run.store("friendships", "ledger")
-    return live.recovery_drill(run.feed(n_batches=3), store, run.output, run.progress)
+    feed, store = run.feed(n_batches=3), run.store("friendships", "ledger")
+    return live.recovery_drill(feed, store, run.output, run.progress, feed.n_batches // 2)
 
 
 def archive_to_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +143,7 @@ def stream_daily_files(
 ) -> DataFrame:
     """The verdicts on each daily archive file of one month."""
     run = _Run(spark, folder)
-    archive.export_lines(run.data.archive.where(F.col("source_file").startswith(month)), run.topic)
+    archive.export_lines(run.data.archive, run.topic, prefix=month)
     files_per_batch = 2 * spark.sparkContext.defaultParallelism
     files = archive.DailyFiles(spark, run.topic, month, first_day, last_day, files_per_batch)
     return live.verify_daily_files(files, run.graph(), run.output, run.progress)

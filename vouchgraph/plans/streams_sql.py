@@ -16,6 +16,7 @@ from vouchgraph.plans.common_sql import (
     top_twenty,
 )
 from vouchgraph.plans.loads_sql import YEAR_PAYMENTS
+from vouchgraph.plans.reports_sql import CONNECTIONS_REPORT
 
 _IS_FIRST = "row_number() OVER (PARTITION BY payment_id ORDER BY arrived_at, delivery_id) = 1"
 _PAYMENT = "payment_id, from_id, from_username, to_id, to_username, ts, message, verified"
@@ -46,6 +47,35 @@ STREAM_STORE_VERDICTS = f"WITH {_BY_TOPIC}, {_STORED} SELECT {_PAYMENT} FROM sto
 
 STREAM_LIVE_LEDGER = f"WITH {JUDGED_FEED}, {_STORED} SELECT {_PAYMENT} FROM stored"
 
+STREAM_DATABASE_LEDGER = STREAM_STORE_VERDICTS
+
+STREAM_USER_PAGES = f"""
+WITH {JUDGED_FEED}, {_STORED},
+requests AS (SELECT DISTINCT user_id, asked_at FROM watchlist),
+payments AS (
+    SELECT {_PAYMENT}, arrived_at FROM stored UNION ALL SELECT {_PAYMENT}, NULL FROM payment_ledger
+),
+entries AS (
+    SELECT user_id, asked_at, 'payment' AS section,
+        row_number() OVER (
+            PARTITION BY user_id, asked_at ORDER BY ts DESC NULLS LAST, payment_id DESC
+        )::INT AS rank_no,
+        payment_id, ts, from_username, to_username, message,
+        if(verified, 'Verified', 'Not verified') AS verdict
+    FROM (SELECT *, unnest(list_distinct([from_id, to_id])) AS user_id FROM payments)
+    JOIN requests USING (user_id)
+    WHERE arrived_at IS NULL OR arrived_at <= asked_at
+    QUALIFY rank_no <= 20
+    UNION ALL BY NAME
+    SELECT user_id, asked_at, 'friend' AS section,
+        row_number() OVER (PARTITION BY user_id, asked_at ORDER BY friend_id)::INT AS rank_no,
+        friend_id, friend_name, their_friends
+    FROM ({CONNECTIONS_REPORT}) JOIN requests USING (user_id)
+)
+SELECT user_id, asked_at, section, rank_no, coalesce(username, 'user') AS display_name, payment_id,
+    ts, from_username, to_username, message, verdict, friend_id, friend_name, their_friends
+FROM entries LEFT JOIN app_users USING (user_id)"""
+
 STREAM_RECENT_HISTORY = f"""
 WITH {_BY_TOPIC}, {_STORED},
 payments AS (SELECT {_PAYMENT} FROM stored UNION ALL SELECT {_PAYMENT} FROM payment_ledger)

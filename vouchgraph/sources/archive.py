@@ -6,7 +6,6 @@ accept both layouts.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vouchgraph import schemas
 from vouchgraph.sources.files import matches_anything
+from vouchgraph.sources.topics import Source
 
 DAILY_FILE = "{month}/payments_{month}_{day:02d}.json"
 
@@ -42,16 +42,14 @@ def _source_file() -> Column:
     return name.alias("source_file")
 
 
-def export_lines(lines: DataFrame, folder: str, by_month: bool = False) -> None:
-    """Write an archive table as JSON-lines files into a new folder, without a shuffle.
+def export_lines(lines: DataFrame, folder: str, prefix: str = "") -> None:
+    """Write the files of an archive table whose names start with ``prefix`` into a new folder.
 
-    ``by_month`` keeps the days of a month together, in fewer and larger files. A line break inside
-    a payload becomes a tab, which JSON treats exactly alike.
+    A line break inside a payload becomes a tab, which JSON treats exactly alike.
     """
-    if by_month:
-        lines = lines.withColumn("source_file", F.substring_index("source_file", "/", 1))
+    wanted = lines.where(F.col("source_file").startswith(prefix)).hint("rebalance", "source_file")
     one_line = F.replace(F.replace("payload", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    lines.withColumn("payload", one_line).write.partitionBy("source_file").text(folder)
+    wanted.withColumn("payload", one_line).write.partitionBy("source_file").text(folder)
 
 
 def exported_pattern(folder: str, prefix: str = "") -> str:
@@ -60,7 +58,7 @@ def exported_pattern(folder: str, prefix: str = "") -> str:
 
 
 @dataclass
-class DailyFiles:
+class DailyFiles(Source):
     """A stream of the lines of some days of one month, as their files appear in the archive.
 
     A line arrives when its file does. ``month`` is written like ``2017_01``.
@@ -74,8 +72,7 @@ class DailyFiles:
     max_files_per_batch: int | None = None
     interval: str | None = None
 
-    def streams(self) -> Iterator[DataFrame]:
-        """The one stream to run."""
+    def stream(self) -> DataFrame:
         days = range(self.first_day, self.last_day + 1)
         names = [DAILY_FILE.format(month=self.month, day=day) for day in days]
         reader = self.spark.readStream.schema(_LINE)
@@ -84,4 +81,4 @@ class DailyFiles:
         arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
         files = reader.text(f"{self.folder}/*{self.month}*/*")
         lines = files.select(_source_file(), arrived_at, "payload")
-        yield lines.where(F.col("source_file").isin(names))
+        return lines.where(F.col("source_file").isin(names))

@@ -1,8 +1,10 @@
 """A relational database reached through JDBC, for tools that look users up one at a time."""
 
 import logging
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -64,19 +66,52 @@ class Database:
     def publish(
         self, table: str, rows: DataFrame, key: Sequence[str], indexed: Sequence[str] = ()
     ) -> None:
-        """Insert in bulk the rows whose ``key`` the table lacks. ``rows`` has each key once.
+        """Create a table unless it exists, and insert in bulk the rows whose ``key`` it lacks.
 
-        Each partition is one transaction. If an executor is lost after committing, the unique index
-        fails the repeated task, and the write starts again with the keys that are still missing. A
-        write that keeps failing raises its error.
+        ``rows`` has each key once. All stored keys are read, which suits rows that are about as
+        many as the table's own; for a few, use :meth:`add`.
         """
         self._insert(rows.limit(0), table)
         self._ensure_index(table, key, unique=True)
         select_keys = f"SELECT {', '.join(map(self.quote, key))} FROM {table}"
-        predicates = self.ranges(rows, key[0])
+        stored = partial(self.query, select_keys, self.ranges(rows, key[0]))
+        self._insert_missing(table, rows, key, stored)
+        for column in indexed:
+            self._ensure_index(table, [column], unique=False)
+
+    def add(self, table: str, rows: DataFrame, key: str) -> None:
+        """Insert the rows whose ``key`` a published table lacks, asking it only for their keys."""
+        name = self.quote(key)
+        with self.staged(rows.select(key)) as keys:
+            matches = f"SELECT k.{name} FROM {keys} k JOIN {table} t ON t.{name} = k.{name}"
+            stored = partial(self.query, matches, self.ranges(rows, key))
+            self._insert_missing(table, rows, [key], stored)
+
+    @contextmanager
+    def staged(self, keys: DataFrame) -> Iterator[str]:
+        """The name of a new table of distinct ``keys`` to join to. It is dropped afterwards."""
+        table = f"keys_{uuid.uuid4().hex[:12]}"
+        self._insert(keys.limit(0), table)
+        try:
+            # A task that is repeated after its commit then fails, rather than double any key.
+            self._ensure_index(table, keys.columns, unique=True)
+            self._insert(keys.coalesce(self.n_connections), table)
+            yield table
+        finally:
+            with self._connect() as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+
+    def _insert_missing(
+        self, table: str, rows: DataFrame, key: Sequence[str], stored: Callable[[], DataFrame]
+    ) -> None:
+        """Insert the rows whose key isn't among the ``stored`` ones.
+
+        Each partition is one transaction. If an executor is lost after committing, the unique index
+        fails the repeated task, and the write starts again with the keys that are still missing. A
+        write that keeps failing raises its error.
+        """
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
-            stored = self.query(select_keys, predicates)
-            missing = materialize(rows.join(stored, list(key), "left_anti").select(rows.columns))
+            missing = materialize(rows.join(stored(), list(key), "left_anti").select(rows.columns))
             try:
                 if row_count(missing):
                     in_key_order = missing.repartitionByRange(self.n_connections, *key)
@@ -88,8 +123,6 @@ class Database:
                 _log.warning("writing %s failed; trying again with the missing keys", table)
             finally:
                 release(missing)
-        for column in indexed:
-            self._ensure_index(table, [column], unique=False)
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self.url, table, mode="append", properties=self.options)

@@ -9,6 +9,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -31,15 +32,14 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    """The folder that all executors can reach. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vouchgraph-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -100,3 +100,13 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def lasting() -> Iterator[None]:
+    """Let what is materialized inside the block outlive an enclosing :func:`scratch_scope`."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchgraph import schemas
 from vouchgraph.session import concurrently
-from vouchgraph.sources.tables import CountTable, Table
+from vouchgraph.sources.tables import SNAPSHOT, CountTable, KeyedTable, Table
 
 
 class Store:
@@ -14,10 +14,26 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.users = Table(spark, f"{folder}/users", schemas.USERS)
-        self.friendships = Table(spark, f"{folder}/friendships", schemas.FRIENDSHIPS)
-        self.ledger = Table(spark, f"{folder}/ledger", schemas.LEDGER)
+        self.users = Table(spark, f"{folder}/users", schemas.USERS, sort_by=["user_id"])
+        self.friendships = Table(
+            spark, f"{folder}/friendships", schemas.FRIENDSHIPS, sort_by=["src", "dst"]
+        )
+        self.ledger = Table(spark, f"{folder}/ledger", schemas.LEDGER, sort_by=["payment_id"])
         self.rejected = quarantine_table(spark, f"{folder}/rejected")
+        findings = f"{schemas.FRIENDSHIPS}, n_fraud bigint, n_cleared bigint"
+        self.revoked = KeyedTable(spark, f"{folder}/revoked", findings, keys=["src", "dst"])
+
+    def settled_links(self) -> DataFrame:
+        """The friendship rows that a payment can't add: those stored, and those revoked."""
+        stored = self.friendships.read()
+        if not self.revoked.current_parts():
+            return stored
+        return stored.union(self.revoked.read().select(stored.columns))
+
+    def ledger_with(self, columns: str) -> Table:
+        """The ledger with further columns, which are null in the rows of its other writers."""
+        schema = f"{schemas.LEDGER}, {columns}"
+        return Table(self.spark, self.ledger.path, schema, sort_by=self.ledger.sort_by)
 
     def import_tables(
         self,
@@ -30,14 +46,14 @@ class Store:
         copies = [
             partial(table.append, rows, "import")
             for table, rows in given
-            if rows is not None and not table.parts()
+            if rows is not None and not table.current_parts()
         ]
         concurrently(self.spark, *copies)
         return self
 
     def graph_version(self) -> int:
         """1 at first, and one more with each snapshot that has replaced the friendships."""
-        return 1 + sum(part.replaces for part in self.friendships.parts())
+        return 1 + sum(part.label.startswith(SNAPSHOT) for part in self.friendships.parts())
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:

@@ -1,8 +1,10 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
-Every write goes to a hidden folder, which is then renamed into the table as one *part*. Readers
-see a part whole or not at all. A part carries the label of the load or micro-batch that wrote it,
-and a write whose label is already there is skipped. Parts are never changed or removed.
+Every write goes to a hidden folder, which is then renamed into the table as one numbered *part*.
+Readers see a part whole or not at all. A part carries the label of the load or micro-batch that
+wrote it, and a write that repeats a recent label is skipped. Parts are never changed or removed,
+but one can take the place of those before it. They lie in *blocks* of 64, of which a read or write
+lists only the few that hold current parts.
 
 Like a stream's progress folder, a table needs a file system that renames folders atomically, and
 one writer at a time.
@@ -11,31 +13,51 @@ one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vouchgraph.functions.times import utc_date
-from vouchgraph.sources.files import OwnFolder, list_names
+from vouchgraph.functions.times import instant, utc_date
+from vouchgraph.operators.skew import lookup
+from vouchgraph.sources.files import OwnFolder, list_names, make_folder
+from vouchgraph.sources.keys import Keys, only_keys
 
-_PART_NAME = re.compile(r"part=(\d+)\.(append|replace)\.([\w-]+)\.(-?\d+|open)")
+_PARTS_PER_BLOCK = 64
+_PART_NAME = re.compile(r"part=(\d+)\.from(\d+)\.([\w-]+)\.(-?\d+|open)")
+
+# A stream merges its newest parts in eights, up to a size that doesn't hold it up for long.
+_PARTS_PER_MERGE = 8
+_MOST_WRITES_MERGED = 1_000
+
+# What the labels of a micro-batch, a replacement and a merge start with.
+BATCH, SNAPSHOT, _MERGED = "batch", "snapshot", "merged"
 
 
 class Part(NamedTuple):
-    """One finished write. ``until`` bounds the times in it, in epoch microseconds."""
+    """One finished write, which takes the place of any parts from number ``first`` on.
+
+    ``until`` bounds the times in it, in epoch microseconds.
+    """
 
     number: int
-    replaces: bool
+    first: int
     label: str
     until: int | None
 
     @property
-    def name(self) -> str:
-        mode = "replace" if self.replaces else "append"
+    def folder(self) -> str:
+        """Where the part lies within its table."""
         until = "open" if self.until is None else self.until
-        return f"part={self.number:010d}.{mode}.{self.label}.{until}"
+        block = self.number // _PARTS_PER_BLOCK
+        return f"block={block}/part={self.number:010d}.from{self.first}.{self.label}.{until}"
+
+    @property
+    def n_writes(self) -> int:
+        """The number of parts that it stands for, itself included."""
+        return self.number - self.first + 1
 
 
 def new_label(purpose: str) -> str:
@@ -44,7 +66,7 @@ def new_label(purpose: str) -> str:
 
 
 class Table:
-    """A folder of parts with a declared schema."""
+    """A folder of parts with a declared schema. Rows are sorted by ``sort_by`` within each file."""
 
     def __init__(
         self,
@@ -52,45 +74,97 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
     def parts(self) -> list[Part]:
-        """Every finished write, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [
-            Part(int(number), mode == "replace", label, None if until == "open" else int(until))
-            for number, mode, label, until in (match.groups() for match in matches)
-        ]
+        """Every finished write, oldest first. This lists the whole table, so streams avoid it."""
+        return [part for block in self._blocks() for part in self._parts_in(block)]
 
     def current_parts(self) -> list[Part]:
-        """The parts that make up the table now. A retention job may drop the others."""
-        parts = self.parts()
-        first = max((part.number for part in parts if part.replaces), default=0)
-        return [part for part in parts if part.number >= first]
+        """The parts that make up the table now. A retention job may drop those of older blocks."""
+        parts_in = cache(self._parts_in)
+        current = self._recent_parts()[-1:]
+        while current and current[-1].first:
+            number = current[-1].first - 1
+            [previous] = [p for p in parts_in(number // _PARTS_PER_BLOCK) if p.number == number]
+            current.append(previous)
+        return current[::-1]
 
     def has(self, label: str) -> bool:
-        """Whether the write with this label has been made."""
-        return any(part.label == label for part in self.parts())
+        """Whether one of the recent writes, 64 at least, has this label."""
+        return any(part.label == label for part in self._recent_parts())
 
     def read(self, since: int | None = None) -> DataFrame:
         """The rows. With ``since``, parts known to end before that time are not opened."""
-        return self._scan(self._parts_since(since)).drop("part")
+        return self._combined(self._scan(self._parts_since(since)))
+
+    def read_part(self, label: str, recent: bool = False) -> DataFrame:
+        """The rows of one write. Knowing that it is ``recent`` spares listing the whole table."""
+        parts = self._recent_parts() if recent else self.parts()
+        return self._scan([part for part in parts if part.label == label]).drop("part")
 
-    def read_part(self, label: str) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([part for part in self.parts() if part.label == label]).drop("part")
+    def read_after(self, number: int) -> DataFrame:
+        """The rows of the current parts above ``number``, which merging may join to older rows."""
+        return self._combined(self._scan([p for p in self.current_parts() if p.number > number]))
 
     def append(self, rows: DataFrame, label: str, until: int | None = None) -> int:
         """Add rows unless ``label`` has been written. Returns the number of rows added."""
-        return self._write(rows, label, until, replaces=False)
+        n_rows = self._write(rows, label, until)
+        if n_rows and label.startswith(BATCH):
+            self._merge_newest()
+        return n_rows
 
     def replace(self, rows: DataFrame, label: str | None = None, until: int | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, label or new_label("snapshot"), until, replaces=True)
+        return self._write(rows, label or new_label(SNAPSHOT), until, first=0)
+
+    def compact(self) -> None:
+        """Rewrite all parts as one, whose files hold separate ranges of ``sort_by``."""
+        if len(parts := self.current_parts()) > 1:
+            self._merge(parts, new_label("compacted"))
+
+    def _merge_newest(self) -> None:
+        """Merge eight batches into one part, eight such parts into one, and so on."""
+        while len(newest := self.current_parts()[-_PARTS_PER_MERGE:]) == _PARTS_PER_MERGE:
+            streamed = all(part.label.startswith((BATCH, _MERGED)) for part in newest)
+            sizes = [part.n_writes for part in newest]
+            if not streamed or sizes[0] > sizes[-1] or sum(sizes) > _MOST_WRITES_MERGED:
+                return
+            self._merge(newest, new_label(_MERGED))
+
+    def _merge(self, parts: list[Part], label: str) -> None:
+        rows = self._combined(self._scan(parts))
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
+        else:
+            rows = rows.hint("rebalance", *self.partition_by)
+        ends = [part.until for part in parts]
+        self._write(rows, label, None if None in ends else max(ends), parts[0].first)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several parts, each with the name of its ``part``, amount to."""
+        return rows.drop("part")
+
+    def _blocks(self) -> list[int]:
+        names = (name.partition("=") for name in list_names(self.spark, self.path))
+        return sorted(int(number) for kind, _, number in names if kind == "block")
+
+    def _parts_in(self, block: int) -> list[Part]:
+        names = list_names(self.spark, f"{self.path}/block={block}")
+        fields = (match.groups() for match in map(_PART_NAME.fullmatch, names) if match)
+        return [
+            Part(int(number), int(first), label, None if until == "open" else int(until))
+            for number, first, label, until in fields
+        ]
+
+    def _recent_parts(self) -> list[Part]:
+        return [part for block in self._blocks()[-2:] for part in self._parts_in(block)]
 
     def _parts_since(self, since: int | None) -> list[Part]:
         return [
@@ -104,29 +178,45 @@ class Table:
         reader = self.spark.read.schema(schema)
         if parts:
             reader = reader.option("basePath", self.path)
-        files = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        files = reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
         return files.selectExpr(*schema.names)
 
-    def _typed_columns(self) -> list[str]:
-        return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return rows.selectExpr(*typed)
 
-    def _write(self, rows: DataFrame, label: str, until: int | None, replaces: bool) -> int:
-        parts = self.parts()
-        if any(part.label == label for part in parts):
+    def _write(
+        self, rows: DataFrame, label: str, until: int | None, first: int | None = None
+    ) -> int:
+        recent = self._recent_parts()
+        if any(part.label == label for part in recent):
             return 0
-        part = Part(parts[-1].number + 1 if parts else 0, replaces, label, until)
-        if not _PART_NAME.fullmatch(part.name):
+        number = recent[-1].number + 1 if recent else 0
+        part = Part(number, number if first is None else first, label, until)
+        block, _, name = part.folder.partition("/")
+        if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
 
+        rows = self._stored_columns(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         pending = OwnFolder(self.spark, self.path, "_pending")
-        n_rows = pending.write(rows.selectExpr(*self._typed_columns()), self.partition_by)["n_rows"]
-        if n_rows or replaces:
-            pending.publish(f"{self.path}/{part.name}")
+        n_rows = pending.write(rows, self.partition_by)["n_rows"]
+        if n_rows or first is not None:
+            make_folder(self.spark, f"{self.path}/{block}")
+            pending.publish(f"{self.path}/{part.folder}")
         else:
             pending.remove()
         return n_rows
 
 
+class TopicTable(Table):
+    """A table that streams read as a topic. Merging its parts would deliver their rows again."""
+
+    def _merge_newest(self) -> None:
+        return
+
+
 class CountTable(Table):
     """Counts by key. A write holds only its own increments, and reading adds them up.
 
@@ -140,60 +230,72 @@ class CountTable(Table):
         super().__init__(spark, path, ", ".join(columns), ["date"] if by_date else [])
         self.counts = counts
         self.keys = [name for name in self.schema.names if name not in counts]
+        self.sort_by = self.keys[:1]
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The total counts per key."""
-        totals = [F.sum(name).alias(name) for name in self.counts]
-        return super().read(since).groupBy(self.keys).agg(*totals)
-
-    def _write(self, rows: DataFrame, label: str, until: int | None, replaces: bool) -> int:
+        """The total counts per key; of a table by date, only those from ``since`` on."""
+        increments = self._scan(self._parts_since(since))
+        if since is not None and self.partition_by:
+            start = instant(since)
+            increments = increments.where(F.col("date") >= utc_date(start))
+            increments = increments.where(F.col(self.keys[0]) >= start)
+        return self._combined(increments)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.counts))
+
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
         if self.partition_by:
             rows = rows.withColumn("date", utc_date(self.keys[0]))
-        return super()._write(rows, label, until, replaces)
+        return super()._stored_columns(rows)
 
 
 class KeyedTable(Table):
     """Rows by key. Appending a key again is an upsert: reading gives its newest row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sort_by=keys)
         self.keys = list(keys)
 
     def read(self, since: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The newest rows, optionally only those whose key columns occur in ``matching``."""
+        """The newest rows, or only those whose first key, a whole number, is in ``matching``."""
         versions = self._scan(self._parts_since(since))
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+            versions = only_keys(versions, matching, self.keys[0])
+        return self._combined(versions)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = versions.groupBy(self.keys).agg(F.max_by(values, "part").alias("newest"))
+        newest = rows.groupBy(self.keys).agg(F.max_by(values, "part").alias("newest"))
         return newest.select(*self.keys, "newest.*").select(self.schema.names)
 
 
-class UserTable:
-    """A report that is published whole and read by user.
+class UserTable(Table):
+    """A report that is read by user, and can be refreshed for some users alone.
 
-    Users are hashed into folders and sorted within files, so that a lookup opens one folder and
-    skips most pages in it.
+    Its files are sorted by ``user_id``, so a lookup reads at most a few pages of each.
     """
 
-    N_BUCKETS = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = Table(spark, path, f"{schema}, user_bucket int", ["user_bucket"])
+        super().__init__(spark, path, f"{schema}, refreshes boolean", sort_by=["user_id"])
 
-    def publish(self, rows: DataFrame) -> int:
-        """Replace the report."""
-        bucketed = rows.withColumn("user_bucket", self._bucket(F.col("user_id")))
-        arranged = bucketed.hint("rebalance", "user_bucket")
-        return self._table.replace(arranged.sortWithinPartitions("user_bucket", "user_id"))
+    def publish(self, rows: DataFrame, only: DataFrame | None = None) -> None:
+        """Replace the report, or just the rows of the users in ``only``, even by none."""
+        rows = rows.withColumn("refreshes", F.lit(False))
+        if only is None:
+            self.replace(rows)
+        else:
+            marks = only.select("user_id", F.lit(True).alias("refreshes")).distinct()
+            self.append(rows.unionByName(marks, allowMissingColumns=True), new_label("refresh"))
 
-    def read(self, user_ids: Sequence[int] | None = None) -> DataFrame:
+    def read_users(self, users: Keys | None = None) -> DataFrame:
         """The rows of the given users, or of everyone."""
-        rows = self._table.read()
-        if user_ids is not None:
-            buckets = [self._bucket(F.lit(user_id).cast("bigint")) for user_id in user_ids]
-            rows = rows.where(F.col("user_bucket").isin(buckets) & F.col("user_id").isin(*user_ids))
-        return rows.drop("user_bucket")
-
-    def _bucket(self, user_id: Column) -> Column:
-        return F.pmod(F.xxhash64(user_id), F.lit(self.N_BUCKETS)).cast("int")
+        parts = self.current_parts()
+        rows = users.pick(self._scan(parts)) if users else self._scan(parts)
+        rows = self._combined(rows) if len(parts) > 1 else rows.where("NOT refreshes")
+        return rows.drop("refreshes", "part")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        refreshed = rows.where("refreshes").groupBy("user_id").agg(F.max("part").alias("last"))
+        is_current = "NOT refreshes AND part = coalesce(last, part)"
+        return lookup(rows, refreshed, "user_id").where(is_current).drop("part", "last")

@@ -1,13 +1,13 @@
 """Topics of deliveries: Kafka topics, or folders of Parquet files that stand in for them."""
 
 import math
+from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vouchgraph import schemas
 from vouchgraph.operators.skew import estimated_bytes, spread
@@ -19,23 +19,37 @@ KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 _REPLAY_BYTES_PER_CORE = 128 * 1024 * 1024
 _MOST_REPLAY_BATCHES = 200
+_SAMPLES_PER_BATCH = 200
+_ARRIVAL = "(unix_micros(arrived_at), delivery_id)"
 
 
-class Source(Protocol):
+class Source(ABC):
     """Where a live job's input comes from.
 
     With an ``interval``, such as ``"1 second"``, the job looks for news that often and never ends.
     Without, it ends when it has seen what the source held at its start.
     """
 
-    interval: str | None
+    interval: str | None = None
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The deliveries, as a streaming DataFrame."""
+
+    def trigger(self) -> dict:
+        """The arguments of the streaming query's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+    def batch_done(self) -> None:
+        """Called when all sinks have written a batch."""
 
-    def streams(self) -> Iterator[DataFrame]:
-        """Streams to run one after another, each resuming from the progress of the last."""
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Return when the query has nothing more to do, or raise its error."""
+        query.awaitTermination()
 
 
 @dataclass
-class Topic:
+class Topic(Source):
     """Deliveries at ``kafka://host:port/topic[,topic]`` or anywhere under a folder.
 
     ``max_per_batch`` limits the messages, or the files, of a micro-batch.
@@ -46,17 +60,11 @@ class Topic:
     max_per_batch: int | None = None
     interval: str | None = None
 
-    def streams(self) -> Iterator[DataFrame]:
-        """The one stream to run."""
-        yield self._from_kafka() if is_kafka(self.location) else self._from_folder()
-
-    def _from_kafka(self) -> DataFrame:
-        servers, _, topics = self.location.removeprefix(KAFKA_SCHEME).partition("/")
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topics}
-        if self.max_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
-        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        return from_kafka_records(reader.options(**options).load())
+    def stream(self) -> DataFrame:
+        if not is_kafka(self.location):
+            return self._from_folder()
+        options = kafka_read_options(self.location, self.max_per_batch)
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def _from_folder(self) -> DataFrame:
         make_folder(self.spark, self.location)
@@ -68,48 +76,50 @@ class Topic:
         return files.withColumn("topic", F.coalesce("topic", topic_folder))
 
 
-class Replay:
+class Replay(Source):
     """Recorded deliveries, put into a topic folder in order of arrival, one batch at a time.
 
-    The job is stopped and resumed between batches. There are ``n_batches`` of them, or more if
-    they would otherwise exceed one input split per core.
+    There are ``n_batches`` of them, or more if they would otherwise exceed one input split per
+    core. The next appears when the last is written, so a job that failed gets its batch again.
     """
 
-    interval = None
-
     def __init__(self, recording: DataFrame, folder: str, n_batches: int = 2):
         self.topic = Topic(recording.sparkSession, folder)
         self._staging = OwnFolder(self.topic.spark, folder, "_staging")
-        at = F.unix_micros("arrived_at")
-        batch_no = sum(((at > cut).cast("int") for cut in _cuts(recording, n_batches)), F.lit(0))
-        numbered = spread(recording).withColumn("batch", F.lpad(batch_no.cast("string"), 6, "0"))
-        self._staging.write(numbered, partition_by=["batch"])
+        passed = [f"int({_ARRIVAL} >= ({at}L, {id_}L))" for at, id_ in _cuts(recording, n_batches)]
+        batch = F.expr(f"lpad(string({' + '.join(['0', *passed])}), 6, '0')")
+        self._staging.write(spread(recording).withColumn("batch", batch), partition_by=["batch"])
         names = list_names(self.topic.spark, self._staging.path)
         self._waiting = deque(name for name in names if name.startswith("batch="))
-        self._is_consumed = True
+        self.n_batches = len(self._waiting)
+        self.batch_done()
 
-    def streams(self) -> Iterator[DataFrame]:
-        """One stream per batch. A job that failed gets the batch that it failed in again."""
-        while self._waiting or not self._is_consumed:
-            if self._is_consumed:
-                destination = f"{self.topic.location}/{new_label('replayed')}"
-                self._staging.publish(destination, child=self._waiting.popleft())
-                self._is_consumed = False
-            yield from self.topic.streams()
-            self._is_consumed = True
+    def stream(self) -> DataFrame:
+        return self.topic.stream()
 
+    def trigger(self) -> dict:
+        return {"processingTime": "0 seconds"}
 
-def _cuts(recording: DataFrame, n_batches: int) -> list[int]:
-    """Times of arrival that split a recording into batches of about equal size."""
+    def batch_done(self) -> None:
+        if self._waiting:
+            destination = f"{self.topic.location}/{new_label('replayed')}"
+            self._staging.publish(destination, child=self._waiting.popleft())
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        query.processAllAvailable()
+
+
+def _cuts(recording: DataFrame, n_batches: int) -> set[tuple[int, int]]:
+    """The times and ids of the deliveries that open batches of about equal size."""
     if recording.inputFiles():
         cores = recording.sparkSession.sparkContext.defaultParallelism
         n_needed = math.ceil(estimated_bytes(recording) / (cores * _REPLAY_BYTES_PER_CORE))
         n_batches = max(n_batches, min(n_needed, _MOST_REPLAY_BATCHES))
     if n_batches == 1:
-        return []
-    shares = [cut / n_batches for cut in range(1, n_batches)]
-    quantiles = F.percentile_approx(F.unix_micros("arrived_at"), shares)
-    return recording.select(quantiles).first()[0] or []
+        return set()
+    drawn = recording.orderBy(F.xxhash64("delivery_id")).selectExpr(_ARRIVAL)
+    sample = sorted(tuple(arrival) for (arrival,) in drawn.take(_SAMPLES_PER_BATCH * n_batches))
+    return {sample[cut * len(sample) // n_batches] for cut in range(1, n_batches) if sample}
 
 
 def is_kafka(location: str) -> bool:
@@ -117,6 +127,25 @@ def is_kafka(location: str) -> bool:
     return location.startswith(KAFKA_SCHEME)
 
 
+def kafka_write_options(location: str) -> dict[str, str]:
+    """The connector's options for the brokers at ``kafka://host:port[,host:port]``."""
+    servers = location.removeprefix(KAFKA_SCHEME).partition("/")[0]
+    if not is_kafka(location) or not servers:
+        raise ValueError(f"{location!r} names no broker; write {KAFKA_SCHEME}host:port")
+    return {"kafka.bootstrap.servers": servers}
+
+
+def kafka_read_options(location: str, max_per_batch: int | None = None) -> dict[str, str]:
+    """The connector's options for reading ``kafka://host:port/topic[,topic]`` from its start."""
+    topics = location.removeprefix(KAFKA_SCHEME).partition("/")[2]
+    if not topics:
+        raise ValueError(f"{location!r} names no topic; write {KAFKA_SCHEME}host:port/topic")
+    options = kafka_write_options(location) | {"subscribe": topics, "startingOffsets": "earliest"}
+    if max_per_batch:
+        options["maxOffsetsPerTrigger"] = str(max_per_batch)
+    return options
+
+
 def from_kafka_records(messages: DataFrame) -> DataFrame:
     """Kafka's rows as deliveries. Offset and partition together identify one within its topic."""
     return messages.select(
@@ -134,5 +163,4 @@ def to_kafka_records(routed: DataFrame) -> DataFrame:
 
 def send_to_kafka(routed: DataFrame, location: str) -> None:
     """Send each payload to the topic that its row names. Kafka delivers at least once."""
-    servers = location.removeprefix(KAFKA_SCHEME).rstrip("/")
-    to_kafka_records(routed).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    to_kafka_records(routed).write.format("kafka").options(**kafka_write_options(location)).save()

@@ -7,10 +7,12 @@ with, so the work per batch follows the recent traffic and not the age of the st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchgraph.functions.payments import each_party
 from vouchgraph.functions.times import instant
 from vouchgraph.models.fraud import LOOKBACK, FraudModel, payment_features
 from vouchgraph.operators import live_patterns
 from vouchgraph.operators.skew import lookup
+from vouchgraph.sources.keys import Keys
 from vouchgraph.sources.scratch import materialize, measured
 from vouchgraph.sources.tables import KeyedTable, Table
 from vouchgraph.streaming.runner import Batch, Sink
@@ -73,13 +75,13 @@ class SenderSessions(Sink):
         schema = "user_id bigint, session_start timestamp, session_end timestamp, " + ", ".join(
             f"{name} bigint" for name in self._COUNTS
         )
-        self._table = KeyedTable(spark, f"{folder}/sessions", schema, ["user_id", "session_start"])
+        self.table = KeyedTable(spark, f"{folder}/sessions", schema, ["user_id", "session_start"])
         self._log = _RecentVerdicts(spark, f"{folder}/sessions_state")
         self.gap = gap
 
     def read(self, since: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The sessions. One that was merged into another stays stored with no deliveries."""
-        return self._table.read(since, matching).where(F.col("n_deliveries") > 0)
+        return self.table.read(since, matching).where(F.col("n_deliveries") > 0)
 
     def write(self, batch: Batch) -> None:
         self._log.add(batch)
@@ -100,8 +102,8 @@ class SenderSessions(Sink):
 
         emptied = reopened.withColumns({name: F.lit(0) for name in self._COUNTS})
         values = [F.max(name).alias(name) for name in ("session_end", *self._COUNTS)]
-        changes = sessions.unionByName(emptied).groupBy(self._table.keys).agg(*values)
-        self._table.append(changes, batch.label, until=measured(reopened, "last"))
+        changes = sessions.unionByName(emptied).groupBy(self.table.keys).agg(*values)
+        self.table.append(changes, batch.label, until=measured(reopened, "last"))
 
 
 class ForwardedPayments(Sink):
@@ -141,7 +143,8 @@ class FraudScores(Sink):
     def write(self, batch: Batch) -> None:
         self._log.add(batch, only_unverified=True)
         timed = {"id": F.col("delivery_id"), "at": F.unix_micros("arrived_at")}
-        unverified = batch.verdicts.where(~F.col("verified")).withColumns(timed)
+        unverified = materialize(batch.verdicts.where(~F.col("verified")).withColumns(timed))
+        parties = Keys(unverified.select(each_party()), "user_id")
         recent = self._log.since(batch.first_arrival - LOOKBACK).withColumns(timed)
-        scored = self.model.score(payment_features(materialize(unverified), recent))
+        scored = self.model.score(payment_features(unverified, recent, parties))
         self.table.append(scored, batch.label, until=batch.last_arrival)

@@ -1,7 +1,5 @@
 """Sinks that count: the verifier's counters, and the live dashboards drawn from them."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,15 +136,12 @@ def _delay() -> Column:
     return F.unix_micros("arrived_at") - F.unix_micros("ts")
 
 
-def feed_health(deliveries: DataFrame, forget_after: str | None = None) -> DataFrame:
+def feed_health(deliveries: DataFrame) -> DataFrame:
     """Per minute of arrival, complete and rejected deliveries and the quantiles of their delay.
 
     This needs no graph, so on a stream it is a plain windowed aggregation. Its state is one small
-    sketch per minute, whatever the traffic. An interval ``forget_after``, such as ``"7 days"``,
-    bounds even that, at the price of ignoring deliveries that turn up later still.
+    sketch per minute, whatever the traffic, so it needs no watermark and no delivery is too late.
     """
-    if forget_after:
-        deliveries = deliveries.withWatermark("arrived_at", forget_after)
     delay_ms = F.when(F.isnull("reason"), floor_div(_delay(), MILLISECOND))
     minutes = (
         ingest.classify(deliveries)
@@ -162,15 +157,19 @@ def feed_health(deliveries: DataFrame, forget_after: str | None = None) -> DataF
     return minutes.selectExpr("window.start minute_start", "n_complete", "n_rejected", *quantiles)
 
 
+def feed_health_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`watch_feed_health` keeps."""
+    figures = ", ".join(f"{name} bigint" for name in ("n_complete", "n_rejected", *DELAY_QUANTILES))
+    schema = f"minute_start timestamp, {figures}"
+    return KeyedTable(spark, f"{folder}/feed_health", schema, keys=["minute_start"])
+
+
 def watch_feed_health(
-    spark: SparkSession, source: Source, folder: str, progress: str, forget_after: str | None = None
+    spark: SparkSession, source: Source, folder: str, progress: str
 ) -> KeyedTable:
     """Keep :func:`feed_health` current in a table."""
-    figures = ", ".join(f"{name} bigint" for name in ("n_complete", "n_rejected", *DELAY_QUANTILES))
-    schema = f"minute_start timestamp, {figures}"
-    table = KeyedTable(spark, f"{folder}/feed_health", schema, keys=["minute_start"])
+    table = feed_health_table(spark, folder)
     # Every state partition commits with every batch, and only a few minutes are ever active.
     settings = {"spark.sql.shuffle.partitions": "4"}
-    health = partial(feed_health, forget_after=forget_after)
-    run_stream(source, health, table.append, progress, "update", settings)
+    run_stream(source, feed_health, table.append, progress, "update", settings)
     return table

@@ -20,10 +20,14 @@ from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators import ingest
 from vouchgraph.session import concurrently, overridden
 from vouchgraph.sources.scratch import materialize, measured, row_count, scratch_scope
+from vouchgraph.sources.tables import BATCH
 from vouchgraph.sources.topics import Source
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# In one partition, a small batch is grouped and ranked without any shuffle.
+_ROWS_FOR_ONE_TASK = 2_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,6 +58,9 @@ class Sink(ABC):
     def write(self, batch: Batch) -> None:
         """Take in a batch. After a failure the same batch comes again and must count once."""
 
+    def close(self) -> None:
+        """Free whatever is held between batches. The stream may later be resumed."""
+
 
 def verify_stream(
     source: Source,
@@ -93,11 +100,18 @@ def consume(
         rows = materialize(decoded, first=F.min(arrival), last=F.max(arrival))
         if not row_count(rows):
             return
+        span = measured(rows, "first"), measured(rows, "last")
+        if row_count(rows) <= _ROWS_FOR_ONE_TASK:
+            rows = rows.coalesce(1)
         routable = rows.where(F.isnull("routing_reason")) if whole_payments else rows
-        batch = Batch(label, rows, judge(routable), measured(rows, "first"), measured(rows, "last"))
+        batch = Batch(label, rows, judge(routable), *span)
         concurrently(rows.sparkSession, *(partial(sink.write, batch) for sink in sinks))
 
-    run_stream(source, decode, handle, progress)
+    try:
+        run_stream(source, decode, handle, progress)
+    finally:
+        for sink in sinks:
+            sink.close()
 
 
 def run_stream(
@@ -117,14 +131,14 @@ def run_stream(
         # The query's id is saved with its progress, so batches of a new stream get new labels.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(rows, f"batch-{query_id}-{batch_id}")
-
-    trigger = {"processingTime": source.interval} if source.interval else {"availableNow": True}
-    for deliveries in source.streams():
-        writer = transform(deliveries).writeStream.outputMode(output_mode).foreachBatch(with_label)
-        with overridden(deliveries.sparkSession, settings or {}):
-            query = writer.trigger(**trigger).start(checkpointLocation=progress)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            handle(rows, f"{BATCH}-{query_id}-{batch_id}")
+        source.batch_done()
+
+    deliveries = source.stream()
+    writer = transform(deliveries).writeStream.outputMode(output_mode).foreachBatch(with_label)
+    with overridden(deliveries.sparkSession, settings or {}):
+        query = writer.trigger(**source.trigger()).start(checkpointLocation=progress)
+    try:
+        source.wait_for(query)
+    finally:
+        query.stop()
