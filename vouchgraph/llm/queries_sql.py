@@ -43,7 +43,7 @@ QUALITY_MEASURES = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole_text, {_WORDS} AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
 placed AS (
