@@ -178,8 +178,8 @@ def _watch_feed(spark: SparkSession, args: Namespace) -> None:
 @_command("run-all", "pattern", *_PLACES, "--max-per-batch", until_caught_up=True)
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the archive, catch up with the live feed, and show the fraud report."""
-    source, store = _topic(spark, args), Store(spark, args.store)
-    report = live.run_whole_system(args.pattern, source, store, args.output, args.progress)
+    lines, store = read_lines(spark, args.pattern), Store(spark, args.store)
+    report = live.run_whole_system(lines, _topic(spark, args), store, args.output, args.progress)
     return report.orderBy("side", "rank_no")
 
 

@@ -13,7 +13,7 @@ from vouchgraph.functions.payments import RECEIVER, SENDER, VERIFIED_TOPIC
 from vouchgraph.functions.times import MINUTE, period_start, to_datetime
 from vouchgraph.graph.hops import MAX_HOPS, verification_graph
 from vouchgraph.graph.index import FriendGraph
-from vouchgraph.jobs.load import load_archive
+from vouchgraph.jobs.load import load_lines
 from vouchgraph.jobs.pages import PageStore
 from vouchgraph.jobs.reports import fraud_report
 from vouchgraph.sources.archive import DailyFiles
@@ -109,10 +109,10 @@ def verify_daily_files(
 
 
 def run_whole_system(
-    pattern: str, source: Source, store: Store, output: str, progress: str
+    lines: DataFrame, source: Source, store: Store, output: str, progress: str
 ) -> DataFrame:
-    """Load archive files, run the live path, and return the fraud report as of its end."""
-    load_archive(store, pattern)
+    """Load archive lines, run the live path, and return the fraud report as of its end."""
+    load_lines(store, lines)
     run_live_path(source, store, output, progress)
     return fraud_report(store.spark, output, to_datetime(last_arrival(store.spark, output)))
 

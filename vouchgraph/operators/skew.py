@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 _SAMPLE_SHARE = 0.01
 _LEAST_SIGHTINGS = 10
 _MOST_HOT_KEYS = 200
-_TOO_FEW_BYTES_TO_SKEW = 64 * 1024
+
+_TINY_BYTES = 64 * 1024
 
 _COPIES_PER_RUN = 1_024
 _WHOLE_NUMBERS = re.compile(r"bigint|struct<(\w+:bigint,?)+>")
@@ -30,6 +31,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so small that a shuffle would cost more than the work it shares."""
+    return estimated_bytes(rows) < _TINY_BYTES
+
+
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Tiny ``rows`` in one partition, where they are grouped and ranked without any shuffle."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
 def spread(lines: DataFrame) -> DataFrame:
     """Deal out a scan of JSON that has too few splits for the cores. A large one stays as it is."""
     if lines.isStreaming:
@@ -54,7 +65,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot_keys = [] if estimated_bytes(rows) < _TOO_FEW_BYTES_TO_SKEW else _hot_key_hashes(rows, keys)
+    hot_keys = [] if is_tiny(rows) else _hot_key_hashes(rows, keys)
     if not hot_keys:
         return rows.join(table, keys, how)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from vouchgraph.jobs import load, maintenance
 from vouchgraph.operators import audits, ingest
-from vouchgraph.plans.staging import ALL_TABLES, archive_files, store_and_files, writable_store
+from vouchgraph.plans.staging import ALL_TABLES, archive_files, archive_lines, writable_store
+from vouchgraph.session import concurrently
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.scratch import scratch_path
 from vouchgraph.sources.store import Store, quarantine_table
@@ -13,8 +14,9 @@ from vouchgraph.sources.tables import Table
 
 
 def _merge_year(spark: SparkSession, folder: str, **options) -> tuple[Store, str]:
-    store, pattern = store_and_files(Dataset(spark, folder))
-    return store, load.load_archive(store, pattern, **options).label
+    data = Dataset(spark, folder)
+    store = writable_store(data, *ALL_TABLES)
+    return store, load.load_lines(store, archive_lines(data), **options).label
 
 
 def _with_is_new(table: Table, label: str) -> DataFrame:
@@ -32,8 +34,11 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_history_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that merging a year of archive files adds to the stored ledger."""
-    store, label = _merge_year(spark, folder)
-    return store.ledger.read_part(label)
+    data = Dataset(spark, folder)
+    store, pattern = concurrently(
+        spark, lambda: writable_store(data, *ALL_TABLES), lambda: archive_files(data)
+    )
+    return store.ledger.read_part(load.load_archive(store, pattern).label)
 
 
 def load_history_known_users(spark: SparkSession, folder: str) -> DataFrame:

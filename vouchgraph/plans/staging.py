@@ -1,6 +1,7 @@
 """Scratch copies of a dataset in the forms that jobs take: a store, archive files or a backlog."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators import ingest
@@ -20,21 +21,18 @@ def writable_store(data: Dataset, *tables: str) -> Store:
     return Store(data.spark, scratch_path(data.spark, "store")).import_tables(**copies)
 
 
+def archive_lines(data: Dataset, period: str = LOAD_YEAR) -> DataFrame:
+    """The lines of the archive files of a year or a month."""
+    return data.archive.where(F.col("source_file").startswith(period))
+
+
 def archive_files(data: Dataset, year: str = LOAD_YEAR) -> str:
     """Write one year of the archive out as its daily files. Returns their path pattern."""
     folder = scratch_path(data.spark, "archive")
-    archive.export_lines(data.archive, folder, prefix=year)
+    archive.export_lines(archive_lines(data, year), folder)
     return archive.exported_pattern(folder, year)
 
 
-def store_and_files(data: Dataset) -> tuple[Store, str]:
-    """A store with all of the dataset's tables, and the pattern of the files to load into it."""
-    store, pattern = concurrently(
-        data.spark, lambda: writable_store(data, *ALL_TABLES), lambda: archive_files(data)
-    )
-    return store, pattern
-
-
 def backlog(
     feed: DataFrame, friendships: DataFrame, self_loops: bool = True
 ) -> tuple[DataFrame, FriendGraph]:

@@ -11,7 +11,7 @@ from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live, maintenance, publishing
 from vouchgraph.jobs.pages import PageStore
 from vouchgraph.models import fraud
-from vouchgraph.plans.staging import ALL_TABLES, store_and_files, writable_store
+from vouchgraph.plans.staging import ALL_TABLES, archive_lines, writable_store
 from vouchgraph.session import concurrently
 from vouchgraph.sources import archive
 from vouchgraph.sources.database import Database
@@ -129,8 +129,8 @@ def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def archive_to_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The top unverified senders and receivers after a load and the whole live feed."""
     run = _Run(spark, folder)
-    (store, pattern), feed = concurrently(spark, lambda: store_and_files(run.data), run.feed)
-    return live.run_whole_system(pattern, feed, store, run.output, run.progress)
+    store, feed = concurrently(spark, lambda: run.store(*ALL_TABLES), run.feed)
+    return live.run_whole_system(archive_lines(run.data), feed, store, run.output, run.progress)
 
 
 def stream_daily_files(
@@ -143,7 +143,7 @@ def stream_daily_files(
 ) -> DataFrame:
     """The verdicts on each daily archive file of one month."""
     run = _Run(spark, folder)
-    archive.export_lines(run.data.archive, run.topic, prefix=month)
+    archive.export_lines(archive_lines(run.data, month), run.topic)
     files_per_batch = 2 * spark.sparkContext.defaultParallelism
     files = archive.DailyFiles(spark, run.topic, month, first_day, last_day, files_per_batch)
     return live.verify_daily_files(files, run.graph(), run.output, run.progress)

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchgraph import schemas
+from vouchgraph.session import overridden
 from vouchgraph.sources.files import matches_anything
 from vouchgraph.sources.topics import Source
 
 DAILY_FILE = "{month}/payments_{month}_{day:02d}.json"
 
 _LINE = "payload string"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _log = logging.getLogger(__name__)
 
 
@@ -26,7 +28,9 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     if not matches_anything(spark, pattern):
         _log.warning("no archive file matches %s", pattern)
         return spark.read.schema(schemas.ARCHIVE_LINES).parquet()
-    lines = spark.read.schema(_LINE).text(pattern, recursiveFileLookup=True)
+    # Spark would otherwise start one task per matching path just to list it.
+    with overridden(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        lines = spark.read.schema(_LINE).text(pattern, recursiveFileLookup=True)
     return lines.select(_source_file(), "payload")
 
 
@@ -42,14 +46,14 @@ def _source_file() -> Column:
     return name.alias("source_file")
 
 
-def export_lines(lines: DataFrame, folder: str, prefix: str = "") -> None:
-    """Write the files of an archive table whose names start with ``prefix`` into a new folder.
+def export_lines(lines: DataFrame, folder: str) -> None:
+    """Write an archive table as JSON-lines files into a new folder.
 
     A line break inside a payload becomes a tab, which JSON treats exactly alike.
     """
-    wanted = lines.where(F.col("source_file").startswith(prefix)).hint("rebalance", "source_file")
     one_line = F.replace(F.replace("payload", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    wanted.withColumn("payload", one_line).write.partitionBy("source_file").text(folder)
+    by_file = lines.withColumn("payload", one_line).hint("rebalance", "source_file")
+    by_file.write.partitionBy("source_file").text(folder)
 
 
 def exported_pattern(folder: str, prefix: str = "") -> str:

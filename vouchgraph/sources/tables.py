@@ -16,17 +16,18 @@ from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vouchgraph.functions.times import instant, utc_date
-from vouchgraph.operators.skew import lookup
+from vouchgraph.operators.skew import gathered_if_tiny, is_tiny, lookup
 from vouchgraph.sources.files import OwnFolder, list_names, make_folder
 from vouchgraph.sources.keys import Keys, only_keys
 
 _PARTS_PER_BLOCK = 64
-_PART_NAME = re.compile(r"part=(\d+)\.from(\d+)\.([\w-]+)\.(-?\d+|open)")
+_LABEL = r"[\w-]+"
+_PART_NAME = re.compile(rf"part=(\d+)\.from(\d+)\.({_LABEL})\.(-?\d+|open)")
 
 # A stream merges its newest parts in eights, up to a size that doesn't hold it up for long.
 _PARTS_PER_MERGE = 8
@@ -113,8 +114,11 @@ class Table:
         """The rows of the current parts above ``number``, which merging may join to older rows."""
         return self._combined(self._scan([p for p in self.current_parts() if p.number > number]))
 
-    def append(self, rows: DataFrame, label: str, until: int | None = None) -> int:
-        """Add rows unless ``label`` has been written. Returns the number of rows added."""
+    def append(self, rows: DataFrame, label: str, until: int | Column | None = None) -> int:
+        """Add rows unless ``label`` has been written. Returns the number of rows added.
+
+        ``until`` is the latest time in them, or the column to take it from.
+        """
         n_rows = self._write(rows, label, until)
         if n_rows and label.startswith(BATCH):
             self._merge_newest()
@@ -139,8 +143,11 @@ class Table:
             self._merge(newest, new_label(_MERGED))
 
     def _merge(self, parts: list[Part], label: str) -> None:
-        rows = self._combined(self._scan(parts))
-        if self.sort_by:
+        stored = self._scan(parts)
+        rows = self._combined(gathered_if_tiny(stored))
+        if is_tiny(stored):
+            rows = rows.coalesce(1)
+        elif self.sort_by:
             rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -186,28 +193,28 @@ class Table:
         return rows.selectExpr(*typed)
 
     def _write(
-        self, rows: DataFrame, label: str, until: int | None, first: int | None = None
+        self, rows: DataFrame, label: str, until: int | Column | None, first: int | None = None
     ) -> int:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
         recent = self._recent_parts()
         if any(part.label == label for part in recent):
             return 0
-        number = recent[-1].number + 1 if recent else 0
-        part = Part(number, number if first is None else first, label, until)
-        block, _, name = part.folder.partition("/")
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
 
         rows = self._stored_columns(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        metrics = {"until": F.max(F.unix_micros(until))} if isinstance(until, Column) else {}
         pending = OwnFolder(self.spark, self.path, "_pending")
-        n_rows = pending.write(rows, self.partition_by)["n_rows"]
-        if n_rows or first is not None:
-            make_folder(self.spark, f"{self.path}/{block}")
+        written = {"until": until} | pending.write(rows, self.partition_by, **metrics)
+        if written["n_rows"] or first is not None:
+            number = recent[-1].number + 1 if recent else 0
+            part = Part(number, number if first is None else first, label, written["until"])
+            make_folder(self.spark, f"{self.path}/{part.folder}".rpartition("/")[0])
             pending.publish(f"{self.path}/{part.folder}")
         else:
             pending.remove()
-        return n_rows
+        return written["n_rows"]
 
 
 class TopicTable(Table):
@@ -239,7 +246,7 @@ class CountTable(Table):
             start = instant(since)
             increments = increments.where(F.col("date") >= utc_date(start))
             increments = increments.where(F.col(self.keys[0]) >= start)
-        return self._combined(increments)
+        return self._combined(gathered_if_tiny(increments))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.counts))

@@ -14,7 +14,6 @@ from vouchgraph.functions.times import (
     to_datetime,
 )
 from vouchgraph.operators import counters, ingest
-from vouchgraph.sources.scratch import materialize, measured
 from vouchgraph.sources.store import minute_count_table, second_count_table
 from vouchgraph.sources.tables import CountTable, KeyedTable, Table
 from vouchgraph.sources.topics import Source
@@ -30,7 +29,8 @@ class SecondCounts(Sink):
         self.counts = second_count_table(spark, folder)
 
     def write(self, batch: Batch) -> None:
-        self.counts.append(counters.second_counts(batch.verdicts), batch.label, batch.last_arrival)
+        seconds = counters.second_counts(batch.verdicts)
+        self.counts.append(seconds, batch.label, until=F.col("second_start"))
 
 
 class VolumeSeries(SecondCounts):
@@ -44,14 +44,10 @@ class VolumeSeries(SecondCounts):
 
     def write(self, batch: Batch) -> None:
         super().write(batch)
-        if not self.counts.has(batch.label):
-            return
-        recent = materialize(
-            self.counts.read(since=batch.first_arrival - self.seconds * SECOND),
-            now=F.max(F.unix_micros("second_start")),
-        )
-        now = to_datetime(measured(recent, "now"))
-        self.table.replace(counters.volume_series(recent, now, self.seconds), batch.label)
+        if ends := [part.until for part in self.counts.current_parts() if part.until is not None]:
+            recent = self.counts.read(since=max(ends) - self.seconds * SECOND)
+            series = counters.volume_series(recent, to_datetime(max(ends)), self.seconds)
+            self.table.replace(series, batch.label)
 
 
 class MinuteCounts(Sink):

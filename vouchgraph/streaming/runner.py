@@ -18,6 +18,7 @@ from vouchgraph.functions.payments import UNVERIFIED_TOPIC, VERIFIED_TOPIC
 from vouchgraph.graph.hops import MAX_HOPS, verify_payments
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.operators import ingest
+from vouchgraph.operators.skew import gathered_if_tiny
 from vouchgraph.session import concurrently, overridden
 from vouchgraph.sources.scratch import materialize, measured, row_count, scratch_scope
 from vouchgraph.sources.tables import BATCH
@@ -25,9 +26,6 @@ from vouchgraph.sources.topics import Source
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# In one partition, a small batch is grouped and ranked without any shuffle.
-_ROWS_FOR_ONE_TASK = 2_000
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -101,8 +99,7 @@ def consume(
         if not row_count(rows):
             return
         span = measured(rows, "first"), measured(rows, "last")
-        if row_count(rows) <= _ROWS_FOR_ONE_TASK:
-            rows = rows.coalesce(1)
+        rows = gathered_if_tiny(rows)
         routable = rows.where(F.isnull("routing_reason")) if whole_payments else rows
         batch = Batch(label, rows, judge(routable), *span)
         concurrently(rows.sparkSession, *(partial(sink.write, batch) for sink in sinks))
