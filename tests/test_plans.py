@@ -82,7 +82,7 @@ def test_a_pinned_graph_is_not_shuffled_for_each_batch(cramped, awkward_dataset,
         steps = hops.first_steps(hops.distinct_pairs(data.ledger), pinned)
         readers = [plan for plan in [*plans_written, plan_of(steps)] if "InMemoryTable" in plan]
     shuffled_cache = r"Exchange.*\n(.*(Project|Filter).*\n)*.*InMemoryTableScan"
-    assert len(readers) == 2 and not any(re.search(shuffled_cache, plan) for plan in readers)
+    assert len(readers) == 3 and not any(re.search(shuffled_cache, plan) for plan in readers)
 
 
 def test_given_users_are_looked_up_in_one_filtered_scan(spark, awkward_dataset, plans_written):

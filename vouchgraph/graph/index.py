@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
-from vouchgraph.operators.skew import fits_broadcast, lookup
+from vouchgraph.operators.skew import fits_broadcast, lookup, lookup_in_place, n_tasks
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize, release
 
@@ -117,9 +117,8 @@ class FriendGraph:
         if fits_broadcast(self.shards):
             yield self
             return
-        n_partitions = int(self.shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         users, shards = (
-            table.repartition(n_partitions, *key).sortWithinPartitions(*key).persist()
+            table.repartition(n_tasks(table), *key).sortWithinPartitions(*key).persist()
             for table, key in ((self.users, ["user_id"]), (self.shards, ["user_id", "shard"]))
         )
         try:
@@ -147,13 +146,10 @@ class FriendGraph:
         A pair with an end that the graph lacks is dropped here, before any list is read. With
         ``keep_strangers``, such an end has no friends instead.
         """
-        rows, users, join = pairs, self.users, DataFrame.join
-        if self.is_pinned:
-            rows, join = materialize(pairs), lookup
-            users = _looked_up(users, rows.select(each_party(*PAIR)))
+        rows = pairs
         for end in PAIR:
-            degrees = users.selectExpr(f"user_id AS {end}", "degree AS _degree")
-            joined = join(rows, degrees, end, "left" if keep_strangers else "inner")
+            degrees = self.users.selectExpr(f"user_id AS {end}", "degree AS _degree")
+            joined = self._join(rows, degrees, [end], "left" if keep_strangers else "inner")
             rows = joined.withColumn(f"_{end}", node(end, "coalesce(_degree, 0)")).drop("_degree")
         oriented = rows.withColumns(by_degree("_user_a", "_user_b"))
         return oriented.selectExpr(*pairs.columns, "near", "far")
@@ -193,21 +189,12 @@ class FriendGraph:
     def _fetch(self, rows: DataFrame, user_id: str, shard: Column, name: str) -> DataFrame:
         key = ["_user_id", "_shard"]
         keyed = rows.withColumn("_shard", shard).withColumn("_user_id", F.col(user_id))
-        lists = self.shards.toDF(*key, name)
-        if not self.is_pinned:
-            return keyed.join(lists, key).drop(*key)
-        keyed = materialize(keyed)
-        return lookup(keyed, _looked_up(lists, keyed.select(key)), key, "inner").drop(*key)
-
-
-def _looked_up(pinned: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a pinned table that some keys ask for.
+        return self._join(keyed, self.shards.toDF(*key, name), key, "inner").drop(*key)
 
-    A pinned table stays where it is, so all rows joined to one of its keys would meet in one task,
-    out of reach of adaptive skew handling. Each key therefore asks once, and the answers can then
-    be broadcast or salted.
-    """
-    return materialize(pinned.join(keys.distinct(), keys.columns, "left_semi"))
+    def _join(self, rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+        if self.is_pinned:
+            return lookup_in_place(rows, table, key, how)
+        return rows.join(table, key, how)
 
 
 def to_friend() -> list[Column]:

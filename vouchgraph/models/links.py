@@ -1,9 +1,9 @@
 """Predicting who will pay whom for the first time.
 
 Candidates are the people with whom a user has a contact in common. Every common contact counts, but
-one with few contacts says more than one whom everybody pays, and a logistic regression learns by how
-much. It steps back in time for that: it sees the graph as it was one horizon before the cutoff, and
-which of the candidates of that day went on to pay each other.
+one with few contacts says more than one whom everybody pays, and a logistic regression learns by
+how much. It steps back in time for that: it sees the graph as it was one horizon before the cutoff,
+and which of the candidates of that day went on to pay each other.
 
 A score is thus a sum of positive weights over the common contacts, for which
 :class:`~vouchgraph.graph.suggestions.CandidateSearch` finds each user's best exactly.

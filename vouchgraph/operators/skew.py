@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchgraph.sources.scratch import materialize
+
 # Hot keys are looked for in a sample. One that is missed costs time, never rows.
 _SAMPLE_SHARE = 0.01
 _LEAST_SIGHTINGS = 10
@@ -20,6 +22,11 @@ _WHOLE_NUMBERS = re.compile(r"bigint|struct<(\w+:bigint,?)+>")
 _STORED_BYTES_PER_TASK = 128 * 1024
 
 
+def n_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate: exact for files and caches, generous after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -47,9 +54,9 @@ def spread(lines: DataFrame) -> DataFrame:
         return lines
     spark, size = lines.sparkSession, estimated_bytes(lines)
     n_splits = 1 + size // spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _STORED_BYTES_PER_TASK)
-    if n_tasks > 2 * n_splits and n_tasks > 2 * len(lines.inputFiles()):
-        return lines.repartition(n_tasks)
+    n_wanted = min(spark.sparkContext.defaultParallelism, size // _STORED_BYTES_PER_TASK)
+    if n_wanted > 2 * n_splits and n_wanted > 2 * len(lines.inputFiles()):
+        return lines.repartition(n_wanted)
     return lines
 
 
@@ -69,13 +76,28 @@ def lookup(
     if not hot_keys:
         return rows.join(table, keys, how)
 
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot_keys), n_salts).otherwise(1)
-    # A repeated task salts each row as before. The partition tells identical rows apart.
-    ids = [name for name, kind in rows.dtypes if _WHOLE_NUMBERS.fullmatch(kind)]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
+    salts = F.when(F.xxhash64(*keys).isin(hot_keys), 4 * n_tasks(rows)).otherwise(1)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_in_place(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """:func:`lookup` in a ``table`` that is cached in the order of ``keys`` and must not move.
+
+    In a plain join, all rows of a key would go to the one task that holds it, out of reach of
+    adaptive skew handling. Here each key asks once per salt, and the answers go to the rows.
+    """
+    salted_keys = [*keys, "_salt"]
+    salted = materialize(_salted(rows, F.lit(8 * n_tasks(rows))))
+    answers = salted.select(salted_keys).distinct().join(table, keys)
+    dealt = salted.repartition(n_tasks(rows), *salted_keys)
+    return dealt.join(answers, salted_keys, how).drop("_salt")
+
+
+def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """A repeated task salts each row as before. The partition tells identical rows apart."""
+    ids = [name for name, kind in rows.dtypes if _WHOLE_NUMBERS.fullmatch(kind)]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), n_salts))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
@@ -87,7 +109,6 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
 def counted_off(rows: DataFrame, n: Column, name: str) -> DataFrame:
     """Each row ``n`` times, at least once, numbered from 0. Many tasks share a large ``n``."""
     firsts = F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_RUN)))
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = rows.withColumn(name, firsts).repartition(n_tasks)
+    runs = rows.withColumn(name, firsts).repartition(n_tasks(rows))
     last = F.least(F.col(name) + _COPIES_PER_RUN, n) - 1
     return runs.withColumn(name, F.explode(F.sequence(name, last)))
