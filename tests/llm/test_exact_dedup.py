@@ -35,8 +35,8 @@ def test_verdicts_do_not_depend_on_which_groups_count_as_hot(cramped, hot_share)
 
 
 def test_exactly_the_frequent_digests_are_broadcast(spark):
-    rows = [(n, b"hot" if n % 3 == 2 else b"warm" if n % 10 == 0 else b"%d" % n) for n in range(900)]
-    digests = frame_of(spark, rows, "doc_id long, digest binary").repartition(4)
+    values = [b"hot" if n % 3 == 2 else b"warm" if n % 10 == 0 else b"%d" % n for n in range(900)]
+    digests = frame_of(spark, enumerate(values), "doc_id long, digest binary").repartition(4)
     assert rows_of(heavy_hitters(digests, 0.1)) == Counter([(b"hot", 2, 300)])
 
 

@@ -41,7 +41,7 @@ def test_measures_match_brute_force(spark):
 
 def test_boilerplate_goes_only_on_the_host_where_it_is_frequent(cramped):
     footers = ["Page 1 of our site", "PAGE 22 of  our site\r", "page 3\tof our site"] * 2
-    rows = [(no, f"{prose(no, 30)}\n\n{footer}\nbye{'!' * no}") for no, footer in enumerate(footers)]
+    rows = [(no, f"{prose(no, 30)}\n\n{line}\nbye{'!' * no}") for no, line in enumerate(footers)]
     rows += [(10 + no, f"{prose(10 + no, 30)}\n{footers[0]}", "blog") for no in range(3)]
     rows += [(20 + no, f"{footers[0]}\n{prose(20 + no, 30)}", None) for no in range(4)]
     found = by_id(apply_quality_rules(corpus(cramped, rows)))

@@ -39,7 +39,8 @@ def test_tangled_overlaps_match_brute_force(cramped, size, anchor, vocabulary):
     found = by_id(remove_repeats(corpus(cramped, enumerate(texts)), size, anchor))
     for no, kept in enumerate(plain_kept_words(texts, size)):
         assert words_of(found[no]["text"]) == kept
-        assert found[no]["n_words"] == len(words_of(texts[no])) == found[no]["n_removed"] + len(kept)
+        assert found[no]["n_words"] == len(words_of(texts[no]))
+        assert found[no]["n_removed"] == found[no]["n_words"] - len(kept)
 
 
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):

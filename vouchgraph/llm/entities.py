@@ -78,9 +78,8 @@ def mention_pattern(text: Column, given_names: GivenNames) -> Column:
     names = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", people), F.lit(_CAPITALISED), 0))
     spellings = F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name)))
     fixed = "|".join(kind.prefix + kind.body + kind.suffix for kind in KINDS)
-    return F.concat(
-        F.lit(f"{_WORD_START}(?:"), F.concat_ws("|", F.lit(fixed), spellings), F.lit(f"){_WORD_END}")
-    )
+    any_of = F.concat_ws("|", F.lit(fixed), spellings)
+    return F.concat(F.lit(f"{_WORD_START}(?:"), any_of, F.lit(f"){_WORD_END}"))
 
 
 def parse_mention(mention: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.llm.rows import identity, let, pack, settle, unpack
-from vouchgraph.operators.skew import lookup
+from vouchgraph.operators.skew import lookup, n_tasks
 from vouchgraph.sources.scratch import measured
 
 # A document with more copies than this has them made by several tasks.
@@ -48,7 +48,7 @@ def mix_sources(
     run_starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
     runs = drawn.withColumn("run", F.explode(run_starts))
     if (measured(rates, "top_rate") or 0) > _COPIES_PER_RUN:
-        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        runs = runs.repartition(n_tasks(docs))
     numbers = F.sequence("run", F.least(F.col("run") + _COPIES_PER_RUN - 1, last))
     copies = runs.withColumn("copy_no", F.explode(numbers))
     mixed = unpack(copies, "copy_no", shuffle_key=F.xxhash64("draw", "copy_no"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vouchgraph.graph.components import component_leaders
 from vouchgraph.llm.batches import share_package
 from vouchgraph.llm.rows import first_of_each, identity, pack, settle, unpack, whole_text
-from vouchgraph.operators.skew import lookup
+from vouchgraph.operators.skew import lookup, n_tasks
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -103,8 +103,7 @@ def _prints_and_winners(
     firsts = settle(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
 
     # Fingerprints are small, so a scan would give one task far too many to expand.
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = firsts.select("fingerprint").repartition(n_tasks, "fingerprint")
+    dealt = firsts.select("fingerprint").repartition(n_tasks(docs), "fingerprint")
     leaders = component_leaders(close_pairs(dealt, max_distance)).toDF("fingerprint", "leader")
 
     linked = settle(firsts.join(leaders, "fingerprint"))

@@ -43,7 +43,7 @@ _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: i
 def remove_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS
 ) -> DataFrame:
-    """Every row with the repeats cut from its ``text``, and ``n_words``, ``n_removed``, ``repeats``.
+    """Every row with its repeats cut from ``text``, and ``n_words``, ``n_removed``, ``repeats``.
 
     A word goes if it lies in a run of ``min_words`` words that also starts earlier in the input: in
     a document with a smaller id, or further up the same one. ``repeats`` lists the maximal removed

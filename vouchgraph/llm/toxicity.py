@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vouchgraph.llm.batches import share_package, sliced
 from vouchgraph.llm.dictionaries import Dictionaries, WindowMeter, plain_words, train_dictionaries
 from vouchgraph.llm.rows import settle, whole_text
-from vouchgraph.operators.skew import lookup
+from vouchgraph.operators.skew import lookup, n_tasks
 from vouchgraph.sources.scratch import measured, release, row_count
 
 WINDOW_WORDS = 8
@@ -80,8 +80,7 @@ def _dictionaries_by_fold(texts: DataFrame, known: DataFrame, most: int) -> list
     drawn = [known.where(c).orderBy(F.xxhash64("doc_id")).limit(most) for c in classes.values()]
     sample = texts.join(F.broadcast(settle(drawn[0].union(drawn[1]))), "doc_id")
     # Copies count once, or all the rare words of a much copied text would look typical.
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    examples = sample.repartition(n_tasks, "text").dropDuplicates(["text", "fold", "toxic"])
+    examples = sample.repartition(n_tasks(texts), "text").dropDuplicates(["text", "fold", "toxic"])
     uses = examples.select("fold", "toxic", F.explode_outer(distinct_words("text")).alias("word"))
 
     cells = {
