@@ -42,6 +42,15 @@ def test_unseen_texts_are_judged_by_their_whole_text_alone(cramped):
     assert found[1000]["score"] == found[0]["score"]
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    rare_words = prose(0, 40, vocabulary=10**9)
+    rows = [(no, (prose if no % 3 else insulting)(no, 80)) for no in range(180)]
+    rows += [(no, f"{rare_words} {insulting(no, 4)}") for no in range(300, 420, 3)]
+    labels = frame_of(spark, [(no, int(no % 3 == 0)) for no, _ in rows], LABELS)
+    found = by_id(score_toxicity(corpus(spark, [*rows, (1000, rare_words)]), labels))
+    assert found[1000]["score"] < 0.5 < found[300]["score"]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (3, 1)]])
 def test_scores_are_defined_without_both_classes(spark, labels):
     docs = corpus(spark, [(1, prose(1, 30)), (2, prose(2, 30)), (3, None)])

@@ -43,7 +43,7 @@ def plain_words(text: str) -> list[bytes]:
 def train_dictionaries(
     words: list[bytes], in_toxic: np.ndarray, in_ordinary: np.ndarray, toxic_share: float
 ) -> Dictionaries:
-    """Train on the number of toxic and of ordinary documents that hold each word.
+    """Train on how often each word is used in toxic and in ordinary documents.
 
     ``toxic_share`` is the toxic documents' share of such counts over all words.
     """

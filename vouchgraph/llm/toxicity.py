@@ -9,11 +9,13 @@ folds. So no dictionary has seen the text it judges, and one pass over the corpu
 calibrate on all labelled documents and to score the rest.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -71,25 +73,21 @@ def score_toxicity(
 
 def _dictionaries_by_fold(texts: DataFrame, known: DataFrame, most: int) -> list[Dictionaries]:
     """For each fold, the dictionaries trained on the sampled documents of all the others."""
-
-    @F.arrow_udf("array<binary>")
-    def distinct_words(batch: pa.Array) -> pa.Array:
-        return pa.array((sorted({*plain_words(t.as_py())}) for t in batch), pa.list_(pa.binary()))
-
     classes = {"toxic": F.col("toxic"), "ordinary": ~F.col("toxic")}
     drawn = [known.where(c).orderBy(F.xxhash64("doc_id")).limit(most) for c in classes.values()]
     sample = texts.join(F.broadcast(settle(drawn[0].union(drawn[1]))), "doc_id")
-    # Copies count once, or all the rare words of a much copied text would look typical.
-    examples = sample.repartition(n_tasks(texts), "text").dropDuplicates(["text", "fold", "toxic"])
-    uses = examples.select("fold", "toxic", F.explode_outer(distinct_words("text")).alias("word"))
+    # A word counts once per context. By document, all the rare words of a toxic text that has many
+    # near copies would look typical.
+    listed = sample.mapInArrow(_list_uses, "toxic boolean, fold long, word binary, context long")
+    any_fold = F.min_by("fold", F.hash("context", "fold")).alias("fold")
+    uses = listed.groupBy("word", "context", "toxic").agg(any_fold)
 
     cells = {
         f"{name}_{fold}": F.count_if(member & (F.col("fold") == fold))
         for name, member in classes.items()
         for fold in range(_N_FOLDS)
     }
-    counts = uses.where(F.length("word") <= _LONGEST_WORD).groupBy("word")
-    counts = counts.agg(*(count.alias(cell) for cell, count in cells.items()))
+    counts = uses.groupBy("word").agg(*(count.alias(cell) for cell, count in cells.items()))
     counts = settle(counts, **{cell: F.coalesce(F.sum(cell), F.lit(0)) for cell in cells})
     totals = np.reshape([measured(counts, cell) for cell in cells], (2, _N_FOLDS))
 
@@ -109,6 +107,21 @@ def _dictionaries_by_fold(texts: DataFrame, known: DataFrame, most: int) -> list
     return dictionaries
 
 
+def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of each text, with a hash of its neighbours where it last stands."""
+    for docs in sliced(batches):
+        distinct, contexts, sizes = [], [], []
+        for words in map(plain_words, docs["text"].to_pylist()):
+            neighbours = dict(zip(words, zip([b"", *words], [*words[1:], b""])))
+            distinct += neighbours
+            contexts += map(zlib.crc32, map(b" ".join, neighbours.values()))
+            sizes.append(len(neighbours))
+        uses = docs.select(["toxic", "fold"]).take(np.repeat(np.arange(len(docs)), sizes))
+        uses = uses.append_column("word", pa.array(distinct, pa.binary()))
+        uses = uses.append_column("context", pa.array(contexts, pa.int64()))
+        yield uses.filter(pc.less_equal(pc.binary_length(uses["word"]), _LONGEST_WORD))
+
+
 def _count_windows(
     batches: Iterator[pa.RecordBatch], dictionaries: Broadcast, window_words: int
 ) -> Iterator[pa.RecordBatch]:
