@@ -16,6 +16,7 @@ from vouchgraph.llm.queries import PIECE_MODEL, read_documents
 from vouchgraph.llm.rows import settle
 from vouchgraph.llm.simhash import drop_near_duplicates
 from vouchgraph.llm.vocabularies import read_vocabulary
+from vouchgraph.operators.skew import spread
 from vouchgraph.sources.scratch import release
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -65,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. What one returns is written before the next."""
-    docs = read_documents(spark, sf_dir)
+    docs = spread(read_documents(spark, sf_dir))
     *filters, (_, last_stage) = STAGES
     for _, stage in filters:
         previous, docs = docs, settle(stage(spark, docs, sf_dir))
