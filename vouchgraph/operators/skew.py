@@ -18,9 +18,12 @@ _TINY_BYTES = 64 * 1024
 _COPIES_PER_RUN = 1_024
 _WHOLE_NUMBERS = re.compile(r"bigint|struct<(\w+:bigint,?)+>")
 
-# Stored JSON is about ten times smaller than its text, so little of it is worth a task.
+# Text is stored compressed and is costly to parse, so little of it is worth a task.
 _STORED_BYTES_PER_TASK = 128 * 1024
 
+# The usual size of the pieces that a Parquet file can be split into.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def n_tasks(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles to."""
@@ -49,13 +52,12 @@ def gathered_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Deal out a scan of JSON that has too few splits for the cores. A large one stays as it is."""
+    """Deal out a scan of text that has too few splits for the cores. A large one stays as it is."""
     if lines.isStreaming:
         return lines
-    spark, size = lines.sparkSession, estimated_bytes(lines)
-    n_splits = 1 + size // spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    n_wanted = min(spark.sparkContext.defaultParallelism, size // _STORED_BYTES_PER_TASK)
-    if n_wanted > 2 * n_splits and n_wanted > 2 * len(lines.inputFiles()):
+    cores, size = lines.sparkSession.sparkContext.defaultParallelism, estimated_bytes(lines)
+    n_wanted = min(cores, size // _STORED_BYTES_PER_TASK)
+    if n_wanted > 2 * (1 + size // ROW_GROUP_BYTES) and n_wanted > 2 * len(lines.inputFiles()):
         return lines.repartition(n_wanted)
     return lines
 

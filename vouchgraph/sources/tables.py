@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vouchgraph.functions.times import instant, utc_date
-from vouchgraph.operators.skew import gathered_if_tiny, is_tiny, lookup
+from vouchgraph.operators.skew import (
+    ROW_GROUP_BYTES,
+    estimated_bytes,
+    gathered_if_tiny,
+    is_tiny,
+    lookup,
+)
 from vouchgraph.sources.files import OwnFolder, list_names, make_folder
 from vouchgraph.sources.keys import Keys, only_keys
 
 _PARTS_PER_BLOCK = 64
+_PARTS_PER_MERGE = 8
 _LABEL = r"[\w-]+"
 _PART_NAME = re.compile(rf"part=(\d+)\.from(\d+)\.({_LABEL})\.(-?\d+|open)")
 
-# A stream merges its newest parts in eights, up to a size that doesn't hold it up for long.
-_PARTS_PER_MERGE = 8
-_MOST_WRITES_MERGED = 1_000
-
 # What the labels of a micro-batch, a replacement and a merge start with.
 BATCH, SNAPSHOT, _MERGED = "batch", "snapshot", "merged"
 
@@ -131,26 +134,30 @@ class Table:
     def compact(self) -> None:
         """Rewrite all parts as one, whose files hold separate ranges of ``sort_by``."""
         if len(parts := self.current_parts()) > 1:
-            self._merge(parts, new_label("compacted"))
+            self._supersede(parts, self._in_ranges(self._scan(parts)), new_label("compacted"))
 
     def _merge_newest(self) -> None:
-        """Merge eight batches into one part, eight such parts into one, and so on."""
+        """Merge eight batches into one part, eight such parts into one, and so on.
+
+        A merge holds the stream up, so none is made that takes a core more than one row group.
+        """
+        most_bytes = self.spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
         while len(newest := self.current_parts()[-_PARTS_PER_MERGE:]) == _PARTS_PER_MERGE:
             streamed = all(part.label.startswith((BATCH, _MERGED)) for part in newest)
-            sizes = [part.n_writes for part in newest]
-            if not streamed or sizes[0] > sizes[-1] or sum(sizes) > _MOST_WRITES_MERGED:
+            if not streamed or newest[0].n_writes > newest[-1].n_writes:
                 return
-            self._merge(newest, new_label(_MERGED))
-
-    def _merge(self, parts: list[Part], label: str) -> None:
-        stored = self._scan(parts)
-        rows = self._combined(gathered_if_tiny(stored))
-        if is_tiny(stored):
-            rows = rows.coalesce(1)
-        elif self.sort_by:
-            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._scan(newest)
+            if estimated_bytes(rows) > most_bytes:
+                return
+            rows = self._combined(rows.coalesce(1)) if is_tiny(rows) else self._in_ranges(rows)
+            self._supersede(newest, rows, new_label(_MERGED))
+
+    def _in_ranges(self, stored: DataFrame) -> DataFrame:
+        if self.sort_by:
+            return self._combined(stored).repartitionByRange(*self.partition_by, *self.sort_by)
+        return self._combined(stored).hint("rebalance", *self.partition_by)
+
+    def _supersede(self, parts: list[Part], rows: DataFrame, label: str) -> None:
         ends = [part.until for part in parts]
         self._write(rows, label, None if None in ends else max(ends), parts[0].first)
 
