@@ -2,8 +2,8 @@
 
 An *entity* is a mention less its layout: the digits of a number, or the lower case of anything
 else. Each distinct entity of the corpus gets one surrogate, which is then laid out like each of its
-mentions. So ``(811) 555-3281`` and ``811.555.3281`` remain one number, and ``Ms. Smith`` remains the
-``Mary Smith`` of the line before.
+mentions. So ``(811) 555-3281`` and ``811.555.3281`` remain one number, and ``Ms. Smith`` remains
+the ``Mary Smith`` of the line before.
 
 Surrogates come from a keyed hash. One that equals a real entity or another surrogate is drawn
 again, so what was distinct stays distinct and no real value is handed to someone else.
@@ -23,7 +23,7 @@ from vouchgraph.llm.entities import (
     mention_pattern,
     parse_mention,
 )
-from vouchgraph.llm.rows import identity, let, pack, settle, unpack
+from vouchgraph.llm.rows import identity, let, pack, settle, unpack, whole_text
 from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import measured, release
 
@@ -69,7 +69,10 @@ def replace_personal_data(
     so. Spark's plans and event logs hold a digest of the key, so guard them like the key.
     """
     key_digest = hashlib.sha256(key.encode()).hexdigest()
-    mentions = settle(_mentions(docs, given_names))
+    matches = F.regexp_extract_all(whole_text(), mention_pattern(whole_text(), given_names), 0)
+    # Searching costs far more than writing, so it is done once, and only texts with a match move.
+    searched = settle(pack(docs, document=identity(), matches=matches))
+    mentions = settle(_mentions(searched, given_names))
     entities = mentions.select("kind", "entity").distinct()
     surrogates = assign_surrogates(entities, key_digest, given_names)
 
@@ -80,9 +83,11 @@ def replace_personal_data(
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"), F.collect_set("kind").alias("kinds"))
     )
     release(mentions, surrogates)
+    has_matches = F.size("matches") > 0
+    edited = lookup(searched.where(has_matches), edits, "document")
     return unpack(
-        lookup(pack(docs, document=identity()), edits, "document"),
-        text=_edited(F.col("row.text"), F.col("edits"), given_names),
+        edited.unionByName(searched.where(~has_matches), allowMissingColumns=True),
+        text=_edited(F.col("row.text"), given_names),
         n_replaced=F.coalesce(F.array_size("edits"), F.lit(0)).cast("long"),
         kinds=F.sort_array(F.coalesce("kinds", F.array())),
     )
@@ -111,9 +116,8 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames) ->
     raise RuntimeError("the corpus leaves too few unused values to draw surrogates from")
 
 
-def _mentions(docs: DataFrame, given_names: GivenNames) -> DataFrame:
-    found = F.regexp_extract_all("text", mention_pattern(F.col("text"), given_names), 0)
-    mentions = docs.select(identity().alias("document"), F.posexplode(found).alias("mention_no", "at"))
+def _mentions(searched: DataFrame, given_names: GivenNames) -> DataFrame:
+    mentions = searched.select("document", F.posexplode("matches").alias("mention_no", "at"))
     parsed = mentions.select("*", F.inline(F.array(parse_mention(F.col("at"))))).drop("at")
 
     kind, body = F.col("kind"), F.col("body")
@@ -131,7 +135,8 @@ def _swapped_names(given_names: GivenNames, key: str) -> dict[str, str]:
     """Each name's successor in a keyed order of its list."""
     swaps = {}
     for names in given_names.values():
-        order = sorted({*names}, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        draws = {name: hmac.digest(key.encode(), name.encode(), "sha256") for name in names}
+        order = sorted(draws, key=draws.get)
         if len(order) < 2 or swaps.keys() & order or any(name != name.lower() for name in order):
             raise ValueError("each list needs two or more lower-case given names of its own")
         swaps |= zip(order, [*order[1:], order[0]])
@@ -167,7 +172,7 @@ def _drawn(seed: Column) -> Column:
         def replaced(character: Column, place: Column) -> Column:
             choices = (F.when(character.rlike(like), some) for like, some in alphabets.items())
             alphabet = F.coalesce(*choices, character)
-            return let(alphabet, lambda some: F.substring(some, below(F.length(some), place) + 1, 1))
+            return let(alphabet, lambda own: F.substring(own, below(F.length(own), place) + 1, 1))
 
         return F.concat_ws("", F.transform(F.split(model, ""), replaced))
 
@@ -197,26 +202,25 @@ def _laid_out() -> Column:
     def cased(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    separated = F.zip_with(F.split(body, r"\d"), characters, lambda a, b: F.concat_ws("", a, b))
+    separated = _interleaved(F.split(body, r"\d"), characters)
     laid_out = F.when(F.col("kind").isin(*_NUMBERS), separated).otherwise(
         F.zip_with(characters, F.split(body, ""), cased)
     )
     return F.concat_ws("", "prefix", laid_out, "suffix")
 
 
-def _edited(text: Column, edits: Column, given_names: GivenNames) -> Column:
-    """The text with each edit in place of the mention it numbers. Other matches stay."""
+def _edited(text: Column, given_names: GivenNames) -> Column:
+    """The text with each of the row's ``edits`` in place of the match it numbers. Others stay."""
+    edits, matches = F.col("edits"), F.col("matches")
 
-    def rebuilt(pattern: Column) -> Column:
-        mentions = let(F.regexp_extract_all(text, pattern, 0), with_edits)
-        parts = F.zip_with(F.split(text, pattern), mentions, lambda a, b: F.concat_ws("", a, b))
-        return F.concat_ws("", parts)
+    def unedited(number: Column) -> Column:
+        return F.struct(number.alias("mention_no"), matches[number].alias("text"))
 
-    def with_edits(matches: Column) -> Column:
-        def unedited(number: Column) -> Column:
-            return F.struct(number.alias("mention_no"), matches[number].alias("text"))
+    others = F.array_except(F.sequence(F.lit(0), F.size(matches) - 1), edits["mention_no"])
+    mentions = F.sort_array(F.concat(edits, F.transform(others, unedited)))["text"]
+    between = F.split(text, mention_pattern(text, given_names))
+    return F.when(edits.isNull(), text).otherwise(F.concat_ws("", _interleaved(between, mentions)))
 
-        others = F.array_except(F.sequence(F.lit(0), F.size(matches) - 1), edits["mention_no"])
-        return F.sort_array(F.concat(edits, F.transform(others, unedited)))["text"]
 
-    return F.when(edits.isNull(), text).otherwise(let(mention_pattern(text, given_names), rebuilt))
+def _interleaved(firsts: Column, seconds: Column) -> Column:
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws("", first, second))
