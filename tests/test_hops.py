@@ -18,6 +18,7 @@ from vouchgraph.graph.hops import (
     verification_graph,
     verify_payments,
 )
+from vouchgraph.graph.temporal import usable_links
 from vouchgraph.operators.verdicts import shortest_chains
 
 PAYMENTS = "from_id bigint, to_id bigint"
@@ -136,6 +137,20 @@ def test_six_hops_stay_linear_and_exact_with_a_hundred_hubs(spark, rows_written)
     assert n_rows_written(400) < 2.2 * n_rows_written(200)
 
 
+def test_a_batch_needs_only_the_links_around_its_pairs(spark):
+    random, hub = Random(3), -1
+    old, newer, new = ([tuple(random.sample(range(90), 2)) for _ in range(60)] for _ in range(3))
+    old += [(hub, user) for user in range(80, 5_000)]
+    new += [(hub, user) for user in range(10)]
+    pairs = distinct_pairs(frame_of(spark, new, PAYMENTS))
+    later_links = frame_of(spark, newer, schemas.FRIENDSHIPS)
+    usable = list(rows_of(usable_links(pairs, graph_of(spark, old), later_links)))
+    assert len(usable) < 500
+    for number, pair in enumerate(new):
+        some, every = (brute_force.friend_sets(own + new[:number]) for own in (usable, old + newer))
+        assert brute_force.hops(some, *pair, 3) == brute_force.hops(every, *pair, 3)
+
+
 def test_the_limit_must_allow_a_hop(network):
     payments, graph, _ = network
     with pytest.raises(ValueError):

@@ -90,21 +90,34 @@ def _closing_moments(legs: DataFrame, graph: FriendGraph) -> DataFrame:
 def usable_links(pairs: DataFrame, graph: FriendGraph, newer: DataFrame) -> DataFrame:
     """The links of ``graph`` and the ``newer`` rows that a walk of three between pairs could use.
 
-    Two steps are taken from whichever end has fewer friends, and the last link is looked up. So the
-    result follows the pairs, and a hub's list is read only on the way to a larger hub.
+    Such a walk may also pass along the pairs themselves. Two steps are taken from whichever end has
+    fewer links, and the last link is looked up. So the result follows the pairs, and a hub's list
+    is read only on the way to a larger hub.
     """
-    outward = newer.select(both_directions("src", "dst"))
+    stored = newer.select(*unordered_pair("src", "dst"), F.lit(True).alias("is_stored"))
+    unindexed = stored.union(pairs.withColumn("is_stored", F.lit(False)))
+    outward = materialize(unindexed.select(both_directions(*PAIR), "is_stored"))
+    n_unindexed = materialize(outward.groupBy("src").count())
     links = []
     for _ in range(2):
-        ends = materialize(graph.with_ends(pairs, keep_strangers=True))
+        ends = materialize(_with_cheaper_end(materialize(pairs), graph, n_unindexed))
         lists = graph.with_near_friends(ends)
-        listed = lists.selectExpr("near.id", "far.id", "explode(friends.id)")
+        indexed = lists.selectExpr("near.id", "far.id", "explode(friends.id)", "true")
         starts = ends.selectExpr("near.id AS src", "far.id AS goal")
-        steps = materialize(lookup(starts, outward, "src", "inner").union(listed))
-        links.append(steps.select("src", "dst"))
-        pairs = steps.select(unordered_pair("dst", "goal")).distinct()
+        steps = materialize(lookup(starts, outward, "src", "inner").union(indexed))
+        links.append(steps.where("is_stored").select("src", "dst"))
+        pairs = steps.where("dst <> goal").select(unordered_pair("dst", "goal")).distinct()
 
     probed = graph.with_far_friends(graph.with_ends(pairs), F.array("near"))
     links.append(probed.where("array_contains(far_friends.id, near.id)").select(PAIR))
-    links.append(pairs.join(newer.select(unordered_pair("src", "dst")), PAIR, "left_semi"))
+    links.append(pairs.join(stored, PAIR, "left_semi"))
     return reduce(DataFrame.union, links)
+
+
+def _with_cheaper_end(pairs: DataFrame, graph: FriendGraph, n_unindexed: DataFrame) -> DataFrame:
+    """Each pair as ``near`` and ``far``, counting also the links that the graph doesn't hold."""
+    for end, count in zip(PAIR, ("n_a", "n_b")):
+        pairs = lookup(pairs, n_unindexed.toDF(end, count), end).fillna({count: 0})
+    surplus = "near.degree - far.degree + if(near.id = user_a, n_a - n_b, n_b - n_a) > 0"
+    ends = graph.with_ends(pairs, keep_strangers=True)
+    return ends.selectExpr(f"if({surplus}, far, near) AS near", f"if({surplus}, near, far) AS far")

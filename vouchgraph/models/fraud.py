@@ -35,8 +35,9 @@ _HASHED_TERMS = 2**11
 def payment_features(
     payments: DataFrame, context: DataFrame, parties: Keys | None = None
 ) -> DataFrame:
-    """Add the :data:`COUNTS` of unverified payments in ``context`` up to each payment's time.
+    """Add the :data:`COUNTS` of unverified payments in ``context`` before each payment's time.
 
+    Those of the same instant don't count, since a stream may deliver them in a later batch.
     Both inputs have a unique ``id``, ``at`` in microseconds, ``from_id``, ``to_id``, ``verified``.
     Naming the ``parties`` of a few payments spares sorting everyone else's context.
     """
@@ -49,7 +50,7 @@ def payment_features(
     )
     if parties:
         events = materialize(parties.pick(events))
-    spans = {name: (-length, 1) for name, length in SPANS.items()}
+    spans = {name: (-length, 0) for name, length in SPANS.items()}
     by_payment = [
         F.max(F.when(F.col("counted") == counted, F.col(span))).alias(f"{counted}_{span}")
         for counted in COUNTED
