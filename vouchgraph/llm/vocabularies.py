@@ -1,23 +1,24 @@
 """Finding tokenizer files, and encoding whole batches of texts with a ``tokenizers`` vocabulary."""
 
 import os
-from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from vouchgraph.llm.batches import distinct_chunks, flat_bytes, offsets_of
+from vouchgraph.llm.batches import cut_bytes, distinct_chunks, flat_bytes, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker remembers the ids of at most this many chunks of text, of at most this many bytes each.
-_MOST_REMEMBERED = 600_000
+_MOST_REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 32
 
-_CHUNKS_PER_CALL = 1024
+_CHUNKS_PER_STRING = 256
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -40,33 +41,52 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._splits_between = _certain_splits(self._tokenizer).ravel()
         self._remembered: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets that part them."""
+        if not self._splits_between.any():
+            return self._encode_plainly(texts)
         data, offsets = flat_bytes(texts)
-        may_cut = self._splits_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        cuts, chunks = distinct_chunks(data, offsets, may_cut)
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        ids, chunk_offsets = flat_bytes(packed.take(chunks.indices))
+        cuts, chunks = distinct_chunks(data, offsets, self._splits(data[:-1], data[1:]))
+        ids, chunk_offsets = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         return ids.view(np.int32), chunk_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, chunks))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._remembered) + len(unseen) > _MOST_REMEMBERED:
-            # Common words are met early, so the later half is the one to forget.
-            for _ in range(len(self._remembered) // 2):
-                self._remembered.popitem()
-        for first in range(0, len(unseen), _CHUNKS_PER_CALL):
-            places = unseen[first : first + _CHUNKS_PER_CALL]
-            texts = [chunks[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("i", encoding.ids).tobytes()
-                if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunks[place]] = packed[place]
-        return packed
+    def _splits(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._splits_between.take(before.astype(np.uint16) << 8 | after)
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each chunk as bytes, from memory where possible."""
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._remembered.get, chunks.tolist())), pa.large_binary())
+        is_new = packed.is_null()
+        unseen = distinct.filter(is_new)
+        fresh = self._encode_end_to_end(unseen)
+
+        # Common words are met early, so a full memory is simply kept as it is.
+        if len(self._remembered) + len(unseen) <= _MOST_REMEMBERED:
+            is_short = pc.binary_length(unseen).to_numpy() <= _LONGEST_REMEMBERED
+            keys = chunks[is_new.to_numpy(zero_copy_only=False)][is_short]
+            self._remembered.update(zip(keys, fresh.to_numpy(zero_copy_only=False)[is_short]))
+        return pc.replace_with_mask(packed, is_new, fresh)
+
+    def _encode_end_to_end(self, chunks: pa.Array) -> pa.Array:
+        """Encode many chunks as one string wherever the tokenizer will split them apart again."""
+        data, offsets = flat_bytes(chunks)
+        stays_cut = np.ones(len(offsets), bool)
+        stays_cut[1:-1] = ~self._splits(data[offsets[1:-1] - 1], data[offsets[1:-1]])
+        stays_cut[::_CHUNKS_PER_STRING] = True
+        ids, _ = self._encode_plainly(cut_bytes(data, offsets[stays_cut]))
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets)
+        return cut_bytes(ids.view(np.uint8), 4 * id_offsets)
+
+    def _encode_plainly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return ids, offsets_of(list(map(len, encodings)))
 
 
 @lru_cache(maxsize=1)
@@ -85,6 +105,7 @@ def _certain_splits(tokenizer: Tokenizer) -> np.ndarray:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
+        and _spells_bytes(tokenizer)
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     ):
         visible = range(ord("!"), ord("~") + 1)
@@ -96,6 +117,16 @@ def _certain_splits(tokenizer: Tokenizer) -> np.ndarray:
     return splits
 
 
+def _spells_bytes(tokenizer: Tokenizer) -> bool:
+    """Whether every byte has a token, and a token's characters stand for one byte each."""
+    model, alphabet = tokenizer.model, pre_tokenizers.ByteLevel.alphabet()
+    return (
+        isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, alphabet)
+    )
+
+
 def _last_bytes_of_no_space() -> list[int]:
     """The bytes that can end a character outside ASCII, but never one that is white space."""
     spaces = (chr(code) for code in range(0x80, 0x10000) if chr(code).isspace())
