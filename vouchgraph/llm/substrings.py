@@ -130,7 +130,7 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """``(anchor, document, place, lead, context)`` for each occurrence of a shared anchor."""
+    """Each occurrence of a shared anchor, with its ``document`` and its ``context`` there."""
     winnow = partial(_Anchors, min_words=min_words, anchor_words=anchor_words)
     # A short tag stands for the document. Should two clash, a few more contexts are cut, in vain.
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
@@ -163,6 +163,7 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
                     "tag": batch["tag"].take(anchors.row[chosen]),
                     "place": anchors.place[chosen],
                     "lead": anchors.lead[chosen],
+                    "size": anchors.size[chosen].astype(np.int32),
                     "context": pa.array(anchors.contexts(chosen), pa.string()),
                 }
             )
@@ -178,7 +179,8 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     places = settle(shared.groupBy("tag").agg(F.collect_set("place").alias("places")))
 
     document = texts.schema["document"].dataType.simpleString()
-    schema = f"anchor long, document {document}, tag long, place int, lead int, context string"
+    bounds = "place int, lead int, size int"
+    schema = f"anchor long, document {document}, tag long, {bounds}, context string"
     return settle(lookup(texts, places, "tag", "inner").mapInArrow(cut_contexts, schema))
 
 
@@ -193,23 +195,28 @@ def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
     later = lookup(seeds, firsts, "anchor", "inner").where(
         (F.col("document") != F.col("first.document")) | (F.col("place") != F.col("first.place"))
     )
+    # Inside a copied passage both contexts are equal, and the match is whole without being split.
+    differs = (F.col("context") != F.col("first.context")) | (F.col("lead") != F.col("first.lead"))
     pairs = later.select(
         "document",
         "place",
         "lead",
-        F.split("context", " ").alias("words"),
+        "size",
+        F.when(differs, F.split("context", " ")).alias("words"),
         F.col("first.lead").alias("first_lead"),
-        F.split("first.context", " ").alias("first_words"),
+        F.when(differs, F.split("first.context", " ")).alias("first_words"),
     )
     sides = [(F.col("words"), F.col("lead")), (F.col("first_words"), F.col("first_lead"))]
     leftwards = _n_alike(*(F.reverse(F.slice(words, 1, lead)) for words, lead in sides))
-    rightwards = _n_alike(*(F.slice(words, lead + 1, F.size(words)) for words, lead in sides))
+    rightwards = _n_alike(*(F.slice(words, lead + 1, F.col("size")) for words, lead in sides))
+    origin = F.col("place") - F.col("lead")
     matched = pairs.withColumns(
-        {"start": F.col("place") - leftwards, "end": F.col("place") + rightwards}
+        {
+            "start": F.coalesce(F.col("place") - leftwards, origin),
+            "end": F.coalesce(F.col("place") + rightwards, origin + F.col("size")),
+        }
     )
 
-    origin = F.col("place") - F.col("lead")
-
     def outside(start: Column) -> Column:
         return (start < F.col("start")) | (start + min_words > F.col("end"))
 
@@ -218,7 +225,7 @@ def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
         digest = F.substring(F.unhex(F.sha2(window, 256)), 1, 16)
         return F.struct(start.alias("start"), digest.alias("digest"))
 
-    starts = F.sequence(origin, origin + F.size("words") - min_words)
+    starts = F.sequence(origin, origin + F.array_size("words") - min_words)
     unmatched = F.transform(F.filter(starts, outside), digested).alias("unmatched")
     extended = settle(matched.select("document", "start", "end", unmatched))
     release(firsts)
