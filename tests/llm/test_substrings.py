@@ -55,3 +55,11 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
         (f"Title\n\nthen\t{short}", [{"start": 1, "end": 56}]),
         (None, []),
     ]
+
+
+def test_repeated_rows_of_the_first_holder_do_not_multiply_the_seeds(cramped, rows_written):
+    passage = prose(1, 20)
+    rows = [*[(0, passage)] * 100, *((no, passage) for no in range(1, 101))]
+    found = records(remove_repeats(corpus(cramped, rows)).orderBy("doc_id"))
+    assert [row["n_removed"] for row in found] == [0] * 100 + [20] * 100
+    assert max(rows_written) <= 101

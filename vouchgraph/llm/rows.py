@@ -31,9 +31,13 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, _UNTIDY_SPACE, " ")
 
 
-def identity() -> Column:
-    """A key that tells documents apart and orders them, even where ids are null or reused."""
-    fields = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+def identity(text_hash: Column | None = None) -> Column:
+    """A key that tells documents apart and orders them, even where ids are null or reused.
+
+    Rows that no longer have their text give the ``text_hash`` that the key held.
+    """
+    text_hash = F.xxhash64(whole_text()) if text_hash is None else text_hash
+    fields = F.struct(F.isnull("doc_id"), "doc_id", text_hash)
     return fields.cast("struct<no_id: boolean, doc_id: long, text_hash: long>")
 
 

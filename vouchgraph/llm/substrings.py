@@ -4,14 +4,15 @@
    the shorter run inside it with the least hash. Equal windows pick the same one, and neighbouring
    windows mostly do, so about one word in seven starts an anchor. Only these are shuffled.
 2. *Seed.* An anchor that occurs twice or more is a seed. Each occurrence is cut out of its text
-   together with the windows that picked it, and joined to the anchor's first occurrence.
+   together with the windows that picked it, and joined to the anchor's first occurrence. Which one
+   is first is settled among the bare anchors, so that these contexts are shuffled only once.
 3. *Extend.* The two are compared word by word to the left and to the right. A match of
    ``min_words`` or more is a repeat, and overlapping repeats are merged into maximal ones.
 4. A window that differs from the first occurrence can only equal another window that does too.
    These few are matched among themselves, so no repeat is missed and no group is paired all to all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,12 +32,15 @@ from vouchgraph.llm.batches import (
 )
 from vouchgraph.llm.rows import identity, pack, settle, unpack, whole_text
 from vouchgraph.operators.skew import lookup
-from vouchgraph.sources.scratch import release
+from vouchgraph.sources.scratch import measured, release
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_OCCURRENCE = "anchor long, doc_id long, text_hash long, place int"
+_ANCHOR = f"{_OCCURRENCE}, known boolean, again boolean"
+_SEED = f"{_OCCURRENCE}, is_first boolean, lead int, size int, context string"
 _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: int, end: int>>"
 
 
@@ -104,6 +108,11 @@ class _Anchors:
         distinct = map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False))
         return np.fromiter(distinct, np.uint64).take(words.indices.to_numpy())
 
+    def lie_at(self, places: pa.ListArray) -> np.ndarray:
+        """For each anchor, whether its place is among those listed for its text."""
+        rows = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+        return np.isin(self.row << 32 | self.place, rows << 32 | places.flatten().to_numpy())
+
     def contexts(self, chosen: np.ndarray) -> list[bytes]:
         """The words of the windows that picked each chosen anchor, joined by blanks."""
         data, firsts = self._data.tobytes(), self._first_word[chosen]
@@ -130,58 +139,81 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Each occurrence of a shared anchor, with its ``document`` and its ``context`` there."""
+    """Each occurrence of a shared anchor, with its ``context`` and whether it ``is_first``."""
     winnow = partial(_Anchors, min_words=min_words, anchor_words=anchor_words)
-    # A short tag stands for the document. Should two clash, a few more contexts are cut, in vain.
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
-    texts = texts.withColumn("tag", F.xxhash64("document"))
-
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            anchors = winnow(batch["text"])
-            hashes = pd.Series(anchors.hash)
-            yield pa.record_batch(
-                {
-                    "anchor": anchors.hash,
-                    "tag": batch["tag"].take(anchors.row),
-                    "place": anchors.place,
-                    "known": hashes.duplicated(keep=False),
-                    "again": hashes.duplicated(),
-                }
-            )
-
-    def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            anchors, places = winnow(batch["text"]), batch["places"]
-            rows = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
-            wanted = rows << 32 | places.flatten().to_numpy()
-            chosen = np.flatnonzero(np.isin(anchors.row << 32 | anchors.place, wanted))
-            yield pa.record_batch(
-                {
-                    "anchor": anchors.hash[chosen],
-                    "document": batch["document"].take(anchors.row[chosen]),
-                    "tag": batch["tag"].take(anchors.row[chosen]),
-                    "place": anchors.place[chosen],
-                    "lead": anchors.lead[chosen],
-                    "size": anchors.size[chosen].astype(np.int32),
-                    "context": pa.array(anchors.contexts(chosen), pa.string()),
-                }
-            )
-
-    # An anchor that its own batch holds twice is known to be shared. Only its first row there need
-    # meet those of other batches, so the rest of a frequent anchor's are spread over all tasks.
-    anchors = texts.select("tag", "text").mapInArrow(
-        list_anchors, "anchor long, tag long, place int, known boolean, again boolean"
+    flat = ("document.doc_id", "document.text_hash", "text")
+    anchors = texts.select(*flat).mapInArrow(partial(_list_anchors, winnow=winnow), _ANCHOR)
+    places = _shared_places(anchors)
+    holders = lookup(texts, places, "document", "inner")
+    if measured(places, "n_repeated"):
+        holders = holders.dropDuplicates(["document"])
+    cut = partial(_cut_contexts, winnow=winnow)
+    seeds = settle(holders.select(*flat, "places", "first_places").mapInArrow(cut, _SEED))
+    release(places)
+    return seeds
+
+
+def _list_anchors(batches: Iterator[pa.RecordBatch], winnow: Callable) -> Iterator[pa.RecordBatch]:
+    """Every anchor. It is ``known`` to be shared if its batch holds it twice, then ``again``."""
+    for unsorted in sliced(batches):
+        batch = unsorted.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+        anchors = winnow(batch["text"])
+        hashes = pd.Series(anchors.hash)
+        yield pa.record_batch(
+            {
+                "anchor": anchors.hash,
+                "doc_id": batch["doc_id"].take(anchors.row),
+                "text_hash": batch["text_hash"].take(anchors.row),
+                "place": anchors.place,
+                "known": hashes.duplicated(keep=False),
+                "again": hashes.duplicated(),
+            }
+        )
+
+
+def _shared_places(anchors: DataFrame) -> DataFrame:
+    """Per ``document``, the ``places`` of its shared anchors, and the ``first_places`` among them.
+
+    Only an anchor's first row in each batch need meet those of other batches, so the rest of a
+    frequent anchor's are spread over all tasks.
+    """
+    spread = F.when(F.col("again"), F.xxhash64("doc_id", "text_hash", "place"))
+    in_order = F.asc_nulls_last("doc_id"), "text_hash"
+    meeting = Window.partitionBy("anchor", "spread").orderBy(*in_order)
+    is_first = F.isnull("spread") & F.isnull(F.lag("place").over(meeting))
+    is_followed = F.col("known") | F.isnotnull(F.lead("place").over(meeting))
+    met = anchors.withColumn("spread", spread).withColumns(
+        {"is_first": is_first, "is_followed": is_followed}
     )
-    spread = F.when(F.col("again"), F.xxhash64("tag", "place"))
-    n_met = F.count("*").over(Window.partitionBy("anchor", spread))
-    shared = anchors.withColumn("n_met", n_met).where(F.col("known") | (F.col("n_met") > 1))
-    places = settle(shared.groupBy("tag").agg(F.collect_set("place").alias("places")))
-
-    document = texts.schema["document"].dataType.simpleString()
-    bounds = "place int, lead int, size int"
-    schema = f"anchor long, document {document}, tag long, {bounds}, context string"
-    return settle(lookup(texts, places, "tag", "inner").mapInArrow(cut_contexts, schema))
+    places = (
+        met.where(F.col("is_followed") | ~F.col("is_first"))
+        .groupBy(identity(F.col("text_hash")).alias("document"))
+        .agg(
+            F.collect_set("place").alias("places"),
+            F.collect_set(F.when(F.col("is_first"), F.col("place"))).alias("first_places"),
+            F.count("*").alias("n_listed"),
+        )
+    )
+    return settle(places, n_repeated=F.count_if(F.col("n_listed") > F.size("places")))
+
+
+def _cut_contexts(batches: Iterator[pa.RecordBatch], winnow: Callable) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        anchors = winnow(batch["text"])
+        chosen = np.flatnonzero(anchors.lie_at(batch["places"]))
+        yield pa.record_batch(
+            {
+                "anchor": anchors.hash[chosen],
+                "doc_id": batch["doc_id"].take(anchors.row[chosen]),
+                "text_hash": batch["text_hash"].take(anchors.row[chosen]),
+                "place": anchors.place[chosen],
+                "is_first": anchors.lie_at(batch["first_places"])[chosen],
+                "lead": anchors.lead[chosen],
+                "size": anchors.size[chosen].astype(np.int32),
+                "context": pa.array(anchors.contexts(chosen), pa.string()),
+            }
+        )
 
 
 def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
@@ -190,21 +222,19 @@ def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
     Gives its ``document``, the ``start`` and ``end`` of the match, and ``unmatched``: the start and
     digest of each of its windows that the match doesn't hold.
     """
-    occurrence = F.struct("document", "place", "lead", "context")
-    firsts = settle(seeds.groupBy("anchor").agg(F.min(occurrence).alias("first")))
-    later = lookup(seeds, firsts, "anchor", "inner").where(
-        (F.col("document") != F.col("first.document")) | (F.col("place") != F.col("first.place"))
-    )
+    firsts = seeds.where("is_first").select("anchor", "lead", "context")
+    firsts = firsts.toDF("anchor", "first_lead", "first_context")
+    later = lookup(seeds.where(~F.col("is_first")), firsts, "anchor", "inner")
     # Inside a copied passage both contexts are equal, and the match is whole without being split.
-    differs = (F.col("context") != F.col("first.context")) | (F.col("lead") != F.col("first.lead"))
+    differs = (F.col("context") != F.col("first_context")) | (F.col("lead") != F.col("first_lead"))
     pairs = later.select(
-        "document",
+        identity(F.col("text_hash")).alias("document"),
         "place",
         "lead",
         "size",
         F.when(differs, F.split("context", " ")).alias("words"),
-        F.col("first.lead").alias("first_lead"),
-        F.when(differs, F.split("first.context", " ")).alias("first_words"),
+        "first_lead",
+        F.when(differs, F.split("first_context", " ")).alias("first_words"),
     )
     sides = [(F.col("words"), F.col("lead")), (F.col("first_words"), F.col("first_lead"))]
     leftwards = _n_alike(*(F.reverse(F.slice(words, 1, lead)) for words, lead in sides))
@@ -227,9 +257,7 @@ def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
 
     starts = F.sequence(origin, origin + F.array_size("words") - min_words)
     unmatched = F.transform(F.filter(starts, outside), digested).alias("unmatched")
-    extended = settle(matched.select("document", "start", "end", unmatched))
-    release(firsts)
-    return extended
+    return settle(matched.select("document", "start", "end", unmatched))
 
 
 def _n_alike(words: Column, others: Column) -> Column:
