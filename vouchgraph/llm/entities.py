@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vouchgraph.llm.rows import total
+from vouchgraph.llm.rows import let, total
 
 # Common given names in lower case, by script and gender.
 GIVEN_NAMES = {
@@ -22,6 +22,20 @@ GIVEN_NAMES = {
 
 GivenNames = Mapping[str, Sequence[str]]
 
+# The countries whose international bank account numbers (ISO 13616) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -36,6 +50,11 @@ class Kind:
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_ACCOUNT = "|".join(
+    f"(?<=(?:{countries})..)(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 _CAPITALISED = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Miss|Herr|Frau"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)"
@@ -55,31 +74,55 @@ KINDS = (
         prefix=_SECRET_LABEL + r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=[A-Za-z]{0,40}\d))""",
         body=r"[0-9A-Za-z][0-9A-Za-z_/+.!@#$%&*-]{4,}[0-9A-Za-z]",
     ),
+    Kind("iban", prefix=r"[A-Z]{2}\d\d(?=[A-Z ]{0,7}\d)", body=f"(?:{_ACCOUNT})"),
     Kind("card", body=r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3} \d{6} \d{5})"),
     Kind("ip", prefix=r"(?<!\d\.)", body=rf"{_OCTET}(?:\.{_OCTET}){{3}}", suffix=r"(?!\.\d)"),
+    Kind("ipv6", body=f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})"),
+    Kind("mac", body="[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Kind("national_id", body=r"\d{3}-\d{2}-\d{4}"),
     Kind("phone", prefix=r"(?:\+?1[ .-]?)?", body=r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"),
     Kind("phone", prefix=r"\+(?:[17]|\d{3}(?=\D)|\d\d)", body=r"(?:[ .-]?\(?\d\)?){7,12}"),
 )
-NAME = Kind("name", body=".+")
+NAME = Kind("name", body=r"\p{Lu}\p{L}++")
+
+_ANY_KIND = "|".join(kind.prefix + kind.body + kind.suffix for kind in KINDS)
 
 
-def mention_pattern(text: Column, given_names: GivenNames) -> Column:
-    """The regular expression that finds all mentions in this text.
+def names_in(text: Column, given_names: GivenNames) -> Column:
+    """The words of the names of the people in a text, as written and in capitals, sorted.
 
-    People are recognised by a title, or by a known given name before a capitalised word. Each word
-    of their names is then a mention wherever it stands in the same text, also in capitals.
+    People are recognised by a title, or by a known given name before a capitalised word.
     """
     known = "|".join(rf"\Q{name.title()}\E" for names in given_names.values() for name in names)
     opening = rf"(?:(?:{_TITLE}) |(?=(?:{known or '(?!)'}) (?:\p{{Lu}}\. )?{_CAPITALISED}))"
     full_name = rf"(?!(?:{_TITLE}) ){_CAPITALISED}(?: (?:\p{{Lu}}\. )?{_CAPITALISED}){{0,2}}"
     person = rf"(?=\p{{Lu}}){_WORD_START}{opening}({full_name}){_WORD_END}"
-    people = F.regexp_extract_all(text, F.lit(person), 1)
-    names = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", people), F.lit(_CAPITALISED), 0))
-    spellings = F.transform(names, lambda name: F.concat_ws("|", name, F.upper(name)))
-    fixed = "|".join(kind.prefix + kind.body + kind.suffix for kind in KINDS)
-    any_of = F.concat_ws("|", F.lit(fixed), spellings)
-    return F.concat(F.lit(f"{_WORD_START}(?:"), any_of, F.lit(f"){_WORD_END}"))
+    people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(person), 1))
+    spellings = let(people, lambda found: F.concat_ws(" ", found, F.upper(found)))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(spellings, F.lit(NAME.body), 0)))
+
+
+def match_pattern(names: Column) -> Column:
+    """The regular expression that finds all mentions in a text with these :func:`names_in` it.
+
+    Where there are names it matches every capitalised word, and :func:`is_mention` sorts them out.
+    Listing the names instead would make a text such as a directory quadratic.
+    """
+    with_names = f"{_WORD_START}(?:{_ANY_KIND}|{NAME.body}){_WORD_END}"
+    without = f"{_WORD_START}(?:{_ANY_KIND}){_WORD_END}"
+    return F.when(F.size(names) > 0, with_names).otherwise(without)
+
+
+def is_mention(match: Column, names: Column) -> Column:
+    """Whether a match is personal data. A word of a name is, wherever it stands in its text."""
+
+    def advanced(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(names, further) <= match, further).otherwise(place)
+
+    powers = F.sequence(F.length(F.bin(F.size(names))) - 1, F.lit(0))
+    bisected = F.get(names, F.aggregate(powers, F.lit(0), advanced))
+    return bisected.eqNullSafe(match) | match.rlike(f"^(?:{_ANY_KIND})$")
 
 
 def parse_mention(mention: Column) -> Column:
@@ -111,3 +154,15 @@ def luhn_sum(number: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(doubled).cast("int")
 
     return total(F.transform(F.split(F.reverse(digits_of(number)), ""), weighted))
+
+
+def with_iban_check_digits(iban: Column) -> Column:
+    """A bank account number with the two check digits that its country and account call for."""
+
+    def shifted_in(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.regexp_replace(iban, "^(..)..(.*)$", "$2 $1 00")
+    characters = F.regexp_extract_all(rotated, F.lit("[0-9A-Z]"), 0)
+    check = 98 - F.aggregate(characters, F.lit(0), shifted_in)
+    return F.overlay(iban, F.lpad(check.cast("string"), 2, "0"), 3)

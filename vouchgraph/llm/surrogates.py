@@ -11,6 +11,7 @@ again, so what was distinct stays distinct and no real value is handed to someon
 
 import hashlib
 import hmac
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ from vouchgraph.llm.entities import (
     GIVEN_NAMES,
     GivenNames,
     digits_of,
+    is_mention,
     luhn_sum,
-    mention_pattern,
+    match_pattern,
+    names_in,
     parse_mention,
+    with_iban_check_digits,
 )
 from vouchgraph.llm.rows import identity, let, pack, settle, unpack, whole_text
 from vouchgraph.operators.skew import lookup
@@ -36,15 +40,24 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстх",
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδθκλμνπρτφχ",
+    "[աեէըիոօ]": "աեիո",
+    r"\p{IsArmenian}": "բգդզլկհմնպսվտր",
+    r"\p{IsHebrew}": "בגדהוזחטלמנסקרשת",
     r"\p{IsArabic}": "بتجحدرسعفقكلمن",
+    r"\p{IsDevanagari}": "कगचजतदनपबमयरलवसह",
+    r"\p{IsThai}": "กขคงจชดตทนบปมรลส",
+    r"\p{IsHangul}": "김이박최정강조윤장임한오서신권황",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそた",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタ",
     r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 
-# Endings of family names that show gender in Russian, Polish and Greek. They are kept.
-_GENDERED_ENDING = r"(?iu)(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|sk[ia]|ος|ου|ης|ας)$"
+# Endings that show the gender of a name in Latin, Cyrillic and Greek script. They are kept.
+_ENDINGS = "a o ska ski а я ев ева ин ина ов ова ская ский α ας η ης ος ου".split()
+_GENDERED_ENDING = f"(?iu)(?<=..)(?:{'|'.join(_ENDINGS)})$"
 
-_NUMBERS = ("phone", "card", "national_id")
+_NUMBERS = ("phone", "card", "iban", "national_id")
 
 _DRAWS_PER_STEP = 3
 _MOST_STEPS = 20
@@ -58,20 +71,22 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row with surrogates in its ``text``, their number ``n_replaced`` and their ``kinds``.
 
-    It finds names, e-mail addresses, phone, card and national id numbers, IPv4 addresses and
-    secrets. Surrogates keep separators, capitals, script, top-level domains, country codes and card
-    networks; cards get a valid check digit. A known given name becomes another from its list in
-    ``given_names``, which keeps its gender. The same ``key`` gives the same surrogates, but for the
-    few that a different corpus forces to be drawn again.
+    It finds names, secrets, e-mail, IP and MAC addresses, and phone, card, bank account and
+    national id numbers. Surrogates keep separators, capitals, script, top-level domains, country
+    codes and card networks; cards and accounts get valid check digits. A known given name becomes
+    another from its list in ``given_names``, which keeps its gender; any other name keeps an ending
+    that shows it. The same ``key`` gives the same surrogates, but for the few that a different
+    corpus forces to be drawn again.
 
     Null and empty texts, and texts without personal data, stay exactly as they are. Ids may be null
     or repeat. Other columns pass through, but for those named like a result. An empty table stays
     so. Spark's plans and event logs hold a digest of the key, so guard them like the key.
     """
     key_digest = hashlib.sha256(key.encode()).hexdigest()
-    matches = F.regexp_extract_all(whole_text(), mention_pattern(whole_text(), given_names), 0)
+    rows = pack(docs, document=identity(), names=names_in(whole_text(), given_names))
+    matches = F.regexp_extract_all("row.text", match_pattern(F.col("names")), 0)
     # Searching costs far more than writing, so it is done once, and only texts with a match move.
-    searched = settle(pack(docs, document=identity(), matches=matches))
+    searched = settle(rows.withColumn("matches", F.coalesce(matches, F.array())))
     mentions = settle(_mentions(searched, given_names))
     entities = mentions.select("kind", "entity").distinct()
     surrogates = assign_surrogates(entities, key_digest, given_names)
@@ -87,7 +102,7 @@ def replace_personal_data(
     edited = lookup(searched.where(has_matches), edits, "document")
     return unpack(
         edited.unionByName(searched.where(~has_matches), allowMissingColumns=True),
-        text=_edited(F.col("row.text"), given_names),
+        text=_edited(F.col("row.text")),
         n_replaced=F.coalesce(F.array_size("edits"), F.lit(0)).cast("long"),
         kinds=F.sort_array(F.coalesce("kinds", F.array())),
     )
@@ -103,13 +118,12 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames) ->
     known = [F.lit(list(names)).cast("array<string>") for names in (swaps, swaps.values())]
     swapped = F.try_element_at(F.map_from_arrays(*known), F.col("entity"))
     n_pending = F.count_if(F.isnull("surrogate"))
-    table = entities.withColumn("surrogate", F.when(F.col("kind") == "name", swapped))
+    table = entities.withColumn("surrogate", F.when(F.col("kind") == "given_name", swapped))
     table = settle(table, n_pending=n_pending)
     for step in range(_MOST_STEPS):
         if not measured(table, "n_pending"):
             return table
-        won = _free_draws(table, key, step).where(~F.array_contains(known[0], F.col("drawn")))
-        joined = table.join(won, ["kind", "entity"], "left")
+        joined = table.join(_free_draws(table, key, step, swaps), ["kind", "entity"], "left")
         updated = joined.withColumn("surrogate", F.coalesce("surrogate", "drawn")).drop("drawn")
         previous, table = table, settle(updated, n_pending=n_pending)
         release(previous)
@@ -117,17 +131,24 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames) ->
 
 
 def _mentions(searched: DataFrame, given_names: GivenNames) -> DataFrame:
-    mentions = searched.select("document", F.posexplode("matches").alias("mention_no", "at"))
-    parsed = mentions.select("*", F.inline(F.array(parse_mention(F.col("at"))))).drop("at")
+    """Each mention's parts and ``entity``. Of a name that isn't listed, that is the stem."""
+    private = F.transform("matches", lambda match: F.when(is_mention(match, F.col("names")), match))
+    mentions = searched.select("document", F.posexplode(private).alias("mention_no", "at"))
+    parts = F.inline(F.array(parse_mention(F.col("at"))))
+    parsed = mentions.where(F.isnotnull("at")).select("*", parts).drop("at")
 
     kind, body = F.col("kind"), F.col("body")
-    is_given = F.lower(body).isin([name for names in given_names.values() for name in names])
-    is_family_name = (kind == "name") & ~is_given
-    stem = F.when(is_family_name, F.regexp_replace(body, _GENDERED_ENDING, "")).otherwise(body)
-    ending = F.when(is_family_name, F.regexp_extract(body, _GENDERED_ENDING, 0))
-    entity = F.when(kind.isin(*_NUMBERS), digits_of(body)).otherwise(F.lower(stem))
+    is_listed = F.lower(body).isin([name for names in given_names.values() for name in names])
+    has_stem = (kind == "name") & ~is_listed
+    stem = F.when(has_stem, F.regexp_replace(body, _GENDERED_ENDING, "")).otherwise(body)
+    ending = F.when(has_stem, F.regexp_extract(body, _GENDERED_ENDING, 0))
     return parsed.where(kind.isNotNull()).withColumns(
-        {"body": stem, "suffix": F.coalesce(ending, "suffix"), "entity": entity}
+        {
+            "kind": F.when((kind == "name") & is_listed, "given_name").otherwise(kind),
+            "body": stem,
+            "suffix": F.coalesce(ending, "suffix"),
+            "entity": F.when(kind.isin(*_NUMBERS), digits_of(body)).otherwise(F.lower(stem)),
+        }
     )
 
 
@@ -143,7 +164,7 @@ def _swapped_names(given_names: GivenNames, key: str) -> dict[str, str]:
     return swaps
 
 
-def _free_draws(table: DataFrame, key: str, step: int) -> DataFrame:
+def _free_draws(table: DataFrame, key: str, step: int, given_names: Iterable[str]) -> DataFrame:
     """``(kind, entity, drawn)``: each pending entity's first draw of this step that is free.
 
     Real entities and settled surrogates claim their values with a draw number below all others.
@@ -152,7 +173,9 @@ def _free_draws(table: DataFrame, key: str, step: int) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(first), F.lit(first + _DRAWS_PER_STEP - 1)))
     pending = table.where(F.isnull("surrogate")).select("kind", "entity", numbers.alias("draw_no"))
     seed = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "draw_no", "entity"), 256)
+    is_clear = let(F.col("drawn"), lambda stem: _is_clear_stem(stem, given_names))
     draws = pending.withColumn("drawn", let(seed, _drawn))
+    draws = draws.where((F.col("kind") != "name") | is_clear)
     in_use = F.explode(F.array_compact(F.array("entity", "surrogate"))).alias("drawn")
     claims = draws.unionByName(table.select("kind", "entity", F.lit(-1).alias("draw_no"), in_use))
     owners = claims.groupBy("kind", "drawn").agg(F.min(F.struct("draw_no", "entity")).alias("by"))
@@ -160,6 +183,16 @@ def _free_draws(table: DataFrame, key: str, step: int) -> DataFrame:
     return granted.groupBy("kind", "entity").agg(F.min_by("drawn", "draw_no").alias("drawn"))
 
 
+def _is_clear_stem(stem: Column, given_names: Iterable[str]) -> Column:
+    """Whether, with any ending or none, a stem spells neither a given name nor a shorter stem's."""
+
+    def less_endings(words: Iterable[str]) -> list[str]:
+        return sorted({word.removesuffix(end) for word in words for end in ["", *_ENDINGS]} - {""})
+
+    starts_an_ending = stem.rlike(f"..(?:{'|'.join(less_endings(_ENDINGS))})$")
+    return ~starts_an_ending & ~stem.isin(less_endings(given_names))
+
+
 def _drawn(seed: Column) -> Column:
     """A value with the kind and format of the row's entity."""
     kind, entity = F.col("kind"), F.col("entity")
@@ -186,7 +219,7 @@ def _drawn(seed: Column) -> Column:
 
     model = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), growth))
     account = respelled(F.substring(model, 3, F.length(model)), _ALPHABETS)
-    is_hexadecimal = (kind == "secret") & entity.rlike("^[0-9a-f]+$")
+    is_hexadecimal = kind.isin("secret", "ipv6", "mac") & entity.rlike("^[0-9a-f:]+$")
     return (
         F.when(kind == "ip", F.concat_ws(".", F.transform(F.split(entity, r"\."), octet)))
         .when(kind == "card", let(F.concat(F.left(entity, F.lit(1)), account), with_check_digit))
@@ -206,10 +239,11 @@ def _laid_out() -> Column:
     laid_out = F.when(F.col("kind").isin(*_NUMBERS), separated).otherwise(
         F.zip_with(characters, F.split(body, ""), cased)
     )
-    return F.concat_ws("", "prefix", laid_out, "suffix")
+    whole = F.concat_ws("", "prefix", laid_out, "suffix")
+    return F.when(F.col("kind") == "iban", let(whole, with_iban_check_digits)).otherwise(whole)
 
 
-def _edited(text: Column, given_names: GivenNames) -> Column:
+def _edited(text: Column) -> Column:
     """The text with each of the row's ``edits`` in place of the match it numbers. Others stay."""
     edits, matches = F.col("edits"), F.col("matches")
 
@@ -218,7 +252,7 @@ def _edited(text: Column, given_names: GivenNames) -> Column:
 
     others = F.array_except(F.sequence(F.lit(0), F.size(matches) - 1), edits["mention_no"])
     mentions = F.sort_array(F.concat(edits, F.transform(others, unedited)))["text"]
-    between = F.split(text, mention_pattern(text, given_names))
+    between = F.split(text, match_pattern(F.col("names")))
     return F.when(edits.isNull(), text).otherwise(F.concat_ws("", _interleaved(between, mentions)))
 
 
