@@ -12,6 +12,7 @@ from tests.support import frame_of, rows_of
 from vouchgraph import schemas
 from vouchgraph.graph.distances import long_distances
 from vouchgraph.graph.hops import (
+    close_steps,
     distinct_legs,
     distinct_pairs,
     first_steps,
@@ -121,6 +122,21 @@ def test_a_pinned_graph_spreads_a_busy_account_with_few_friends(spark, n_friends
             assert len(per_task) > 4 and max(per_task) < 2 * median(per_task)
 
 
+def test_the_steps_that_share_a_leg_are_spread_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    hub, collector, n_payers = -1, -2, 4_000
+    payers = session.range(n_payers)
+    others = frame_of(session, [(collector, hub), (collector, -3)], schemas.FRIENDSHIPS)
+    graph = verification_graph(others.union(payers.selectExpr("id", f"{hub}L")))
+    pairs = payers.selectExpr(f"{collector}L AS user_a", "id AS user_b")
+    walks = close_steps(first_steps(pairs, graph), graph)
+    per_task = rows_of(walks, F.spark_partition_id(), "hops")
+    assert {hops for _, hops in per_task} == {2} and per_task.total() == n_payers
+    assert max(per_task.values()) < n_payers / 3
+
+
 def test_six_hops_stay_linear_and_exact_with_a_hundred_hubs(spark, rows_written):
     """The hubs stand in a row, and each user pays a friend of the hub one to six places on."""
 

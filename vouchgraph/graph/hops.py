@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
 from vouchgraph.graph.distances import long_distances
-from vouchgraph.graph.index import FriendGraph, by_degree
+from vouchgraph.graph.index import SHARD_SIZE, FriendGraph, by_degree
 from vouchgraph.operators.skew import lookup
 from vouchgraph.sources.scratch import materialize
 
 MAX_HOPS = 3
 
-_LEG = ["leg_a", "leg_b"]
+# A leg is shared by at most one step per friend of ``via``, so only steps to a hub need a salt.
+# The salts that a leg is asked for under are the bits of one long.
+_N_SALTS = 64
+_SALT = f"if(via.degree > {SHARD_SIZE}, pmod(hash(near.id), {_N_SALTS}), 0)"
+
+_LEG = ["leg_a", "leg_b", "leg_salt"]
 _IS_DIRECT = "via.id = far.id"
 _LISTS_FAR_END = "array_contains(friends.id, far.id)"
 
@@ -101,7 +106,7 @@ def close_steps(
         graph.with_far_friends(lists, candidates)
         .where("are_friends OR arrays_overlap(candidates.id, far_friends.id)")
         .withColumn("middles", F.array_intersect("far_friends.id", "candidates.id"))
-        .groupBy(F.expr("near.id AS near_id"), F.expr("far.id AS far_id"))
+        .groupBy(F.expr("near.id AS near_id"), F.expr("far.id AS far_id"), "salts")
         .agg(
             F.expr("min(if(are_friends, 2, 3)) AS hops"),
             F.expr("sum(size(middles)) AS n_middles"),
@@ -114,20 +119,24 @@ def close_steps(
 
 
 def distinct_legs(steps: DataFrame) -> DataFrame:
-    """The distinct legs that remain after some steps, as ``near`` and ``far``."""
-    legs = steps.where(f"NOT {_IS_DIRECT}").withColumns(by_degree("via", "far"))
-    return legs.select("near", "far").distinct()
+    """The distinct legs that remain after some steps: ``near``, ``far`` and their ``salts``."""
+    salted = {"salts": F.expr(f"shiftleft(1L, {_SALT})")}
+    legs = steps.where(f"NOT {_IS_DIRECT}").withColumns(by_degree("via", "far") | salted)
+    return legs.groupBy("near", "far").agg(F.bit_or("salts").alias("salts"))
 
 
 def with_leg_columns(steps: DataFrame, by_leg: DataFrame) -> DataFrame:
-    """Add to each step the columns of its leg's ``(near_id, far_id)`` row in ``by_leg``.
+    """Add to each step the columns of its leg's ``(near_id, far_id, salts)`` row in ``by_leg``.
 
-    A leg between two hubs is shared by very many steps. The join key differs from the one that
-    ``by_leg`` was grouped by, which gives it the fresh shuffle that adaptive skew handling needs.
+    A leg from a hub can be shared by very many steps. They are salted, and the leg is copied to
+    just the salts in use, which needs neither a sample nor another job.
     """
 
-    def keyed(rows: DataFrame, ends: str) -> DataFrame:
-        return rows.selectExpr("*", f"least({ends}) AS leg_a", f"greatest({ends}) AS leg_b")
+    def keyed(rows: DataFrame, ends: str, salt: str) -> DataFrame:
+        key = (f"least({ends})", f"greatest({ends})", salt)
+        return rows.selectExpr("*", *(f"{part} AS {name}" for part, name in zip(key, _LEG)))
 
-    joined = keyed(steps, "via.id, far.id").join(keyed(by_leg, "near_id, far_id"), _LEG, "left")
-    return joined.drop(*_LEG, "near_id", "far_id")
+    each_salt = f"explode(sequence(0, if(salts = 1, 0, {_N_SALTS - 1})))"
+    copies = keyed(by_leg, "near_id, far_id", each_salt).where("bit_get(salts, leg_salt) = 1")
+    joined = keyed(steps, "via.id, far.id", _SALT).join(copies, _LEG, "left")
+    return joined.drop(*_LEG, "near_id", "far_id", "salts")

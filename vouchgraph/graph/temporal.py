@@ -81,7 +81,7 @@ def _closing_moments(legs: DataFrame, graph: FriendGraph) -> DataFrame:
 
     since = F.greatest(linked_since("candidates"), linked_since("far_friends"))
     is_direct = F.col("middle") == near_id
-    return matches.groupBy(near_id.alias("near_id"), far_id.alias("far_id")).agg(
+    return matches.groupBy(near_id.alias("near_id"), far_id.alias("far_id"), "salts").agg(
         F.min(F.when(is_direct, since)).alias("friends_since"),
         F.min(F.when(~is_direct, since)).alias("mutual_since"),
     )
