@@ -5,11 +5,19 @@ import re
 import pytest
 
 from tests.support import plan_of
-from vouchgraph.graph import hops
-from vouchgraph.operators import connections, history, ingest
+from vouchgraph.graph import cores, hops
+from vouchgraph.graph.index import FriendGraph
+from vouchgraph.models.fraud import payment_features
+from vouchgraph.operators import connections, history, ingest, tracing
 from vouchgraph.plans import analytics, loads, reports
 from vouchgraph.sources.dataset import Dataset
 from vouchgraph.sources.files import OwnFolder
+from vouchgraph.sources.keys import Keys
+from vouchgraph.sources.scratch import materialize
+from vouchgraph.sources.store import Store
+from vouchgraph.sources.topics import Replay
+from vouchgraph.streaming.routing import LedgerWriterWithHistory
+from vouchgraph.streaming.runner import consume_verdicts
 
 
 @pytest.fixture
@@ -95,3 +103,45 @@ def test_given_users_are_looked_up_in_one_filtered_scan(spark, awkward_dataset,
 def test_the_friends_of_given_users_are_filtered_in_the_scan(data):
     friends = connections.friends_of(data.friendships, data.watchlist.where("user_id = 3"))
     assert "Or(EqualTo(src,3),EqualTo(dst,3))" in plan_of(friends)
+
+
+def test_a_batch_reads_only_its_own_users_recent_history(spark, data, tmp_path, plans_written):
+    tables, topic, output, progress = (f"{tmp_path}/{number}" for number in range(4))
+    store = Store(spark, tables).import_tables(data.users, data.friendships, data.ledger)
+    sink = LedgerWriterWithHistory(store, output)
+    consume_verdicts(Replay(data.verdict_feed, topic, 1), [sink], progress)
+    of_view = r"PushedFilters: (.*)\nReadSchema: struct<user_id:bigint,rank_no"
+    plans = "\n".join(plans_written)
+    filters = re.findall(of_view, plans)
+    assert len(filters) == plans.count("ReadSchema: struct<user_id:bigint,rank_no") > 0
+    assert all("In(user_id, [" in pushed for pushed in filters)
+
+
+def test_live_features_sort_only_their_parties_activity(spark, rows_written):
+    columns = ("id", "id AS at", "id % 1000 AS from_id", "id % 999 AS to_id", "false AS verified")
+    context = materialize(spark.range(20_000).selectExpr(*columns))
+    parties = Keys(spark.range(19, 1_000, 980).toDF("user_id"), "user_id")
+    rows_written.clear()
+    [features] = payment_features(context.where("id = 19999"), context, parties).collect()
+    assert (features.sender_sent_burst, features.receiver_received_burst) == (19, 20)
+    assert 39 <= max(rows_written) < 200
+
+
+def test_a_trace_reads_the_ledger_once_and_then_only_its_periods(data, plans_written):
+    labels = data.ledger.selectExpr("payment_id", "payment_id % 7 = 0 AS is_fraud")
+    result = plan_of(tracing.trace_funds(materialize(data.ledger), materialize(labels)))
+    _, _, first, *steps = plans_written
+    assert "ts:timestamp" in first and not any("ts:timestamp" in plan for plan in [*steps, result])
+    by_period = [plan for plan in steps if "to_id:bigint,period:bigint>" in plan]
+    assert by_period and all(re.search(r"(In|EqualTo)\(period,", plan) for plan in by_period)
+
+
+def test_late_sweeps_for_cores_keep_to_the_users_that_changed(spark, monkeypatch):
+    """A ring settles at once, while its tail gives way one user after another."""
+    ring = spark.range(2_000).selectExpr("id AS src", "(id + 1) % 2000 AS dst")
+    tail = spark.range(7).selectExpr("-id", "-id - 1")
+    passes, sweep_all = [], cores._sweep_all
+    monkeypatch.setattr(cores, "_sweep_all", lambda *given: passes.append(1) or sweep_all(*given))
+    found = cores.core_numbers(FriendGraph.of(ring.union(tail)))
+    assert dict(found.groupBy("core_number").count().collect()) == {1: 7, 2: 2_000}
+    assert len(passes) == 1
