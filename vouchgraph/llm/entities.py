@@ -51,6 +51,7 @@ _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
+_IPV6 = f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})"
 _ACCOUNT = "|".join(
     f"(?<=(?:{countries})..)(?: ?[0-9A-Z]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
@@ -77,7 +78,7 @@ KINDS = (
     Kind("iban", prefix=r"[A-Z]{2}\d\d(?=[A-Z ]{0,7}\d)", body=f"(?:{_ACCOUNT})"),
     Kind("card", body=r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3} \d{6} \d{5})"),
     Kind("ip", prefix=r"(?<!\d\.)", body=rf"{_OCTET}(?:\.{_OCTET}){{3}}", suffix=r"(?!\.\d)"),
-    Kind("ipv6", body=f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})"),
+    Kind("ipv6", body=_IPV6),
     Kind("mac", body="[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Kind("national_id", body=r"\d{3}-\d{2}-\d{4}"),
     Kind("phone", prefix=r"(?:\+?1[ .-]?)?", body=r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"),
