@@ -60,6 +60,16 @@ def test_samples_are_drawn_without_replacement_and_their_weights_are_unbiased(pi
     assert dict(estimates) == pytest.approx(chances, abs=0.02)
 
 
+@pytest.mark.parametrize("alpha", [0, 0.5, 3])
+def test_long_texts_get_distinct_samples_however_sharp_the_distribution(piece_model, alpha):
+    text = "\n" * 5000 + prose(1, 20_000) + "=" * 2000
+    [samples] = draw(piece_model, text, 1, 6, alpha)
+    paths = {tuple(sample.ids.tolist()) for sample in samples}
+    library = SentencePieceProcessor(model_proto=piece_model)
+    assert [library.decode(list(path)) for path in paths] == [text] * 6
+    assert all(-math.inf < sample.log_inclusion <= 0 for sample in samples)
+
+
 def test_odd_texts_get_distinct_samples_that_the_library_decodes(spark, piece_model):
     library = SentencePieceProcessor(model_proto=piece_model)
     samples = sample_pieces(corpus(spark, enumerate(ODD_TEXTS)), piece_model, k=2)

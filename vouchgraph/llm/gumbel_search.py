@@ -30,17 +30,24 @@ class Sample(NamedTuple):
     log_inclusion: float
 
 
-class _Paths(NamedTuple):
-    """The paths that take the first ``n_shared`` edges of ``along``, at ``log_prob`` so far.
+class _Turning(NamedTuple):
+    """The paths that share ``step`` edges with ``along`` and then take ``edge`` instead."""
 
-    With an ``edge``, they are those that take it next. Without, all but ``along`` itself.
+    along: np.ndarray
+    step: int
+    edge: int
+
+
+class _Leaving(NamedTuple):
+    """The paths that share at least ``first`` edges with ``along``, but fewer than ``end``.
+
+    ``costs[n]`` is the negated log-probability of its first ``n`` edges.
     """
 
     along: np.ndarray
-    n_shared: int
-    log_prob: float
-    log_prob_along: float
-    edge: int | None
+    costs: np.ndarray
+    first: int
+    end: int
 
 
 def sample_segmentations(
@@ -64,7 +71,7 @@ class _Search:
     def __init__(self, lattice: Lattice, seed: int):
         self.random = np.random.Generator(np.random.SFC64(seed))
         self._lattice = lattice
-        self._agenda: list[tuple[float, int, _Paths]] = []
+        self._agenda: list[tuple[float, int, _Turning | _Leaving]] = []
         self._order = count()
         self._found: list[tuple[np.ndarray, float, float]] = []
         self._score = self.random.gumbel()
@@ -75,22 +82,19 @@ class _Search:
             return np.empty(0, np.int32)
         while self._agenda:
             negated, _, paths = heapq.heappop(self._agenda)
-            if paths.edge is not None:
+            if isinstance(paths, _Turning):
                 self._score = -negated
-                return np.append(paths.along[: paths.n_shared], np.int32(paths.edge))
+                return np.append(paths.along[: paths.step], np.int32(paths.edge))
             self._split(paths, -negated)
         return None
 
     def accept(self, opening: np.ndarray, ending: np.ndarray) -> None:
         """Take a finished path, and put the other paths with its opening on the agenda."""
         path = np.concatenate([opening, ending])
-        steps = self._lattice.log_prob.take(path)
-        opened, ended = float(steps[: len(opening)].sum()), float(steps[len(opening) :].sum())
-        self._found.append((path, opened + ended, self._score))
-        if ended < 0:
-            drawn = opened + _log_complement(ended) + self.random.gumbel()
-            others = _Paths(path, len(opening), opened, opened + ended, None)
-            self._push(others, _truncated(drawn, self._score))
+        costs = np.zeros(len(path) + 1)
+        costs[1:] -= self._lattice.log_prob.take(path).cumsum()
+        self._found.append((path, -costs.item(-1), self._score))
+        self._offer(_Leaving(path, costs, len(opening), len(path)), self._score)
 
     def samples(self) -> list[Sample]:
         """The paths found. Each is in the sample if its score beats the best one left out."""
@@ -100,30 +104,36 @@ class _Search:
             for path, log_prob, score in self._found
         ]
 
-    def _split(self, paths: _Paths, score: float) -> None:
-        """Part a set at its next node with a choice. The best part inherits the set's score."""
-        lattice, (along, n_shared, so_far, log_prob_along, _) = self._lattice, paths
-        for step in range(n_shared, len(along)):
-            node = lattice.source[along[step]]
-            first, end = lattice.first_edge[node : node + 2].tolist()
-            if end - first > 1:
-                break
-        else:
-            return
-        parts = []
-        for edge, chance in enumerate(lattice.log_prob[first:end].tolist(), first):
-            reached = so_far + chance
-            if edge != along[step]:
-                parts.append((reached, _Paths(along, step, reached, log_prob_along, edge)))
-            elif log_prob_along < reached:
-                mass = reached + _log_complement(log_prob_along - reached)
-                parts.append((mass, _Paths(along, step + 1, reached, log_prob_along, None)))
-        race, noise = self.random.gumbel(size=(2, len(parts))).tolist()
-        best = max(range(len(parts)), key=lambda place: parts[place][0] + race[place])
-        for place, (mass, part) in enumerate(parts):
-            self._push(part, score if place == best else _truncated(mass + noise[place], score))
-
-    def _push(self, paths: _Paths, score: float) -> None:
+    def _split(self, paths: _Leaving, score: float) -> None:
+        """Draw where a set's best path turns off, which inherits its score, and part it there."""
+        lattice, (along, costs, first, end) = self._lattice, paths
+        least, most = costs.item(first), costs.item(end)
+        cost = least - math.log1p(self.random.random() * math.expm1(least - most))
+        step = int(costs.searchsorted(min(cost, math.nextafter(most, 0)), "right")) - 1
+        self._offer(_Leaving(along, costs, first, step), score)
+        self._offer(_Leaving(along, costs, step + 1, end), score)
+
+        taken = along.item(step)
+        node = lattice.source.item(taken)
+        edges = range(lattice.first_edge.item(node), lattice.first_edge.item(node + 1))
+        chances = {edge: lattice.log_prob.item(edge) for edge in edges if edge != taken}
+        best = max(chances, key=lambda edge: self.random.gumbel(chances[edge]))
+        for edge, chance in chances.items():
+            drawn = score if edge == best else self._below(score, chance - costs.item(step))
+            self._push(_Turning(along, step, edge), drawn)
+
+    def _offer(self, paths: _Leaving, bound: float) -> None:
+        """Put a set on the agenda with a score below ``bound``, unless it is empty."""
+        least, most = paths.costs.item(paths.first), paths.costs.item(paths.end)
+        if least < most:
+            self._push(paths, self._below(bound, _log_complement(least - most) - least))
+
+    def _below(self, bound: float, log_prob: float) -> float:
+        """A Gumbel draw at ``log_prob`` that is conditioned to lie below ``bound``."""
+        gumbel = self.random.gumbel(log_prob)
+        return min(gumbel, bound) - math.log1p(math.exp(-abs(gumbel - bound)))
+
+    def _push(self, paths: _Turning | _Leaving, score: float) -> None:
         heapq.heappush(self._agenda, (-score, next(self._order), paths))
 
 
@@ -163,10 +173,9 @@ class _Walker:
         while len(places):
             edges = lattice.draw_edges(nodes, uniforms.take(places))
             edge_at[places] = edges
-            walking = np.flatnonzero(~lattice.is_last.take(edges))
-            edges = edges.take(walking)
-            places = places.take(walking) + lattice.length.take(edges)
-            nodes = lattice.target.take(edges)
+            onward = lattice.onward.take(edges)
+            walking = np.flatnonzero(onward > 0)
+            places, nodes = (places + onward).take(walking), (nodes + onward).take(walking)
 
         taken = np.flatnonzero(edge_at >= 0)
         return np.split(edge_at.take(taken), np.searchsorted(taken, self._offsets[1:-1]))
@@ -176,11 +185,6 @@ def _log_complement(log_prob: float) -> float:
     return math.log(-math.expm1(log_prob))
 
 
-def _truncated(gumbel: float, bound: float) -> float:
-    """Turn a Gumbel draw into one that is conditioned to lie below ``bound``."""
-    return min(gumbel, bound) - math.log1p(math.exp(-abs(gumbel - bound)))
-
-
 def _log_beats(log_prob: float, threshold: float) -> float:
     """The log-probability that a Gumbel at ``log_prob`` exceeds ``threshold``."""
     margin = log_prob - threshold

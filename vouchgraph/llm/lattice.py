@@ -109,8 +109,9 @@ class Lattice:
     """Every segmentation of some chunks of text. A node is a byte's place among all the chunks.
 
     The edges that leave node ``n`` are ``first_edge[n]:first_edge[n + 1]``. Each has a ``source``
-    node, a ``piece`` and a ``length`` in bytes. ``log_prob`` is the chance of taking it from its
-    node when segmentations are drawn in proportion to their probability to the power ``alpha``.
+    node, a ``piece`` and a ``length`` in bytes; ``onward`` is that length, or zero if it ends its
+    chunk. ``log_prob`` is the chance of taking it from its node when segmentations are drawn in
+    proportion to their probability to the power ``alpha``.
     """
 
     def __init__(self, model: PieceModel, chunks: pa.Array, alpha: float):
@@ -129,8 +130,9 @@ class Lattice:
             self.piece[edges], self.length[edges], free[places] = ids, length, edges + 1
 
         # All chunks end in one shared last node.
-        self.is_last = self.length == room.take(self.source)
-        self.target = np.where(self.is_last, len(data), self.source + self.length)
+        is_last = self.length == room.take(self.source)
+        self._target = np.where(is_last, len(data), self.source + self.length)
+        self.onward = (self.length * ~is_last).astype(np.int16)
         self.log_prob = self._normalised(alpha * model.scores.take(self.piece), room, n_edges)
         self._reach = self._cumulative_chances(n_edges)
 
@@ -141,7 +143,7 @@ class Lattice:
         firsts = offsets_of(n_edges.take(nodes))
         shift = np.repeat(self.first_edge.take(nodes) - firsts[:-1], np.diff(firsts))
         edges = np.arange(len(weights)) + shift
-        sorted_weights, targets = weights.take(edges), self.target.take(edges)
+        sorted_weights, targets = weights.take(edges), self._target.take(edges)
         levels = np.cumsum(np.bincount(room)).tolist()
         for low, high in zip(levels, levels[1:]):
             span, starts = slice(firsts[low], firsts[high]), firsts[low:high] - firsts[low]
@@ -149,7 +151,7 @@ class Lattice:
             best = np.maximum.reduceat(paths, starts)
             relative = np.exp(paths - np.repeat(best, np.diff(firsts[low : high + 1])))
             backward[nodes[low:high]] = best + np.log(np.add.reduceat(relative, starts))
-        return weights + backward.take(self.target) - backward.take(self.source)
+        return weights + backward.take(self._target) - backward.take(self.source)
 
     def _cumulative_chances(self, n_edges: np.ndarray) -> np.ndarray:
         reach = np.exp(self.log_prob)
@@ -166,5 +168,5 @@ class Lattice:
         while len(beyond):
             further = edges.take(beyond) + 1
             edges[beyond] = further
-            beyond = beyond[uniforms.take(beyond) >= self._reach.take(further)]
+            beyond = beyond.compress(uniforms.take(beyond) >= self._reach.take(further))
         return edges

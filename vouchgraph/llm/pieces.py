@@ -24,6 +24,9 @@ from vouchgraph.llm.rows import whole_text
 N_SAMPLES = 3
 ALPHA = 0.5
 
+# More text would share more words, but its lattice would outgrow the processor's cache.
+_LATTICE_TEXT_BYTES = 384 * 1024
+
 _SAMPLE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -91,7 +94,7 @@ def _shipped(spark: SparkSession, model: bytes) -> Broadcast:
 def _sample(
     batches: Iterator[pa.RecordBatch], model: Broadcast, k: int, alpha: float
 ) -> Iterator[pa.RecordBatch]:
-    for docs in sliced(batches):
+    for docs in sliced(batches, _LATTICE_TEXT_BYTES):
         pieces = shared_model(model.value)
         drawn = sample_segmentations(pieces, docs["text"], docs["seed"].to_pylist(), k, alpha)
         owners = docs.take(np.repeat(np.arange(len(docs)), list(map(len, drawn))))
