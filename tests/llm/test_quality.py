@@ -65,3 +65,36 @@ def test_a_line_must_also_pass_its_share_of_the_host(spark):
     rows = [(no, prose(no, 30) + "\nrare" * (no < 5) + "\ncommon" * (no < 6)) for no in range(20)]
     cleaned = by_id(apply_quality_rules(corpus(spark, rows), QualityRules(max_line_share=0.25)))
     assert cleaned[0]["text"] == prose(0, 30) + "\nrare"
+
+
+def test_only_very_short_lines_are_spared_by_the_size_of_a_hot_host(cramped):
+    # The footers are made up for the test.
+    footers = ["\nAll rights reserved"] * 4 + ["\nThank you"] * 9 + ["\nseen on three pages"] * 3
+    footers += ["\nHome"] * 11
+    rows = [(no, prose(no, 30) + "".join(footers[no : no + 1])) for no in range(1000)]
+    found = by_id(apply_quality_rules(corpus(cramped, rows)))
+    cut = {no: prose(no, 30) for no in [*range(4), *range(16, 27)]}
+    assert {no: row["text"] for no, row in found.items() if row["kept"]} == dict(rows) | cut
+
+
+def near_copy(seed: int, no: int) -> str:
+    lines = [prose(seed + place, 20) for place in range(5)]
+    lines[no % 5] += f" {prose(no, 2)}"
+    return "\n".join(lines)
+
+
+def test_near_copies_on_a_hot_host_keep_their_text_and_lose_their_footer(cramped):
+    texts = {no: prose(no, 30) for no in range(1000)}
+    texts |= {no: near_copy(5000, no) for no in range(1000, 1010)}
+    texts |= {no: near_copy(6000, no) for no in range(2000, 2300)}
+    rows = [(no, text + f"\n{prose(7000, 25)}" * (no >= 995)) for no, text in texts.items()]
+    found = by_id(apply_quality_rules(corpus(cramped, rows)))
+    assert {no: row["text"] for no, row in found.items() if row["kept"]} == texts
+
+
+def test_near_copies_keep_a_text_that_other_documents_quote(spark):
+    copies = {no: near_copy(5000, no) for no in range(50)}
+    quoting = [(no, f"{near_copy(5000, no)}\n{prose(no, 200)}") for no in range(50, 55)]
+    found = by_id(apply_quality_rules(corpus(spark, [*copies.items(), *quoting])))
+    assert all(row["kept"] for row in found.values())
+    assert {no: found[no]["text"] for no in copies} == copies

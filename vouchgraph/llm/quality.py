@@ -16,6 +16,8 @@ from vouchgraph.sources.scratch import release
 _SYMBOL = "[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICTS = ("base_failed", "kept", "n_lines_removed", "n_words_removed")
+_PAGE = ["key", "host", "content", "n_words"]
+_LINE = ["host", "line_hash"]
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,15 @@ class QualityRules:
     ``max_repeat_percent`` of them in runs of ``repeat_window`` words that it holds twice.
 
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's
-    distinct documents and also in more than ``max_line_share`` of them.
+    distinct documents, however large the host. One of at most ``short_line_words`` words can recur
+    by chance, so it must also be in more than ``max_line_share`` of them.
 
     A document is depleted if losing its boilerplate leaves it fewer than ``min_words_left`` words,
     or less than ``min_share_left`` of its words.
+
+    Near copies don't make each other boilerplate. If most documents with a line would be depleted,
+    those are taken for near copies and count as one. Should the line be boilerplate even so, they
+    lose it only if all such lines make up less than ``min_share_left`` of their words.
     """
 
     min_words: int = 20
@@ -39,6 +46,7 @@ class QualityRules:
     max_line_share: float = 0.01
     min_words_left: int = 15
     min_share_left: float = 0.3
+    short_line_words: int = 2
 
 
 def apply_quality_rules(
@@ -129,33 +137,62 @@ def _n_repeat_words(all_words: Column, width: int) -> Column:
 
 def _boilerplate_lines(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """``(key, cut_lines, cut_words)`` of the documents that hold boilerplate."""
+    is_copy = _is_depleted(total(F.col("lines.line_words")), rules)
+    pages = settle(_frequent_lines(profiles, rules).withColumn("is_copy", is_copy))
+    lines = pages.select(*_PAGE, "is_copy", F.inline("lines"))
+    copies = lines.where("is_copy").groupBy(_LINE).agg(F.count_distinct("content").alias("copies"))
+
+    n_copies = F.coalesce("copies", F.lit(0))
+    n_others = F.col("with_line") - n_copies
+    mostly_copies = n_copies > n_others
+    line = F.struct("line_no", "line_words", (F.col("is_copy") & mostly_copies).alias("copied"))
+    found = (
+        lookup(lines, settle(copies), _LINE)
+        .where(~mostly_copies | (n_others + 1 > rules.max_line_documents))
+        .groupBy("key", "n_words")
+        .agg(F.collect_set(line).alias("lines"))
+    )
+    copied_words = total(F.filter("lines", lambda one: one["copied"])["line_words"])
+    is_body = copied_words >= rules.min_share_left * F.col("n_words")
+    cut = F.when(is_body, F.filter("lines", lambda one: ~one["copied"])).otherwise(F.col("lines"))
+    n_words = total(cut["line_words"])
+    return found.select("key", cut["line_no"].alias("cut_lines"), n_words.alias("cut_words"))
+
+
+def _frequent_lines(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each document's ``lines`` that too many of its host's documents hold, if it has any."""
     pages = profiles.select(
         "key",
+        "n_words",
         "lines",
         F.xxhash64("key.host").alias("host"),
         F.xxhash64("lines.line_hash").alias("content"),
     )
-    lines = pages.select("key", "host", "content", F.inline("lines"))
+    lines = pages.select(*_PAGE, F.inline("lines"))
     hosts = pages.groupBy("host").agg(F.count_distinct("content").alias("on_host"))
-    counts = lines.groupBy("host", "line_hash").agg(F.count_distinct("content").alias("with_line"))
+    counts = lines.groupBy(*_LINE, "line_words").agg(F.count_distinct("content").alias("with_line"))
     recurring = settle(counts.where(F.col("with_line") > rules.max_line_documents))
-    boilerplate = settle(
+    is_long = F.col("line_words") > rules.short_line_words
+    frequent = settle(
         lookup(recurring, hosts, "host", "inner")
-        .where(F.col("with_line") > rules.max_line_share * F.col("on_host"))
-        .select("host", "line_hash")
+        .where(is_long | (F.col("with_line") > rules.max_line_share * F.col("on_host")))
+        .select(*_LINE, "with_line")
     )
-    found = lookup(lines, boilerplate, ["host", "line_hash"], "left_semi")
-    cut = found.groupBy("key").agg(F.collect_set(F.struct("line_no", "line_words")).alias("cut"))
-    n_words = total(F.col("cut.line_words"))
-    return cut.select("key", F.col("cut.line_no").alias("cut_lines"), n_words.alias("cut_words"))
+    found = lookup(lines, frequent, _LINE, "inner")
+    line = F.struct("line_no", "line_hash", "line_words", "with_line")
+    return found.groupBy(_PAGE).agg(F.collect_set(line).alias("lines"))
+
+
+def _is_depleted(n_removed: Column, rules: QualityRules) -> Column:
+    needed = F.greatest(F.lit(rules.min_words_left), rules.min_share_left * F.col("n_words"))
+    return (n_removed > 0) & (F.col("n_words") - n_removed < needed)
 
 
 def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, n_removed = F.col("n_words"), F.coalesce("cut_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    needed = F.greatest(F.lit(rules.min_words_left), rules.min_share_left * n_words)
-    depleted = (n_removed > 0) & (n_words - n_removed < needed)
+    depleted = _is_depleted(n_removed, rules)
     n_lines_removed = F.coalesce(F.array_size("cut_lines"), F.lit(0)).cast("long")
     verdicts = (base_failed, ~base_failed & ~depleted, n_lines_removed, n_removed)
     return measured.withColumns(dict(zip(_VERDICTS, verdicts))).drop("cut_words")
