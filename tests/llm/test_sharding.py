@@ -44,5 +44,16 @@ def test_rows_go_to_the_owner_of_their_slot_and_are_written_there(spark, tmp_pat
 
 
 def test_placing_shuffles_nothing(cramped, dataset):
-    plan = plan_of(queries.shard_placement(cramped, dataset))
+    plan = plan_of(assign_shards(queries.read_documents(cramped, dataset), 256))
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("doc_ids", [[*range(40), 7, None], []])
+def test_the_query_reads_every_row_back_from_its_shard(spark, tmp_path, doc_ids):
+    docs = corpus(spark, [(doc_id, "text" if doc_id else None) for doc_id in doc_ids])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.shard_placement(spark, str(tmp_path), n_shards=3)
+    placed = assign_shards(docs, 3)
+    assert found.dtypes == placed.dtypes and rows_of(found) == rows_of(placed)
+    files = rows_of(found.selectExpr("shard", "input_file_name() AS file"))
+    assert all(f"/shard={shard}/" in file for shard, file in files)

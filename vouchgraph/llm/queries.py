@@ -8,7 +8,7 @@ from vouchgraph.llm.mixing import mix_sources
 from vouchgraph.llm.pieces import sample_pieces
 from vouchgraph.llm.quality import apply_quality_rules
 from vouchgraph.llm.rows import single_spaced, whole_text
-from vouchgraph.llm.sharding import assign_shards
+from vouchgraph.llm.sharding import assign_shards, write_shards
 from vouchgraph.llm.simhash import near_duplicate_groups
 from vouchgraph.llm.substrings import remove_repeats
 from vouchgraph.llm.surrogates import replace_personal_data
@@ -50,8 +50,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str, *, n_shards: int = 256) -> DataFrame:
-    """Every document with its slot and shard."""
-    return assign_shards(read_documents(spark, folder), n_shards)
+    """Write the corpus as shards, and give every document as read back, with its slot and shard."""
+    shards = scratch_path(spark, "shards")
+    placed = assign_shards(read_documents(spark, folder), n_shards)
+    write_shards(placed, shards)
+    return spark.read.schema(placed.schema).parquet(shards)
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
