@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, rows_of
-from vouchgraph.operators import ordering
+from vouchgraph.operators import connections, ordering
 from vouchgraph.operators.skew import counted_off, lookup
 
 
@@ -104,3 +104,15 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = counted_off(spark.range(1, 3), F.expr("if(id = 1, 1, 20000)"), "no")
     assert sorted(rows_of(copies)) == [(1, 0), *((2, number) for number in range(20_000))]
     assert max(rows_of(copies, F.spark_partition_id()).values()) < 5_000
+
+
+def test_a_hubs_names_become_one_text_only_after_the_last_join(cramped):
+    friendships = cramped.range(1, 200).selectExpr("0L AS src", "id AS dst")
+    users = cramped.range(200).selectExpr("id AS user_id", "concat('u', id) AS username")
+    asked = frame_of(cramped, [(1,), (2,)], "user_id bigint")
+    report = connections.connections(friendships, users, limit=None, only=asked)
+    names = ", ".join(f"u{number}" for number in range(1, 200))
+    assert rows_of(report) == {(1, 0, "u0", 199, names): 1, (2, 0, "u0", 199, names): 1}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    after_join, _, before_join = plan.partition("Join ")
+    assert "collect_list" in after_join and "collect_list" not in before_join

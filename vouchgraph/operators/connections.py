@@ -1,5 +1,7 @@
 """Friends and friends of friends. Here a user who has paid themselves is their own friend."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,11 @@ def friend_list_pieces(friendships: DataFrame) -> DataFrame:
     return _text_pieces(friends, F.col("friend_id").cast("string"), ",")
 
 
-def join_pieces(pieces: DataFrame, separator: str, name: str) -> DataFrame:
-    """Put each user's pieces together: ``n_friends`` and the whole text, as ``name``."""
-    return pieces.groupBy("user_id").agg(
+def join_pieces(
+    pieces: DataFrame, separator: str, name: str, by: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Put each list's pieces together: ``n_friends`` and the whole text, as ``name``."""
+    return pieces.groupBy(*by).agg(
         F.sum("n_friends").alias("n_friends"),
         _joined("slice_no", F.col("piece"), separator).alias(name),
     )
@@ -73,11 +77,18 @@ def connections(
 
     first = shown_friends(only)
     second = first if only is None else shown_friends(first.select("friend_id").toDF("user_id"))
-    lists = join_pieces(_text_pieces(second, F.col("friend_name"), ", "), ", ", "their_friends")
-    of_friend = lists.toDF("friend_id", "n_their_friends", "their_friends")
-    return lookup(first, of_friend, "friend_id").select(
+    pieces = _text_pieces(second, F.col("friend_name"), ", ")
+    of_friend = pieces.withColumnRenamed("user_id", "friend_id")
+    if limit is None:
+        # A hub's list goes through the join in pieces, and becomes one text only in the result.
+        found = lookup(first, materialize(of_friend), "friend_id")
+        lists = join_pieces(found, ", ", "their_friends", by=first.columns)
+    else:
+        short_lists = join_pieces(of_friend, ", ", "their_friends", by=["friend_id"])
+        lists = lookup(first, short_lists, "friend_id")
+    return lists.select(
         *first.columns,
-        F.coalesce("n_their_friends", F.lit(0)).alias("n_their_friends"),
+        F.coalesce("n_friends", F.lit(0)).alias("n_their_friends"),
         F.coalesce("their_friends", F.lit("")).alias("their_friends"),
     )
 
