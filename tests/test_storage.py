@@ -124,6 +124,19 @@ def test_a_report_is_read_and_refreshed_by_user(spark, tmp_path):
         report.compact()
 
 
+def test_a_refreshed_report_is_one_plain_snapshot(spark, tmp_path):
+    schema = "user_id bigint, version int"
+    report = UserTable(spark, str(tmp_path), schema)
+    report.publish(frame_of(spark, [(1, 1), (2, 1), (3, 1)], schema))
+    report.publish(frame_of(spark, [(2, 2)], schema), only=spark.range(2, 4).toDF("user_id"))
+    [part] = report.current_parts()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{part.folder}")) == {(1, 1): 1, (2, 2): 1}
+
+    report.append(frame_of(spark, [(1, 2)], schema), "refresh-0")
+    with pytest.raises(ValueError, match="publish it in full"):
+        report.read_users()
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -291,25 +291,23 @@ class UserTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, refreshes boolean", sort_by=["user_id"])
+        super().__init__(spark, path, schema, sort_by=["user_id"])
 
     def publish(self, rows: DataFrame, only: DataFrame | None = None) -> None:
-        """Replace the report, or just the rows of the users in ``only``, even by none."""
-        rows = rows.withColumn("refreshes", F.lit(False))
-        if only is None:
-            self.replace(rows)
-        else:
-            marks = only.select("user_id", F.lit(True).alias("refreshes")).distinct()
-            self.append(rows.unionByName(marks, allowMissingColumns=True), new_label("refresh"))
+        """Replace the report, or just the rows of the users in ``only``, even by none.
+
+        Either way a whole new snapshot is written, so reading has nothing to resolve.
+        """
+        if only is not None:
+            refreshed = only.select("user_id").distinct()
+            others = lookup(self.read_users(), refreshed, "user_id", "left_anti")
+            rows = others.unionByName(self._stored_columns(rows))
+        self.replace(rows)
 
     def read_users(self, users: Keys | None = None) -> DataFrame:
         """The rows of the given users, or of everyone."""
         parts = self.current_parts()
-        rows = users.pick(self._scan(parts)) if users else self._scan(parts)
-        rows = self._combined(rows) if len(parts) > 1 else rows.where("NOT refreshes")
-        return rows.drop("refreshes", "part")
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        refreshed = rows.where("refreshes").groupBy("user_id").agg(F.max("part").alias("last"))
-        is_current = "NOT refreshes AND part = coalesce(last, part)"
-        return lookup(rows, refreshed, "user_id").where(is_current).drop("part", "last")
+        if any(part.label.startswith("refresh") for part in parts):
+            raise ValueError(f"{self.path} holds refreshes of an older layout: publish it in full")
+        rows = self._scan(parts).drop("part")
+        return users.pick(rows) if users else rows
