@@ -3,19 +3,21 @@
 The vectors are learned by subspace iteration. They start as random signs, and each step replaces a
 user's vector by the weighted mean of their own and their friends'. What survives are the directions
 that vary least along friendships, the graph's leading eigenvectors. Whitening every few steps keeps
-the dimensions from all becoming the same. Each step is one join and one aggregation, and the only
-thing gathered in one place is a ``dimensions`` x ``dimensions`` matrix.
+the dimensions from all becoming the same. A step shuffles only what passes between blocks of users,
+and the only thing gathered in one place is a ``dimensions`` x ``dimensions`` matrix.
 """
 
+from collections.abc import Callable
+from contextlib import closing
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
-from vouchgraph.graph.index import FriendGraph, as_edges, to_friend
+from vouchgraph.graph.blocks import BlockedVectors
 from vouchgraph.operators.skew import lookup
-from vouchgraph.sources.scratch import materialize, release, row_count
+from vouchgraph.sources.scratch import lasting, materialize, scratch_scope
 
 DIMENSIONS = 32
 
@@ -33,22 +35,23 @@ def learn_embeddings(
     seed: int = 0,
 ) -> DataFrame:
     """``(user_id, embedding)``, of unit length, for everyone in the friendships or the ledger."""
-    graph = FriendGraph.from_edges(as_edges(_weighted_pairs(friendships, ledger)))
-    signs = f"transform(sequence(1, {dimensions}), d -> signum(xxhash64({seed}, user_id, d)))"
-    vectors = graph.users.selectExpr("user_id", "degree", f"{signs} AS vector")
-    # Built once, because the same long expression serves every step.
-    means = (f"sum(vector[{d}] * friend.weight) / sum(friend.weight)" for d in range(dimensions))
-    mean_vector = F.expr(f"array({', '.join(means)})").alias("vector")
-
-    written = vectors
-    with graph.pinned() as pinned:
+    sign = f"tinyint(signum(xxhash64({seed}, user_id, d)))"
+    signs = F.expr(f"transform(sequence(1, {dimensions}), d -> {sign})")
+
+    def unit_length(matrix: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix / np.maximum(lengths, np.finfo(float).tiny)
+
+    pairs = _weighted_pairs(friendships, ledger)
+    with scratch_scope(), closing(BlockedVectors(pairs, signs)) as vectors:
         for _ in range(passes):
             for _ in range(_STEPS_PER_PASS):
-                vectors = pinned.send(vectors).groupBy(to_friend()).agg(mean_vector)
-            previous, written = written, materialize(_unit_length(vectors))
-            release(previous)
-            vectors = _whitened(written, dimensions)
-    return _unit_length(vectors).selectExpr("user_id", "CAST(vector AS array<float>) AS embedding")
+                vectors.average()
+            vectors.transform(unit_length)
+            vectors.transform(_whitening(vectors.second_moments(dimensions)))
+        vectors.transform(unit_length)
+        with lasting():
+            return materialize(vectors.rows().withColumnRenamed("vector", "embedding"))
 
 
 def with_closeness(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -75,37 +78,9 @@ def _dot(one: str, other: str) -> Column:
     return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0d, (sum, x) -> sum + x)")
 
 
-def _unit_length(vectors: DataFrame) -> DataFrame:
-    norm = F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(np.finfo(float).tiny))
-    measured = vectors.withColumn("norm", norm)
-    scaled = F.expr("zip_with(vector, array_repeat(norm, size(vector)), (x, n) -> x / n)")
-    return measured.withColumn("vector", scaled).drop("norm")
-
-
-def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """The vectors turned and scaled so that their dimensions are uncorrelated and equally large."""
-
-    def as_matrix(batch) -> np.ndarray:
-        return batch.column("vector").flatten().to_numpy().reshape(-1, dimensions)
-
-    def partial_moments(batches):
-        sums = np.zeros((dimensions, dimensions))
-        for matrix in map(as_matrix, batches):
-            sums += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(sums.size), "sum": sums.ravel()})
-
-    cells = vectors.select("vector").mapInArrow(partial_moments, "cell bigint, sum double")
-    moments = np.zeros(dimensions * dimensions)
-    for cell, value in cells.groupBy("cell").sum("sum").collect():
-        moments[cell] = value / max(row_count(vectors), 1)
-    variances, axes = np.linalg.eigh(moments.reshape(dimensions, dimensions))
+def _whitening(moments: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What turns and scales vectors so that their dimensions are uncorrelated and equally large."""
+    variances, axes = np.linalg.eigh(moments)
     floor = max(_VARIANCE_FLOOR * variances.max(), np.finfo(float).tiny)
     whitening = axes / np.sqrt(np.maximum(variances, floor)) @ axes.T
-
-    def whiten(batches):
-        for batch in batches:
-            values = (as_matrix(batch) @ whitening).ravel()
-            turned = pa.ListArray.from_arrays(np.arange(0, values.size + 1, dimensions), values)
-            yield batch.drop_columns("vector").append_column("vector", turned)
-
-    return vectors.mapInArrow(whiten, "user_id bigint, degree bigint, vector array<double>")
+    return lambda matrix: matrix @ whitening

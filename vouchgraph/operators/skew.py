@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 from vouchgraph.sources.scratch import materialize
 
+TASK_ROWS_SETTING = "spark.vouchgraph.taskRows"
+_LEAST_TASK_ROWS = 50_000
+_MOST_TASK_ROWS = 500_000
+
 # Hot keys are looked for in a sample. One that is missed costs time, never rows.
 _SAMPLE_SHARE = 0.01
 _LEAST_SIGHTINGS = 10
@@ -30,6 +35,14 @@ def n_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def n_bounded_tasks(rows: DataFrame, n_rows: int) -> int:
+    """Enough tasks for ``n_rows`` to keep the cores busy, and for each task to hold its share."""
+    spark = rows.sparkSession
+    even_share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
+    automatic = min(max(even_share, _LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+    return max(math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(automatic)))), 1)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate: exact for files and caches, generous after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -59,5 +59,4 @@ def unverified_closeness(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     unverified = verify_payments(*backlog(data.feed, data.friendships)).where("NOT verified")
     pairs = unverified.groupBy("from_id", "to_id").agg(F.count("*").alias("n_deliveries"))
-    vectors = materialize(user_embeddings(spark, folder))
-    return embeddings.with_closeness(materialize(pairs), vectors)
+    return embeddings.with_closeness(materialize(pairs), user_embeddings(spark, folder))
