@@ -8,7 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
+from vouchgraph import schemas
 from vouchgraph.graph.blocks import BlockedVectors
+from vouchgraph.graph.index import FriendGraph
+from vouchgraph.models.embeddings import learn_embeddings
 from vouchgraph.operators.skew import TASK_ROWS_SETTING
 
 
@@ -27,3 +30,29 @@ def test_circles_stay_together_and_a_hub_is_spread(spark):
     assert len(layouts) == 4 and guests == [hub] * 3
     assert max(len(layout.near) for layout in layouts) < len(pairs) / 2
     np.testing.assert_allclose(means[hub], np.mean(users), 1e-6)
+
+
+def test_embeddings_are_exact_without_sending_a_vector_along_every_link(spark, monkeypatch):
+    monkeypatch.delattr(FriendGraph, "send")
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "120")
+    random, n_users = Random(2), 40
+    links = [(user, random.randrange(n_users)) for user in range(n_users) for _ in range(3)]
+    friendships = frame_of(session, links, schemas.FRIENDSHIPS)
+    learned = learn_embeddings(friendships, frame_of(session, [], schemas.LEDGER), 4, passes=1)
+
+    def unit_length(matrix):
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    weights = np.zeros((n_users, n_users))
+    for one, other in links:
+        weights[one, other] = weights[other, one] = 1
+    np.fill_diagonal(weights, 2)
+    signs = "transform(sequence(1, 4), d -> signum(xxhash64(0, id, d)))"
+    start = np.array([row[0] for row in session.range(n_users).selectExpr(signs).collect()])
+    means = np.linalg.matrix_power(weights / weights.sum(axis=1, keepdims=True), 5)
+    smooth = unit_length(means @ start)
+    variances, axes = np.linalg.eigh(smooth.T @ smooth / n_users)
+    whitening = axes / np.sqrt(np.maximum(variances, 0.05 * variances.max())) @ axes.T
+    actual = [row.embedding for row in sorted(learned.collect())]
+    np.testing.assert_allclose(actual, unit_length(smooth @ whitening), atol=1e-7)
