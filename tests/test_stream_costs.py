@@ -1,13 +1,16 @@
 """What a micro-batch costs follows its size. All people and payments here are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import at, frame_of, payload, rows_of
 from vouchgraph import schemas
 from vouchgraph.graph.index import FriendGraph
+from vouchgraph.jobs import live
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.topics import Replay
-from vouchgraph.streaming import routing
+from vouchgraph.streaming import routing, runner
 from vouchgraph.streaming.runner import consume
 
 
@@ -44,3 +47,15 @@ def test_a_growing_graph_is_searched_only_for_small_batches(
     consume(feed_of(cramped, n_deliveries, tmp_path), [sink], f"{tmp_path}/progress")
     assert rows_of(sink.table.read(), "hops") == {(3,): n_deliveries}
     assert len(pins) == n_pins
+
+
+def test_a_restart_repeats_neither_the_index_nor_a_written_batch(spark, monkeypatch, tmp_path):
+    index, verify = Mock(wraps=live.verification_graph), Mock(wraps=runner.verify_payments)
+    monkeypatch.setattr(live, "verification_graph", index)
+    monkeypatch.setattr(runner, "verify_payments", verify)
+    # The second payload is made up to be rejected.
+    rows = frame_of(spark, [(1, at(0), payload()), (2, at(1), "{")], schemas.DELIVERIES)
+    topic, tables, output, progress = (f"{tmp_path}/{number}" for number in range(4))
+    tally = live.recovery_drill(Replay(rows, topic, 1), Store(spark, tables), output, progress, 0)
+    assert rows_of(tally, "n_false", "n_counted", "n_sender_marks", "n_stored") == {(1, 1, 1, 1): 1}
+    assert index.call_count == verify.call_count == 1

@@ -85,15 +85,17 @@ def run_live_path(
     progress: str,
     more_sinks: Sequence[Sink] = (),
     pages: bool = False,
+    graph: FriendGraph | None = None,
     **options,
 ) -> None:
     """:func:`verify_and_route`, with complete payments stored and all others set aside.
 
-    With ``pages``, a :class:`PageStore` in ``output`` is kept current too.
+    With ``pages``, a :class:`PageStore` in ``output`` is kept current too. A restart can pass the
+    ``graph`` that was written for the store's friendships, which spares indexing them again.
     """
     writer = PageStore(store, output).fill() if pages else LedgerWriter(store)
     sinks = [writer, RejectedDeliveries(store.spark, output), *more_sinks]
-    graph = verification_graph(store.friendships.read())
+    graph = graph or verification_graph(store.friendships.read())
     verify_and_route(source, graph, output, progress, sinks, **options)
 
 
@@ -164,13 +166,13 @@ def recovery_drill(
 
     It is an error if the source has deliveries but ends before the batch that was to fail.
     """
-    failure = _FailOnce(after_batches)
+    failure, graph = _FailOnce(after_batches), verification_graph(store.friendships.read())
     try:
-        run_live_path(source, store, output, progress, [failure])
+        run_live_path(source, store, output, progress, [failure], graph=graph)
     except StreamingQueryException:
         if not failure.has_failed:
             raise
-        run_live_path(source, store, output, progress)
+        run_live_path(source, store, output, progress, graph=graph)
     if 0 <= failure.batches_left < after_batches:
         raise RuntimeError(f"the drill needs more than {after_batches} batches; nothing has failed")
     return tally(store, output)

@@ -59,6 +59,9 @@ class PageStore(LedgerWriter):
         super().write(batch)
         self.payments.append(self.added_by(batch).select("*", each_party()), batch.label)
 
+    def has_written(self, label: str) -> bool:
+        return super().has_written(label) and self.payments.has(label)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """For each distinct ``(user_id, asked_at)``, the rows of that user's page at that moment.
 

@@ -32,6 +32,9 @@ class SecondCounts(Sink):
         seconds = counters.second_counts(batch.verdicts)
         self.counts.append(seconds, batch.label, until=F.col("second_start"))
 
+    def has_written(self, label: str) -> bool:
+        return self.counts.has(label)
+
 
 class VolumeSeries(SecondCounts):
     """Also publishes, after every batch, the series that ends with the latest counted second."""
@@ -49,6 +52,9 @@ class VolumeSeries(SecondCounts):
             series = counters.volume_series(recent, to_datetime(max(ends)), self.seconds)
             self.table.replace(series, batch.label)
 
+    def has_written(self, label: str) -> bool:
+        return super().has_written(label) and self.table.has(label)
+
 
 class MinuteCounts(Sink):
     """Counts unverified deliveries per minute of arrival, for each sender and each receiver."""
@@ -59,6 +65,9 @@ class MinuteCounts(Sink):
     def write(self, batch: Batch) -> None:
         self.counts.append(counters.minute_counts(batch.verdicts), batch.label, batch.last_arrival)
 
+    def has_written(self, label: str) -> bool:
+        return self.counts.has(label)
+
 
 class SlidingRankings(MinuteCounts):
     """Also ranks again, after every batch, the sliding windows that the batch falls in."""
@@ -87,6 +96,9 @@ class SlidingRankings(MinuteCounts):
         is_affected = F.col("window_start").between(instant(first), instant(batch.last_arrival))
         self.table.append(rankings.where(is_affected), batch.label, until=batch.last_arrival)
 
+    def has_written(self, label: str) -> bool:
+        return super().has_written(label) and self.table.has(label)
+
 
 class EventTimeCounts(Sink):
     """Counts deliveries by the minute they were made in, and keeps late ones apart."""
