@@ -1,5 +1,7 @@
 """Large tables are read only around the keys that are wanted."""
 
+from itertools import accumulate
+
 import pytest
 
 from tests.support import frame_of, plan_of, rows_of
@@ -46,3 +48,11 @@ def test_extreme_and_null_keys_are_covered(session, n_more):
     odd = frame_of(session, [(-(2**63),), (2**63 - 1,), (None,)], "id bigint")
     rows = odd.union(session.range(n_more))
     assert Keys(rows, "id").pick(rows).count() == n_more + 2
+
+
+def test_many_ranges_are_bisected_rather_than_tried_in_turn(session, stored):
+    runs = stored.where("id % 10000 < 50")
+    cover = Keys(runs, "id").cover()
+    assert rows_of(stored.where(cover)) == rows_of(runs)
+    nesting = accumulate({"(": 1, ")": -1}.get(character, 0) for character in str(cover))
+    assert max(nesting) < 20

@@ -5,9 +5,7 @@ key is skipped file by file and page by page. The exact join follows on what is
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +40,8 @@ class Keys:
         """A filter that holds wherever ``column`` is one of the keys, and for few other values."""
         column = column or self.names[0]
         if self.listed is None:
-            return reduce(or_, (F.col(column).between(*ends) for ends in self._ranges))
+            key, ranges = F.col(column), self._ranges
+            return key.between(ranges[0][0], ranges[-1][1]) & _in_no_gap(key, ranges)
         listed = ", ".join(f"{key}L" for key in self.listed)
         return F.expr(f"{column} IN ({listed})" if listed else "false")
 
@@ -63,6 +62,15 @@ class Keys:
         return [(lows[start], highs[end - 1]) for start, end in pairwise(cuts)]
 
 
+def _in_no_gap(key: Column, ranges: list[tuple[int, int]]) -> Column:
+    """Whether a key avoids the gaps between ascending ranges, decided by bisection."""
+    if len(ranges) == 1:
+        return F.lit(True)
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    in_lower = (key <= lower[-1][1]) & _in_no_gap(key, lower)
+    return in_lower | (key >= upper[0][0]) & _in_no_gap(key, upper)
+
+
 def only_keys(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``wanted``."""
     return Keys(wanted, on).pick(table)
