@@ -4,14 +4,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import at, frame_of, payload, rows_of
+from tests.support import at, frame_of, payload, plan_of, rows_of
 from vouchgraph import schemas
+from vouchgraph.graph.hops import verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live
+from vouchgraph.operators import live_patterns
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.topics import Replay
-from vouchgraph.streaming import routing, runner
-from vouchgraph.streaming.runner import consume
+from vouchgraph.streaming import alerts, routing, runner
+from vouchgraph.streaming.runner import consume, verify_stream
 
 
 @pytest.fixture
@@ -59,3 +61,13 @@ def test_a_restart_repeats_neither_the_index_nor_a_written_batch(spark, monkeypa
     tally = live.recovery_drill(Replay(rows, topic, 1), Store(spark, tables), output, progress, 0)
     assert rows_of(tally, "n_false", "n_counted", "n_sender_marks", "n_stored") == {(1, 1, 1, 1): 1}
     assert index.call_count == verify.call_count == 1
+
+
+def test_sessions_pick_their_deliveries_once(spark, monkeypatch, tmp_path):
+    sessions = Mock(wraps=live_patterns.sender_sessions)
+    monkeypatch.setattr(live_patterns, "sender_sessions", sessions)
+    sink = alerts.SenderSessions(spark, f"{tmp_path}/output")
+    graph = verification_graph(frame_of(spark, [(0, 3)], schemas.FRIENDSHIPS))
+    verify_stream(feed_of(spark, 2, tmp_path), graph, [sink], f"{tmp_path}/progress")
+    assert rows_of(sink.read(), "user_id", "n_unverified") == {(0, 0): 1, (4, 1): 1}
+    assert "Join" not in plan_of(sessions.call_args.args[0])

@@ -86,7 +86,7 @@ class SenderSessions(Sink):
     def write(self, batch: Batch) -> None:
         self._log.add(batch)
         reach = batch.first_arrival - self.gap
-        senders = batch.verdicts.select(F.col("from_id").alias("user_id")).distinct()
+        senders = materialize(batch.verdicts.select(F.col("from_id").alias("user_id")).distinct())
         reopened = materialize(
             self.read(reach, senders).where(F.col("session_end") >= instant(reach)),
             first=F.least(F.min(F.unix_micros("session_start")), F.lit(batch.first_arrival)),
@@ -97,8 +97,9 @@ class SenderSessions(Sink):
         starts = starts.unionByName(reopened.select(starts.columns))
         redo_from = starts.groupBy("user_id").agg(F.min("session_start")).toDF("from_id", "start")
         logged = self._log.since(measured(reopened, "first"))
-        affected = lookup(logged, redo_from, "from_id", "inner")
-        sessions = live_patterns.sender_sessions(affected.where("arrived_at >= start"), self.gap)
+        theirs = lookup(logged, materialize(redo_from), "from_id", "inner")
+        affected = materialize(theirs.where("arrived_at >= start").drop("start", "delivery_id"))
+        sessions = live_patterns.sender_sessions(affected, self.gap)
 
         emptied = reopened.withColumns({name: F.lit(0) for name in self._COUNTS})
         values = [F.max(name).alias(name) for name in ("session_end", *self._COUNTS)]
