@@ -145,3 +145,8 @@ def test_late_sweeps_for_cores_keep_to_the_users_that_changed(spark, monkeypatch
     found = cores.core_numbers(FriendGraph.of(ring.union(tail)))
     assert dict(found.groupBy("core_number").count().collect()) == {1: 7, 2: 2_000}
     assert len(passes) == 1
+
+
+def test_friend_lists_are_collected_only_after_the_shuffle(data, plans_written):
+    FriendGraph.of(data.friendships)
+    assert re.search(r"ObjectHashAggregate.*\n.*ObjectHashAggregate", plans_written[-1])

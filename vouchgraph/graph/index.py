@@ -102,7 +102,9 @@ class FriendGraph:
         sharded = lookup(edges, hubs, "user_id").withColumn("shard", shard).drop("degree")
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
         friend = F.struct("id", F.coalesce("degree", F.lit(0)).alias("degree"), *attributes)
-        shards = described.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
+        # Collecting before the shuffle would only wrap nearly every friend in a list of their own.
+        dealt = described.repartition("user_id", "shard")
+        shards = dealt.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
         graph = cls(users, materialize(shards), shard_size)
         release(edges)
         return graph
