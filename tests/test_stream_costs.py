@@ -10,6 +10,7 @@ from vouchgraph.graph.hops import verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live
 from vouchgraph.operators import live_patterns
+from vouchgraph.plans import streams
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.topics import Replay
 from vouchgraph.streaming import alerts, routing, runner
@@ -71,3 +72,13 @@ def test_sessions_pick_their_deliveries_once(spark, monkeypatch, tmp_path):
     verify_stream(feed_of(spark, 2, tmp_path), graph, [sink], f"{tmp_path}/progress")
     assert rows_of(sink.read(), "user_id", "n_unverified") == {(0, 0): 1, (4, 1): 1}
     assert "Join" not in plan_of(sessions.call_args.args[0])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_user_pages,
+    ],
+)
+def test_large_batches_are_joined_like_a_backlog(cramped, awkward_dataset, pins, query):
+    assert query(cramped, awkward_dataset).count() and not pins

@@ -97,8 +97,9 @@ def stream_database_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The page of each user on the watchlist, as it stood when it was asked for."""
     run = _Run(spark, folder)
-    feed, store = concurrently(spark, run.feed, lambda: run.store(*ALL_TABLES))
-    pages, graph = concurrently(spark, PageStore(store, run.output).fill, run.graph)
+    feed, graph, pages = concurrently(
+        spark, run.feed, run.graph, lambda: PageStore(run.store(*ALL_TABLES), run.output).fill()
+    )
     verify_stream(feed, graph, [pages], run.progress)
     return pages.answer(run.data.watchlist)
 
