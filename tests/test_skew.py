@@ -1,14 +1,15 @@
 """The operators that split hot keys give plain results, and really do split."""
 
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, rows_of
-from vouchgraph.operators import connections, ordering
-from vouchgraph.operators.skew import counted_off, lookup
+from tests.support import frame_of, plan_of, rows_of
+from vouchgraph.operators import activity, connections, ordering
+from vouchgraph.operators.skew import TASK_ROWS_SETTING, counted_off, lookup
 
 
 @pytest.fixture(params=["spark", "cramped"])
@@ -116,3 +117,16 @@ def test_a_hubs_names_become_one_text_only_after_the_last_join(cramped):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     after_join, _, before_join = plan.partition("Join ")
     assert "collect_list" in after_join and "collect_list" not in before_join
+
+
+@pytest.mark.parametrize("n_payments, n_tasks", [(6_000, 3), (24_000, 12)])
+def test_the_rollup_takes_more_tasks_for_a_larger_ledger(spark, n_payments, n_tasks):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "4000")
+    ts = "if(id % 3 = 0, NULL, timestamp_seconds(id)) AS ts"
+    columns = "id AS from_id", "-1L AS to_id", ts, "id % 2 = 0 AS verified"
+    rollup = activity.verification_rollup(session.range(n_payments).selectExpr(*columns))
+    assert re.search(rf"hashpartitioning\(user_id#\d+L, {n_tasks}\)", plan_of(rollup))
+    dated = n_payments * 2 // 3
+    sizes = {("day", "1970-01-01"): dated, ("month", "1970-01"): dated, ("all", "all"): n_payments}
+    assert rows_of(rollup) == {(*key, n, n // 2, 0.5, n, n // 2, 1): 1 for key, n in sizes.items()}

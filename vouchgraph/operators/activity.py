@@ -13,6 +13,7 @@ from vouchgraph.functions.payments import (
 from vouchgraph.functions.times import DAY, SECOND, floor_div, utc_date, utc_month
 from vouchgraph.graph.index import friend_edges
 from vouchgraph.operators.ordering import latest, running, total
+from vouchgraph.operators.skew import has_hot_key, n_bounded_tasks
 from vouchgraph.sources.scratch import materialize
 
 ACTIVITY_COUNTS = [
@@ -81,21 +82,28 @@ def user_profiles(ledger: DataFrame, users: DataFrame, friendships: DataFrame) -
 def verification_rollup(ledger: DataFrame) -> DataFrame:
     """Volume, verified share and exact numbers of users by day, by month and overall.
 
-    The ledger is first reduced to one row per user and day, and all three grains are made of that.
+    Each user's rows go to one task, which counts them at all three grains. The number of tasks
+    follows the ledger's size, and busy accounts are reduced to one row per day beforehand.
     """
-    days = _by_party(ledger).groupBy("user_id", utc_date("ts").alias("day")).agg(*_role_counts())
-    periods = days.selectExpr(
-        "*",
-        """stack(3, 'day', string(day), 'month', substr(string(day), 1, 7), 'all', 'all')
-           AS (grain, period)""",
-    ).where(F.isnotnull("period"))
-    per_user = periods.groupBy("grain", "period", "user_id").agg(
-        *_sums("n_sent", "n_unverified_sent", "n_unverified_received")
-    )
-    even_if_empty = ledger.sparkSession.sql("SELECT 'all' AS grain, 'all' AS period")
+    roles = {
+        "n_sent": "sent",
+        "n_unverified_sent": "sent AND NOT verified",
+        "n_unverified_received": "received AND NOT verified",
+    }
+    counts = [F.expr(f"if({role}, 1L, 0L) AS {name}") for name, role in roles.items()]
+    days = _by_party(ledger).select("user_id", utc_date("ts").alias("day"), *counts)
+    is_busy = has_hot_key(days, ["user_id"])
+    busy_days = days.where(is_busy).groupBy("user_id", "day").agg(*_sums(*roles))
+    n_tasks = n_bounded_tasks(ledger, 2 * ledger.count())
+    by_user = days.where(~is_busy).unionByName(busy_days).repartition(n_tasks, "user_id")
+    periods = by_user.selectExpr(
+        "*", "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', NULL) AS (grain, start)"
+    ).where("grain = 'all' OR start IS NOT NULL")
+    per_user = periods.groupBy("grain", "start", "user_id").agg(*_sums(*roles))
+    even_if_empty = ledger.sparkSession.sql("SELECT 'all' AS grain")
     totals = (
         per_user.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("grain", "period")
+        .groupBy("grain", "start")
         .agg(
             *_sums("n_sent", "n_unverified_sent"),
             F.count_if(F.col("n_sent") > 0).alias("n_senders"),
@@ -104,9 +112,10 @@ def verification_rollup(ledger: DataFrame) -> DataFrame:
         )
     )
     n_verified = F.col("n_sent") - F.col("n_unverified_sent")
+    period = "if(grain = 'month', substr(string(start), 1, 7), coalesce(string(start), 'all'))"
     return totals.select(
         "grain",
-        "period",
+        F.expr(period).alias("period"),
         F.col("n_sent").alias("n_payments"),
         n_verified.alias("n_verified"),
         F.try_divide(n_verified, "n_sent").alias("verified_share"),

@@ -115,6 +115,11 @@ def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), n_salts))
 
 
+def has_hot_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Whether a row has one of the most frequent keys. Finding those reads ``rows`` once more."""
+    return F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
+
+
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=0)
     frequent = sample.groupBy("key").count().where(F.col("count") >= _LEAST_SIGHTINGS)
