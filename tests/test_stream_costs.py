@@ -78,6 +78,7 @@ def test_sessions_pick_their_deliveries_once(spark, monkeypatch, tmp_path):
     "query",
     [
         streams.stream_user_pages,
+        streams.stream_fraud_scores,
     ],
 )
 def test_large_batches_are_joined_like_a_backlog(cramped, awkward_dataset, pins, query):

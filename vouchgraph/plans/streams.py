@@ -233,6 +233,11 @@ def stream_forwarded_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A fraud score for each unverified delivery, from a model trained on the ledger."""
-    data, path = Dataset(spark, folder), scratch_path(spark, "fraud-model")
-    fraud.train(data.ledger, data.fraud_labels, path)
-    return _verify_feed_into(alerts.FraudScores, spark, folder, fraud.FraudModel(path)).table.read()
+    run, path = _Run(spark, folder), scratch_path(spark, "fraud-model")
+    ledger, labels = run.data.ledger, run.data.fraud_labels
+    feed, graph, _ = concurrently(
+        spark, run.feed, run.graph, lambda: fraud.train(ledger, labels, path)
+    )
+    sink = alerts.FraudScores(spark, run.output, fraud.FraudModel(path))
+    verify_stream(feed, graph, [sink], run.progress)
+    return sink.table.read()
