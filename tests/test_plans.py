@@ -150,3 +150,11 @@ def test_late_sweeps_for_cores_keep_to_the_users_that_changed(spark, monkeypatch
 def test_friend_lists_are_collected_only_after_the_shuffle(data, plans_written):
     FriendGraph.of(data.friendships)
     assert re.search(r"ObjectHashAggregate.*\n.*ObjectHashAggregate", plans_written[-1])
+
+
+def test_candidates_stream_past_hashed_friend_lists_if_those_fit(cramped, monkeypatch):
+    chain = cramped.range(20).selectExpr("id AS src", "id + 1 AS dst")
+    graph, pairs = FriendGraph.of(chain), chain.toDF("user_a", "user_b")
+    assert "SortMergeJoin" not in plan_of(graph.with_mutual_friends(graph.with_ends(pairs)))
+    monkeypatch.setattr("vouchgraph.operators.skew._MOST_HASHED_BYTES_PER_TASK", 1)
+    assert "ShuffledHashJoin" not in plan_of(graph.with_mutual_friends(graph.with_ends(pairs)))

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, each_party, unordered_pair
-from vouchgraph.operators.skew import fits_broadcast, lookup, lookup_in_place, n_tasks
+from vouchgraph.operators.skew import (
+    fits_broadcast,
+    hashed_if_it_fits,
+    lookup,
+    lookup_in_place,
+    n_tasks,
+)
 from vouchgraph.session import concurrently
 from vouchgraph.sources.scratch import materialize, release
 
@@ -196,7 +202,7 @@ class FriendGraph:
     def _join(self, rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
         if self.is_pinned:
             return lookup_in_place(rows, table, key, how)
-        return rows.join(table, key, how)
+        return rows.join(hashed_if_it_fits(table), key, how)
 
 
 def to_friend() -> list[Column]:

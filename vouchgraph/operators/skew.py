@@ -20,6 +20,9 @@ _MOST_HOT_KEYS = 200
 
 _TINY_BYTES = 64 * 1024
 
+# A hash table can't spill, and takes up to ten times the space of its rows as stored.
+_MOST_HASHED_BYTES_PER_TASK = 32 * 1024 * 1024
+
 _COPIES_PER_RUN = 1_024
 _WHOLE_NUMBERS = re.compile(r"bigint|struct<(\w+:bigint,?)+>")
 
@@ -54,6 +57,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """A stored ``table`` with one row per key, marked so that a join hashes each task's share.
+
+    The other side then streams past, instead of being held and sorted. A table that can be
+    broadcast is left to that, and one whose shares are too large to a join that can spill.
+    """
+    too_large = estimated_bytes(table) > n_tasks(table) * _MOST_HASHED_BYTES_PER_TASK
+    return table if too_large or fits_broadcast(table) else table.hint("shuffle_hash")
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether ``rows`` is so small that a shuffle would cost more than the work it shares."""
     return estimated_bytes(rows) < _TINY_BYTES
