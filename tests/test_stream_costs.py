@@ -79,6 +79,7 @@ def test_sessions_pick_their_deliveries_once(spark, monkeypatch, tmp_path):
     [
         streams.stream_user_pages,
         streams.stream_fraud_scores,
+        streams.stream_graph_refresh,
     ],
 )
 def test_large_batches_are_joined_like_a_backlog(cramped, awkward_dataset, pins, query):

@@ -159,8 +159,12 @@ def stream_graph_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     def verify(deliveries: DataFrame) -> routing.VerdictLog:
         log = routing.VerdictLog(spark, run.output, graph_version=store.graph_version())
-        feed = Replay(deliveries, run.topic, n_batches=1)
-        verify_stream(feed, verification_graph(store.friendships.read()), [log], run.progress)
+        feed, graph = concurrently(
+            spark,
+            lambda: Replay(deliveries, run.topic, n_batches=1),
+            lambda: verification_graph(store.friendships.read()),
+        )
+        verify_stream(feed, graph, [log], run.progress)
         return log
 
     before_switch = F.col("arrived_at") < instant(to_micros(GRAPH_SWITCH_TIME))
