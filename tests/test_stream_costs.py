@@ -84,3 +84,14 @@ def test_sessions_pick_their_deliveries_once(spark, monkeypatch, tmp_path):
 )
 def test_large_batches_are_joined_like_a_backlog(cramped, awkward_dataset, pins, query):
     assert query(cramped, awkward_dataset).count() and not pins
+
+
+@pytest.mark.parametrize("n_deliveries, n_pins", [(2, 1), (20, 0)])
+def test_only_small_batches_pin_the_graph_and_only_once(
+    cramped, chain, pins, tmp_path, n_deliveries, n_pins
+):
+    log = routing.VerdictLog(cramped, f"{tmp_path}/output", graph_version=1)
+    feed = feed_of(cramped, n_deliveries, tmp_path, n_batches=2)
+    verify_stream(feed, verification_graph(chain), [log], f"{tmp_path}/progress")
+    assert rows_of(log.table.read(), "hops") == {(3,): n_deliveries}
+    assert len(pins) == n_pins
