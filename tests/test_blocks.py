@@ -1,14 +1,19 @@
 """Vectors that are averaged in blocks come out as by plain matrix algebra, with little traffic."""
 
+import pickle
+import sys
 from contextlib import closing
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
 from vouchgraph import schemas
+from vouchgraph.graph import blocks
 from vouchgraph.graph.blocks import BlockedVectors
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.models.embeddings import learn_embeddings
@@ -56,3 +61,44 @@ def test_embeddings_are_exact_without_sending_a_vector_along_every_link(spark, m
     whitening = axes / np.sqrt(np.maximum(variances, 0.05 * variances.max())) @ axes.T
     actual = [row.embedding for row in sorted(learned.collect())]
     np.testing.assert_allclose(actual, unit_length(smooth @ whitening), atol=1e-7)
+
+
+def test_vectors_cross_between_blocks_in_fewer_bytes(spark, monkeypatch):
+    exchange = Mock(wraps=blocks._exchange)
+    monkeypatch.setattr(blocks, "_exchange", exchange)
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1500")
+    pairs = [(*pair, 1.0) for pair in Random(3).sample(list(combinations(range(500), 2)), 1500)]
+    frame = frame_of(session, pairs, "user_a bigint, user_b bigint, weight double")
+    start = F.expr("transform(sequence(1, 32), d -> sin(32 * user_id + d))")
+    with closing(BlockedVectors(frame, start)) as vectors:
+        vectors.average()
+        held = vectors._blocks.values().collect()
+    send = exchange.call_args.args[1]
+    n_bytes = sum(len(pickle.dumps(message)) for block in held for message in send(*block))
+    n_guests = sum(layout.n_places - len(layout.ids) for layout, _ in held)
+    assert 0 < n_bytes < 0.9 * (2 * n_guests * 32 * 8)
+
+
+def test_a_step_runs_where_the_library_is_not_installed(monkeypatch):
+    monkeypatch.setattr(blocks, "_exchange", lambda _, *halves: cloudpickle.dumps(halves))
+    shipped = blocks._averaged(None)
+    monkeypatch.setitem(sys.modules, blocks.__name__, None)
+    assert all(map(callable, pickle.loads(shipped)))
+
+
+def test_vectors_lose_no_bit_on_their_way():
+    deflated, inflated = blocks._lossless_coding()
+    matrix = np.random.default_rng(4).normal(size=(50, 6))
+    matrix[0] = 0.0, -0.0, np.inf, np.nan, 5e-324, -1.7e308
+    for sent in (matrix, matrix.T, matrix[:1, :1]):
+        received = inflated(*deflated(sent))
+        assert received.shape == sent.shape and received.tobytes() == sent.tobytes()
+
+
+def test_a_users_own_weight_takes_no_rows(spark, rows_written):
+    links = [*combinations(range(6), 2), (9, 9)]
+    friendships = frame_of(spark, links, schemas.FRIENDSHIPS)
+    learned = learn_embeddings(friendships, frame_of(spark, [], schemas.LEDGER), 4, passes=1)
+    assert sorted(row.user_id for row in learned.collect()) == [*range(6), 9]
+    assert max(rows_written) == len(links)

@@ -9,6 +9,7 @@ Where a user is placed changes the traffic, never the result.
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable
 from operator import add
 from types import SimpleNamespace
@@ -20,31 +21,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchgraph.functions.payments import PAIR, unordered_pair
-from vouchgraph.graph.index import as_edges, by_degree
+from vouchgraph.graph.index import as_edges, by_degree, node
 from vouchgraph.operators.skew import lookup, n_bounded_tasks
 from vouchgraph.sources.scratch import materialize, row_count
 
 _MERGES = 3
 # Circles don't merge beyond this share of an average block's links.
 _LARGEST_CIRCLE = 0.25
+# So many bytes of a double hold only digits, which don't compress. The rest has sign and exponent.
+_DIGIT_BYTES = 6
 
 
 class BlockedVectors:
     """A vector for each user of some distinct ``(user_a, user_b, weight)`` pairs.
 
-    ``start`` gives the first vector from the column ``user_id``. Close this to free the cache.
+    ``start`` gives the first vector from the column ``user_id``. Everyone is also paired with
+    themselves by ``own_weight``, which takes no rows. Close this to free the cache.
     """
 
-    def __init__(self, pairs: DataFrame, start: Column):
+    def __init__(self, pairs: DataFrame, start: Column, own_weight: float = 0.0):
         self._spark = pairs.sparkSession
         pairs = materialize(pairs.dropna(subset=PAIR))
-        totals = F.count("*").alias("degree"), F.sum("weight").alias("total")
+        totals = (
+            (F.expr("count_if(src <> dst)") + 1).alias("degree"),
+            (F.expr("sum(if(src = dst, weight, 0))") + own_weight).alias("own"),
+            (F.sum("weight") + own_weight).alias("total"),
+        )
         users = materialize(as_edges(pairs).groupBy(F.col("src").alias("user_id")).agg(*totals))
-        n_blocks = n_bounded_tasks(pairs, 2 * row_count(pairs))
-        placed = materialize(_with_block(users, pairs, n_blocks))
+        links = materialize(_oriented(pairs, users))
+        n_ends = 2 * (row_count(links) + row_count(users) if own_weight else row_count(pairs))
+        n_blocks = n_bounded_tasks(pairs, n_ends)
+        placed = materialize(_with_block(users, links, n_ends, n_blocks))
         self._n_users = row_count(users)
         self._cached: list[RDD] = []
-        packed = _packed(placed.withColumn("vector", start), pairs).partitionBy(n_blocks)
+        packed = _packed(placed.withColumn("vector", start), links).partitionBy(n_blocks)
         self._keep(_with_hosts(packed))
 
     def average(self) -> None:
@@ -90,24 +100,31 @@ class BlockedVectors:
             self._cached.append(blocks)
 
 
-def _with_block(users: DataFrame, pairs: DataFrame, n_blocks: int) -> DataFrame:
+def _oriented(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The pairs of different users. ``user_b`` is the end with more friends, and has ``degree``."""
+    ends = _at_both_ends(pairs.where("user_a <> user_b"), users.select("user_id", "degree"))
+    nodes = ends.withColumns({"a": node("user_a", "a"), "b": node("user_b", "b")})
+    return nodes.withColumns(by_degree("a", "b")).selectExpr(
+        "near.id AS user_a", "far.id AS user_b", "far.degree", "weight"
+    )
+
+
+def _with_block(users: DataFrame, links: DataFrame, n_ends: int, n_blocks: int) -> DataFrame:
     """Add ``block``. Users merge into small circles, and those into larger ones.
 
     A tie is the weaker the more friends its ends have, so that no hub draws everyone together.
     """
     if n_blocks == 1:
         return users.withColumn("block", F.lit(0))
-    n_ends = 2 * row_count(pairs)
     # Nobody is the end with fewer friends of more links than this root.
     load = F.sum(F.least("degree", F.lit(math.isqrt(n_ends))))
     too_large = (load > _LARGEST_CIRCLE * n_ends / n_blocks).alias("too_large")
     circle = "if(too_large OR label IS NULL, circle, label) AS circle"
 
-    degrees = _at_both_ends(pairs.where("user_a <> user_b"), users.select("user_id", "degree"))
-    ties = degrees.selectExpr(*PAIR, "1 / greatest(a, b) AS strength")
+    ties = links.selectExpr(*PAIR, "1 / degree AS strength")
     members = users.withColumn("circle", F.col("user_id"))
-    for _ in range(_MERGES):
-        ties = materialize(ties)
+    for merge in range(_MERGES):
+        ties = materialize(ties) if merge else ties
         merged = materialize(_merged_circles(ties))
         moved = materialize(lookup(members, merged.toDF("circle", "label"), "circle"))
         refused = materialize(moved.groupBy("label").agg(too_large).where("too_large"))
@@ -138,16 +155,14 @@ def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs
 
 
-def _packed(users: DataFrame, pairs: DataFrame) -> RDD:
+def _packed(users: DataFrame, links: DataFrame) -> RDD:
     """``(number, (layout, vectors))`` for each block that has users.
 
     A layout's links lead from ``near`` to ``far``, which are places among its own users followed by
     its guests. ``homes`` has the places and ids of the guests from each other block.
     """
-    nodes = users.selectExpr("user_id", "struct(user_id AS id, degree, block)")
-    oriented = _at_both_ends(pairs, nodes).withColumns(by_degree("a", "b"))
-    links = oriented.selectExpr(
-        "near.block", "near.id AS near", "far.id AS far", "far.block AS home", "weight"
+    links = _at_both_ends(links.drop("degree"), users.select("user_id", "block")).selectExpr(
+        "a AS block", "user_a AS near", "user_b AS far", "b AS home", "weight"
     )
 
     def pack(key, users, links):
@@ -164,12 +179,12 @@ def _packed(users: DataFrame, pairs: DataFrame) -> RDD:
         layout = SimpleNamespace(
             number=number,
             ids=ids,
+            own=users["own"].to_numpy(),
             totals=users["total"].to_numpy(),
             n_places=len(ids) + len(guests),
             near=np.searchsorted(ids, near),
             far=far_places,
-            # Every link is followed in both directions, a user's link to themselves too.
-            weights=np.where(near == far, weight / 2, weight),
+            weights=weight,
             homes={other: (len(ids) + group, guests[group]) for other, group in groups},
         )
         vectors = users["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
@@ -201,28 +216,58 @@ def _with_hosts(blocks: RDD) -> RDD:
     return _exchange(blocks, send, receive)
 
 
+def _lossless_coding() -> tuple[Callable, Callable]:
+    """What packs a matrix into fewer bytes, and what restores it.
+
+    A shuffle's own compression finds nothing in doubles. The two functions are local ones, so that
+    they reach executors on which this library isn't installed.
+    """
+
+    def deflated(matrix):
+        octets = np.ascontiguousarray(matrix, "<f8").view(np.uint8).reshape(*matrix.shape, 8)
+        digits, scales = np.split(np.moveaxis(octets, -1, 0).copy(), [_DIGIT_BYTES])
+        coder = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
+        coded = [coder.compress(plane.tobytes()) + coder.flush(zlib.Z_BLOCK) for plane in scales]
+        return digits, b"".join([*coded, coder.flush()])
+
+    def inflated(digits, coded):
+        scales = np.frombuffer(zlib.decompress(coded), np.uint8).reshape(-1, *digits.shape[1:])
+        return np.stack([*digits, *scales], axis=-1).view("<f8")[..., 0]
+
+    return deflated, inflated
+
+
 def _averaged(blocks: RDD) -> RDD:
-    def sums_along(layout, vectors, sources, targets):
-        terms = (dimension[sources] * layout.weights for dimension in vectors.T.copy())
-        return np.array([np.bincount(targets, term, layout.n_places) for term in terms], float).T
+    deflated, inflated = _lossless_coding()
+
+    def sums_along(vectors, sources, targets, weights, n_targets):
+        terms = (dimension[sources] * weights for dimension in np.ascontiguousarray(vectors.T))
+        return np.array([np.bincount(targets, term, n_targets) for term in terms], float).T
 
     def send(layout, vectors):
-        sums = sums_along(layout, vectors, layout.near, layout.far)
+        n_own = len(vectors)
+        leaving = layout.far >= n_own
+        links = layout.near[leaving], layout.far[leaving] - n_own, layout.weights[leaving]
+        sums = sums_along(vectors, *links, layout.n_places - n_own)
         for home, (places, _) in layout.homes.items():
-            yield home, (layout.number, True, sums[places])
+            yield home, (layout.number, True, deflated(sums[places - n_own]))
         for host, places in layout.hosts.items():
-            yield host, (layout.number, False, vectors[places])
+            yield host, (layout.number, False, deflated(vectors[places]))
 
     def receive(layout, vectors, messages):
-        sums = sums_along(layout, vectors, layout.near, layout.far)
-        known = np.zeros_like(sums)
-        known[: len(vectors)] = vectors
+        n_own = len(vectors)
+        staying = layout.far < n_own
+        links = layout.near[staying], layout.far[staying], layout.weights[staying]
+        sums = sums_along(vectors, *links, n_own)
+        known = np.zeros((layout.n_places, vectors.shape[1]), order="F")
+        known[:n_own] = vectors
         for sender, are_sums, values in sorted(messages, key=lambda message: message[0]):
             if are_sums:
-                sums[layout.hosts[sender]] += values
+                sums[layout.hosts[sender]] += inflated(*values)
             else:
-                known[layout.homes[sender][0]] = values
-        sums += sums_along(layout, known, layout.far, layout.near)
-        return layout, sums[: len(vectors)] / layout.totals[:, None]
+                known[layout.homes[sender][0]] = inflated(*values)
+        sums += sums_along(known, layout.far, layout.near, layout.weights, n_own)
+        sums += vectors * layout.own[:, None]
+        return layout, sums / layout.totals[:, None]
 
     return _exchange(blocks, send, receive)

@@ -43,7 +43,7 @@ def learn_embeddings(
         return matrix / np.maximum(lengths, np.finfo(float).tiny)
 
     pairs = _weighted_pairs(friendships, ledger)
-    with scratch_scope(), closing(BlockedVectors(pairs, signs)) as vectors:
+    with scratch_scope(), closing(BlockedVectors(pairs, signs, _OWN_WEIGHT)) as vectors:
         for _ in range(passes):
             for _ in range(_STEPS_PER_PASS):
                 vectors.average()
@@ -63,15 +63,12 @@ def with_closeness(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
 
 
 def _weighted_pairs(friendships: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A friendship weighs 1, and more the more it is used. Everyone is linked to themselves."""
+    """A friendship weighs 1, and more the more it is used. One with oneself adds nothing."""
     mentions = friendships.select(*unordered_pair("src", "dst"), F.lit(0).alias("n")).union(
         ledger.select(*unordered_pair(), F.lit(1))
     )
-    with_loops = mentions.selectExpr(
-        "n", "stack(3, user_a, user_b, user_a, user_a, user_b, user_b) AS (user_a, user_b)"
-    )
-    weight = F.expr(f"if(user_a = user_b, {_OWN_WEIGHT}, 1 + log1p(sum(n)))")
-    return with_loops.groupBy(PAIR).agg(weight.alias("weight"))
+    weight = F.expr("if(user_a = user_b, 0, 1 + log1p(sum(n)))")
+    return mentions.groupBy(PAIR).agg(weight.alias("weight"))
 
 
 def _dot(one: str, other: str) -> Column:
