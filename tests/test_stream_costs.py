@@ -1,15 +1,17 @@
 """What a micro-batch costs follows its size. All people and payments here are made up."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
 
 from tests.support import at, frame_of, payload, plan_of, rows_of
 from vouchgraph import schemas
+from vouchgraph.graph import index as graph_index
 from vouchgraph.graph.hops import verification_graph
 from vouchgraph.graph.index import FriendGraph
 from vouchgraph.jobs import live
-from vouchgraph.operators import live_patterns
+from vouchgraph.operators import ingest, live_patterns
 from vouchgraph.plans import streams
 from vouchgraph.sources.store import Store
 from vouchgraph.sources.topics import Replay
@@ -95,3 +97,23 @@ def test_only_small_batches_pin_the_graph_and_only_once(
     verify_stream(feed, verification_graph(chain), [log], f"{tmp_path}/progress")
     assert rows_of(log.table.read(), "hops") == {(3,): n_deliveries}
     assert len(pins) == n_pins
+
+
+def test_each_id_of_a_delivery_is_decoded_once(spark, tmp_path):
+    senders = ["7", "007", "", "-7", " 7", "7\n", "7.0", "9" * 19]
+    rows = [(no, at(no), payload(no, sender, 2)) for no, sender in enumerate(senders)]
+    frame_of(spark, rows, schemas.DELIVERIES).write.parquet(f"{tmp_path}/feed")
+    parties = ingest.parse_parties(spark.read.parquet(f"{tmp_path}/feed"))
+    assert len(re.findall(r"\.id as string", plan_of(parties))) == 2
+    assert rows_of(parties, "delivery_id", "from_id", "to_id") == {(0, 7, 2): 1, (1, 7, 2): 1}
+
+
+def test_few_hubs_among_many_users_are_broadcast(spark, monkeypatch):
+    materialize = Mock(wraps=graph_index.materialize)
+    monkeypatch.setattr(graph_index, "materialize", materialize)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    graph = verification_graph(session.range(1, 20_000).selectExpr("0L AS src", "id AS dst"))
+    plan = plan_of(materialize.call_args.args[0])
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert graph.edges().count() == 2 * 19_999

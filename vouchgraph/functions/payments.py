@@ -43,7 +43,7 @@ def each_party(one: str = "from_id", other: str = "to_id") -> Column:
 
 def parse_id(text: Column) -> Column:
     """The number written with the digits 0-9 only; null for other text or beyond a bigint."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    return F.regexp_substr(text, F.lit(r"^[0-9]+\z")).try_cast("bigint")
 
 
 def clean_message(message: Column | str) -> Column:

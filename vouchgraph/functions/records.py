@@ -93,7 +93,7 @@ def as_text(value: str) -> Column:
 def as_id(value: str) -> Column:
     """An id written as a whole number or as digits; null for anything else."""
     is_whole = F.expr(f"schema_of_variant({value}) IN ('STRING', 'BIGINT')")
-    return F.when(is_whole, parse_id(as_text(value)))
+    return parse_id(F.when(is_whole, as_text(value)))
 
 
 def as_instant(value: str) -> Column:

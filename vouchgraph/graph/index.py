@@ -104,6 +104,9 @@ class FriendGraph:
         )
 
         hubs = users.where(F.col("degree") > shard_size)
+        if not fits_broadcast(hubs):
+            # Spark takes a filter to be as large as its table, and would shuffle all edges to it.
+            hubs = materialize(hubs)
         shard = _shard_of("id", "degree", shard_size)
         sharded = lookup(edges, hubs, "user_id").withColumn("shard", shard).drop("degree")
         described = lookup(sharded, users.select(F.col("user_id").alias("id"), "degree"), "id")
@@ -112,7 +115,7 @@ class FriendGraph:
         dealt = described.repartition("user_id", "shard")
         shards = dealt.groupBy("user_id", "shard").agg(F.collect_list(friend).alias("friends"))
         graph = cls(users, materialize(shards), shard_size)
-        release(edges)
+        release(edges, hubs)
         return graph
 
     @contextmanager
